@@ -23,7 +23,7 @@ def parse_object(text: ColumnOrName, fields: Columns) -> Column:
 
 
 def parse_array(text: ColumnOrName, fields: Columns) -> Column:
-    """Like `parse_object`, for a JSON array of objects."""
+    """Like `parse_object`, for a JSON array whose items are objects or null."""
     return _parse(text, f"array<{struct_of(_widened(fields))}>", "array<struct<>>")
 
 

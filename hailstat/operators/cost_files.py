@@ -22,9 +22,10 @@ def open_deliveries(deliveries: DataFrame) -> DataFrame:
     A filter on `file_day` is applied before any content is parsed.
     """
     file_day = F.regexp_extract("file_name", FILE_NAME_PATTERN, 1).try_cast("int")
+    readable = F.forall("document", F.isnotnull).eqNullSafe(True)
     state = (
         F.when(F.isnull("file_day"), "misnamed")
-        .when(F.isnull("document"), "unreadable")
+        .when(~readable, "unreadable")
         .when(F.array_size("document") == 0, "empty")
         .otherwise("ok")
     )
@@ -33,7 +34,7 @@ def open_deliveries(deliveries: DataFrame) -> DataFrame:
         *deliveries.columns,
         "file_day",
         state.alias("state"),
-        F.when(F.isnotnull("file_day"), F.col("document")).alias("records"),
+        F.when(F.isnotnull("file_day") & readable, F.col("document")).alias("records"),
     )
 
 
