@@ -38,17 +38,3 @@ def great_circle_km(
 def is_too_fast(km: ColumnOrName, seconds: ColumnOrName) -> Column:
     """True if no road vehicle covers `km` in `seconds`."""
     return column(km) > column(seconds) * MAX_PLAUSIBLE_KMH / 3600
-
-
-def space_coordinates() -> dict[str, Column]:
-    """Place `lat` and `lon` in metres from the earth's centre.
-
-    Unlike degrees, these axes have no seam at the date line and don't shrink towards the poles.
-    """
-    radius = EARTH_RADIUS_KM * 1000
-    lat, lon = F.radians("lat"), F.radians("lon")
-    return {
-        "x": F.cos(lat) * F.cos(lon) * radius,
-        "y": F.cos(lat) * F.sin(lon) * radius,
-        "z": F.sin(lat) * radius,
-    }

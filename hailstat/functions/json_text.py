@@ -1,6 +1,6 @@
 """Strict JSON parsing that tells a broken document from a mistyped field."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailstat.functions.numbers import ColumnOrName
@@ -13,18 +13,18 @@ _STRICT = {
 }
 
 
-def parse_object(text: ColumnOrName, fields: Columns) -> Column:
-    """Parse one JSON object into the two columns `document` and `mistyped`.
+def parse_object(rows: DataFrame, text: ColumnOrName, fields: Columns) -> DataFrame:
+    """Parse one JSON object per row into the two further columns `document` and `mistyped`.
 
     `document` is a struct of `fields`, or null unless the text is exactly one complete object. A
     value of the wrong type makes its own field null and sets `mistyped`.
     """
-    return _parse(text, struct_of(_widened(fields)), "struct<>")
+    return _parse(rows, text, struct_of(_widened(fields)), "struct<>")
 
 
-def parse_array(text: ColumnOrName, fields: Columns) -> Column:
+def parse_array(rows: DataFrame, text: ColumnOrName, fields: Columns) -> DataFrame:
     """Like `parse_object`, for a JSON array whose items are objects or null."""
-    return _parse(text, f"array<{struct_of(_widened(fields))}>", "array<struct<>>")
+    return _parse(rows, text, f"array<{struct_of(_widened(fields))}>", "array<struct<>>")
 
 
 def array_items(text: ColumnOrName, item_type: str) -> Column:
@@ -35,7 +35,7 @@ def array_items(text: ColumnOrName, item_type: str) -> Column:
 def typed_fields(document: str, fields: Columns) -> list[Column]:
     """Spread a parsed object over columns; an integer too large for its column becomes null."""
     return [
-        F.col(f"{document}.{name}").try_cast(data_type).alias(name)
+        F.expr(f"try_cast({document}.`{name}` AS {data_type}) AS `{name}`")
         for name, data_type in fields.items()
     ]
 
@@ -45,7 +45,7 @@ def _widened(fields: Columns) -> Columns:
     return {name: "bigint" if kind == "int" else kind for name, kind in fields.items()}
 
 
-def _parse(text: ColumnOrName, data_type: str, outline_type: str) -> Column:
+def _parse(rows: DataFrame, text: ColumnOrName, data_type: str, outline_type: str) -> DataFrame:
     # from_json stops after the first value and ignores the rest. Inside this frame, the closing
     # null comes second only if the text held one value and nothing more.
     framed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
@@ -53,14 +53,10 @@ def _parse(text: ColumnOrName, data_type: str, outline_type: str) -> Column:
     def read(item_type: str) -> Column:
         return F.from_json(framed, f"items array<{item_type}>, error string", _STRICT)
 
-    def verdict(parsed: Column) -> Column:
-        items, clean = parsed["items"], parsed["error"].isNull()
-        alone = (F.array_size(items) == 2) & F.get(items, 1).isNull()
-        # Only texts with an error are read again, without fields, to see if their syntax is sound.
-        sound = alone & (clean | read(outline_type)["error"].isNull())
-        return F.struct(
-            F.when(sound, F.get(items, 0)).alias("document"), (~clean).alias("mistyped")
-        )
-
+    clean, alone = F.isnull("error"), F.expr("array_size(items) = 2 AND get(items, 1) IS NULL")
+    # Only texts with an error are read again, without fields, to see if their syntax is sound.
+    sound = F.when(clean, True).otherwise(read(outline_type)["error"].isNull())
+    verdict = {"document": F.when(alone & sound, F.get("items", 0)), "mistyped": ~clean}
     # Filters aren't pushed through a generator, so the text is parsed once however it is used.
-    return F.inline(F.transform(F.array(read(data_type)), verdict))
+    parsed = rows.select("*", F.inline(F.array(read(data_type))))
+    return parsed.withColumns(verdict).drop("items", "error")

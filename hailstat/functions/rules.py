@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def each_broken_rule(rules: Mapping[str, Column]) -> Column:
-    """Give one row with the rule's name for every condition in `rules` that is true."""
+def each_broken_rule(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """Repeat each row for every condition in `rules` that is true of it, named in `rule`."""
     names = F.array(*(F.when(broken, name) for name, broken in rules.items()))
-    return F.explode(F.array_compact(names))
+    return rows.withColumn("rule", F.explode(names)).where(F.isnotnull("rule"))

@@ -38,7 +38,7 @@ def merge_messages(warehouse: Warehouse, messages: DataFrame) -> None:
 
 def compact(warehouse: Warehouse, telemetry: DataFrame) -> None:
     """Store the given days without repeats. The source isn't touched, so a stop loses nothing."""
-    COMPACTED_ARCHIVE.replace_days(warehouse, without_repeats(telemetry))
+    COMPACTED_ARCHIVE.replace_days(warehouse, without_repeats(telemetry), rebalance=False)
 
 
 def quarantine(warehouse: Warehouse, messages: DataFrame, batch_id: int = BULK_LOAD) -> DataFrame:

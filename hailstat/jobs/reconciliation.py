@@ -9,7 +9,7 @@ from hailstat import runlog
 from hailstat.functions.events import has_vehicle_day
 from hailstat.operators import cost_files, decode, profitability
 from hailstat.operators.costs import current_message_costs
-from hailstat.operators.days import newest_day, on_day, on_days_of
+from hailstat.operators.days import on_day, on_days_of
 from hailstat.operators.reports import NoReportError
 from hailstat.schemas import VEHICLE_DAY
 from hailstat.session import cached, checkpointed
@@ -34,14 +34,13 @@ def reconcile_files(
 
     Returns that day, or None if there is no cost file to take it from.
     """
-    opened = cost_files.open_deliveries(deliveries)
     if day is None:
-        day = newest_day(opened.where(cost_files.is_cost_file()), "file_day")
+        day = cost_files.newest_file_day(deliveries)
     if day is None:
         runlog.record(STAGE, "no cost file yet", logging.WARNING)
         return None
-    costs = cost_files.current_file_costs(on_day(cost_files.booked_records(opened), day))
-    publish_day(warehouse, telemetry, costs, day)
+    records = cost_files.booked_records(cost_files.open_deliveries(deliveries))
+    publish_day(warehouse, telemetry, cost_files.current_file_costs(on_day(records, day)), day)
     return day
 
 
@@ -81,11 +80,11 @@ def check_output(warehouse: Warehouse, opened: DataFrame, all_days: bool = True)
 
     Unless `all_days` is set, only the days of those deliveries are read and checked.
     """
-    days = cost_files.file_days(opened)
     published = PROFITABILITY.read(warehouse)
-    findings = profitability.landing_check(
-        published if all_days else on_days_of(published, days), cost_files.named_vehicles(opened)
-    )
+    if not all_days:
+        published = on_days_of(published, cost_files.file_days(opened))
+    expected = cost_files.named_vehicles(opened)
+    findings = checkpointed(profitability.landing_check(published, expected))
     for (day,) in findings.where(~F.col("landed")).select("sim_day").toLocalIterator():
         runlog.record(STAGE, "no rows landed", logging.WARNING, sim_day=day)
     return findings

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from hailstat.functions.json_text import array_items, parse_array, typed_fields
 from hailstat.functions.rules import each_broken_rule
+from hailstat.operators.days import newest_day
 from hailstat.operators.ordered import in_order, last_per, running_count
 from hailstat.schemas import COST, COST_AMOUNTS, COST_FIGURES, DELIVERY_ORDER, VEHICLE_DAY
 from hailstat.session import checkpointed
 
 FILE_NAME_PATTERN = r"\Acosts_day_([0-9]+)\.json\z"
+_OTHER_JSON_VALUE = r"\A([-0-9\[{]|true|false)"
 
 
 def open_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -21,7 +23,6 @@ def open_deliveries(deliveries: DataFrame) -> DataFrame:
 
     A filter on `file_day` is applied before any content is parsed.
     """
-    file_day = F.regexp_extract("file_name", FILE_NAME_PATTERN, 1).try_cast("int")
     readable = F.forall("document", F.isnotnull).eqNullSafe(True)
     state = (
         F.when(F.isnull("file_day"), "misnamed")
@@ -29,7 +30,7 @@ def open_deliveries(deliveries: DataFrame) -> DataFrame:
         .when(F.array_size("document") == 0, "empty")
         .otherwise("ok")
     )
-    parsed = deliveries.withColumn("file_day", file_day).select("*", parse_array("content", COST))
+    parsed = parse_array(deliveries.withColumn("file_day", _file_day()), "content", COST)
     return parsed.select(
         *deliveries.columns,
         "file_day",
@@ -43,6 +44,18 @@ def is_cost_file() -> Column:
     return F.isnotnull("records")
 
 
+def newest_file_day(deliveries: DataFrame) -> int | None:
+    """The greatest day that has a cost file, or None.
+
+    As a rule that is the greatest day in any name, and then no other day's files are opened.
+    """
+    usable = open_deliveries(deliveries).where(is_cost_file())
+    named = newest_day(deliveries, _file_day())
+    if usable.where(F.col("file_day") == named).isEmpty():
+        return newest_day(usable, "file_day")
+    return named
+
+
 def unusable(opened: DataFrame) -> DataFrame:
     """The misnamed and unreadable deliveries, whole, so that someone can look into them."""
     return opened.where(~is_cost_file()).drop("records")
@@ -114,37 +127,34 @@ def violations(opened: DataFrame) -> DataFrame:
     }
     rules = {name: record.isNotNull() & broken for name, broken in record_rules.items()}
     rules["unreadable_file"] = record.isNull()
-    return (
-        _elements(opened.where(F.isnotnull("file_day")), keep_unreadable=True, raw=_raw_records())
-        .withColumn("has_unknown_key", F.array_size(_unknown_keys()) > 0)
-        .withColumn("mention", mention)
-        .select("drop_id", "record_no", each_broken_rule(rules).alias("rule"), vehicle)
-    )
+    records = _elements(opened, keep_unreadable=True, raw=_raw_records())
+    # The keys are judged first, so that the raw records stay out of the window's shuffle.
+    judged = records.withColumn("has_unknown_key", F.array_size(_unknown_keys()) > 0)
+    breaches = each_broken_rule(judged.withColumn("mention", mention), rules)
+    return breaches.select("drop_id", "record_no", "rule", vehicle)
 
 
 def schema_drift(opened: DataFrame) -> DataFrame:
     """Per depot, the keys that are missing, mistyped or unknown: how often, and on which days."""
-    raw = F.col("raw")
-    # Any JSON value can be read as text, so only the variant shows if a vehicle id was a string.
-    mistyped = {name: F.col("record")[name].isNull() for name in COST}
-    mistyped["vehicle_id"] = F.schema_of_variant("id.vehicle_id") != "STRING"
-
-    def finding(field_name: Column, kind: Column) -> Column:
-        return F.struct(field_name.alias("field_name"), kind.alias("kind"))
-
-    def departure(name: str) -> Column:
-        absent, wrong = ~F.map_contains_key(raw, name), raw[name].isNotNull() & mistyped[name]
-        return finding(F.lit(name), F.when(absent, "missing").when(wrong, "wrong_type"))
-
-    findings = F.concat(
-        F.array(*map(departure, COST)),
-        F.transform(_unknown_keys(), lambda key: finding(key, F.lit("unknown"))),
+    # Any JSON value can be read as text, so only a variant shows if a vehicle id was a string. That
+    # costs one more parse, which is spared where no id of the file looks like anything else.
+    doubtful = F.exists("records.vehicle_id", lambda text: text.rlike(_OTHER_JSON_VALUE))
+    ids = F.when(doubtful, array_items("content", "struct<vehicle_id: variant>")).otherwise(F.array())
+    unreadable = {name: F.isnull(f"record.{name}") for name in COST}
+    unreadable["vehicle_id"] |= F.schema_of_variant("id.vehicle_id") != "STRING"
+    suspects = F.array(*(F.when(failed, name) for name, failed in unreadable.items()))
+
+    name = F.col("field_name")
+    kind = (
+        F.when(~name.isin(*COST), "unknown")
+        .when(~F.map_contains_key("raw", name), "missing")
+        .when(F.col("raw")[name].isNotNull(), "wrong_type")
     )
-    ids = array_items("content", "struct<vehicle_id: variant>")
     return (
         _elements(opened, raw=_raw_records(), id=ids)
-        .select("folder", "drop_id", "file_day", F.inline(findings))
-        .where(F.isnotnull("kind"))
+        .withColumn("field_name", F.explode(F.concat(suspects, _unknown_keys())))
+        .withColumn("kind", kind)
+        .where(name.isNotNull() & F.isnotnull("kind"))
         .groupBy("folder", "field_name", "kind")
         .agg(
             F.count("*").alias("records"),
@@ -170,6 +180,10 @@ def _elements(opened: DataFrame, keep_unreadable: bool = False, **views: Column)
     return elements.select("*", record_no, "element.*").drop("position", "element")
 
 
+def _file_day() -> Column:
+    return F.regexp_extract("file_name", FILE_NAME_PATTERN, 1).try_cast("int")
+
+
 def _raw_records() -> Column:
     return array_items("content", "map<string, string>")
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailstat.functions.numbers import ColumnOrName
+
 MAX_LISTED_DAYS = 10_000
 
 
@@ -26,6 +28,6 @@ def on_days_of(rows: DataFrame, others: DataFrame) -> DataFrame:
     return rows.where(stamped | F.col("sim_day").isNull() if None in listed else stamped)
 
 
-def newest_day(rows: DataFrame, day: str = "sim_day") -> int | None:
+def newest_day(rows: DataFrame, day: ColumnOrName = "sim_day") -> int | None:
     """The greatest day in `rows`, or None if they have none."""
     return rows.agg(F.max(day)).first()[0]

@@ -72,7 +72,7 @@ def faulty(screened: DataFrame) -> DataFrame:
 
 
 def _decode(messages: DataFrame, fields: Columns) -> DataFrame:
-    return messages.select("*", parse_object("payload", fields)).select(
+    return parse_object(messages, "payload", fields).select(
         *ENVELOPE,
         "payload",
         *typed_fields("document", fields),

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from hailstat.functions.events import has_time, is_on_known_trip
 from hailstat.functions.geo import DISTRICT_CELLS_PER_DEGREE, grid_index, has_position
 from hailstat.functions.numbers import or_zero
+from hailstat.operators.skew import fits_broadcast
 from hailstat.schemas import EVENT_ORDER
-from hailstat.session import checkpointed, lookup_side
+from hailstat.session import checkpointed
 
 _CELL = ["cell_y", "cell_x"]
 _STEPS_PER_CHECKPOINT = 5
@@ -54,7 +55,7 @@ def settle(flows: DataFrame, steps: int = 20) -> DataFrame:
         .agg(F.sum("trips").alias("pickups"))
         .withColumn("pickup_share", F.col("pickups") / flows.agg(F.sum("trips")).scalar())
     )
-    moves = lookup_side(
+    moves = checkpointed(
         cells.join(flows, _CELL, "left").select(
             *_CELL,
             F.coalesce("to_y", "cell_y").alias("to_y"),
@@ -62,6 +63,8 @@ def settle(flows: DataFrame, steps: int = 20) -> DataFrame:
             F.coalesce(F.try_divide("trips", "pickups"), F.lit(1.0)).alias("chance"),
         )
     )
+    if fits_broadcast(moves):
+        moves = F.broadcast(moves)
 
     shares = cells.select(*_CELL, F.col("pickup_share").alias("share"))
     for step in range(1, steps + 1):

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from hailstat.functions.events import is_idle
 from hailstat.functions.geo import BLOCK_CELLS_PER_DEGREE, grid_index, has_position
-from hailstat.session import checkpointed, lookup_side
+from hailstat.operators.skew import lookup_join
+from hailstat.session import checkpointed
 
 # A cell is one number that sorts by row, then column: two shifted indexes of 20 bits each.
 _AXIS_BITS = 20
@@ -42,7 +43,7 @@ def waiting_areas(telemetry: DataFrame, tile_bits: Sequence[int] = TILE_BITS) ->
     totals = labelled.groupBy("area").agg(
         F.count("*").alias("hotspot_cells"), F.sum("idle_events").alias("hotspot_events")
     )
-    return labelled.join(lookup_side(totals), "area").select(
+    return lookup_join(labelled, totals, ["area"], spread_by="cell").select(
         *_indexes("cell", "cell"),
         "idle_events",
         *_indexes("area", "hotspot"),

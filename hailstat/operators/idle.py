@@ -115,8 +115,7 @@ def _episode_rows(reports: DataFrame, order: Sequence[str], *details: str) -> Da
     idle, was_idle = F.col("idle"), F.col("previous.idle").eqNullSafe(True)
     opener = running_max(F.when(idle & ~was_idle, F.struct(*_placed(order), *details)))
     flagged = reports.withColumn("idle", is_idle()).drop("status")
-    walked = in_order(flagged, ["vehicle_id"], order, previous=["idle"], opener=opener)
-    return walked.where(idle | was_idle)
+    return in_order(flagged, ["vehicle_id"], order, ["idle"], keep=idle | was_idle, opener=opener)
 
 
 def _placed(order: Sequence[str]) -> list[str]:

@@ -20,7 +20,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     structured = F.isnotnull("document")
     logged_at = F.timestamp_micros(F.try_multiply(whole_millis("document.ts"), F.lit(1000)))
     rule = F.when(message.rlike(ALERT_MESSAGE), F.regexp_extract(message, ALERT_MESSAGE, 1))
-    return lines.select("*", parse_object(body, LOG_RECORD)).select(
+    return parse_object(lines, body, LOG_RECORD).select(
         "line_id",
         F.when(prefixed, F.trim(F.substring_index(line, "|", 1))).alias("service"),
         structured.alias("structured"),

@@ -5,22 +5,25 @@ therefore starts with a radius that holds only a few reports, and widens it just
 that found nobody. The result is exact: whatever is found within a radius beats all beyond it.
 """
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailstat.functions.events import has_time, is_idle, is_on_known_trip
-from hailstat.functions.geo import great_circle_km, has_position, space_coordinates
+from hailstat.functions.geo import EARTH_RADIUS_KM, great_circle_km, has_position
 from hailstat.operators.ordered import first_per
+from hailstat.operators.skew import salted_join
 from hailstat.schemas import EVENT_ORDER
 from hailstat.session import checkpointed
 
 MAX_DISTANCE_METRES = 2000
 MAX_AGE_SECONDS = 120
-REPORTS_PER_BOX = 32
+REPORTS_PER_BOX = 128
 
-_WIDENING = 4
-_AXES = ("x", "y", "z", "timestamp")
-_BOX = [f"box_{axis}" for axis in _AXES]
+_WIDENING = 8
+_PLACE = ("vehicle_id", "lat", "lon", "timestamp")
 
 
 def nearest_waiting(
@@ -35,74 +38,79 @@ def nearest_waiting(
     if nobody was in range. `reports_per_box` tunes the first radius and doesn't affect the result.
     """
     fixes = telemetry.where(has_time() & has_position())
-    place = ("vehicle_id", "lat", "lon", "timestamp")
-    on_trip = fixes.where(is_on_known_trip()).select("trip_id", *place, "id")
-    pickups = checkpointed(
-        first_per(on_trip, ["trip_id"], EVENT_ORDER).withColumns(space_coordinates())
-    )
-    waiting = checkpointed(
-        fixes.where(is_idle())
-        .groupBy(*place)
-        .agg(F.min("id").alias("id"))
-        .withColumns(space_coordinates())
-    )
-
-    radii = [max_metres]
-    while radii[0] > 1 and _crowding(waiting, radii[0], max_age_seconds) > reports_per_box:
-        radii.insert(0, radii[0] // _WIDENING)
-
-    unmatched, matches = pickups, []
-    for radius in radii[:-1]:
-        matches.append(checkpointed(_nearest_within(unmatched, waiting, radius, max_age_seconds)))
-        unmatched = checkpointed(unmatched.join(matches[-1], "trip_id", "left_anti"))
-    found = _nearest_within(unmatched, waiting, max_metres, max_age_seconds)
-    for closer in matches:
-        found = found.unionByName(closer)
+    on_trip = fixes.where(is_on_known_trip()).select("trip_id", *_PLACE, "id")
+    pickups = checkpointed(first_per(on_trip, ["trip_id"], EVENT_ORDER))
+    waiting = checkpointed(fixes.where(is_idle()).groupBy(*_PLACE).agg(F.min("id").alias("id")))
+
+    searches = [_Search(max_metres, max_age_seconds)]
+    while searches[0].metres > 0 and searches[0].crowding(waiting) > reports_per_box:
+        searches.insert(0, _Search(searches[0].metres // _WIDENING, max_age_seconds))
+
+    found = searches[0].nearest(pickups, waiting)
+    for search in searches[1:]:
+        found = checkpointed(found)
+        unmatched = checkpointed(pickups.join(found, "trip_id", "left_anti"))
+        found = found.unionByName(search.nearest(unmatched, waiting))
     return pickups.select("trip_id", "vehicle_id").join(found, "trip_id", "left")
 
 
-def _nearest_within(pickups: DataFrame, waiting: DataFrame, radius: int, age: float) -> DataFrame:
-    """Join each pickup with the reports in the boxes of space and time that its range overlaps."""
-    probes = pickups
-    for axis, (behind, ahead) in _reach(radius, age).items():
-        side = behind + ahead
-        boxes = F.sequence(_box(F.col(axis) - behind, side), _box(F.col(axis) + ahead, side))
-        probes = probes.withColumn(f"box_{axis}", F.explode(boxes))
-    pickup = F.struct("vehicle_id", "lat", "lon", "timestamp").alias("pickup")
-
-    waited = F.col("pickup.timestamp") - F.col("timestamp")
-    metres = F.floor(great_circle_km("pickup.lat", "pickup.lon", "lat", "lon") * 1000 + 0.5)
-    return (
-        probes.select("trip_id", pickup, *_BOX)
-        .join(_boxed(waiting, radius, age), _BOX)
-        .where(waited.between(0, age) & (F.col("vehicle_id") != F.col("pickup.vehicle_id")))
-        .groupBy("trip_id")
-        .agg(F.min(F.struct(metres.alias("metres"), "id", "vehicle_id")).alias("best"))
-        .where(F.col("best.metres") <= radius)
-        .select(
-            "trip_id",
-            F.col("best.vehicle_id").alias("nearest_vehicle_id"),
-            F.col("best.metres").cast("int").alias("distance_m"),
-        )
-    )
-
-
-def _crowding(waiting: DataFrame, radius: int, age: float) -> float:
-    """How many reports share a box with the average report."""
-    boxes = _boxed(waiting, radius, age).groupBy(*_BOX).count()
-    return boxes.agg(F.sum(F.pow("count", 2.0)) / F.sum("count")).first()[0] or 0.0
-
+@dataclass(frozen=True)
+class _Search:
+    """A search of `metres` around a pickup and `seconds` before it, as a join on boxes.
 
-def _reach(radius: int, age: float) -> dict[str, tuple[float, float]]:
-    """How far a search looks back and ahead along each axis, with room for rounding."""
-    metres = (radius + 1.0, radius + 1.0)
-    return dict(zip(_AXES, (metres, metres, metres, (age + 1.0, 0.0))))
+    A box is a span of time, a band of latitude and a sector of that band, each at least as long as
+    the search is wide. A search thus overlaps at most two boxes along each of the three.
+    """
 
+    metres: int
+    seconds: float
 
-def _boxed(waiting: DataFrame, radius: int, age: float) -> DataFrame:
-    sides = {axis: sum(reach) for axis, reach in _reach(radius, age).items()}
-    return waiting.withColumns({f"box_{axis}": _box(F.col(axis), sides[axis]) for axis in _AXES})
+    def crowding(self, waiting: DataFrame) -> float:
+        """How many reports share a box with the average report."""
+        boxes = self._boxed(waiting).groupBy("box").count()
+        return boxes.agg(F.sum(F.pow("count", 2.0)) / F.sum("count")).first()[0] or 0.0
 
+    def nearest(self, pickups: DataFrame, waiting: DataFrame) -> DataFrame:
+        """The best report in range, for the pickups that have one."""
+        probes = self._boxed(pickups, around=True).select(
+            "box", "trip_id", F.struct(*_PLACE).alias("pickup")
+        )
+        km = great_circle_km("pickup.lat", "pickup.lon", "lat", "lon")
+        return (
+            salted_join(probes, self._boxed(waiting), ["box"], spread_by="trip_id")
+            .where((F.col("pickup.timestamp") - F.col("timestamp")).between(0, self.seconds))
+            .where(F.abs(F.col("pickup.lat") - F.col("lat")) <= self._degrees)
+            .where("vehicle_id != pickup.vehicle_id")
+            .withColumn("metres", F.floor(km * 1000 + 0.5).cast("int"))
+            .where(F.col("metres") <= self.metres)
+            .groupBy("trip_id")
+            .agg(F.min(F.struct("metres", "id", "vehicle_id")).alias("best"))
+            .selectExpr(
+                "trip_id", "best.vehicle_id AS nearest_vehicle_id", "best.metres AS distance_m"
+            )
+        )
 
-def _box(coordinate: Column, side: float) -> Column:
-    return F.floor(coordinate / side)
+    @property
+    def _degrees(self) -> float:
+        """The radius as an arc, with a metre to spare for rounding."""
+        return math.degrees((self.metres + 1) / (EARTH_RADIUS_KM * 1000))
+
+    def _boxed(self, rows: DataFrame, around: bool = False) -> DataFrame:
+        """Add each row's `box` or, with `around`, repeat it for each box its search overlaps."""
+
+        def index(place: Column, behind: float) -> Column:
+            first = F.floor(place - behind)
+            return F.explode(F.array(first, F.try_add(first, F.lit(1)))) if around else F.floor(place)
+
+        band_degrees = 2 * self._degrees
+        # Towards the poles, the same distance spans more longitude, so bands have fewer sectors.
+        outermost = F.least((F.abs(F.col("band") + 0.5) + 1) * band_degrees, F.lit(90.0))
+        half_chord = math.sin(math.radians(self._degrees) / 2) / F.cos(F.radians(outermost))
+        sectors = F.floor(math.pi / 2 / F.asin(F.least(half_chord, F.lit(1.0))))
+        return (
+            rows.withColumn("band", index(F.col("lat") / band_degrees, 0.5))
+            .withColumn("sectors", sectors)
+            .withColumn("sector", index(F.col("lon") / 360 * F.col("sectors"), 0.5))
+            .withColumn("span", index(F.col("timestamp") / (self.seconds + 1), 1.0))
+            .select(*rows.columns, F.expr("xxhash64(span, band, pmod(sector, sectors)) AS box"))
+        )

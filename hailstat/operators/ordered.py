@@ -1,16 +1,17 @@
 """Order-dependent logic per key that doesn't send a whole key to one task.
 
 A window partitioned by vehicle is as slow as the busiest vehicle, and a shared factory id can hold
-a third of all reports. `in_order` therefore cuts the sorted rows into slices of similar size, runs
-the window inside each slice, and hands over what a slice needs from the ones before it:
+a third of all reports. `in_order` therefore cuts the rows of hot keys into slices of similar size,
+runs the window inside each slice, and hands over what a slice needs from the ones before it:
 
 * The row at a cut is sent to both adjoining slices, so every row finds its predecessor.
-* Running totals start from the totals of the key's earlier slices, a table of one row per cut.
+* Running totals start from the totals of the key's earlier slices, a table of one row per slice.
 
-Cuts are drawn at random from the rows, as in a distributed sort, so they follow hot keys, bursts
-and ties by themselves. They decide only how the work is spread, never the result.
+Cuts are rows drawn at random, so they follow hot keys, bursts and ties by themselves, which buckets
+of fixed length would not. They decide only how the work is spread, never the result.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -18,13 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailstat.functions.numbers import ColumnOrName, column, or_zero
+from hailstat.operators.skew import draw_rows, key_hash
 from hailstat.schemas import struct_of
 
-SLICE_ROWS_SETTING = "spark.hailstat.minSliceRows"
-DEFAULT_SLICE_ROWS = 10_000
-SLICES_PER_PARTITION = 8
-MAX_CUTS = 2**14 - 1
-
 
 @dataclass(frozen=True)
 class Running:
@@ -42,7 +39,7 @@ def running_sum(value: ColumnOrName) -> Running:
 
 def running_count(condition: Column | None = None) -> Running:
     """The number of rows so far, or of those among them that meet `condition`."""
-    return running_sum(F.lit(1) if condition is None else F.when(condition, 1).otherwise(0))
+    return running_sum(F.lit(1) if condition is None else F.when(condition, 1))
 
 
 def running_max(value: ColumnOrName) -> Running:
@@ -55,36 +52,34 @@ def in_order(
     by: Sequence[str],
     order: Sequence[str],
     previous: Sequence[str] = (),
+    keep: Column | None = None,
     **running: Running,
 ) -> DataFrame:
     """Walk through each key's rows in ascending `order`, which must not tie within a key.
 
-    The columns named in `previous` are added as a struct `previous` taken from the row before,
-    null for a key's first row. Each keyword adds a running aggregate, which may use `previous`.
+    The columns named in `previous` are taken from the row before into a struct `previous`; they
+    are null for a key's first row. Then rows that fail `keep` are left out, and each further
+    keyword adds a running aggregate over the rest. Both may use `previous`.
 
-    `rows` is read several times. Pass a table scan, or checkpoint or cache anything dearer.
+    `rows` is read up to three times. Pass a table scan, or checkpoint or cache anything dearer.
     """
-    cuts = _draw_cuts(rows, [*by, *order])
-    sliced = _assign_slices(rows, cuts, overlap=bool(previous))
+    cuts = _draw_cuts(rows, by, order)
     window = Window.partitionBy(*by, "_slice").orderBy(*order)
 
-    if previous:
-        sliced = sliced.withColumn("previous", F.lag(F.struct(*previous)).over(window))
-        sliced = sliced.where(F.col("_slice") == F.col("_own_slice"))
+    def sliced(some_rows: DataFrame) -> DataFrame:
+        steps = _assign_slices(some_rows, cuts, overlap=bool(previous))
+        if previous:
+            before = F.struct(*(F.lag(name).over(window).alias(name) for name in previous))
+            steps = steps.withColumn("previous", before).where("_copy = 0")
+        return steps if keep is None else steps.where(keep)
 
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {name: spec.aggregate(spec.value).over(so_far) for name, spec in running.items()}
-    if running and cuts.count:
-        sliced = _join_earlier_totals(sliced, by, cuts, running)
-        totals = {
-            name: spec.combine(F.col(f"_earlier.{name}"), totals[name])
-            for name, spec in running.items()
-        }
-    return sliced.select(
-        *rows.columns,
-        *(["previous"] if previous else []),
-        *(total.alias(name) for name, total in totals.items()),
+    walked = sliced(rows).withColumns(
+        {name: spec.aggregate(spec.value).over(so_far) for name, spec in running.items()}
     )
+    if running and cuts.count:
+        walked = _add_earlier_slices(walked, sliced(rows.where(cuts.is_hot)), by, running)
+    return walked.select(*rows.columns, *(["previous"] if previous else []), *running)
 
 
 def last_per(
@@ -120,73 +115,58 @@ def _one_per(
 class _Cuts:
     """Where slices end: `points` is a sorted array literal of the `position` of `count` rows."""
 
+    is_hot: Column
     position: Column
     points: Column
     count: int
 
 
-def _draw_cuts(rows: DataFrame, sort_columns: Sequence[str]) -> _Cuts:
-    settings = rows.sparkSession.conf
-    total = rows.count()
-    wanted = min(
-        total // int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))),
-        int(settings.get("spark.sql.shuffle.partitions")) * SLICES_PER_PARTITION,
-        MAX_CUTS,
-    )
-
+def _draw_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> _Cuts:
+    """Cut at randomly drawn rows, but leave a key whole if it is drawn only once."""
     # A cut must equal its row after a trip through JSON, so times travel as numbers, text as bytes.
-    types = dict(rows.select(*sort_columns).dtypes)
+    types = {name: rows.schema[name].dataType.simpleString() for name in (*by, *order)}
     fields = [F.unix_micros(name) if kind == "timestamp" else name for name, kind in types.items()]
     compared = {name: "bigint" if kind == "timestamp" else kind for name, kind in types.items()}
     sent = {name: "binary" if kind == "string" else kind for name, kind in compared.items()}
     position = F.struct(*fields).cast(struct_of(compared))
 
-    drawn = []
-    if wanted:
-        sample = rows.select(*sort_columns).sample(wanted / total, seed=0)
-        texts = sample.select(F.to_json(position.cast(struct_of(sent))))
-        drawn = [text for (text,) in texts.collect()[:MAX_CUTS]]
-    points = F.from_json(F.lit(f"[{','.join(drawn)}]"), f"array<{struct_of(sent)}>")
-    return _Cuts(position, F.sort_array(points.cast(f"array<{struct_of(compared)}>")), len(drawn))
+    drawn = draw_rows(rows, key_hash(by), F.to_json(position.cast(struct_of(sent))))
+    hot = {key for key, draws in Counter(key for key, _ in drawn).items() if draws > 1}
+    texts = [text for key, text in drawn if key in hot]
+    points = F.from_json(F.lit(f"[{','.join(texts)}]"), f"array<{struct_of(sent)}>")
+    points = F.sort_array(points.cast(f"array<{struct_of(compared)}>"))
+    return _Cuts(key_hash(by).isin(hot), position, points, len(texts))
 
 
 def _assign_slices(rows: DataFrame, cuts: _Cuts, overlap: bool) -> DataFrame:
-    """Number each row's slice by a binary search of the cuts, one projection per step."""
-    own, here = F.col("_own_slice"), F.col("_position")
-    rows = rows.withColumns({"_position": cuts.position, "_own_slice": F.lit(0)})
-    for bit in reversed(range(cuts.count.bit_length())):
-        beyond = F.get(cuts.points, own + (2**bit - 1)) < here
-        rows = rows.withColumn("_own_slice", own + F.when(beyond, 2**bit).otherwise(0))
+    """Number each hot row's slice by a binary search of the cuts; all others are in slice 0.
+
+    With `overlap`, the row at a cut appears once more, as a `_copy` that leads the next slice.
+    """
+    here = F.when(cuts.is_hot, cuts.position)
+    rows = rows.withColumns({"_here": here, "_cuts": cuts.points, "_slice": F.lit(0)})
+    for step in (2**bit for bit in reversed(range(cuts.count.bit_length()))):
+        advance = f"_slice + if(_here > get(_cuts, _slice + {step - 1}), {step}, 0)"
+        rows = rows.withColumn("_slice", F.expr(advance))
 
-    slices = F.array(own)
-    if overlap:
-        slices = F.when(F.get(cuts.points, own) == here, F.array(own, own + 1)).otherwise(slices)
-    return rows.withColumn("_slice", F.explode(slices))
+    if not (overlap and cuts.count):
+        return rows.withColumn("_copy", F.lit(0))
+    copies = F.expr("explode(if(_here = get(_cuts, _slice), array(0, 1), array(0)))")
+    return rows.withColumn("_copy", copies).withColumn("_slice", F.expr("_slice + _copy"))
 
 
-def _join_earlier_totals(
-    sliced: DataFrame, by: Sequence[str], cuts: _Cuts, running: dict[str, Running]
+def _add_earlier_slices(
+    walked: DataFrame, hot: DataFrame, by: Sequence[str], running: dict[str, Running]
 ) -> DataFrame:
-    """Add the struct `_earlier`: each running aggregate over the key's earlier slices."""
-    # Only the key at a cut goes on in the next slice. That leaves one row per cut, so the window
-    # and the broadcast below never see more than MAX_CUTS rows.
-    goes_on = F.col("_slice") < cuts.count
-    continues = F.col("_slice") == F.col("_next_slice")
-    for name in by:
-        goes_on &= F.get(cuts.points, "_slice")[name].eqNullSafe(F.col(name))
-        continues &= F.col(f"_next_{name}").eqNullSafe(F.col(name))
-
-    per_slice = (
-        sliced.where(goes_on)
-        .groupBy(*by, "_slice")
-        .agg(*(spec.aggregate(spec.value).alias(name) for name, spec in running.items()))
-    )
-    so_far = Window.partitionBy(*by).orderBy("_slice")
-    handed_over = per_slice.select(
-        *(F.col(name).alias(f"_next_{name}") for name in by),
-        (F.col("_slice") + 1).alias("_next_slice"),
-        F.struct(
-            *(spec.aggregate(name).over(so_far).alias(name) for name, spec in running.items())
-        ).alias("_earlier"),
+    """Extend the running aggregates in `walked` by the earlier slices of the `hot` rows' keys."""
+    # This leaves one row per slice, so the number of draws bounds the window and the broadcast.
+    totals = (spec.aggregate(spec.value).alias(name) for name, spec in running.items())
+    per_slice = hot.groupBy(*by, "_slice").agg(*totals)
+
+    before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (spec.aggregate(name).over(before).alias(name) for name, spec in running.items())
+    handed_over = per_slice.select(F.struct("_slice", *by, *earlier).alias("_earlier"))
+    same_slice = [F.col(name).eqNullSafe(F.col("_earlier")[name]) for name in ("_slice", *by)]
+    return walked.join(F.broadcast(handed_over), same_slice, "left").withColumns(
+        {name: spec.combine(F.col("_earlier")[name], F.col(name)) for name, spec in running.items()}
     )
-    return sliced.join(F.broadcast(handed_over), continues, "left")

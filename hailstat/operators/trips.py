@@ -18,10 +18,10 @@ def segments(telemetry: DataFrame) -> DataFrame:
     reports = telemetry.where(has_time()).select(
         "vehicle_id", *EVENT_ORDER, "fare", current_trip().alias("trip"), is_on_trip().alias("paid")
     )
-    segment_no = running_count(F.col("paid") & ~F.col("previous.paid").eqNullSafe(True))
+    paid = F.col("paid")
+    number = running_count(~F.col("previous.paid").eqNullSafe(True))
     return (
-        in_order(reports, ["vehicle_id"], EVENT_ORDER, previous=["paid"], segment_no=segment_no)
-        .where("paid")
+        in_order(reports, ["vehicle_id"], EVENT_ORDER, ["paid"], keep=paid, segment_no=number)
         .groupBy("vehicle_id", "segment_no")
         .agg(
             instant(F.min("timestamp")).alias("started_at"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hailstat.functions.clock import MINUTE, floor_to, hour_of_day, hour_start, instant
 from hailstat.functions.events import current_trip, has_time, is_idle
 from hailstat.functions.geo import DISTRICT_CELLS_PER_DEGREE, grid_index, has_position
-from hailstat.session import lookup_side
+from hailstat.operators.skew import lookup_join
 
 METRICS = ("active_vehicles", "idle_ratio", "trips_in_window", "total_fare")
 
@@ -76,14 +76,9 @@ def recent_by_zone(telemetry: DataFrame, groups: int, zone: str | None = None) -
 
 def last_minute_by_zone(telemetry: DataFrame) -> DataFrame:
     """Each zone's metrics in the last minute it was heard from; older reports aren't counted."""
-    timed = telemetry.where(has_time())
-    last_minutes = timed.groupBy(F.col("zone").alias("heard_zone")).agg(
-        floor_to(F.max("timestamp"), MINUTE).alias("heard_minute")
-    )
-    in_last_minute = F.col("zone").eqNullSafe(F.col("heard_zone")) & (
-        floor_to("timestamp", MINUTE) == F.col("heard_minute")
-    )
-    return by_zone(timed.join(lookup_side(last_minutes), in_last_minute, "left_semi"))
+    timed = telemetry.where(has_time()).withColumn("minute", floor_to("timestamp", MINUTE))
+    last_minutes = timed.groupBy("zone").agg(F.max("minute").alias("minute"))
+    return by_zone(lookup_join(timed, last_minutes, ["zone", "minute"], spread_by="id"))
 
 
 def with_window(metrics: DataFrame, window_seconds: int) -> DataFrame:

@@ -7,8 +7,9 @@ from hailstat.functions.clock import HOUR, instant
 from hailstat.functions.events import current_trip, has_time, has_vehicle_day, is_idle
 from hailstat.functions.numbers import sum_where
 from hailstat.operators.ordered import in_order, last_per, running_count
+from hailstat.operators.skew import lookup_join
 from hailstat.schemas import EVENT_ORDER, STATUSES, VEHICLE_DAY
-from hailstat.session import checkpointed, lookup_side
+from hailstat.session import checkpointed
 
 SHIFT_BREAK_SECONDS = 1800
 TRACKER_OFF_SECONDS = 300
@@ -93,15 +94,11 @@ def last_known_state(telemetry: DataFrame) -> DataFrame:
     reports = telemetry.where(has_time())
     position = F.struct(*EVENT_ORDER)
     last_busy = F.max(F.when(~is_idle(), position)).alias("last_busy")
-    latest = checkpointed(
-        last_per(
-            reports.select("vehicle_id", *EVENT_ORDER, *STATE), ["vehicle_id"], EVENT_ORDER, last_busy
-        )
-    )
-    waiting = lookup_side(latest.where(is_idle()).select("vehicle_id", "last_busy"))
+    states = reports.select("vehicle_id", *EVENT_ORDER, *STATE)
+    latest = checkpointed(last_per(states, ["vehicle_id"], EVENT_ORDER, last_busy))
+    waiting = latest.where(is_idle()).select("vehicle_id", "last_busy")
     waits = (
-        reports.where(is_idle())
-        .join(waiting, "vehicle_id")
+        lookup_join(reports.where(is_idle()), waiting, ["vehicle_id"], spread_by="id")
         .where(F.isnull("last_busy") | (position > F.col("last_busy")))
         .groupBy("vehicle_id")
         .agg(F.min("timestamp").alias("idle_since"))

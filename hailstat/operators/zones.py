@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from hailstat.functions.events import is_on_trip
 from hailstat.functions.geo import has_position
-from hailstat.schemas import SERVICE_ZONE, ddl
-from hailstat.session import cached
+from hailstat.schemas import SERVICE_ZONE
+from hailstat.session import cached, literal_rows
 
 MAX_ZONES = 10_000
 
@@ -22,28 +22,26 @@ def listed_zones(zones: DataFrame) -> list[Row]:
 def recentre_zones(telemetry: DataFrame, zones: DataFrame, iterations: int = 10) -> DataFrame:
     """Move each zone's centre to the middle of the paid driving nearest to it (k-means).
 
-    Equal positions are folded once into weighted points. Each iteration then scans those and
-    exchanges three sums per zone. A centre that attracts no points stays where it is.
+    The positions are never shuffled: each iteration scans them where they are cached and exchanges
+    three figures per zone. A centre that attracts no points stays where it is.
     """
     listed = listed_zones(zones)
     centres = [(zone.centre_lat, zone.centre_lon) for zone in listed]
     sizes = {}
-    points = telemetry.where(is_on_trip() & has_position()).groupBy("lat", "lon").count()
-    with cached(points):
+    with cached(telemetry.where(is_on_trip() & has_position()).select("lat", "lon")) as points:
         for _ in range(iterations if listed else 0):
             sizes = {}
             for number, lat, lon, size in _mean_of_nearest(points, centres).collect():
                 centres[number], sizes[number] = (lat, lon), size
     moved = [(zone.zone, *centres[n], sizes.get(n, 0)) for n, zone in enumerate(listed)]
-    return zones.sparkSession.createDataFrame(moved, ddl(SERVICE_ZONE | {"points": "bigint"}))
+    return literal_rows(zones.sparkSession, SERVICE_ZONE | {"points": "bigint"}, moved)
 
 
 def _mean_of_nearest(points: DataFrame, centres: list[tuple[float, float]]) -> DataFrame:
-    lat, lon, weight = F.col("lat"), F.col("lon"), F.col("count")
-    squared = F.array(*(F.pow(lat - y, 2.0) + F.pow(lon - x, 2.0) for y, x in centres))
-    nearest = F.array_position("squared", F.array_min("squared")) - 1
+    """Per centre, by its place in the list, the mean and number of the points nearest to it."""
+    squared = ", ".join(f"pow(lat - {y!r}d, 2) + pow(lon - {x!r}d, 2)" for y, x in centres)
     return (
-        points.withColumn("squared", squared)
-        .groupBy(nearest)
-        .agg(F.sum(lat * weight) / F.sum(weight), F.sum(lon * weight) / F.sum(weight), F.sum(weight))
+        points.selectExpr("*", f"array({squared}) AS squared")
+        .groupBy(F.expr("array_position(squared, array_min(squared)) - 1"))
+        .agg(F.avg("lat"), F.avg("lon"), F.count("*"))
     )

@@ -8,7 +8,7 @@ from hailstat.functions.events import has_time
 from hailstat.operators import alerts, idle, reports, silence
 from hailstat.operators.alerts import AlertRules
 from hailstat.schemas import EVENT_ORDER
-from hailstat.sources.dataset import read_table, stream_table
+from hailstat.sources.dataset import read_for_parsing, read_table, stream_table
 from hailstat.streaming import alerting
 from hailstat.tables import ALERTS, EVENT_TIME_IDLE_ALERTS, WATCHDOG_ALERTS
 from hailstat.warehouse import Warehouse
@@ -57,7 +57,7 @@ def no_data_watchdog_live(
 
 def alert_feed(spark: SparkSession, data_dir: str, rules: AlertRules = AlertRules()) -> DataFrame:
     """The alert job's table worked out in one batch, to backfill it or to try other limits."""
-    return alerts.replay_alerts(read_table(spark, data_dir, "telemetry_messages"), rules)
+    return alerts.replay_alerts(read_for_parsing(spark, data_dir, "telemetry_messages"), rules)
 
 
 def recent_alerts(spark: SparkSession, data_dir: str, limit: int = reports.PAGE_ROWS) -> DataFrame:

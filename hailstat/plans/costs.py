@@ -11,7 +11,7 @@ from hailstat.operators import cost_files, costs
 from hailstat.operators.profitability import BILLED
 from hailstat.schemas import COST_FIGURES, VEHICLE_DAY
 from hailstat.session import checkpointed
-from hailstat.sources.dataset import read_table, stream_table
+from hailstat.sources.dataset import read_for_parsing, read_table, stream_table
 from hailstat.streaming.costs import start_cost_feed
 from hailstat.tables import COST_VIOLATIONS, CURRENT_COSTS
 from hailstat.warehouse import Warehouse
@@ -22,7 +22,7 @@ def cost_feed_read(
 ) -> DataFrame:
     """Every record of every usable cost file, typed; the other deliveries are set aside."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    deliveries = read_table(spark, data_dir, "cost_drops")
+    deliveries = read_for_parsing(spark, data_dir, "cost_drops")
     return cost_jobs.take_in_files(warehouse, deliveries).drop("arrived_at")
 
 
@@ -41,7 +41,7 @@ def cost_feed_violations(
 ) -> DataFrame:
     """Validate all cost files, and return the stored list of breaches."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    cost_jobs.validate_files(warehouse, read_table(spark, data_dir, "cost_drops"))
+    cost_jobs.validate_files(warehouse, read_for_parsing(spark, data_dir, "cost_drops"))
     return COST_VIOLATIONS.read(warehouse)
 
 
@@ -96,4 +96,4 @@ def _loaded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _opened(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cost_files.open_deliveries(read_table(spark, data_dir, "cost_drops"))
+    return cost_files.open_deliveries(read_for_parsing(spark, data_dir, "cost_drops"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hailstat.jobs.derived import load_logs
 from hailstat.operators import decode, ingestion, logs, sketches
 from hailstat.schemas import EVENT
-from hailstat.sources.dataset import read_table, stream_table
+from hailstat.sources.dataset import read_for_parsing, read_table, stream_table
 from hailstat.streaming import health, ingest, live_views
 from hailstat.tables import HEARTBEAT, SERVICE_LOG, STREAM_HEALTH
 from hailstat.warehouse import Warehouse
@@ -38,7 +38,7 @@ def stream_progress_metrics(
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each reader of the topic was behind at each commit, and whether it went back."""
     commits = read_table(spark, data_dir, "consumer_commits")
-    return ingestion.commit_lag(commits, _messages(spark, data_dir))
+    return ingestion.commit_lag(commits, read_table(spark, data_dir, "telemetry_messages"))
 
 
 def ingest_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,14 +59,14 @@ def chatty_vehicles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_decode(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the services' console lines into the typed log table, and return it."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    load_logs(warehouse, read_table(spark, data_dir, "service_logs"))
+    load_logs(warehouse, read_for_parsing(spark, data_dir, "service_logs"))
     return SERVICE_LOG.read(warehouse)
 
 
 def log_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each service logs each message and its longest pause, to find stalled writers."""
-    return logs.cadence(logs.decode_lines(read_table(spark, data_dir, "service_logs")))
+    return logs.cadence(logs.decode_lines(read_for_parsing(spark, data_dir, "service_logs")))
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "telemetry_messages")
+    return read_for_parsing(spark, data_dir, "telemetry_messages")

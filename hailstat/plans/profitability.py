@@ -10,7 +10,7 @@ from hailstat.models import loss_risk
 from hailstat.operators import cost_files, decode, profitability, reports, trends
 from hailstat.operators.costs import current_costs
 from hailstat.operators.days import newest_day, on_day
-from hailstat.sources.dataset import read_table, stream_table
+from hailstat.sources.dataset import read_for_parsing, read_table, stream_table
 from hailstat.streaming import costs as cost_streams
 from hailstat.streaming import live_views
 from hailstat.tables import LIVE_MARGINS, PROFITABILITY
@@ -32,7 +32,7 @@ def batch_reconciliation(
     """The daily job: reconcile one day, by default the newest, with its cost files."""
     warehouse = warehouse or Warehouse.scratch(spark)
     telemetry = read_table(spark, data_dir, "raw_telemetry")
-    deliveries = read_table(spark, data_dir, "cost_drops")
+    deliveries = read_for_parsing(spark, data_dir, "cost_drops")
     day = reconciliation.reconcile_files(warehouse, telemetry, deliveries, day)
     return on_day(PROFITABILITY.read(warehouse), day)
 
@@ -67,7 +67,7 @@ def profitability_restatement(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Apply the cost topic's corrections to the published report, and list what they changed."""
-    corrections = read_table(spark, data_dir, "cost_messages")
+    corrections = read_for_parsing(spark, data_dir, "cost_messages")
     return reconciliation.restate(_published(spark, data_dir, warehouse), corrections)
 
 
@@ -75,7 +75,7 @@ def output_check(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Per day, whether the published report has a row for every vehicle in the cost files."""
-    opened = cost_files.open_deliveries(read_table(spark, data_dir, "cost_drops"))
+    opened = cost_files.open_deliveries(read_for_parsing(spark, data_dir, "cost_drops"))
     return reconciliation.check_output(_published(spark, data_dir, warehouse), opened)
 
 
@@ -105,7 +105,7 @@ def profitability_display(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's state on the live topic beside its latest daily result."""
-    live = decode.timed_events(read_table(spark, data_dir, "telemetry_messages"), "status", "zone")
+    live = decode.timed_events(read_for_parsing(spark, data_dir, "telemetry_messages"), "status", "zone")
     return reports.overview(live, _results(spark, data_dir))
 
 

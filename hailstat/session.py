@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hailstat.schemas import Columns, ddl
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -17,8 +20,6 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-MAX_BROADCAST_ROWS = 500_000
-
 
 def build_session(
     app_name: str = "hailstat",
@@ -32,6 +33,16 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def number_setting(spark: SparkSession, name: str, default: int) -> int:
+    """Read one of the library's own tuning settings from the session."""
+    return int(spark.conf.get(name, str(default)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which a shuffle spreads its rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Tell whether all tasks share the application's own process and file system."""
     master = spark.sparkContext.master
@@ -72,14 +83,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def lookup_side(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Prepare a narrow table with one row per key for a join with a large, skewed one.
-
-    It is broadcast only if a count shows that it is small. Otherwise the join shuffles both
-    sides afresh, which is the shape in which adaptive execution splits hot keys.
-    """
-    rows = checkpointed(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+def literal_rows(spark: SparkSession, columns: Columns, rows: Sequence[tuple]) -> DataFrame:
+    """Make a table of a few `rows`. Going through Arrow spares Spark a Python worker."""
+    values = {name: [row[place] for row in rows] for place, name in enumerate(columns)}
+    return spark.createDataFrame(pa.table(values), ddl(columns))
 
 
 def one_row(spark: SparkSession, **values: object) -> DataFrame:

@@ -27,9 +27,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name])
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of JSON texts so that all cores share in parsing it."""
+    table = read_table(spark, data_dir, name)
+    return _on_all_cores(table, like=table)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table as a stream that picks up files as they are added to it."""
-    return stream_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name])
+    """Like `read_for_parsing`, as a stream that picks up files as they are added to the table."""
+    stream = stream_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name])
+    return _on_all_cores(stream, like=read_table(spark, data_dir, name))
 
 
 def read_parquet(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
@@ -49,3 +56,16 @@ def stream_parquet(
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
+
+
+def _on_all_cores(texts: DataFrame, like: DataFrame) -> DataFrame:
+    """Deal out `texts` if the scan `like` leaves half the cores idle; large tables never are.
+
+    Spark splits files by their stored size, but JSON packs so tightly and parses so slowly that a
+    few megabytes are seconds of work.
+    """
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    if like.rdd.getNumPartitions() > cores // 2:
+        return texts
+    ids = [name for name, data_type in texts.dtypes if data_type == "bigint"]
+    return texts.repartition(cores, *ids)

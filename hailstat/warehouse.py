@@ -78,10 +78,16 @@ class DailyTable(_ParquetTable):
         """All rows; a filter on `sim_day` reads only that day's files."""
         return self._scan(warehouse).select(*self.columns)
 
-    def replace_days(self, warehouse: Warehouse, rows: DataFrame) -> None:
-        """Replace the days that occur in `rows`, in files of even size however large a day is."""
-        balanced = self._conform(rows).hint("rebalance", "sim_day")
-        self._replace_partitions(warehouse, balanced, "sim_day")
+    def replace_days(self, warehouse: Warehouse, rows: DataFrame, rebalance: bool = True) -> None:
+        """Replace the days that occur in `rows`.
+
+        With `rebalance`, a shuffle first gathers each day into files of even size. Rows that fill
+        their files anyway can do without.
+        """
+        rows = self._conform(rows)
+        if rebalance:
+            rows = rows.hint("rebalance", "sim_day")
+        self._replace_partitions(warehouse, rows, "sim_day")
 
 
 @dataclass(frozen=True)
