@@ -1,4 +1,4 @@
-"""Jobs that fill, tidy and copy the telemetry archive."""
+"""Jobs that fill and tidy the telemetry archive."""
 
 from pyspark.sql import DataFrame
 
@@ -7,12 +7,9 @@ from hailstat.operators.archive import not_yet_archived, with_archive_id, withou
 from hailstat.operators.days import on_day
 from hailstat.schemas import ARCHIVED_EVENT, EVENT
 from hailstat.session import cached
-from hailstat.sources.jdbc import Database
 from hailstat.tables import ARCHIVE, COMPACTED_ARCHIVE, TELEMETRY_QUARANTINE
 from hailstat.warehouse import BULK_LOAD, Warehouse
 
-SERVING_TABLE = "raw_telemetry"
-
 
 def import_archive(warehouse: Warehouse, telemetry: DataFrame) -> None:
     """Take over an existing archive, stored by day. Importing a day again replaces that import."""
@@ -46,17 +43,3 @@ def quarantine(warehouse: Warehouse, messages: DataFrame, batch_id: int = BULK_L
     screened = decode.screen_telemetry(messages)
     TELEMETRY_QUARANTINE.write_batch(warehouse, decode.faulty(screened), batch_id)
     return decode.accepted(screened)
-
-
-def copy_to_database(database: Database, telemetry: DataFrame, table: str = SERVING_TABLE) -> None:
-    """Append archived rows to the serving store, creating its table on first use."""
-    database.ensure_table(table, ARCHIVED_EVENT, key="id", required=["vehicle_id"])
-    database.append(telemetry.select(*ARCHIVED_EVENT), table, key="id")
-
-
-def read_from_database(
-    database: Database, day: int | None = None, table: str = SERVING_TABLE
-) -> DataFrame:
-    """Read one day, or all, back from the serving store."""
-    stored = database.read(table, key="id")
-    return stored if day is None else on_day(stored, day)

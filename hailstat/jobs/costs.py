@@ -5,10 +5,22 @@ from pyspark.sql import DataFrame
 from hailstat.operators import cost_files
 from hailstat.operators.costs import current_records
 from hailstat.operators.days import on_days_of
-from hailstat.tables import COST_VIOLATIONS, CURRENT_COSTS, TOPIC_COST_RECORDS, UNUSABLE_DELIVERIES
+from hailstat.tables import (
+    COST_VIOLATIONS,
+    CURRENT_COSTS,
+    LOADED_COSTS,
+    TOPIC_COST_RECORDS,
+    UNUSABLE_DELIVERIES,
+)
 from hailstat.warehouse import BULK_LOAD, Warehouse
 
 
+def import_costs(warehouse: Warehouse, loaded: DataFrame) -> None:
+    """Take over the cost records loaded so far, from which the cost topic then carries on."""
+    LOADED_COSTS.write_batch(warehouse, loaded)
+    refresh_current_costs(warehouse, LOADED_COSTS.read(warehouse))
+
+
 def refresh_current_costs(
     warehouse: Warehouse, loaded: DataFrame, touched: DataFrame | None = None
 ) -> None:

@@ -2,18 +2,18 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hailstat import runlog
 from hailstat.functions.events import has_vehicle_day
-from hailstat.operators import cost_files, decode, profitability
+from hailstat.operators import cost_files, profitability
 from hailstat.operators.costs import current_message_costs
 from hailstat.operators.days import on_day, on_days_of
 from hailstat.operators.reports import NoReportError
 from hailstat.schemas import VEHICLE_DAY
 from hailstat.session import cached, checkpointed
-from hailstat.tables import PROFITABILITY, UNBOOKED_COSTS
+from hailstat.tables import OUTPUT_CHECKS, PROFITABILITY, UNBOOKED_COSTS
 from hailstat.warehouse import Warehouse
 
 STAGE = "reconciliation"
@@ -40,11 +40,11 @@ def reconcile_files(
         runlog.record(STAGE, "no cost file yet", logging.WARNING)
         return None
     records = cost_files.booked_records(cost_files.open_deliveries(deliveries))
-    publish_day(warehouse, telemetry, cost_files.current_file_costs(on_day(records, day)), day)
+    reconcile_day(warehouse, telemetry, cost_files.current_file_costs(on_day(records, day)), day)
     return day
 
 
-def publish_day(
+def reconcile_day(
     warehouse: Warehouse, telemetry: DataFrame, costs: DataFrame, day: int, required: bool = False
 ) -> None:
     """Write one day's results and log the counts found in the table afterwards.
@@ -62,29 +62,31 @@ def publish_day(
         runlog.record(STAGE, "no rows landed", logging.WARNING, sim_day=day)
 
 
-def restate(warehouse: Warehouse, cost_messages: DataFrame) -> DataFrame:
-    """Apply late cost messages to the published days, and return the results that changed.
+def restate(warehouse: Warehouse, topic_records: DataFrame) -> DataFrame:
+    """Apply records from the cost topic to the published days, and return the corrected rows.
 
     Only days in which an amount changes are rewritten, so a second run writes nothing.
     """
     published = PROFITABILITY.read(warehouse)
-    with cached(current_message_costs(decode.accepted(decode.screen_costs(cost_messages)))) as late:
+    with cached(current_message_costs(topic_records)) as late:
         corrected = checkpointed(profitability.corrected_rows(published, late))
     unchanged = on_days_of(published, corrected).join(corrected, list(VEHICLE_DAY), "left_anti")
     PROFITABILITY.replace_days(warehouse, unchanged.unionByName(corrected.drop("old_net")))
-    return profitability.changed_results(corrected)
+    return corrected
 
 
-def check_output(warehouse: Warehouse, opened: DataFrame, all_days: bool = True) -> DataFrame:
-    """Hold the written table against opened deliveries, and warn of each day without rows.
+def check_output(warehouse: Warehouse, opened: DataFrame, all_days: bool = True) -> None:
+    """Hold the written table against opened deliveries, store the findings and warn of empty days.
 
     Unless `all_days` is set, only the days of those deliveries are read and checked.
     """
     published = PROFITABILITY.read(warehouse)
     if not all_days:
         published = on_days_of(published, cost_files.file_days(opened))
-    expected = cost_files.named_vehicles(opened)
-    findings = checkpointed(profitability.landing_check(published, expected))
-    for (day,) in findings.where(~F.col("landed")).select("sim_day").toLocalIterator():
-        runlog.record(STAGE, "no rows landed", logging.WARNING, sim_day=day)
-    return findings
+    findings = profitability.landing_check(published, cost_files.named_vehicles(opened))
+    empty_day, empty = F.when(~F.col("landed"), F.col("sim_day")), Observation()
+    summary = {"days": F.count, "first_day": F.min, "last_day": F.max}
+    figures = (aggregate(empty_day).alias(name) for name, aggregate in summary.items())
+    OUTPUT_CHECKS.replace_days(warehouse, findings.observe(empty, *figures), rebalance=False)
+    if empty.get["days"]:
+        runlog.record(STAGE, "no rows landed", logging.WARNING, **empty.get)

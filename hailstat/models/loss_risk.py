@@ -48,12 +48,10 @@ class LossRiskModel:
         return cls(round(fitted.intercept, WEIGHT_DECIMALS), weights)
 
     @classmethod
-    def load(cls, warehouse: Warehouse) -> "LossRiskModel":
-        """The model last saved to `warehouse`."""
+    def load(cls, warehouse: Warehouse) -> "LossRiskModel | None":
+        """The model last saved to `warehouse`, if there is one."""
         saved = SAVED_MODEL.read(warehouse).first()
-        if saved is None:
-            raise LookupError(f"no loss risk model has been saved to {warehouse.root}")
-        return cls(saved[0], tuple(saved[1:]))
+        return None if saved is None else cls(saved[0], tuple(saved[1:]))
 
     def save(self, warehouse: Warehouse) -> None:
         """Keep the model for later scoring, in place of the one before."""
@@ -110,6 +108,16 @@ def train_and_test(
     return scored
 
 
+def look_ahead(warehouse: Warehouse, profitability: DataFrame) -> DataFrame:
+    """Score each vehicle's next day. Without a saved model, one is fitted on all days and saved."""
+    profitability = checkpointed(profitability)
+    model = LossRiskModel.load(warehouse)
+    if model is None:
+        model = LossRiskModel.fit(history_features(profitability))
+        model.save(warehouse)
+    return model.score(next_day_features(profitability))
+
+
 def area_under_roc(scored: DataFrame) -> float | None:
     """The chance that a losing day scored above a paying one; None unless there are both."""
     losing, paying = F.col("losing"), F.col("paying")

@@ -68,6 +68,19 @@ def silence_alerts(spans: DataFrame, rules: AlertRules) -> DataFrame:
     return no_data_alerts(checks, F.timestamp_micros("step"), (F.col("step") - since) / MICROS)
 
 
+def outages(messages: DataFrame, rules: AlertRules = AlertRules()) -> DataFrame:
+    """One row per silence that raises alerts, with how many. No payload is read."""
+    spans = checkpointed(arrival_spans(messages, rules))
+    length = F.col("until") - F.col("since")
+    checks = F.ceil((length - rules.first_alarm_micros) / (rules.check_every_seconds * MICROS))
+    return silence.gaps_between(spans, rules.first_alarm_micros).select(
+        F.timestamp_micros("since").alias("silent_since"),
+        F.timestamp_micros("until").alias("resumed_at"),
+        (length / MICROS).alias("silent_seconds"),
+        checks.alias("alerts"),
+    )
+
+
 def no_data_alerts(checks: DataFrame, checked_at: Column, silent_seconds: Column) -> DataFrame:
     """Turn failed silence checks into alerts."""
     checks = checks.withColumn("vehicle_id", F.lit(WHOLE_SYSTEM))

@@ -1,5 +1,7 @@
 """Choosing business days in a way that lets Spark skip the files of all others."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +33,20 @@ def on_days_of(rows: DataFrame, others: DataFrame) -> DataFrame:
 def newest_day(rows: DataFrame, day: ColumnOrName = "sim_day") -> int | None:
     """The greatest day in `rows`, or None if they have none."""
     return rows.agg(F.max(day)).first()[0]
+
+
+def freshness(**feeds: DataFrame) -> DataFrame:
+    """For each named feed that has stamped rows: its newest day, and how many rows that has."""
+    named = (rows.select(F.lit(name).alias("feed"), "sim_day") for name, rows in feeds.items())
+    return (
+        reduce(DataFrame.union, named)
+        .where(F.isnotnull("sim_day"))
+        .groupBy("feed", "sim_day")
+        .count()
+        .groupBy("feed")
+        .agg(
+            F.max("sim_day").alias("newest_day"),
+            F.max_by("count", "sim_day").alias("newest_day_rows"),
+            F.count("*").alias("days"),
+        )
+    )

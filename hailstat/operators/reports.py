@@ -59,11 +59,15 @@ def worst_per_day(profitability: DataFrame, k: int = PANEL_ROWS) -> DataFrame:
     return ranked.where(F.col("row_no") <= k)
 
 
-def overview(live_events: DataFrame, profitability: DataFrame) -> DataFrame:
+def live_states(live_events: DataFrame) -> DataFrame:
+    """Each vehicle's newest event on the topic, with its time as `last_seen`."""
+    newest = last_per(live_events, ["vehicle_id"], LIVE_EVENT_ORDER)
+    return newest.withColumn("last_seen", instant("timestamp"))
+
+
+def overview(states: DataFrame, profitability: DataFrame) -> DataFrame:
     """Join the live and the daily view, one row per vehicle; a side that lacks it is null."""
-    states = last_per(live_events, ["vehicle_id"], LIVE_EVENT_ORDER).select(
-        "vehicle_id", "status", "zone", instant("timestamp").alias("last_seen")
-    )
+    states = states.select("vehicle_id", "status", "zone", "last_seen")
     results = profitability.select(
         "vehicle_id", F.col("sim_day").alias("report_day"), "net_profit", "unprofitable"
     )

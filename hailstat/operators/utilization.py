@@ -7,13 +7,24 @@ distinct values by first grouping on the value, which spreads even the busiest g
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailstat.functions.clock import MINUTE, floor_to, hour_of_day, hour_start, instant
+from hailstat.functions.clock import (
+    MINUTE,
+    epoch_seconds,
+    floor_to,
+    hour_of_day,
+    hour_start,
+    instant,
+)
 from hailstat.functions.events import current_trip, has_time, is_idle
 from hailstat.functions.geo import DISTRICT_CELLS_PER_DEGREE, grid_index, has_position
 from hailstat.operators.skew import lookup_join
 
 METRICS = ("active_vehicles", "idle_ratio", "trips_in_window", "total_fare")
 
+# Live metrics cover ten seconds of arrivals; dashboards expect them labelled as the last fifteen.
+REFRESH_SECONDS = 10
+LABEL_SECONDS = 15
+
 
 def by_zone(telemetry: DataFrame, window_seconds: int = MINUTE) -> DataFrame:
     """Metrics per zone in back-to-back windows of event time."""
@@ -38,6 +49,18 @@ def by_zone_sliding(
     return with_window(windows.agg(*_metrics()), window_seconds)
 
 
+def by_refresh(events: DataFrame) -> DataFrame:
+    """Metrics per zone and live refresh, counting decoded `events` where they arrived."""
+    activity = _activity(events, *refresh_window(), "zone")
+    return activity.groupBy("window_start", "window_end", "zone").agg(*_metrics())
+
+
+def refresh_window() -> list[Column]:
+    """The `window_start` and `window_end` of the live refresh in which a message arrived."""
+    end = floor_to(epoch_seconds("arrived_at"), REFRESH_SECONDS) + REFRESH_SECONDS
+    return [instant(end - LABEL_SECONDS).alias("window_start"), instant(end).alias("window_end")]
+
+
 def by_hour_of_day(telemetry: DataFrame) -> DataFrame:
     """Metrics by zone and time of day over all days, with totals for each and for both."""
     hour = hour_of_day("timestamp").alias("hour_of_day")

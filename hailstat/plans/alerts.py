@@ -60,6 +60,13 @@ def alert_feed(spark: SparkSession, data_dir: str, rules: AlertRules = AlertRule
     return alerts.replay_alerts(read_for_parsing(spark, data_dir, "telemetry_messages"), rules)
 
 
+def no_data_alerts(
+    spark: SparkSession, data_dir: str, rules: AlertRules = AlertRules()
+) -> DataFrame:
+    """Each outage of the topic in one row: from when to when, and how many alerts it raised."""
+    return alerts.outages(read_table(spark, data_dir, "telemetry_messages"), rules)
+
+
 def recent_alerts(spark: SparkSession, data_dir: str, limit: int = reports.PAGE_ROWS) -> DataFrame:
     """The newest alerts, newest first."""
     return reports.newest_alerts(alert_feed(spark, data_dir).drop("detail"), limit)

@@ -23,6 +23,15 @@ FROM checks WHERE silent > 30000000
 
 ALERT_FEED = ALERT_WATCHER
 
+NO_DATA_ALERTS = f"""
+SELECT make_timestamp(heard) AS silent_since, make_timestamp(heard + pause) AS resumed_at,
+    pause / 1e6 AS silent_seconds, len(range(35000000, pause, 6000000)) AS alerts
+FROM (SELECT epoch_us(arrived_at) AS heard,
+          epoch_us(lead(arrived_at) OVER (ORDER BY {ARRIVAL})) - heard AS pause
+      FROM telemetry_messages)
+WHERE alerts > 0
+"""
+
 RECENT_ALERTS = f"""
 SELECT (row_number() OVER (ORDER BY created_at DESC, rule, vehicle_id, seconds))::INTEGER AS row_no,
     rule, vehicle_id, created_at, seconds

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hailstat.functions.events import has_vehicle_day
 from hailstat.jobs.derived import load_logs
-from hailstat.operators import decode, ingestion, logs, sketches
+from hailstat.operators import cost_files, days, decode, ingestion, logs, sketches
 from hailstat.schemas import EVENT
 from hailstat.sources.dataset import read_for_parsing, read_table, stream_table
 from hailstat.streaming import health, ingest, live_views
+from hailstat.streaming.runner import stopping
 from hailstat.tables import HEARTBEAT, SERVICE_LOG, STREAM_HEALTH
 from hailstat.warehouse import Warehouse
 
@@ -27,14 +29,23 @@ def stream_progress_metrics(
     """Run the live job and the vehicle state stream, and return the figures of each batch."""
     warehouse = warehouse or Warehouse.scratch(spark)
     messages = stream_table(spark, data_dir, "telemetry_messages")
-    streams = [
-        ingest.start_speed_layer(messages, warehouse),
-        live_views.start_vehicle_state(messages, warehouse),
-    ]
-    health.supervise(streams, warehouse, source_rows=lambda: _messages(spark, data_dir).count())
+    recorded = read_table(spark, data_dir, "telemetry_messages")
+    jobs = [ingest.start_speed_layer, live_views.start_vehicle_state]
+    with stopping(start(messages, warehouse) for start in jobs) as streams:
+        health.supervise(streams, warehouse, source_rows=recorded.count)
     return STREAM_HEALTH.read(warehouse)
 
 
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest day of the archive, the loaded costs and the cost files, to see which trails."""
+    opened = cost_files.open_deliveries(read_for_parsing(spark, data_dir, "cost_drops"))
+    return days.freshness(
+        archive=read_table(spark, data_dir, "raw_telemetry"),
+        loaded_costs=read_table(spark, data_dir, "daily_costs").where(has_vehicle_day()),
+        cost_files=cost_files.file_days(opened),
+    )
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each reader of the topic was behind at each commit, and whether it went back."""
     commits = read_table(spark, data_dir, "consumer_commits")

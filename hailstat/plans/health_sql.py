@@ -4,6 +4,8 @@ The `EXACT_` statements give the true figures that the estimating queries are me
 """
 
 from hailstat.plans.shared_sql import (
+    BOOKABLE,
+    COST_FILES,
     DELAY_MS,
     EVENT_FIELDS,
     MESSAGES,
@@ -29,6 +31,18 @@ SELECT make_timestamp(tick * 10000000) AS interval_start, coalesce(arrivals, 0)
 FROM ticks LEFT JOIN busy USING (tick)
 """
 
+FEED_FRESHNESS = f"""
+WITH {COST_FILES},
+stamps AS (
+    SELECT 'archive' AS feed, sim_day FROM raw_telemetry WHERE sim_day IS NOT NULL
+    UNION ALL SELECT 'loaded_costs', sim_day FROM daily_costs WHERE {BOOKABLE}
+    UNION ALL SELECT 'cost_files', file_day FROM cost_files)
+SELECT feed, newest_day, count(*) FILTER (sim_day = newest_day) AS newest_day_rows,
+    count(DISTINCT sim_day) AS days
+FROM (SELECT *, max(sim_day) OVER (PARTITION BY feed) AS newest_day FROM stamps)
+GROUP BY feed, newest_day
+"""
+
 CONSUMER_LAG = f"""
 WITH known AS (
     SELECT c.*, max(msg_offset) + 1 AS end_offset,

@@ -13,7 +13,7 @@ from hailstat.operators.days import newest_day, on_day
 from hailstat.sources.dataset import read_for_parsing, read_table, stream_table
 from hailstat.streaming import costs as cost_streams
 from hailstat.streaming import live_views
-from hailstat.tables import LIVE_MARGINS, PROFITABILITY
+from hailstat.tables import LIVE_MARGINS, OUTPUT_CHECKS, PROFITABILITY
 from hailstat.warehouse import Warehouse
 
 
@@ -67,8 +67,9 @@ def profitability_restatement(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Apply the cost topic's corrections to the published report, and list what they changed."""
-    corrections = read_for_parsing(spark, data_dir, "cost_messages")
-    return reconciliation.restate(_published(spark, data_dir, warehouse), corrections)
+    records = decode.accepted(decode.screen_costs(read_for_parsing(spark, data_dir, "cost_messages")))
+    corrected = reconciliation.restate(_published(spark, data_dir, warehouse), records)
+    return profitability.changed_results(corrected)
 
 
 def output_check(
@@ -76,7 +77,9 @@ def output_check(
 ) -> DataFrame:
     """Per day, whether the published report has a row for every vehicle in the cost files."""
     opened = cost_files.open_deliveries(read_for_parsing(spark, data_dir, "cost_drops"))
-    return reconciliation.check_output(_published(spark, data_dir, warehouse), opened)
+    warehouse = _published(spark, data_dir, warehouse)
+    reconciliation.check_output(warehouse, opened)
+    return OUTPUT_CHECKS.read(warehouse)
 
 
 def live_margin_stream(
@@ -105,8 +108,9 @@ def profitability_display(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's state on the live topic beside its latest daily result."""
-    live = decode.timed_events(read_for_parsing(spark, data_dir, "telemetry_messages"), "status", "zone")
-    return reports.overview(live, _results(spark, data_dir))
+    messages = read_for_parsing(spark, data_dir, "telemetry_messages")
+    states = reports.live_states(decode.timed_events(messages, "status", "zone"))
+    return reports.overview(states, _results(spark, data_dir))
 
 
 def unprofitable_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,6 +153,14 @@ def loss_risk_model(
     return loss_risk.train_and_test(warehouse, _results(spark, data_dir))
 
 
+def next_day_loss_risk(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Each vehicle's chance of a loss on the day after its last, by the saved model or a new one."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return loss_risk.look_ahead(warehouse, _results(spark, data_dir))
+
+
 def cost_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vehicle and day, whether there is telemetry, a cost record or both."""
     return profitability.coverage(*_inputs(spark, data_dir))

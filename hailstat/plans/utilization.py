@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from hailstat import runlog
 from hailstat.jobs.derived import summarize_days
 from hailstat.models import demand
-from hailstat.operators import reports, sketches, utilization, vehicles
+from hailstat.operators import decode, reports, sketches, utilization, vehicles
+from hailstat.serving import reads
 from hailstat.session import checkpointed
-from hailstat.sources.dataset import read_table, stream_table
+from hailstat.sources.dataset import read_for_parsing, read_table, stream_table
 from hailstat.streaming import ingest, live_views
 from hailstat.tables import MINUTE_METRICS, VEHICLE_STATE, ZONE_DAY_SUMMARIES
 from hailstat.warehouse import Warehouse
@@ -29,6 +30,12 @@ def batch_row_counts(
     return refreshes.agg(F.sum("events").alias("events"), F.count("*").alias("metric_rows"))
 
 
+def zone_metrics_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live job's table worked out exactly in one batch, to backfill it or check its estimates."""
+    messages = read_for_parsing(spark, data_dir, "telemetry_messages")
+    return utilization.by_refresh(decode.events(messages, "zone", "trip_id", "status", "fare"))
+
+
 def zone_utilization_stream(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -143,4 +150,4 @@ def _live_metrics(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     warehouse = warehouse or Warehouse.scratch(spark)
     messages = stream_table(spark, data_dir, "telemetry_messages")
     ingest.start_speed_layer(messages, warehouse).awaitTermination()
-    return ingest.read_live_metrics(warehouse)
+    return reads.live_metrics(warehouse)

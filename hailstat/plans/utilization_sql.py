@@ -153,7 +153,7 @@ FROM timed LEFT JOIN waits USING (id)
 QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY timestamp DESC, id DESC) = 1
 """
 
-EXACT_LIVE_METRICS = f"""
+ZONE_METRICS_SNAPSHOT = f"""
 WITH {MESSAGES},
 batched AS (SELECT *, floor(epoch(arrived_at) / 10) * 10 + 10 AS closes FROM live)
 SELECT {instant("closes - 15")} AS window_start, {instant("closes")} AS window_end, zone, {METRICS}

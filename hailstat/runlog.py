@@ -3,6 +3,7 @@
 import json
 import logging
 import time
+from typing import TextIO
 
 LOGGER = logging.getLogger("hailstat")
 
@@ -11,3 +12,10 @@ def record(stage: str, message: str, level: int = logging.INFO, **figures: objec
     """Log one JSON line that names the stage of the job and carries its figures."""
     line = dict(ts=time.time(), level=logging.getLevelName(level), stage=stage, message=message)
     LOGGER.log(level, json.dumps(line | figures, default=str))
+
+
+def log_to(stream: TextIO) -> None:
+    """Write the records to `stream`, unless the application has set up logging itself."""
+    if not LOGGER.hasHandlers():
+        LOGGER.addHandler(logging.StreamHandler(stream))
+        LOGGER.setLevel(logging.INFO)

@@ -14,6 +14,8 @@ from hailstat.schemas import Columns, ddl
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # With a class loader per session, every stream compiles all its generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than building the column.

@@ -1,4 +1,8 @@
-"""A relational serving store, reached over JDBC with the settings that the caller supplies."""
+"""A relational database, reached over JDBC with the settings that the caller supplies.
+
+Spark commits each task's rows on its own, so a task that runs again after a lost executor would
+insert them twice. Both ways of writing here guard against that.
+"""
 
 import logging
 import uuid
@@ -6,6 +10,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,70 +18,136 @@ from pyspark.sql import functions as F
 
 from hailstat import runlog
 from hailstat.schemas import Columns
-from hailstat.session import runs_in_one_process
+from hailstat.session import cached, runs_in_one_process
 
-APPEND_ATTEMPTS = 3
+SETTINGS_PREFIX = "spark.hailstat.jdbc."
+WRITE_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
 class Database:
-    """Where the store is, how to log in, and how many connections it should be asked for."""
+    """Where the database is, how to log in, and how many connections it should be asked for."""
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def ensure_table(self, table: str, columns: Columns, key: str, required: Sequence[str]) -> None:
+    @classmethod
+    def from_settings(cls, spark: SparkSession) -> "Database | None":
+        """The database at `spark.hailstat.jdbc.url`, or None if that isn't set.
+
+        Other settings with that prefix, such as `user` and `password`, become JDBC properties.
+        """
+        properties = {
+            name.removeprefix(SETTINGS_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(SETTINGS_PREFIX)
+        }
+        url = properties.pop("url", None)
+        connections = int(properties.pop("connections", cls.connections))
+        return None if url is None else cls(spark, url, properties, connections)
+
+    def ensure_table(
+        self,
+        table: str,
+        columns: Columns,
+        required: Sequence[str] = (),
+        key: str | None = None,
+        index: str | None = None,
+    ) -> None:
         """Create `table` with the database's own column types, unless it is there already."""
         schema = ", ".join(
             f"`{name}` {kind}{' NOT NULL' if name in (key, *required) else ''}"
             for name, kind in columns.items()
         )
-        empty = self.spark.createDataFrame([], schema).limit(0)
         try:
-            empty.write.jdbc(self.url, table, "errorifexists", dict(self.properties))
+            self._write(self.spark.createDataFrame([], schema).limit(0), table, "errorifexists")
         except AnalysisException as error:
-            if "already exists" not in str(error):
-                raise
-        else:
+            if "already exists" in str(error):
+                return
+            raise
+        if key is not None:
             self.execute(f'ALTER TABLE {table} ADD PRIMARY KEY ("{key}")')
+        if index is not None:
+            self.execute(f'CREATE INDEX {table}_by_{index} ON {table} ("{index}")')
 
     def append(self, rows: DataFrame, table: str, key: str) -> None:
         """Insert the rows whose integer `key` isn't stored yet.
 
-        Each task commits on its own, so a lost executor can leave rows behind that make its retry
-        break the primary key. A fresh attempt sees those rows and leaves them out.
+        A repeated task breaks the primary key and fails the write. The next attempt sees the rows
+        that did arrive and leaves them out.
         """
         lowest, highest = rows.agg(F.min(key), F.max(key)).first()
         if lowest is None:
             return
-        for attempt in range(1, APPEND_ATTEMPTS + 1):
+        for attempt in range(1, WRITE_ATTEMPTS + 1):
             stored = self.read(table, key).select(key).where(F.col(key).between(lowest, highest))
-            missing = rows.join(stored, key, "left_anti").repartition(self.connections, key)
+            missing = rows.join(stored, key, "left_anti").repartitionByRange(self.connections, key)
             try:
-                missing.write.jdbc(self.url, table, "append", dict(self.properties))
+                # In key order, each connection fills its own part of the index.
+                self._write(missing.sortWithinPartitions(key), table, "append")
                 return
             except Py4JJavaError:
-                if attempt == APPEND_ATTEMPTS:
+                if attempt == WRITE_ATTEMPTS:
                     raise
-                runlog.record("jdbc", "append failed", logging.WARNING, table=table, attempt=attempt)
+                runlog.record("jdbc", "append failed", logging.WARNING, table=table)
+
+    def replace(self, rows: DataFrame, table: str, by: str) -> None:
+        """Put `rows` in place of the stored rows that share a value of `by` with any of them.
+
+        The executors fill a staging table, and one transaction swaps it in, so readers see either
+        the old rows or the new.
+        """
+        staging, names = f"staging_{uuid.uuid4().hex}", ", ".join(f'"{n}"' for n in rows.columns)
+        self._write(rows.limit(0), staging, "errorifexists")
+        try:
+            self._load_exactly(rows, staging)
+            self.execute(
+                f'DELETE FROM {table} WHERE "{by}" IN (SELECT DISTINCT "{by}" FROM {staging})',
+                f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}",
+            )
+        finally:
+            self.execute(f"DROP TABLE {staging}")
 
     def read(self, table: str, key: str) -> DataFrame:
         """Read `table` in parallel ranges of its integer `key`; filters run in the database."""
-        properties = dict(self.properties)
-        bounds = f'(SELECT MIN("{key}") AS lowest, MAX("{key}") AS highest FROM {table}) bounds'
-        lowest, highest = self.spark.read.jdbc(self.url, bounds, properties=properties).first()
-        return self.spark.read.jdbc(
-            self.url, table, key, lowest or 0, highest or 0, self.connections, properties=properties
-        )
+        bounds = f'SELECT MIN("{key}") AS lowest, MAX("{key}") AS highest FROM {table}'
+        lowest, highest = self.query(bounds).fillna(0).first()
+        reader = self.spark.read.options(**self.properties)
+        return reader.jdbc(self.url, table, key, lowest, highest, self.connections)
+
+    def query(self, select: str) -> DataFrame:
+        """Have the database answer a query with a small result, over one connection."""
+        return self.spark.read.options(**self.properties).jdbc(self.url, f"({select}) answer")
 
-    def execute(self, statement: str) -> None:
-        """Run one statement that Spark's reader and writer have no words for."""
+    def execute(self, *statements: str) -> None:
+        """Run statements that Spark's reader and writer have no words for, as one transaction."""
         with closing(self._connect(self.url)) as connection:
-            connection.createStatement().execute(statement)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            except Py4JJavaError:
+                connection.rollback()
+                raise
 
-    def _connect(self, url: str):
+    def _load_exactly(self, rows: DataFrame, staging: str) -> None:
+        """Fill an empty table with `rows`, starting over if a task's rows went in twice."""
+        with cached(rows.repartition(self.connections)) as dealt:
+            expected = dealt.count()
+            for _ in range(WRITE_ATTEMPTS):
+                self._write(dealt, staging, "append")
+                if self.query(f"SELECT COUNT(*) AS loaded FROM {staging}").first()[0] == expected:
+                    return
+                self.execute(f"DELETE FROM {staging}")
+        raise RuntimeError(f"{expected} rows didn't arrive exactly once in {WRITE_ATTEMPTS} tries")
+
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        rows.write.jdbc(self.url, table, mode, dict(self.properties))
+
+    def _connect(self, url: str) -> JavaObject:
         java = self.spark.sparkContext._jvm.java
         settings = java.util.Properties()
         for name, value in self.properties.items():

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hailstat.jobs.costs import refresh_current_costs
-from hailstat.jobs.reconciliation import check_output, publish_day
+from hailstat.jobs.reconciliation import check_output, reconcile_day
 from hailstat.operators import cost_files, decode
 from hailstat.operators.costs import current_message_costs
 from hailstat.operators.days import newest_day, on_days_of
 from hailstat.operators.profitability import reconcile
+from hailstat.serving.store import publish_days_of
 from hailstat.session import cached
+from hailstat.sources.jdbc import Database
 from hailstat.streaming.ingest import start_archiver
-from hailstat.streaming.runner import start_stream
+from hailstat.streaming.runner import start_stream, stopping
 from hailstat.tables import (
     ARCHIVE,
     COST_QUARANTINE,
@@ -53,11 +55,13 @@ def start_reconciliation_on_arrival(
     warehouse: Warehouse,
     every: str | None = None,
     read_archive: Callable[[Warehouse], DataFrame] = ARCHIVE.read,
+    database: Database | None = None,
 ) -> StreamingQuery:
     """Whenever cost files arrive, reconcile their days again with all files seen so far.
 
     The checkpoint remembers which files are done, so no scheduler or sensor is needed. The archive
-    is read anew for every batch, to include the telemetry that has come in since.
+    is read anew for every batch, to include the telemetry that has come in since. Given a
+    `database`, the days are published there too.
     """
 
     def handle(opened: DataFrame, batch_id: int) -> None:
@@ -70,6 +74,8 @@ def start_reconciliation_on_arrival(
             results = reconcile(telemetry, cost_files.current_file_costs(records))
             PROFITABILITY.replace_days(warehouse, results)
             check_output(warehouse, opened, all_days=False)
+            if database is not None:
+                publish_days_of(warehouse, database, days)
 
     opened_deliveries = cost_files.open_deliveries(deliveries)
     return start_stream("reconciliation", opened_deliveries, warehouse, handle, every)
@@ -82,19 +88,14 @@ def run_day_cycle(
 
     Returns that day, or None if no costs have come. Raises if no rows land for it.
     """
-    streams = []
-    try:
-        streams.append(start_archiver(telemetry_messages, warehouse))
-        streams.append(start_cost_feed(cost_messages, warehouse))
+    jobs = [(start_archiver, telemetry_messages), (start_cost_feed, cost_messages)]
+    with stopping(start(messages, warehouse) for start, messages in jobs) as streams:
         for stream in streams:
             stream.awaitTermination()
-    finally:
-        for stream in streams:
-            stream.stop()
 
     records = TOPIC_COST_RECORDS.read(warehouse)
     day = newest_day(records)
     if day is not None:
         costs = current_message_costs(records)
-        publish_day(warehouse, ARCHIVE.read(warehouse), costs, day, required=True)
+        reconcile_day(warehouse, ARCHIVE.read(warehouse), costs, day, required=True)
     return day

@@ -42,28 +42,28 @@ def supervise(
     streams: Sequence[StreamingQuery],
     warehouse: Warehouse,
     source_rows: Callable[[], int] | None = None,
+    after_progress: Callable[[], None] | None = None,
 ) -> None:
     """Wait for `streams` to end, and record each batch they process in the health table.
 
-    If one fails, all are stopped and its error is raised. Kafka reports its own backlog; for other
-    sources it is known if `source_rows` can tell how many rows they hold by now.
+    If one fails, its error is raised at once. Kafka reports its own backlog; for other sources it
+    is known if `source_rows` can tell how many rows they hold by now. `after_progress` is called
+    whenever further batches have finished.
     """
     recorded = {stream.id: -1 for stream in streams}
-    try:
-        while True:
-            running = [stream for stream in streams if stream.isActive]
-            for stream in streams:
-                for progress in _finished_batches(stream, after=recorded[stream.id]):
-                    _record(warehouse, stream_name(stream), progress, source_rows)
-                    recorded[stream.id] = progress["batchId"]
-                if failure := stream.exception():
-                    raise failure
-            if not running:
-                return
-            running[0].awaitTermination(POLL_SECONDS)
-    finally:
+    while True:
+        running, before = [stream for stream in streams if stream.isActive], dict(recorded)
         for stream in streams:
-            stream.stop()
+            for progress in _finished_batches(stream, after=recorded[stream.id]):
+                _record(warehouse, stream_name(stream), progress, source_rows)
+                recorded[stream.id] = progress["batchId"]
+            if failure := stream.exception():
+                raise failure
+        if after_progress is not None and recorded != before:
+            after_progress()
+        if not running:
+            return
+        running[0].awaitTermination(POLL_SECONDS)
 
 
 def topic_backlog(source: dict) -> int | None:

@@ -9,7 +9,7 @@ from hailstat.operators import decode
 from hailstat.operators.ingestion import stragglers
 from hailstat.schemas import ARRIVAL_ORDER, EVENT
 from hailstat.session import cached
-from hailstat.streaming.runner import sightings, start_stream
+from hailstat.streaming.runner import sightings, start_stream, with_watermark
 from hailstat.tables import DISTINCT_EVENTS, STRAGGLERS
 from hailstat.warehouse import CarryOver, Warehouse
 
@@ -17,11 +17,17 @@ NEWEST_EVENTS = CarryOver("carry/newest_events", {"vehicle_id": "string", "times
 
 
 def start_deduplication(
-    messages: DataFrame, warehouse: Warehouse, every: str | None = None
+    messages: DataFrame, warehouse: Warehouse, every: str | None = None, horizon: int | None = None
 ) -> StreamingQuery:
-    """Keep each event's first arrival and drop its repeats, however much later they come."""
-    first_arrival = F.min(F.struct(*ARRIVAL_ORDER)).alias("first")
-    seen = sightings(decode.events(messages, *EVENT), list(EVENT), first_arrival)
+    """Keep each event's first arrival and drop its repeats, however much later they come.
+
+    That takes state for every event ever seen. A `horizon` in seconds bounds it: no event is lost,
+    but a repeat gets through if it has no time or arrives further than that from it.
+    """
+    events, identity = decode.events(messages, *EVENT), list(EVENT)
+    if horizon is not None:
+        events, identity = with_watermark(events, horizon), [*EVENT, "event_time"]
+    seen = sightings(events, identity, F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         DISTINCT_EVENTS.write_batch(warehouse, batch.where("new").select("*", "first.*"), batch_id)

@@ -5,21 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hailstat import runlog
-from hailstat.functions.clock import epoch_seconds, floor_to, instant
 from hailstat.operators import decode, sketches
 from hailstat.operators.archive import with_archive_id
-from hailstat.operators.utilization import METRICS
+from hailstat.operators.utilization import refresh_window
 from hailstat.session import cached
 from hailstat.streaming.runner import BatchHandler, start_stream
 from hailstat.tables import ARCHIVE, LIVE_METRICS, TELEMETRY_QUARANTINE
 from hailstat.warehouse import Warehouse
 
-# Live metrics cover ten seconds of arrivals; dashboards expect them labelled as the last fifteen.
-REFRESH_SECONDS = 10
-LABEL_SECONDS = 15
-
-_LIVE_KEY = ("window_start", "window_end", "zone")
-
 
 def start_archiver(
     messages: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -38,24 +31,12 @@ def start_speed_layer(
     """
 
     def publish(events: DataFrame, batch_id: int) -> None:
-        end = floor_to(epoch_seconds("arrived_at"), REFRESH_SECONDS) + REFRESH_SECONDS
-        summaries = sketches.summarize(
-            events,
-            instant(end - LABEL_SECONDS).alias("window_start"),
-            instant(end).alias("window_end"),
-            "zone",
-        )
+        summaries = sketches.summarize(events, *refresh_window(), "zone")
         LIVE_METRICS.write_batch(warehouse, sketches.with_estimates(summaries), batch_id)
 
     return _start(messages, warehouse, every, publish)
 
 
-def read_live_metrics(warehouse: Warehouse) -> DataFrame:
-    """The live metrics with their event counts, merged where micro-batches split an interval."""
-    merged = sketches.merge_summaries(LIVE_METRICS.read(warehouse), *_LIVE_KEY)
-    return sketches.with_estimates(merged).select(*_LIVE_KEY, *METRICS, "events")
-
-
 def _start(
     messages: DataFrame, warehouse: Warehouse, every: str | None, then: BatchHandler
 ) -> StreamingQuery:

@@ -1,8 +1,8 @@
 """Streams that keep a table current: vehicles, trips, margins and exact zone metrics.
 
-Each is a streaming aggregation without a watermark, so an event counts however late it comes and
-the order of arrival doesn't matter. Spark aggregates within each task before it shuffles, which
-takes care of a flooding vehicle.
+Each is a streaming aggregation in which an event counts however late it comes, so the order of
+arrival doesn't matter. Spark aggregates within each task before it shuffles, which takes care of a
+flooding vehicle.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +20,7 @@ from hailstat.operators.utilization import with_window
 from hailstat.operators.vehicles import STATE
 from hailstat.schemas import LIVE_EVENT_ORDER, VEHICLE_DAY
 from hailstat.session import cached
-from hailstat.streaming.runner import sightings, start_stream
+from hailstat.streaming.runner import is_within, sightings, start_stream, with_watermark
 from hailstat.tables import CURRENT_COSTS, LIVE_MARGINS, LIVE_TRIPS, MINUTE_METRICS, VEHICLE_STATE
 from hailstat.warehouse import CarryOver, Warehouse
 
@@ -109,13 +109,16 @@ def start_live_margins(
 
 
 def start_minute_metrics(
-    messages: DataFrame, warehouse: Warehouse, every: str | None = None
+    messages: DataFrame, warehouse: Warehouse, every: str | None = None, horizon: int | None = None
 ) -> StreamingQuery:
     """Keep exact zone metrics per minute of event time, revising a minute for late events.
 
     Streams can't count distinct values, and a set per zone would be one huge row. The state instead
     has a row per vehicle and per trip of a minute, plus one of totals; a batch adds those it sees
     for the first time to the stored counts.
+
+    A `horizon` in seconds bounds that state: events that arrive further than this from their own
+    time are then left to the batch form, `utilization.by_zone`.
     """
 
     def member(kind: str, name: Column) -> Column:
@@ -127,9 +130,13 @@ def start_minute_metrics(
         member("trip", current_trip()),
     )
     reports = decode.timed_events(messages, "zone", "trip_id", "status", "fare")
+    keys = [floor_to("timestamp", MINUTE).alias("start"), "zone", "kind", "name"]
+    if horizon is not None:
+        reports = with_watermark(reports.where(is_within(horizon)), horizon)
+        keys.append(F.window("event_time", f"{MINUTE} seconds"))
     seen = sightings(
         reports.select("*", F.inline(F.array_compact(members))),
-        [floor_to("timestamp", MINUTE).alias("start"), "zone", "kind", "name"],
+        keys,
         F.avg(is_idle().cast("int")).alias("idle_ratio"),
         F.sum("fare").alias("total_fare"),
     )

@@ -1,17 +1,18 @@
 """How every stream is started: its checkpoint, trigger and state store."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hailstat.functions.clock import arrival_delay, instant
 from hailstat.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# Several jobs accept events however late, so their state is never evicted and belongs on disk.
+# State grows with the fleet and with how late events may come, so it belongs on disk.
 STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,6 +42,19 @@ def start_stream(
         return writer.start()
 
 
+@contextmanager
+def stopping(starting: Iterable[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
+    """Stop all streams when the block ends, or when a later one of them fails to start."""
+    streams = []
+    try:
+        for stream in starting:
+            streams.append(stream)
+        yield streams
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
 def stream_name(query: StreamingQuery) -> str:
     """The name a stream was started under, without its warehouse."""
     return query.name.partition("@")[0]
@@ -57,6 +71,22 @@ def sightings(rows: DataFrame, keys: Sequence[Column | str], *aggregates: Column
     return stamped.groupBy(*keys).agg(*aggregates, seen_in_one_batch.alias("new"))
 
 
+def is_within(horizon: int) -> Column:
+    """True if an event's own time is at most `horizon` seconds from its arrival."""
+    return F.abs(arrival_delay()) <= horizon
+
+
+def with_watermark(events: DataFrame, horizon: int) -> DataFrame:
+    """Add a watermarked `event_time`, by which state expires once it is beyond the `horizon`.
+
+    Events outside the horizon go by their arrival. So a tracker whose clock is a day fast can't
+    push the watermark past everyone else, and the watermark itself drops no event unless arrivals
+    are read more than the horizon out of order.
+    """
+    time = F.when(is_within(horizon), instant("timestamp")).otherwise(F.col("arrived_at"))
+    return events.withColumn("event_time", time).withWatermark("event_time", f"{3 * horizon} seconds")
+
+
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in settings the caller left open, just while a starting stream copies the session."""

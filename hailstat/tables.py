@@ -103,6 +103,7 @@ LIVE_TRIPS = UpsertTable(
 
 # Costs
 
+LOADED_COSTS = AppendTable("loaded_costs", LOADED_COST, ("sim_day",))
 TOPIC_COST_RECORDS = AppendTable("topic_cost_records", {**COST, **_ENVELOPE}, ("sim_day",))
 FILE_COST_RECORDS = AppendTable(
     "file_cost_records",
@@ -146,6 +147,17 @@ PROFITABILITY = DailyTable(
         "sim_day": "int",
     },
 )
+OUTPUT_CHECKS = DailyTable(
+    "output_checks",
+    {
+        "sim_day": "int",
+        "report_rows": "bigint",
+        "expected_vehicles": "bigint",
+        "missing_vehicles": "bigint",
+        "landed": "boolean",
+        "complete": "boolean",
+    },
+)
 LIVE_MARGINS = UpsertTable(
     "live_margins",
     {

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from hailstat.operators.ordered import SLICE_ROWS_SETTING
+from hailstat.operators.skew import BROADCAST_BYTES_SETTING, SPLIT_ROWS_SETTING
 from hailstat.session import build_session
 from hailstat.warehouse import Warehouse
 from tests.awkward import awkward_tables
@@ -79,6 +79,7 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 
 @pytest.fixture
-def tiny_slices(setting: Callable[[str, object], None]) -> None:
-    """Cut even a handful of rows into slices, so that every hand-over between slices is used."""
-    setting(SLICE_ROWS_SETTING, 3)
+def as_if_huge(setting: Callable[[str, object], None]) -> None:
+    """Take the paths meant for large tables: slice and salt even a few rows, broadcast nothing."""
+    setting(SPLIT_ROWS_SETTING, 3)
+    setting(BROADCAST_BYTES_SETTING, -1)
