@@ -12,6 +12,11 @@ _STRICT = {
     "columnNameOfCorruptRecord": "error",
 }
 
+# from_json stops after the first value and ignores the rest. So each text is parsed as the first
+# item of an array that ends with this mark, which comes second only if the text was one value.
+_END_KEY = "_end_mark"
+_END_MARK = f'{{"{_END_KEY}":true}}'
+
 
 def parse_object(rows: DataFrame, text: ColumnOrName, fields: Columns) -> DataFrame:
     """Parse one JSON object per row into the two further columns `document` and `mistyped`.
@@ -19,12 +24,12 @@ def parse_object(rows: DataFrame, text: ColumnOrName, fields: Columns) -> DataFr
     `document` is a struct of `fields`, or null unless the text is exactly one complete object. A
     value of the wrong type makes its own field null and sets `mistyped`.
     """
-    return _parse(rows, text, struct_of(_widened(fields)), "struct<>")
+    return _parse(rows, text, fields, is_array=False)
 
 
 def parse_array(rows: DataFrame, text: ColumnOrName, fields: Columns) -> DataFrame:
     """Like `parse_object`, for a JSON array whose items are objects or null."""
-    return _parse(rows, text, f"array<{struct_of(_widened(fields))}>", "array<struct<>>")
+    return _parse(rows, text, fields, is_array=True)
 
 
 def array_items(text: ColumnOrName, item_type: str) -> Column:
@@ -45,18 +50,19 @@ def _widened(fields: Columns) -> Columns:
     return {name: "bigint" if kind == "int" else kind for name, kind in fields.items()}
 
 
-def _parse(rows: DataFrame, text: ColumnOrName, data_type: str, outline_type: str) -> DataFrame:
-    # from_json stops after the first value and ignores the rest. Inside this frame, the closing
-    # null comes second only if the text held one value and nothing more.
-    framed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
+def _parse(rows: DataFrame, text: ColumnOrName, fields: Columns, is_array: bool) -> DataFrame:
+    end = f"[{_END_MARK}]" if is_array else _END_MARK
+    framed = F.concat(F.lit('{"_items":['), text, F.lit(f",{end}]}}"))
 
-    def read(item_type: str) -> Column:
-        return F.from_json(framed, f"items array<{item_type}>, error string", _STRICT)
+    def read(wanted: Columns) -> Column:
+        item = f"array<{struct_of(wanted)}>" if is_array else struct_of(wanted)
+        return F.from_json(framed, f"_items array<{item}>, error string", _STRICT)
 
-    clean, alone = F.isnull("error"), F.expr("array_size(items) = 2 AND get(items, 1) IS NULL")
+    second = "get(get(_items, 1), 0)" if is_array else "get(_items, 1)"
+    clean, alone = F.isnull("error"), F.expr(f"{second}.{_END_KEY}")
     # Only texts with an error are read again, without fields, to see if their syntax is sound.
-    sound = F.when(clean, True).otherwise(read(outline_type)["error"].isNull())
-    verdict = {"document": F.when(alone & sound, F.get("items", 0)), "mistyped": ~clean}
+    sound = F.when(clean, True).otherwise(read({})["error"].isNull())
+    verdict = {"document": F.when(alone & sound, F.get("_items", 0)), "mistyped": ~clean}
     # Filters aren't pushed through a generator, so the text is parsed once however it is used.
-    parsed = rows.select("*", F.inline(F.array(read(data_type))))
-    return parsed.withColumns(verdict).drop("items", "error")
+    parsed = rows.select("*", F.inline(F.array(read({**_widened(fields), _END_KEY: "boolean"}))))
+    return parsed.withColumns(verdict).drop("_items", "error")

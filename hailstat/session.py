@@ -14,7 +14,8 @@ from hailstat.schemas import Columns, ddl
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # With a class loader per session, every stream compiles all its generated code anew.
+    # Streams run the same plans in every batch. These two let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

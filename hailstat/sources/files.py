@@ -1,6 +1,6 @@
 """Cost files and console logs where they are delivered, read by the executors."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -31,8 +31,14 @@ def _as_deliveries(files: DataFrame) -> DataFrame:
     path, written_at = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
     return files.select(
         F.xxhash64(path, written_at).alias("drop_id"),
-        F.split_part(path, F.lit("/"), F.lit(-2)).alias("folder"),
-        F.col("_metadata.file_name").alias("file_name"),
+        _path_part(path, -2).alias("folder"),
+        _path_part(path, -1).alias("file_name"),
         written_at.alias("arrived_at"),
         F.col("value").alias("content"),
     )
+
+
+def _path_part(uri: Column, place: int) -> Column:
+    """One name of a file's URI as it was spelled; unlike in a web form, a plus sign is no blank."""
+    part = F.split_part(uri, F.lit("/"), F.lit(place))
+    return F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))

@@ -1,14 +1,18 @@
 """Fixtures: one Spark session, the sample datasets, and small ones that the tests build."""
 
+import json
+import logging
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hailstat.operators.skew import BROADCAST_BYTES_SETTING, SPLIT_ROWS_SETTING
 from hailstat.session import build_session
+from hailstat.sources.dataset import read_table
+from hailstat.sources.jdbc import Database, in_process_database
 from hailstat.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.rows import write_dataset
@@ -24,6 +28,8 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Tiny inputs end before the JVM's optimizing compiler pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's time zone, so the tests run in an awkward one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -61,6 +67,30 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def table(spark: SparkSession, dataset: Callable[..., str]) -> Callable[[str, list], DataFrame]:
+    """Turn rows into the input table of the given name."""
+    return lambda name, rows: read_table(spark, dataset(**{name: rows}), name)
+
+
+@pytest.fixture
+def database(spark: SparkSession) -> Iterator[Database]:
+    with in_process_database(spark) as empty:
+        yield empty
+
+
+@pytest.fixture
+def logged(caplog: pytest.LogCaptureFixture) -> Callable[[str], list[dict]]:
+    """Look up the records that jobs have logged with a given message."""
+    caplog.set_level(logging.INFO, "hailstat")
+
+    def with_message(message: str) -> list[dict]:
+        records = (json.loads(it.message) for it in caplog.records if it.name == "hailstat")
+        return [record for record in records if record["message"] == message]
+
+    return with_message
+
+
 @pytest.fixture
 def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""

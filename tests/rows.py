@@ -114,6 +114,14 @@ def add_file(data_dir: str, table: str, rows: Iterable[dict]) -> None:
     unfinished.rename(path)
 
 
+def drop_file(path: Path, records: list[dict], arrival: int = 0) -> Path:
+    """Write a cost file as a provider would."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(json.dumps(records, indent=2))
+    os.utime(path, (T0 + arrival, T0 + arrival))
+    return path
+
+
 def rows_of(data_dir: str, table: str) -> list[dict]:
     """All rows of a dataset's table."""
     return pq.read_table(table_path(data_dir, table)).to_pylist()
