@@ -6,11 +6,12 @@ from pyspark.sql import SparkSession
 
 from hailstat.cli.options import Commands, add_command, add_publish_option, serving_database
 from hailstat.jobs import archive, costs, derived, reconciliation
+from hailstat.operators.cost_files import newest_file_day
 from hailstat.operators.reports import NoReportError
 from hailstat.serving import store
 from hailstat.sources.dataset import read_table
 from hailstat.sources.files import read_drop_folder, read_log_files
-from hailstat.tables import ARCHIVE, TOPIC_COST_RECORDS
+from hailstat.tables import TOPIC_COST_RECORDS
 from hailstat.warehouse import BULK_LOAD, Warehouse
 
 
@@ -60,9 +61,10 @@ def reconcile(spark: SparkSession, arguments: Namespace) -> None:
     warehouse = Warehouse(spark, arguments.warehouse)
     database = serving_database(spark) if arguments.publish else None
     files = read_drop_folder(spark, arguments.cost_files)
-    day = reconciliation.reconcile_files(warehouse, ARCHIVE.read(warehouse), files, arguments.day)
+    day = newest_file_day(files) if arguments.day is None else arguments.day
     if day is None:
         raise NoReportError(f"there is no usable cost file in {arguments.cost_files}")
+    reconciliation.reconcile_files(warehouse, archive.read_day(warehouse, day), files, day)
     if database is not None:
         store.publish_report(warehouse, database, day)
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from hailstat.operators import decode
 from hailstat.operators.archive import not_yet_archived, with_archive_id, without_repeats
-from hailstat.operators.days import on_day
 from hailstat.schemas import ARCHIVED_EVENT, EVENT
 from hailstat.session import cached
 from hailstat.tables import ARCHIVE, COMPACTED_ARCHIVE, TELEMETRY_QUARANTINE
@@ -19,7 +18,7 @@ def import_archive(warehouse: Warehouse, telemetry: DataFrame) -> None:
 
 def read_day(warehouse: Warehouse, day: int) -> DataFrame:
     """One business day of the archive; no other day's files are opened."""
-    return on_day(ARCHIVE.read(warehouse), day).select(*ARCHIVED_EVENT)
+    return ARCHIVE.read_day(warehouse, day).select(*ARCHIVED_EVENT)
 
 
 def merge_messages(warehouse: Warehouse, messages: DataFrame) -> None:

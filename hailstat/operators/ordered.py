@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailstat.functions.numbers import ColumnOrName, column, or_zero
-from hailstat.operators.skew import draw_rows, key_hash
+from hailstat.operators.skew import has_key_among, sample_hot_keys
 from hailstat.schemas import struct_of
 
 
@@ -122,7 +122,7 @@ class _Cuts:
 
 
 def _draw_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> _Cuts:
-    """Cut at randomly drawn rows, but leave a key whole if it is drawn only once."""
+    """Cut the hot keys at randomly drawn rows."""
     # A cut must equal its row after a trip through JSON, so times travel as numbers, text as bytes.
     types = {name: rows.schema[name].dataType.simpleString() for name in (*by, *order)}
     fields = [F.unix_micros(name) if kind == "timestamp" else name for name, kind in types.items()]
@@ -130,12 +130,11 @@ def _draw_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> _Cut
     sent = {name: "binary" if kind == "string" else kind for name, kind in compared.items()}
     position = F.struct(*fields).cast(struct_of(compared))
 
-    drawn = draw_rows(rows, key_hash(by), F.to_json(position.cast(struct_of(sent))))
-    hot = {key for key, draws in Counter(key for key, _ in drawn).items() if draws > 1}
-    texts = [text for key, text in drawn if key in hot]
-    points = F.from_json(F.lit(f"[{','.join(texts)}]"), f"array<{struct_of(sent)}>")
+    drawn = sample_hot_keys(rows, by, F.to_json(position.cast(struct_of(sent))).alias("position"))
+    listed = f"[{','.join(row.position for row in drawn)}]"
+    points = F.from_json(F.lit(listed), f"array<{struct_of(sent)}>")
     points = F.sort_array(points.cast(f"array<{struct_of(compared)}>"))
-    return _Cuts(key_hash(by).isin(hot), position, points, len(texts))
+    return _Cuts(has_key_among(by, drawn), position, points, len(drawn))
 
 
 def _assign_slices(rows: DataFrame, cuts: _Cuts, overlap: bool) -> DataFrame:
@@ -159,7 +158,7 @@ def _add_earlier_slices(
     walked: DataFrame, hot: DataFrame, by: Sequence[str], running: dict[str, Running]
 ) -> DataFrame:
     """Extend the running aggregates in `walked` by the earlier slices of the `hot` rows' keys."""
-    # This leaves one row per slice, so the number of draws bounds the window and the broadcast.
+    # This leaves one row per slice, so the size of the sample bounds the window and the broadcast.
     totals = (spec.aggregate(spec.value).alias(name) for name, spec in running.items())
     per_slice = hot.groupBy(*by, "_slice").agg(*totals)
 

@@ -1,4 +1,4 @@
-"""Joins for tables in which one key, such as a shared factory id, holds much of the data."""
+"""Finding keys that hold much of a table, such as a shared factory id, and joining despite them."""
 
 from collections import Counter
 from collections.abc import Sequence
@@ -9,31 +9,40 @@ from pyspark.sql import functions as F
 from hailstat.session import checkpointed, number_setting, shuffle_partitions
 
 # No key is worth splitting into pieces of fewer rows than this.
-SPLIT_ROWS_SETTING, DEFAULT_SPLIT_ROWS = "spark.hailstat.minSplitRows", 10_000
+SPLIT_ROWS_SETTING, DEFAULT_SPLIT_ROWS = "spark.hailstat.minSplitRows", 1000
 BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES = "spark.hailstat.maxBroadcastBytes", 32 << 20
 
-DRAWS_PER_PARTITION = 8
-MAX_DRAWS = 2**14 - 1
+SAMPLES_PER_PARTITION = 16
+MAX_SAMPLES = 2**16 - 1
 
 
-def draw_rows(rows: DataFrame, *figures: Column) -> list[Row]:
-    """Fetch `figures` of a few random rows, never more than `MAX_DRAWS`, to see which keys are hot.
+def sample_hot_keys(rows: DataFrame, by: Sequence[str], *details: Column) -> list[Row]:
+    """Fetch random rows of the keys that hold more than one task's share of `rows`.
 
-    It takes one pass and no count: a thin sample is dealt into urns, each of which has one winner.
+    Each has a hash as its `key`, and any further `details`. It takes one pass and no count: a
+    thin sample is dealt into at most `MAX_SAMPLES` bins, and each bin keeps one row.
     """
-    spark = rows.sparkSession
+    spark, tasks = rows.sparkSession, shuffle_partitions(rows.sparkSession)
     split_rows = number_setting(spark, SPLIT_ROWS_SETTING, DEFAULT_SPLIT_ROWS)
-    urns = min(shuffle_partitions(spark) * DRAWS_PER_PARTITION, MAX_DRAWS)
-    lots = rows.sample(1 / split_rows, seed=0).select(
-        F.struct(*figures).alias("figures"), (F.rand(seed=1) * urns).alias("lot")
+    bins = min(tasks * SAMPLES_PER_PARTITION, MAX_SAMPLES)
+    sample = (
+        rows.sample(1 / split_rows, seed=0)
+        .select(
+            F.struct(_key_hash(by).alias("key"), *details).alias("row"),
+            (F.rand(seed=1) * bins).alias("lot"),
+        )
+        .groupBy(F.floor("lot"))
+        .agg(F.min_by("row", "lot").alias("row"))
+        .select("row.*")
+        .collect()
     )
-    winners = lots.groupBy(F.floor("lot")).agg(F.min_by("figures", "lot").alias("winner"))
-    return winners.select("winner.*").collect()
+    counts, fair_share = Counter(row.key for row in sample), max(2, len(sample) / tasks)
+    return [row for row in sample if counts[row.key] > fair_share]
 
 
-def key_hash(names: Sequence[str]) -> Column:
-    """A number that stands for a key of any width. Without names, all rows share one key."""
-    return F.xxhash64(*names) if names else F.lit(0)
+def has_key_among(by: Sequence[str], sample: Sequence[Row]) -> Column:
+    """True for the rows whose key occurs in a result of `sample_hot_keys`."""
+    return _key_hash(by).isin({row.key for row in sample})
 
 
 def salted_join(
@@ -44,9 +53,8 @@ def salted_join(
     Their rows are dealt to all tasks by the column `spread_by`, and each task gets a copy of their
     partners in `others`. `rows` is read twice, so pass a table scan or a checkpoint.
     """
-    draws = Counter(key for (key,) in draw_rows(rows, key_hash(on)))
-    hot = [key for key, count in draws.items() if count >= DRAWS_PER_PARTITION / 2]
-    salts = F.when(key_hash(on).isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    is_hot = has_key_among(on, sample_hot_keys(rows, on))
+    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = others.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return _null_safe_join(dealt, copied, [*on, "_salt"], how).drop("_salt")
@@ -69,6 +77,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= limit
 
 
+def _key_hash(names: Sequence[str]) -> Column:
+    """A number that stands for a key of any width. Without names, all rows share one key."""
+    return F.xxhash64(*names) if names else F.lit(0)
+
+
 def _null_safe_join(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     theirs = {name: f"_other_{name}" for name in on}
     same_key = [F.expr(f"`{own}` <=> `{other}`") for own, other in theirs.items()]

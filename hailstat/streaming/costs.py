@@ -97,5 +97,5 @@ def run_day_cycle(
     day = newest_day(records)
     if day is not None:
         costs = current_message_costs(records)
-        reconcile_day(warehouse, ARCHIVE.read(warehouse), costs, day, required=True)
+        reconcile_day(warehouse, ARCHIVE.read_day(warehouse, day), costs, day, required=True)
     return day

@@ -12,12 +12,14 @@ from hailstat.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# State grows with the fleet and with how late events may come, so it belongs on disk.
-STATE_STORE_DEFAULTS = {
+STREAM_DEFAULTS = {
+    # State grows with the fleet and with how late events may come, so it belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise a small cached result is written as one tiny file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -38,7 +40,7 @@ def start_stream(
         .trigger(**trigger)
         .foreachBatch(handle)
     )
-    with _state_store_defaults(rows.sparkSession):
+    with _stream_defaults(rows.sparkSession):
         return writer.start()
 
 
@@ -88,11 +90,11 @@ def with_watermark(events: DataFrame, horizon: int) -> DataFrame:
 
 
 @contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in settings the caller left open, just while a starting stream copies the session."""
-    unset = [name for name in STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
+    unset = [name for name in STREAM_DEFAULTS if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_STORE_DEFAULTS[name])
+        spark.conf.set(name, STREAM_DEFAULTS[name])
     try:
         yield
     finally:

@@ -51,11 +51,12 @@ class _ParquetTable:
         nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
         return warehouse.spark.range(1).selectExpr(*nulls).limit(0)
 
-    def _scan(self, warehouse: Warehouse, **bookkeeping: str) -> DataFrame:
-        """Read the stored rows; a table that nothing has written yet is empty."""
+    def _scan(self, warehouse: Warehouse, partition: str = "", **bookkeeping: str) -> DataFrame:
+        """Read the stored rows; a table or partition that nothing has written yet is empty."""
         reader = warehouse.spark.read.schema(ddl({**self.columns, **bookkeeping}))
+        folder = warehouse.path(self.name)
         try:
-            return reader.parquet(warehouse.path(self.name))
+            return reader.option("basePath", folder).parquet(f"{folder}/{partition}")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -100,6 +101,10 @@ class AppendTable(_ParquetTable):
         """The rows of all batches."""
         return self._scan(warehouse, batch_id="bigint").select(*self.columns)
 
+    def read_day(self, warehouse: Warehouse, day: int) -> DataFrame:
+        """One day of a table stored by day, without even listing the batches of other days."""
+        return self._scan(warehouse, f"sim_day={day:d}", batch_id="bigint").select(*self.columns)
+
     def write_batch(self, warehouse: Warehouse, rows: DataFrame, batch_id: int = BULK_LOAD) -> None:
         """Add a batch, in place of whatever an earlier attempt at it left."""
         numbered = self._numbered(rows, batch_id)

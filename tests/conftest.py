@@ -3,18 +3,18 @@
 import json
 import logging
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from hailstat.operators.skew import BROADCAST_BYTES_SETTING, SPLIT_ROWS_SETTING
 from hailstat.session import build_session
 from hailstat.sources.dataset import read_table
 from hailstat.sources.jdbc import Database, in_process_database
 from hailstat.warehouse import Warehouse
-from tests.awkward import awkward_tables
+from tests.awkward import AS_IF_HUGE, awkward_tables
 from tests.rows import write_dataset
 
 pytest.register_assert_rewrite("tests.compare")
@@ -27,7 +27,7 @@ def spark() -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             # Tiny inputs end before the JVM's optimizing compiler pays off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
@@ -110,6 +110,37 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_huge(setting: Callable[[str, object], None]) -> None:
-    """Take the paths meant for large tables: slice and salt even a few rows, broadcast nothing."""
-    setting(SPLIT_ROWS_SETTING, 3)
-    setting(BROADCAST_BYTES_SETTING, -1)
+    for name, value in AS_IF_HUGE.items():
+        setting(name, value)
+
+
+@pytest.fixture(scope="module")
+def worked_out() -> dict[str, Future]:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(
+    request: pytest.FixtureRequest, spark: SparkSession, worked_out: dict[str, Future]
+) -> Callable:
+    """Give `work(session, **parameters)` for this case of a parametrized test.
+
+    Small queries leave most cores idle, so the first case works out all selected ones at once, each
+    in a session of its own with the given settings.
+    """
+
+    def result_of(work: Callable, settings: Mapping[str, str] | None = None) -> object:
+        def in_own_session(case: pytest.Function) -> object:
+            session = spark.newSession()
+            for name, value in (settings or {}).items():
+                session.conf.set(name, value)
+            return work(session, **case.callspec.params)
+
+        if request.node.nodeid not in worked_out:
+            with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        worked_out[case.nodeid] = pool.submit(in_own_session, case)
+        return worked_out[request.node.nodeid].result()
+
+    return result_of

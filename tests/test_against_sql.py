@@ -3,6 +3,7 @@
 import pytest
 
 from hailstat.plans import catalog
+from tests.awkward import AS_IF_HUGE
 from tests.compare import assert_same, run_sql, sql_of
 
 QUERIES = catalog()
@@ -15,18 +16,22 @@ OF_ROWS = [
 ]
 
 
+def query_on(data_dir: str):
+    return lambda spark, name: QUERIES[name](spark, data_dir).toArrow()
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_data(spark, sample_dir, name):
+def test_on_sample_data(side_by_side, sample_dir, name):
     expected = run_sql(sql_of(name), sample_dir)
     assert expected.num_rows > 0
-    assert_same(QUERIES[name](spark, sample_dir), expected)
+    assert_same(side_by_side(query_on(sample_dir)), expected)
 
 
 @pytest.mark.parametrize("name", TAKING_NAN)
-def test_on_awkward_rows_with_hot_keys_split(spark, awkward_dir, as_if_huge, name):
-    assert_same(QUERIES[name](spark, awkward_dir), run_sql(sql_of(name), awkward_dir))
+def test_on_awkward_rows_with_hot_keys_split(side_by_side, awkward_dir, name):
+    assert_same(side_by_side(query_on(awkward_dir), AS_IF_HUGE), run_sql(sql_of(name), awkward_dir))
 
 
 @pytest.mark.parametrize("name", OF_ROWS)
-def test_empty_tables_give_no_rows(spark, dataset, name):
-    assert QUERIES[name](spark, dataset()).collect() == []
+def test_empty_tables_give_no_rows(side_by_side, dataset, name):
+    assert side_by_side(query_on(dataset())).num_rows == 0

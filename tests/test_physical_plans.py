@@ -54,8 +54,9 @@ def test_only_needed_columns_are_read(plan_of):
     assert "payload" not in columns_read(plan_of("consumer_lag"))
 
 
-def test_one_day_of_the_archive_is_found_by_its_folder(plan_of):
-    assert re.search(r"PartitionFilters: \[[^]]*\(sim_day#\d+ = 3\)", plan_of("archive_scan_day"))
+def test_one_day_of_the_archive_lists_no_other_days_files(spark, samples):
+    listed = QUERIES["archive_scan_day"](spark, str(samples / "sf0.001"), day=3).inputFiles()
+    assert listed and all("/sim_day=3/" in path for path in listed)
 
 
 def test_the_zone_filter_reaches_the_files(plan_of):

@@ -1,6 +1,7 @@
 """Streams give the same tables however their input is cut and wherever they fail."""
 
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 import pytest
@@ -17,9 +18,10 @@ from hailstat.tables import (
     MINUTE_METRICS,
     TELEMETRY_QUARANTINE,
 )
-from tests.awkward import awkward_tables
+from hailstat.warehouse import Warehouse
+from tests.awkward import AS_IF_HUGE, awkward_tables
 from tests.compare import assert_rows, assert_same, run_sql, sql_of
-from tests.rows import add_file, at, cost, event, files_below, message
+from tests.rows import add_file, at, cost, event, files_below, message, write_dataset
 
 QUERIES = catalog()
 STREAMED_TABLES = {
@@ -34,11 +36,12 @@ STREAMS = [
     "reconcile_on_arrival",
     "full_day_cycle",
 ]
+POWER_CUT = ContextVar("power_cut", default=False)
 
 
-@contextmanager
-def failing_before_commit():
-    """Let every micro-batch write its tables, and then die before Spark records it as done."""
+@pytest.fixture(autouse=True)
+def unreliable_power(monkeypatch):
+    """Let streams started during a power cut write a batch, and die before Spark records it."""
     register = DataStreamWriter.foreachBatch
 
     def register_failing(writer, handle):
@@ -46,12 +49,19 @@ def failing_before_commit():
             handle(batch, batch_id)
             raise OSError("made-up power cut")
 
-        return register(writer, handle_and_fail)
+        return register(writer, handle_and_fail if POWER_CUT.get() else handle)
+
+    monkeypatch.setattr(DataStreamWriter, "foreachBatch", register_failing)
+
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataStreamWriter, "foreachBatch", register_failing)
+@contextmanager
+def failing_before_commit():
+    token = POWER_CUT.set(True)
+    try:
         with pytest.raises(StreamingQueryException, match="made-up power cut"):
             yield
+    finally:
+        POWER_CUT.reset(token)
 
 
 def deliver_third(data_dir: str, tables: dict, third: int) -> None:
@@ -60,6 +70,23 @@ def deliver_third(data_dir: str, tables: dict, third: int) -> None:
         add_file(data_dir, name, rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3])
 
 
+def run_with_mishaps(folder, spark, name: str):
+    """Feed a stream the awkward rows in three runs, of which the second crashes."""
+    tables = awkward_tables()
+    at_rest = {table: rows for table, rows in tables.items() if table not in STREAMED_TABLES}
+    data_dir = write_dataset(folder / name, **at_rest)
+    run = partial(QUERIES[name], spark, data_dir, warehouse=Warehouse(spark, f"{data_dir}/out"))
+    run_so_far = partial(run, ended=False) if name == "idle_alerts_stream" else run
+
+    deliver_third(data_dir, tables, 0)
+    run_so_far()
+    deliver_third(data_dir, tables, 1)
+    with failing_before_commit():
+        run_so_far()
+    deliver_third(data_dir, tables, 2)
+    return run().toArrow()
+
+
 @pytest.fixture
 def feed(spark, dataset, warehouse):
     """Deliver more telemetry and let a stream work it off; gives the rows its state then holds."""
@@ -75,24 +102,11 @@ def feed(spark, dataset, warehouse):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_cuts_restarts_and_a_crash_change_nothing(spark, dataset, warehouse, as_if_huge, name):
-    tables = awkward_tables(seed=11)
-    data_dir = dataset(**{it: rows for it, rows in tables.items() if it not in STREAMED_TABLES})
-    run = partial(QUERIES[name], spark, data_dir, warehouse=warehouse)
-    run_so_far = partial(run, ended=False) if name == "idle_alerts_stream" else run
-
-    deliver_third(data_dir, tables, 0)
-    run_so_far()
-    deliver_third(data_dir, tables, 1)
-    with failing_before_commit():
-        run_so_far()
-    deliver_third(data_dir, tables, 2)
-
+def test_cuts_restarts_and_a_crash_change_nothing(side_by_side, tmp_path, awkward_dir, name):
     # Sketches of a handful of vehicles are exact.
-    exact = "zone_metrics_snapshot" if name == "speed_layer" else name
-    expected = run_sql(sql_of(exact), data_dir)
+    expected = run_sql(sql_of("zone_metrics_snapshot" if name == "speed_layer" else name), awkward_dir)
     assert expected.num_rows > 0
-    assert_same(run(), expected)
+    assert_same(side_by_side(partial(run_with_mishaps, tmp_path), AS_IF_HUGE), expected)
 
 
 def test_a_batch_without_events_writes_only_its_quarantine(spark, dataset, warehouse, logged):

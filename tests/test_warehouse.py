@@ -1,6 +1,7 @@
 """Tables can be written again and again, and shared folders are taken from the session."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 
