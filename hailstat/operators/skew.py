@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from hailstat.session import checkpointed, number_setting, shuffle_partitions
 
+# A key is hot if it holds more than this share of the rows; by default, more than one task's.
+HOT_SHARE_SETTING = "spark.hailstat.hotKeyShare"
 # No key is worth splitting into pieces of fewer rows than this.
 SPLIT_ROWS_SETTING, DEFAULT_SPLIT_ROWS = "spark.hailstat.minSplitRows", 1000
 BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES = "spark.hailstat.maxBroadcastBytes", 32 << 20
@@ -17,7 +19,7 @@ MAX_SAMPLES = 2**16 - 1
 
 
 def sample_hot_keys(rows: DataFrame, by: Sequence[str], *details: Column) -> list[Row]:
-    """Fetch random rows of the keys that hold more than one task's share of `rows`.
+    """Fetch random rows of the hot keys, in proportion to their size.
 
     Each has a hash as its `key`, and any further `details`. It takes one pass and no count: a
     thin sample is dealt into at most `MAX_SAMPLES` bins, and each bin keeps one row.
@@ -36,8 +38,9 @@ def sample_hot_keys(rows: DataFrame, by: Sequence[str], *details: Column) -> lis
         .select("row.*")
         .collect()
     )
-    counts, fair_share = Counter(row.key for row in sample), max(2, len(sample) / tasks)
-    return [row for row in sample if counts[row.key] > fair_share]
+    counts = Counter(row.key for row in sample)
+    ordinary = max(2, len(sample) * number_setting(spark, HOT_SHARE_SETTING, 1 / tasks))
+    return [row for row in sample if counts[row.key] > ordinary]
 
 
 def has_key_among(by: Sequence[str], sample: Sequence[Row]) -> Column:

@@ -36,9 +36,9 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def number_setting(spark: SparkSession, name: str, default: int) -> int:
+def number_setting(spark: SparkSession, name: str, default: float) -> float:
     """Read one of the library's own tuning settings from the session."""
-    return int(spark.conf.get(name, str(default)))
+    return float(spark.conf.get(name, str(default)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

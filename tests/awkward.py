@@ -8,11 +8,11 @@ import json
 import math
 import random
 
-from hailstat.operators.skew import BROADCAST_BYTES_SETTING, SPLIT_ROWS_SETTING
+from hailstat.operators.skew import BROADCAST_BYTES_SETTING, HOT_SHARE_SETTING, SPLIT_ROWS_SETTING
 from tests.rows import T0, at, cost, delivery, event, loaded_cost, message, zone
 
 # Settings for the paths meant for large tables: slice and salt even a few rows, broadcast nothing.
-AS_IF_HUGE = {SPLIT_ROWS_SETTING: "3", BROADCAST_BYTES_SETTING: "-1"}
+AS_IF_HUGE = {HOT_SHARE_SETTING: "0", SPLIT_ROWS_SETTING: "3", BROADCAST_BYTES_SETTING: "-1"}
 
 VEHICLES = ["veh_0000"] * 4 + ["veh_0001", "veh_0002", "VEH_0001", "veh_0001 ", "", "veh_é😀"]
 ZONES = ["airport"] * 3 + ["downtown", "downtown", "Airport", "", "￿", "😀", None]

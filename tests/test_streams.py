@@ -104,7 +104,8 @@ def feed(spark, dataset, warehouse):
 @pytest.mark.parametrize("name", STREAMS)
 def test_cuts_restarts_and_a_crash_change_nothing(side_by_side, tmp_path, awkward_dir, name):
     # Sketches of a handful of vehicles are exact.
-    expected = run_sql(sql_of("zone_metrics_snapshot" if name == "speed_layer" else name), awkward_dir)
+    exact = "zone_metrics_snapshot" if name == "speed_layer" else name
+    expected = run_sql(sql_of(exact), awkward_dir)
     assert expected.num_rows > 0
     assert_same(side_by_side(partial(run_with_mishaps, tmp_path), AS_IF_HUGE), expected)
 
