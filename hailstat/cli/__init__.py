@@ -31,7 +31,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(
-        prog="hailstat", description="Utilization, alerts and profitability of a ride-hailing fleet."
+        prog="hailstat",
+        description="Utilization, alerts and profitability of a ride-hailing fleet.",
     )
     parser.add_argument(
         "--conf",

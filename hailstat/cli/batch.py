@@ -11,7 +11,8 @@ from hailstat.operators.reports import NoReportError
 from hailstat.serving import store
 from hailstat.sources.dataset import read_table
 from hailstat.sources.files import read_drop_folder, read_log_files
-from hailstat.tables import TOPIC_COST_RECORDS
+from hailstat.sources.topics import TELEMETRY_TOPIC, read_topic
+from hailstat.tables import COST_RECORDS, SERVICE_ZONES
 from hailstat.warehouse import BULK_LOAD, Warehouse
 
 
@@ -19,11 +20,15 @@ def add_commands(commands: Commands) -> None:
     """Add the commands that load, reconcile, tidy and publish."""
     parser = add_command(commands, "import", import_history)
     source = parser.add_mutually_exclusive_group(required=True)
-    source.add_argument("--dataset", help="take the archive and the loaded costs from this dataset")
+    source.add_argument("--dataset", help="take the archive, costs and zones from this dataset")
     source.add_argument(
         "--from-database", action="store_true", help="take the archive from the serving database"
     )
 
+    source = add_command(commands, "merge", merge).add_mutually_exclusive_group(required=True)
+    source.add_argument("--dataset", help="replay the messages recorded in this dataset")
+    source.add_argument("--kafka", metavar="SERVERS", help="replay what these brokers still hold")
+
     parser = add_command(commands, "reconcile", reconcile)
     parser.add_argument("--cost-files", required=True, help="a cost file, a folder or a glob")
     parser.add_argument("--day", type=int, help="default: the day of the newest cost file")
@@ -54,6 +59,16 @@ def import_history(spark: SparkSession, arguments: Namespace) -> None:
     else:
         archive.import_archive(warehouse, read_table(spark, arguments.dataset, "raw_telemetry"))
         costs.import_costs(warehouse, read_table(spark, arguments.dataset, "daily_costs"))
+        SERVICE_ZONES.import_rows(warehouse, read_table(spark, arguments.dataset, "service_zones"))
+
+
+def merge(spark: SparkSession, arguments: Namespace) -> None:
+    """Repair the archive from a replay of the telemetry topic, adding only the events it lacks."""
+    if arguments.kafka is None:
+        messages = read_table(spark, arguments.dataset, "telemetry_messages")
+    else:
+        messages = read_topic(spark, arguments.kafka, TELEMETRY_TOPIC)
+    archive.merge_messages(Warehouse(spark, arguments.warehouse), messages)
 
 
 def reconcile(spark: SparkSession, arguments: Namespace) -> None:
@@ -73,7 +88,7 @@ def restate(spark: SparkSession, arguments: Namespace) -> None:
     """Apply the corrections that came by the cost topic to the days already reported."""
     warehouse = Warehouse(spark, arguments.warehouse)
     database = serving_database(spark) if arguments.publish else None
-    corrected = reconciliation.restate(warehouse, TOPIC_COST_RECORDS.read(warehouse))
+    corrected = reconciliation.restate(warehouse, COST_RECORDS.read(warehouse))
     if database is not None:
         store.publish_days_of(warehouse, database, corrected)
 

@@ -20,7 +20,6 @@ from hailstat.sources.feeds import Feeds
 from hailstat.sources.jdbc import Database
 from hailstat.streaming import alerting, costs, health, hygiene, ingest, live_views
 from hailstat.streaming.runner import stopping
-from hailstat.tables import LOADED_COSTS
 from hailstat.warehouse import Warehouse
 
 # Each job's name, how it is started, the feed it reads, and the settings it takes.
@@ -37,7 +36,7 @@ STREAM_JOBS = {
     "trip-totals": (live_views.start_trip_totals, Feeds.telemetry, ["every"]),
     "margins": (live_views.start_live_margins, Feeds.telemetry, ["every"]),
     "heartbeat": (health.start_heartbeat, Feeds.telemetry, ["every", "limit"]),
-    "cost-feed": (costs.start_cost_feed, Feeds.costs, ["every", "loaded"]),
+    "cost-feed": (costs.start_cost_feed, Feeds.costs, ["every"]),
     "reconciler": (costs.start_reconciliation_on_arrival, Feeds.deliveries, ["every", "database"]),
 }
 
@@ -49,7 +48,8 @@ def add_commands(commands: Commands) -> None:
     _add_feed_options(parser)
     add_publish_option(parser)
     parser.add_argument(
-        "--every", help='keep running with this trigger, such as "10 seconds"; else catch up and end'
+        "--every",
+        help='keep running with this trigger, such as "10 seconds"; default: catch up and end',
     )
     parser.add_argument(
         "--idle-seconds",
@@ -103,7 +103,6 @@ def _start(
         "threshold": arguments.idle_seconds,
         "limit": arguments.silence_seconds,
         "horizon": arguments.horizon_seconds,
-        "loaded": LOADED_COSTS.read(warehouse),
         "database": database,
     }
     start, feed, wanted = STREAM_JOBS[job]

@@ -10,18 +10,22 @@ from pyspark.sql import functions as F
 from hailstat.cli.options import Commands, UsageError, add_command, name_and_value
 from hailstat.operators.reports import PAGE_ROWS
 from hailstat.plans import catalog
-from hailstat.serving import reads
+from hailstat.serving import reads, store
 from hailstat.warehouse import Warehouse
 
 
 def add_commands(commands: Commands) -> None:
-    """Add `show` and `query`."""
+    """Add `show`, `sql` and `query`."""
     parser = add_command(commands, "show", show)
     parser.add_argument("view", choices=["utilization", "alerts", "report", "overview"])
     parser.add_argument("--zone", help="for utilization; default: all zones")
     parser.add_argument("--day", type=int, help="for the report; default: the latest")
     _add_output_options(parser)
 
+    parser = add_command(commands, "sql", sql)
+    parser.add_argument("statement", help="such as: SELECT count(*) FROM pipeline_alerts")
+    _add_output_options(parser)
+
     queries = catalog()
     parser = add_command(commands, "query", query, needs_warehouse=False)
     parser.formatter_class = argparse.RawDescriptionHelpFormatter
@@ -29,7 +33,7 @@ def add_commands(commands: Commands) -> None:
         f"  {name}\n      {plan.__doc__.splitlines()[0]}" for name, plan in queries.items()
     )
     parser.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
-    parser.add_argument("--dataset", required=True, help="the folder of the input tables")
+    parser.add_argument("--dataset", help="the folder of the input tables; default: the warehouse")
     parser.add_argument(
         "--set",
         action="append",
@@ -56,17 +60,26 @@ def show(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _deliver(rows, arguments)
 
 
+def sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run Spark SQL on the warehouse, whose tables are named as in the serving database."""
+    store.create_views(Warehouse(spark, arguments.warehouse))
+    _deliver(spark.sql(arguments.statement), arguments)
+
+
 def query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run a ready-made query over a dataset."""
-    plan = catalog()[arguments.name]
+    """Run a ready-made query. One that writes tables writes them to the warehouse, if named."""
+    plan, data_dir = catalog()[arguments.name], arguments.dataset or arguments.warehouse
+    if data_dir is None:
+        raise UsageError("name a dataset or a warehouse to read")
+    signature = inspect.signature(plan)
     parameters = {name: _typed(value) for name, value in arguments.set}
-    if arguments.warehouse is not None:
+    if arguments.warehouse is not None and "warehouse" in signature.parameters:
         parameters["warehouse"] = Warehouse(spark, arguments.warehouse)
     try:
-        inspect.signature(plan).bind(spark, arguments.dataset, **parameters)
+        signature.bind(spark, data_dir, **parameters)
     except TypeError as error:
         raise UsageError(f"{arguments.name} {error}") from error
-    _deliver(plan(spark, arguments.dataset, **parameters), arguments)
+    _deliver(plan(spark, data_dir, **parameters), arguments)
 
 
 def _add_output_options(parser: argparse.ArgumentParser) -> None:

@@ -12,8 +12,7 @@ from hailstat.warehouse import BULK_LOAD, Warehouse
 
 def import_archive(warehouse: Warehouse, telemetry: DataFrame) -> None:
     """Take over an existing archive, stored by day. Importing a day again replaces that import."""
-    as_stored = ARCHIVE.empty(warehouse).unionByName(telemetry, allowMissingColumns=True)
-    ARCHIVE.write_batch(warehouse, as_stored)
+    ARCHIVE.import_rows(warehouse, telemetry)
 
 
 def read_day(warehouse: Warehouse, day: int) -> DataFrame:

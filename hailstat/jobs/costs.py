@@ -4,35 +4,22 @@ from pyspark.sql import DataFrame
 
 from hailstat.operators import cost_files
 from hailstat.operators.costs import current_records
-from hailstat.operators.days import on_days_of
-from hailstat.tables import (
-    COST_VIOLATIONS,
-    CURRENT_COSTS,
-    LOADED_COSTS,
-    TOPIC_COST_RECORDS,
-    UNUSABLE_DELIVERIES,
-)
+from hailstat.tables import COST_RECORDS, COST_VIOLATIONS, CURRENT_COSTS, UNUSABLE_DELIVERIES
 from hailstat.warehouse import BULK_LOAD, Warehouse
 
 
 def import_costs(warehouse: Warehouse, loaded: DataFrame) -> None:
     """Take over the cost records loaded so far, from which the cost topic then carries on."""
-    LOADED_COSTS.write_batch(warehouse, loaded)
-    refresh_current_costs(warehouse, LOADED_COSTS.read(warehouse))
+    COST_RECORDS.import_rows(warehouse, loaded)
+    refresh_current_costs(warehouse, COST_RECORDS.read(warehouse))
 
 
-def refresh_current_costs(
-    warehouse: Warehouse, loaded: DataFrame, touched: DataFrame | None = None
-) -> None:
-    """Rebuild the current costs of the days in `touched`, or of all days.
+def refresh_current_costs(warehouse: Warehouse, loaded: DataFrame) -> None:
+    """Rebuild the current costs of some days from all their `loaded` records.
 
-    A day is always derived afresh from the `loaded` records and the stored messages of the cost
-    topic, never from the table itself, so a write that broke off is healed by the next one.
+    A day is never derived from the table itself, so a write that broke off is healed by the next.
     """
-    sources = [loaded, TOPIC_COST_RECORDS.read(warehouse)]
-    if touched is not None:
-        sources = [on_days_of(records, touched) for records in sources]
-    CURRENT_COSTS.replace_days(warehouse, current_records(*sources))
+    CURRENT_COSTS.replace_days(warehouse, current_records(loaded))
 
 
 def take_in_files(

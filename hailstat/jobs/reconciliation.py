@@ -62,13 +62,13 @@ def reconcile_day(
         runlog.record(STAGE, "no rows landed", logging.WARNING, sim_day=day)
 
 
-def restate(warehouse: Warehouse, topic_records: DataFrame) -> DataFrame:
-    """Apply records from the cost topic to the published days, and return the corrected rows.
+def restate(warehouse: Warehouse, loaded: DataFrame) -> DataFrame:
+    """Apply the records `loaded` from the topic to the published days; returns the corrected rows.
 
     Only days in which an amount changes are rewritten, so a second run writes nothing.
     """
     published = PROFITABILITY.read(warehouse)
-    with cached(current_message_costs(topic_records)) as late:
+    with cached(current_message_costs(loaded)) as late:
         corrected = checkpointed(profitability.corrected_rows(published, late))
     unchanged = on_days_of(published, corrected).join(corrected, list(VEHICLE_DAY), "left_anti")
     PROFITABILITY.replace_days(warehouse, unchanged.unionByName(corrected.drop("old_net")))

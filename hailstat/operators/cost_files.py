@@ -85,7 +85,8 @@ def file_days(opened: DataFrame) -> DataFrame:
 def named_vehicles(opened: DataFrame) -> DataFrame:
     """Each mention of a vehicle with its file's day; an empty file gives its day alone."""
     return opened.where(is_cost_file()).select(
-        F.explode_outer("records.vehicle_id").alias("vehicle_id"), F.col("file_day").alias("sim_day")
+        F.explode_outer("records.vehicle_id").alias("vehicle_id"),
+        F.col("file_day").alias("sim_day"),
     )
 
 
@@ -96,18 +97,17 @@ def current_file_costs(booked: DataFrame) -> DataFrame:
 
 def manifest(opened: DataFrame) -> DataFrame:
     """One line per delivery: its state, how often its name has come, and if it is the newest."""
-    sized = opened.withColumn("records", F.array_size("records")).drop("content")
-    sized = checkpointed(sized)
+    sized = checkpointed(opened.withColumn("records", F.array_size("records")).drop("content"))
     last_day = sized.where(is_cost_file()).agg(F.max("file_day")).scalar()
-    numbered = in_order(sized, ["folder", "file_name"], ["arrived_at", "drop_id"], n=running_count())
-    return numbered.select(
+    same_name, by_arrival = ["folder", "file_name"], ["arrived_at", "drop_id"]
+    return in_order(sized, same_name, by_arrival, delivery_no=running_count()).select(
         "drop_id",
         "folder",
         "file_name",
         "file_day",
         "state",
         "records",
-        F.col("n").cast("int").alias("delivery_no"),
+        F.col("delivery_no").cast("int"),
         (is_cost_file() & (F.col("file_day") == last_day)).alias("newest"),
     )
 
@@ -139,7 +139,8 @@ def schema_drift(opened: DataFrame) -> DataFrame:
     # Any JSON value can be read as text, so only a variant shows if a vehicle id was a string. That
     # costs one more parse, which is spared where no id of the file looks like anything else.
     doubtful = F.exists("records.vehicle_id", lambda text: text.rlike(_OTHER_JSON_VALUE))
-    ids = F.when(doubtful, array_items("content", "struct<vehicle_id: variant>")).otherwise(F.array())
+    variants = array_items("content", "struct<vehicle_id: variant>")
+    ids = F.when(doubtful, variants).otherwise(F.array())
     unreadable = {name: F.isnull(f"record.{name}") for name in COST}
     unreadable["vehicle_id"] |= F.schema_of_variant("id.vehicle_id") != "STRING"
     suspects = F.array(*(F.when(failed, name) for name, failed in unreadable.items()))

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from hailstat.functions.events import has_vehicle_day
 from hailstat.functions.money import cents, from_cents
 from hailstat.functions.numbers import is_quantity, sum_where
+from hailstat.operators.decode import message_id
 from hailstat.operators.ordered import in_order, last_per, running_count
-from hailstat.schemas import ARRIVAL_ORDER, COST_AMOUNTS, COST_FIGURES, RECEIPT_ORDER, VEHICLE_DAY
+from hailstat.schemas import COST_AMOUNTS, COST_FIGURES, MESSAGE_KEY, RECEIPT_ORDER, VEHICLE_DAY
 from hailstat.session import checkpointed
 
+_TOPIC_ORDER = ("received_at", *MESSAGE_KEY)
+
 
 def cost_cents() -> Column:
     """Fuel plus maintenance of one record, in whole cents."""
@@ -25,34 +28,40 @@ def current_costs(loaded: DataFrame, *figures: str) -> DataFrame:
     return last_per(bookable, VEHICLE_DAY, RECEIPT_ORDER).drop(*RECEIPT_ORDER)
 
 
-def current_message_costs(records: DataFrame) -> DataFrame:
+def as_loaded(from_topic: DataFrame) -> DataFrame:
+    """Turn decoded cost messages into loaded records that remember their place in the topic."""
+    received = from_topic.withColumnRenamed("arrived_at", "received_at")
+    return received.withColumn("record_id", message_id())
+
+
+def current_message_costs(loaded: DataFrame) -> DataFrame:
     """The record that arrived last on the cost topic for each vehicle and day."""
-    return last_per(records, VEHICLE_DAY, ARRIVAL_ORDER)
+    return last_per(loaded.where(F.isnotnull("msg_offset")), VEHICLE_DAY, _TOPIC_ORDER)
 
 
-def current_records(loaded: DataFrame, from_topic: DataFrame) -> DataFrame:
-    """The whole record that holds for each vehicle and day, loaded or fresh from the cost topic.
+def current_records(loaded: DataFrame) -> DataFrame:
+    """The whole record that holds for each vehicle and day; any message beats an imported record.
 
     Each comes with its number of `versions`, whether its amounts are `valid`, and its `origin`:
-    `kept` as loaded, `updated` by a message, or `inserted` by one.
+    `kept` as imported, `updated` by a message, or `inserted` by one.
     """
-    both = loaded.where(has_vehicle_day()).unionByName(from_topic, allowMissingColumns=True)
-    # Loaded records have no arrival, and null sorts first: any message beats them.
-    is_loaded = F.isnull("arrived_at")
+    absent = {name: F.lit(None) for name in MESSAGE_KEY if name not in loaded.columns}
+    records = loaded.where(has_vehicle_day()).withColumns(absent)
+    imported = ~F.col("from_topic")
     latest = last_per(
-        both,
+        records.withColumn("from_topic", F.isnotnull("msg_offset")),
         VEHICLE_DAY,
-        (*ARRIVAL_ORDER, *RECEIPT_ORDER),
+        ("from_topic", *_TOPIC_ORDER, "record_id"),
         F.count("*").alias("versions"),
-        F.some(is_loaded).alias("was_loaded"),
+        F.some(imported).alias("had_row"),
     )
-    origin = F.when(is_loaded, "kept").when(F.col("was_loaded"), "updated").otherwise("inserted")
+    origin = F.when(imported, "kept").when(F.col("had_row"), "updated").otherwise("inserted")
     fuel, maintenance, distance = map(is_quantity, COST_AMOUNTS)
     return latest.select(
         *VEHICLE_DAY,
         "record_id",
         *COST_FIGURES,
-        F.coalesce("received_at", "arrived_at").alias("received_at"),
+        "received_at",
         "versions",
         (fuel & maintenance & distance).alias("valid"),
         origin.alias("origin"),

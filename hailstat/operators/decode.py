@@ -9,6 +9,16 @@ from hailstat.schemas import COST, EVENT_PAYLOAD, MESSAGE_KEY, Columns
 
 ENVELOPE = (*MESSAGE_KEY, "arrived_at")
 
+# A message id is a flag bit, 16 bits of partition and 46 bits of offset.
+_FROM_TOPIC = 1 << 62
+_OFFSET_BITS = 46
+
+
+def message_id() -> Column:
+    """A row id for a message: the same on every replay, and above the ids of imported rows."""
+    place = F.shiftleft("partition_id", _OFFSET_BITS).bitwiseOR(F.col("msg_offset"))
+    return place.bitwiseOR(_FROM_TOPIC)
+
 
 def decode_telemetry(messages: DataFrame) -> DataFrame:
     """One row per message with the payload's fields, all null if it is `malformed`."""

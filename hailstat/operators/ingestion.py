@@ -96,6 +96,7 @@ def commit_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
         "partition_id", F.col("msg_offset").alias("next_offset"), "arrived_at"
     )
     behind = F.greatest(F.col("end_offset") - F.col("next_offset"), F.lit(0))
+    went_back = F.col("next_offset") < F.col("previous.next_offset")
     waited = F.unix_micros("committed_at") - F.unix_micros("arrived_at")
     return (
         walked.join(_end_offsets(commits, messages), "commit_id")
@@ -107,7 +108,7 @@ def commit_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
             "end_offset",
             behind.alias("lag_messages"),
             F.when(behind == 0, 0).when(waited >= 0, F.floor(waited / 1000)).alias("lag_ms"),
-            (F.col("next_offset") < F.col("previous.next_offset")).eqNullSafe(True).alias("rewound"),
+            went_back.eqNullSafe(True).alias("rewound"),
         )
     )
 

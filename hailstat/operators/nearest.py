@@ -8,7 +8,7 @@ that found nobody. The result is exact: whatever is found within a radius beats
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailstat.functions.events import has_time, is_idle, is_on_known_trip
@@ -45,15 +45,25 @@ def nearest_waiting(
     searches = [_Search(max_metres, max_age_seconds)]
     while searches[0].metres > 0 and searches[0].crowding(waiting) > reports_per_box:
         searches.insert(0, _Search(searches[0].metres // _WIDENING, max_age_seconds))
+    if len(searches) > 1:
+        waiting = checkpointed(_two_per_spot(waiting))
 
     found = searches[0].nearest(pickups, waiting)
     for search in searches[1:]:
         found = checkpointed(found)
         unmatched = checkpointed(pickups.join(found, "trip_id", "left_anti"))
+        if unmatched.isEmpty():
+            break
         found = found.unionByName(search.nearest(unmatched, waiting))
     return pickups.select("trip_id", "vehicle_id").join(found, "trip_id", "left")
 
 
+def _two_per_spot(waiting: DataFrame) -> DataFrame:
+    """At one place and time only the lowest id can win, or the next if that is the own vehicle."""
+    rank = F.row_number().over(Window.partitionBy("lat", "lon", "timestamp").orderBy("id"))
+    return waiting.withColumn("rank", rank).where("rank <= 2").drop("rank")
+
+
 @dataclass(frozen=True)
 class _Search:
     """A search of `metres` around a pickup and `seconds` before it, as a join on boxes.
@@ -99,8 +109,10 @@ class _Search:
         """Add each row's `box` or, with `around`, repeat it for each box its search overlaps."""
 
         def index(place: Column, behind: float) -> Column:
+            if not around:
+                return F.floor(place)
             first = F.floor(place - behind)
-            return F.explode(F.array(first, F.try_add(first, F.lit(1)))) if around else F.floor(place)
+            return F.explode(F.array(first, F.try_add(first, F.lit(1))))
 
         band_degrees = 2 * self._degrees
         # Towards the poles, the same distance spans more longitude, so bands have fewer sectors.

@@ -11,7 +11,6 @@ Cuts are rows drawn at random, so they follow hot keys, bursts and ties by thems
 of fixed length would not. They decide only how the work is spread, never the result.
 """
 
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 

@@ -14,7 +14,7 @@ HOT_SHARE_SETTING = "spark.hailstat.hotKeyShare"
 SPLIT_ROWS_SETTING, DEFAULT_SPLIT_ROWS = "spark.hailstat.minSplitRows", 1000
 BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES = "spark.hailstat.maxBroadcastBytes", 32 << 20
 
-SAMPLES_PER_PARTITION = 16
+SAMPLES_PER_PARTITION = 32
 MAX_SAMPLES = 2**16 - 1
 
 

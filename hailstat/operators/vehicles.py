@@ -75,8 +75,9 @@ def time_by_status(telemetry: DataFrame, off_seconds: float = TRACKER_OFF_SECOND
     )
     steps = in_order(reports, VEHICLE_DAY, EVENT_ORDER, previous=["timestamp", "kind"])
     lasted = F.col("timestamp") - F.col("previous.timestamp")
+    tracker_on = lasted <= off_seconds
     totals = {
-        f"{kind}_seconds": sum_where((lasted <= off_seconds) & (steps.previous.kind == kind), lasted)
+        f"{kind}_seconds": sum_where(tracker_on & (F.col("previous.kind") == kind), lasted)
         for kind in (*STATUSES, "other")
     }
     return (

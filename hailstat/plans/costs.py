@@ -59,9 +59,9 @@ def cost_feed_stream(
 ) -> DataFrame:
     """Stream the cost topic into the current cost table, and say where each row came from."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    loaded, messages = _loaded(spark, data_dir), stream_table(spark, data_dir, "cost_messages")
-    cost_jobs.refresh_current_costs(warehouse, loaded)
-    start_cost_feed(messages, warehouse, loaded=loaded).awaitTermination()
+    messages = stream_table(spark, data_dir, "cost_messages")
+    cost_jobs.import_costs(warehouse, _loaded(spark, data_dir))
+    start_cost_feed(messages, warehouse).awaitTermination()
     return CURRENT_COSTS.read(warehouse).select(*VEHICLE_DAY, *COST_FIGURES, "origin")
 
 

@@ -8,7 +8,7 @@ from hailstat.jobs import reconciliation
 from hailstat.jobs.costs import refresh_current_costs
 from hailstat.models import loss_risk
 from hailstat.operators import cost_files, decode, profitability, reports, trends
-from hailstat.operators.costs import current_costs
+from hailstat.operators.costs import as_loaded, current_costs
 from hailstat.operators.days import newest_day, on_day
 from hailstat.sources.dataset import read_for_parsing, read_table, stream_table
 from hailstat.streaming import costs as cost_streams
@@ -67,7 +67,8 @@ def profitability_restatement(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Apply the cost topic's corrections to the published report, and list what they changed."""
-    records = decode.accepted(decode.screen_costs(read_for_parsing(spark, data_dir, "cost_messages")))
+    messages = read_for_parsing(spark, data_dir, "cost_messages")
+    records = as_loaded(decode.accepted(decode.screen_costs(messages)))
     corrected = reconciliation.restate(_published(spark, data_dir, warehouse), records)
     return profitability.changed_results(corrected)
 
@@ -156,7 +157,7 @@ def loss_risk_model(
 def next_day_loss_risk(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Each vehicle's chance of a loss on the day after its last, by the saved model or a new one."""
+    """Each vehicle's chance of a loss on its next day, by the saved model or else a new one."""
     warehouse = warehouse or Warehouse.scratch(spark)
     return loss_risk.look_ahead(warehouse, _results(spark, data_dir))
 

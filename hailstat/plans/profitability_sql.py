@@ -64,7 +64,8 @@ SELECT *, report_rows > 0 AS landed, landed AND missing_vehicles = 0 AS complete
 LIVE_MARGIN_STREAM = f"""
 WITH {MESSAGES}, {LOADED_COSTS},
 takings AS (
-    SELECT vehicle_id, sim_day, sum({money("fare")}) AS fares FROM live WHERE {BOOKABLE} GROUP BY ALL)
+    SELECT vehicle_id, sim_day, sum({money("fare")}) AS fares
+    FROM live WHERE {BOOKABLE} GROUP BY ALL)
 SELECT t.vehicle_id, t.sim_day, fares::DOUBLE AS live_fare, c.sim_day AS cost_day,
     {_BILL}::DOUBLE AS expected_cost, (fares - {_BILL})::DOUBLE AS margin, margin < 0 AS below_cost
 FROM takings AS t

@@ -31,7 +31,7 @@ def batch_row_counts(
 
 
 def zone_metrics_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live job's table worked out exactly in one batch, to backfill it or check its estimates."""
+    """The live job's table worked out exactly in one batch, to backfill it or to check it."""
     messages = read_for_parsing(spark, data_dir, "telemetry_messages")
     return utilization.by_refresh(decode.events(messages, "zone", "trip_id", "status", "fare"))
 

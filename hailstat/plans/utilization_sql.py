@@ -97,7 +97,8 @@ WITH {MESSAGES}
 SELECT vehicle_id, {instant("timestamp")} AS last_seen, driver_id, trip_id, status, zone, lat, lon,
     speed, count(*) OVER (PARTITION BY vehicle_id) AS events
 FROM live_timed
-QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY timestamp DESC, {LAST_ARRIVAL_FIRST}) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY vehicle_id ORDER BY timestamp DESC, {LAST_ARRIVAL_FIRST}) = 1
 """
 
 VEHICLE_DAY_EARNINGS = f"""

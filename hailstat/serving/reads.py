@@ -38,7 +38,7 @@ def alerts(warehouse: Warehouse, limit: int = reports.PAGE_ROWS) -> DataFrame:
 
 
 def report(warehouse: Warehouse, day: int | None = None) -> DataFrame:
-    """The results of `day`, by default the latest reconciled one; `NoReportError` if it has none."""
+    """The results of `day`, by default the latest; raises `NoReportError` if there are none."""
     published = PROFITABILITY.read(warehouse)
     day = newest_day(published) if day is None else day
     return reports.day_report(published, day, required=True)

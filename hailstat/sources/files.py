@@ -27,6 +27,13 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.monotonically_increasing_id().alias("line_id"), lines.value.alias("line"))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Ask whichever file system holds `path`; a failed read would fill the log with its trace."""
+    context = spark.sparkContext
+    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()).exists(location)
+
+
 def _as_deliveries(files: DataFrame) -> DataFrame:
     path, written_at = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
     return files.select(

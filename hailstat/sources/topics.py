@@ -9,7 +9,7 @@ COST_TOPIC = "daily-cost"
 
 
 def stream_topic(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
-    """Follow a topic. A new checkpoint starts at its end unless `startingOffsets` says otherwise."""
+    """Follow a topic. A new checkpoint starts at its end unless `startingOffsets` is given."""
     reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
     return as_messages(reader.load(subscribe=topic, **options))
 

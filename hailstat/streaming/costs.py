@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hailstat.jobs.costs import refresh_current_costs
 from hailstat.jobs.reconciliation import check_output, reconcile_day
 from hailstat.operators import cost_files, decode
-from hailstat.operators.costs import current_message_costs
+from hailstat.operators.costs import as_loaded
 from hailstat.operators.days import newest_day, on_days_of
 from hailstat.operators.profitability import reconcile
 from hailstat.serving.store import publish_days_of
@@ -19,33 +19,29 @@ from hailstat.streaming.runner import start_stream, stopping
 from hailstat.tables import (
     ARCHIVE,
     COST_QUARANTINE,
+    COST_RECORDS,
+    CURRENT_COSTS,
     FILE_COST_RECORDS,
     PROFITABILITY,
-    TOPIC_COST_RECORDS,
     UNUSABLE_DELIVERIES,
 )
 from hailstat.warehouse import Warehouse
 
 
 def start_cost_feed(
-    messages: DataFrame,
-    warehouse: Warehouse,
-    every: str | None = None,
-    loaded: DataFrame | None = None,
+    messages: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Store the cost topic's records under their days and quarantine its faulty messages.
+    """Store the cost topic's records, quarantine its faulty messages and upsert the current costs.
 
-    Given the records `loaded` before the topic was followed, it also upserts each batch into the
-    current cost table, rewriting only the days that the batch mentions.
+    Only the days that a batch mentions are rewritten.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            records = decode.accepted(batch)
+            records = as_loaded(decode.accepted(batch))
             COST_QUARANTINE.write_batch(warehouse, decode.faulty(batch), batch_id)
-            TOPIC_COST_RECORDS.write_batch(warehouse, records, batch_id)
-            if loaded is not None:
-                refresh_current_costs(warehouse, loaded, touched=records)
+            COST_RECORDS.write_batch(warehouse, records, batch_id)
+            refresh_current_costs(warehouse, on_days_of(COST_RECORDS.read(warehouse), records))
 
     return start_stream("cost_feed", decode.screen_costs(messages), warehouse, handle, every)
 
@@ -93,9 +89,8 @@ def run_day_cycle(
         for stream in streams:
             stream.awaitTermination()
 
-    records = TOPIC_COST_RECORDS.read(warehouse)
-    day = newest_day(records)
+    costs = CURRENT_COSTS.read(warehouse)
+    day = newest_day(costs)
     if day is not None:
-        costs = current_message_costs(records)
         reconcile_day(warehouse, ARCHIVE.read_day(warehouse, day), costs, day, required=True)
     return day

@@ -86,7 +86,8 @@ def with_watermark(events: DataFrame, horizon: int) -> DataFrame:
     are read more than the horizon out of order.
     """
     time = F.when(is_within(horizon), instant("timestamp")).otherwise(F.col("arrived_at"))
-    return events.withColumn("event_time", time).withWatermark("event_time", f"{3 * horizon} seconds")
+    timed = events.withColumn("event_time", time)
+    return timed.withWatermark("event_time", f"{3 * horizon} seconds")
 
 
 @contextmanager

@@ -1,6 +1,14 @@
 """Every table of the warehouse, with its columns and the way it is written."""
 
-from hailstat.schemas import ARCHIVED_EVENT, COST, DELIVERY, EVENT, LOADED_COST, MESSAGE_KEY
+from hailstat.schemas import (
+    ARCHIVED_EVENT,
+    COST,
+    DELIVERY,
+    EVENT,
+    LOADED_COST,
+    MESSAGE_KEY,
+    SERVICE_ZONE,
+)
 from hailstat.warehouse import AppendTable, DailyTable, UpsertTable
 
 _ENVELOPE = {**MESSAGE_KEY, "arrived_at": "timestamp"}
@@ -32,7 +40,7 @@ _ALERT = {
 
 # Telemetry
 
-ARCHIVE = AppendTable("archive", {**ARCHIVED_EVENT, **MESSAGE_KEY}, partition_by=("sim_day",))
+ARCHIVE = AppendTable("raw_telemetry", {**ARCHIVED_EVENT, **MESSAGE_KEY}, partition_by=("sim_day",))
 COMPACTED_ARCHIVE = DailyTable("compacted_archive", {**ARCHIVED_EVENT, "copies": "bigint"})
 TELEMETRY_QUARANTINE = AppendTable("telemetry_quarantine", _QUARANTINED)
 DISTINCT_EVENTS = AppendTable("distinct_events", {**MESSAGE_KEY, **EVENT}, ("sim_day",))
@@ -50,6 +58,7 @@ STRAGGLERS = AppendTable(
 
 # Utilization
 
+SERVICE_ZONES = AppendTable("service_zones", SERVICE_ZONE)
 LIVE_METRICS = AppendTable("live_metrics", {**_ZONE_METRICS, **_SUMMARY})
 MINUTE_METRICS = UpsertTable("minute_metrics", _ZONE_METRICS, key=("window_start", "zone"))
 ZONE_DAY_SUMMARIES = DailyTable("zone_days", {"zone": "string", "sim_day": "int", **_SUMMARY})
@@ -103,8 +112,7 @@ LIVE_TRIPS = UpsertTable(
 
 # Costs
 
-LOADED_COSTS = AppendTable("loaded_costs", LOADED_COST, ("sim_day",))
-TOPIC_COST_RECORDS = AppendTable("topic_cost_records", {**COST, **_ENVELOPE}, ("sim_day",))
+COST_RECORDS = AppendTable("daily_costs", {**LOADED_COST, **MESSAGE_KEY}, partition_by=("sim_day",))
 FILE_COST_RECORDS = AppendTable(
     "file_cost_records",
     {**COST, "arrived_at": "timestamp", "drop_id": "bigint", "record_no": "int"},

@@ -2,17 +2,20 @@
 
 All writes rest on Spark's dynamic partition overwrite: a rerun or a replayed micro-batch replaces
 the partitions it wrote before and touches no others. Each table has one writing job at a time.
+
+Tables are laid out as in a dataset, so the ready-made queries can read a warehouse as one.
 """
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstat.operators.ordered import last_per
 from hailstat.schemas import Columns, ddl
 from hailstat.session import one_row, scratch_folder
+from hailstat.sources.dataset import table_path
+from hailstat.sources.files import path_exists
 
 # Batch ids of rows that batch jobs loaded or added; streams count from 0.
 BULK_LOAD = -1
@@ -32,7 +35,7 @@ class Warehouse:
         return cls(spark, scratch_folder(spark))
 
     def path(self, name: str) -> str:
-        """The folder of the table called `name`."""
+        """The place of a folder within the warehouse."""
         return f"{self.root.rstrip('/')}/{name}"
 
     def checkpoint(self, stream_name: str) -> str:
@@ -45,22 +48,22 @@ class _ParquetTable:
     name: str
     columns: Columns
 
-    def empty(self, warehouse: Warehouse, **bookkeeping: str) -> DataFrame:
-        """No rows, in the table's columns."""
+    def path(self, warehouse: Warehouse) -> str:
+        """The table's folder."""
+        return table_path(warehouse.root, self.name)
+
+    def _empty(self, warehouse: Warehouse, **bookkeeping: str) -> DataFrame:
         columns = {**self.columns, **bookkeeping}
         nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
         return warehouse.spark.range(1).selectExpr(*nulls).limit(0)
 
     def _scan(self, warehouse: Warehouse, partition: str = "", **bookkeeping: str) -> DataFrame:
         """Read the stored rows; a table or partition that nothing has written yet is empty."""
+        folder = f"{self.path(warehouse)}/{partition}"
+        if not path_exists(warehouse.spark, folder):
+            return self._empty(warehouse, **bookkeeping)
         reader = warehouse.spark.read.schema(ddl({**self.columns, **bookkeeping}))
-        folder = warehouse.path(self.name)
-        try:
-            return reader.option("basePath", folder).parquet(f"{folder}/{partition}")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.empty(warehouse, **bookkeeping)
+        return reader.option("basePath", self.path(warehouse)).parquet(folder)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         casts = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items())
@@ -68,7 +71,7 @@ class _ParquetTable:
 
     def _replace_partitions(self, warehouse: Warehouse, rows: DataFrame, *by: str) -> None:
         writer = rows.write.partitionBy(*by).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(warehouse.path(self.name), mode="overwrite")
+        writer.parquet(self.path(warehouse), mode="overwrite")
 
 
 @dataclass(frozen=True)
@@ -110,10 +113,15 @@ class AppendTable(_ParquetTable):
         numbered = self._numbered(rows, batch_id)
         self._replace_partitions(warehouse, numbered, *self.partition_by, "batch_id")
 
+    def import_rows(self, warehouse: Warehouse, rows: DataFrame) -> None:
+        """Load rows from elsewhere in place of an earlier import; columns they lack are null."""
+        padded = self._empty(warehouse).unionByName(rows, allowMissingColumns=True)
+        self.write_batch(warehouse, padded, BULK_LOAD)
+
     def append(self, warehouse: Warehouse, rows: DataFrame) -> None:
         """Add rows that the caller knows to be new, leaving every stored file in place."""
         writer = self._numbered(rows, APPENDED).write.partitionBy(*self.partition_by, "batch_id")
-        writer.parquet(warehouse.path(self.name), mode="append")
+        writer.parquet(self.path(warehouse), mode="append")
 
     def _numbered(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return self._conform(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint"))

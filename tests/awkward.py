@@ -165,7 +165,7 @@ def _deliveries(draw: random.Random) -> list[dict]:
         return [_spoiled(draw, _cost(draw, AMOUNTS, DAYS)) for _ in range(draw.randrange(1, 9))]
 
     names = [2, 3, 3, 9, 12, "costs_day_3.json", "costs_day_000000000012.json"]
-    misnamed = ["costs_day_.json", "costs_day_0099.json.tmp", "costs_day_٣.json", "Costs_day_3.json"]
+    misnamed = ["costs_day_.json", "costs_day_99.json.tmp", "costs_day_٣.json", "Costs_day_3.json"]
     unreadable = ["", "[{}", '{"error": 1}', "[1]", "[{}, null]", "[[]]", "[{}] x", "null"]
     files = [
         *((draw.choice(names), records()) for _ in range(30)),

@@ -19,6 +19,9 @@ from tests.rows import write_dataset
 
 pytest.register_assert_rewrite("tests.compare")
 
+# Tiny inputs end before the JVM's optimizing compiler pays off.
+QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -28,8 +31,7 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # Tiny inputs end before the JVM's optimizing compiler pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER_ONLY,
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's time zone, so the tests run in an awkward one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -129,5 +129,5 @@ def rows_of(data_dir: str, table: str) -> list[dict]:
 
 def files_below(folder: str) -> dict[str, int]:
     """The Parquet files below a folder, with the times at which they were written."""
-    files = Path(folder).rglob("*.parquet")
+    files = Path(folder).rglob("part-*.parquet")
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}

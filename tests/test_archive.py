@@ -9,18 +9,18 @@ from tests.rows import event, files_below, message, report
 
 def test_merging_adds_each_new_event_once_and_rewrites_nothing(table, warehouse):
     jobs.import_archive(warehouse, table("raw_telemetry", [report(0), report(0, sim_day=5)]))
-    imported = files_below(warehouse.path("archive"))
+    imported = files_below(ARCHIVE.path(warehouse))
     payloads = [event(0), event(1), event(1), event(1, sim_day=None), None]
     messages = table("telemetry_messages", [message(9, payload) for payload in payloads])
 
     jobs.merge_messages(warehouse, messages)
-    merged = files_below(warehouse.path("archive"))
+    merged = files_below(ARCHIVE.path(warehouse))
     assert_rows(ARCHIVE.read(warehouse).groupBy("sim_day").count(), [(0, 2), (5, 1), (None, 1)])
     assert ARCHIVE.read(warehouse).select("id").distinct().count() == 4
     assert imported.items() < merged.items()
 
     jobs.merge_messages(warehouse, messages)
-    assert files_below(warehouse.path("archive")) == merged
+    assert files_below(ARCHIVE.path(warehouse)) == merged
 
 
 def test_compacting_twice_removes_nothing_more(table, warehouse):

@@ -50,7 +50,8 @@ def test_live_jobs_feed_the_dashboard_and_the_database(run, fleet, serving):
     limits = ["--idle-seconds", 10, "--silence-seconds", 10]
     run("stream", *jobs, "--dataset", fleet, *limits, "--publish")
 
-    assert [row["zone"] for row in run("show", "utilization", "--limit", 2)] == ["downtown", "airport"]
+    newest = run("show", "utilization", "--limit", 2)
+    assert [row["zone"] for row in newest] == ["downtown", "airport"]
     assert [row["total_fare"] for row in run("show", "utilization", "--zone", "downtown")] == [30]
     assert [row["rule"] for row in run("show", "alerts")] == ["vehicle_idle_threshold", "no_data"]
     assert [row["status"] for row in run("show", "overview")] == ["on_trip"]
@@ -98,6 +99,17 @@ def test_day_cycle_goes_from_messages_to_the_report(run, fleet, serving):
     assert_rows(published, [(1, 17.5)])
 
 
+def test_queries_and_sql_read_what_the_jobs_wrote(run, fleet, warehouse):
+    run("import", "--dataset", fleet)
+    run("merge", "--dataset", fleet)
+    run("stream", "cost-feed", "--dataset", fleet)
+
+    totals = run("query", "reconciliation_summary")
+    assert {row["sim_day"]: row["net_profit"] for row in totals} == {0: -4.0, 1: 17.5}
+    assert len(run("query", "archive_scan_day", "--set", "day=1")) == 3
+    assert run("sql", "SELECT sum(fare) AS fares FROM raw_telemetry") == [{"fares": 46.0}]
+
+
 def test_an_archive_can_be_imported_from_the_database(run, table, warehouse, serving):
     store.append_telemetry(serving, table("raw_telemetry", [report(0, id=5), report(1, id=900)]))
     run("import", "--from-database")

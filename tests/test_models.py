@@ -1,12 +1,11 @@
 """The models are judged on days they haven't seen, and can't see those days."""
 
-import math
-
 import numpy as np
 import pytest
 
 from hailstat.models.loss_risk import LossRiskModel
 from hailstat.plans import costs, profitability, profitability_sql, utilization, utilization_sql
+from hailstat.schemas import VEHICLE_DAY
 from tests.compare import assert_rows, assert_same, by_key, run_sql
 from tests.rows import loaded_cost, report, rows_of, zone
 
@@ -18,14 +17,14 @@ def share_of_pairs_ranked_right(rows: list[dict]) -> float:
 
 
 def test_loss_risk_ranks_held_out_days_and_reports_how_well(spark, samples, logged):
-    scored = by_key(profitability.loss_risk_model(spark, str(samples / "sf0.1")), "vehicle_id", "sim_day")
-    quality = share_of_pairs_ranked_right(list(scored.values()))
+    scored = profitability.loss_risk_model(spark, str(samples / "sf0.1"))
+    quality = share_of_pairs_ranked_right(list(by_key(scored, *VEHICLE_DAY).values()))
     assert quality >= 0.65
     assert logged("model tested")[0]["area_under_roc"] == pytest.approx(quality)
 
 
 def test_loss_risk_scores_every_held_out_day_that_has_a_past(spark, awkward_dir):
-    results = by_key(run_sql(profitability_sql.DAILY_PROFITABILITY, awkward_dir), "vehicle_id", "sim_day")
+    results = by_key(run_sql(profitability_sql.DAILY_PROFITABILITY, awkward_dir), *VEHICLE_DAY)
     held_out = sorted({day for _, day in results})[-3:]
     expected = [
         (vehicle, day, row["unprofitable"])
@@ -97,7 +96,8 @@ def test_demand_forecast_ignores_held_out_days_and_odd_rows(spark, dataset):
     past = [ride(0, "a"), ride(0, "a"), ride(0, "b")]
     odd = [ride(0, None), ride(None, "c"), ride(0, "d", None), ride(9, "e", zone="unlisted")]
     rush = [ride(day, f"rush {n}", 20) for day in (1, 2, 3) for n in range(30)]
-    data_dir = dataset(raw_telemetry=past + odd + rush, service_zones=[zone("airport"), zone("quiet")])
+    zones = [zone("airport"), zone("quiet")]
+    data_dir = dataset(raw_telemetry=past + odd + rush, service_zones=zones)
     expected = utilization.zone_demand_forecast(spark, data_dir).where("predicted_trips != 0")
     assert_rows(expected, [(day, "airport", 8, 0, 2.0) for day in (1, 2, 3)])
 

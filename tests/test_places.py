@@ -113,3 +113,24 @@ def test_a_point_midway_goes_to_the_least_zone_name(spark, dataset):
 def test_nearest_vehicle_is_the_same_when_the_search_starts_narrow(spark, data_dir):
     found = nearest.nearest_waiting(read_table(spark, data_dir, "raw_telemetry"), reports_per_box=0)
     assert_same(found, run_sql(trips_sql.NEAREST_IDLE_VEHICLE, data_dir))
+
+
+def test_nearest_vehicle_in_a_crowd_at_one_spot(spark, dataset):
+    crowd = [report(0, vehicle_id=f"veh_{number}", id=number) for number in range(500)]
+    pickups = [
+        report(seconds, "on_trip", trip_id=trip, vehicle_id=vehicle, lat=lat, id=-seconds)
+        for seconds, trip, vehicle, lat in [
+            (1, "by the first", "veh_0", 31.24),
+            (120, "down the road", "veh_7", 31.25),
+            (121, "too long after", "veh_7", 31.24),
+        ]
+    ]
+    found = trips.nearest_idle_vehicle(spark, dataset(raw_telemetry=crowd + pickups))
+    assert_rows(
+        found.drop("vehicle_id"),
+        [
+            ("by the first", "veh_1", 0),
+            ("down the road", "veh_0", 1112),
+            ("too long after", None, None),
+        ],
+    )

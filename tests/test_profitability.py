@@ -79,14 +79,14 @@ def test_the_daily_job_takes_the_numerically_newest_usable_file(spark, dataset,
 def test_arriving_files_touch_only_their_own_days(spark, dataset, warehouse, logged):
     data_dir = dataset(cost_drops=[delivery(0, day, [cost(1.0)]) for day in (1, 2)])
     plans.reconcile_on_arrival(spark, data_dir, warehouse)
-    day_one = files_below(warehouse.path("profitability/sim_day=1"))
+    day_one = files_below(f"{PROFITABILITY.path(warehouse)}/sim_day=1")
 
     later = [delivery(1, 2, [cost(5.0)]), delivery(1, 3, []), delivery(1, "notes.txt", "hello")]
     add_file(data_dir, "cost_drops", later)
     results = plans.reconcile_on_arrival(spark, data_dir, warehouse)
 
     assert_rows(nets(results), [("veh_0001", 1, -1.0), ("veh_0001", 2, -5.0)])
-    assert files_below(warehouse.path("profitability/sim_day=1")) == day_one
+    assert files_below(f"{PROFITABILITY.path(warehouse)}/sim_day=1") == day_one
     assert_rows(UNUSABLE_DELIVERIES.read(warehouse).select("state"), [("misnamed",)])
     assert [record["first_day"] for record in logged("no rows landed")] == [3]
 
@@ -97,7 +97,7 @@ def test_restating_rewrites_corrected_days_once(spark, dataset, warehouse):
         cost_messages=[message(0, cost(12.0)), message(1, cost(1.0, sim_day=7))],
     )
     plans.daily_profitability(spark, data_dir, warehouse=warehouse)
-    day_one = files_below(warehouse.path("profitability/sim_day=1"))
+    day_one = files_below(f"{PROFITABILITY.path(warehouse)}/sim_day=1")
 
     changes = plans.profitability_restatement(spark, data_dir, warehouse)
     assert_rows(changes, [("veh_0001", 0, 10.0, -2.0, True)])
@@ -105,11 +105,11 @@ def test_restating_rewrites_corrected_days_once(spark, dataset, warehouse):
         nets(PROFITABILITY.read(warehouse)),
         [("veh_0001", 0, -2.0), ("other", 0, 3.0), ("veh_0001", 1, 10.0)],
     )
-    assert files_below(warehouse.path("profitability/sim_day=1")) == day_one
+    assert files_below(f"{PROFITABILITY.path(warehouse)}/sim_day=1") == day_one
 
-    restated = files_below(warehouse.path("profitability"))
+    restated = files_below(PROFITABILITY.path(warehouse))
     assert plans.profitability_restatement(spark, data_dir, warehouse).isEmpty()
-    assert files_below(warehouse.path("profitability")) == restated
+    assert files_below(PROFITABILITY.path(warehouse)) == restated
 
 
 def test_the_report_runs_from_the_worst_vehicle(spark, dataset):

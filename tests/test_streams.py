@@ -113,7 +113,7 @@ def test_cuts_restarts_and_a_crash_change_nothing(side_by_side, tmp_path, awkwar
 def test_a_batch_without_events_writes_only_its_quarantine(spark, dataset, warehouse, logged):
     data_dir = dataset(telemetry_messages=[message(0, "made-up noise"), message(1, {})])
     assert QUERIES["speed_layer"](spark, data_dir, warehouse).isEmpty()
-    assert {path.split("/")[0] for path in files_below(warehouse.root)} == {"telemetry_quarantine"}
+    assert {path.split(".")[0] for path in files_below(warehouse.root)} == {"telemetry_quarantine"}
     assert_rows(
         TELEMETRY_QUARANTINE.read(warehouse).select("reason", "payload"),
         [("malformed", "made-up noise"), ("no_vehicle", "{}")],

@@ -31,10 +31,10 @@ def test_a_table_that_was_never_written_is_empty(warehouse, unwritten):
 
 def test_replacing_a_day_leaves_the_files_of_other_days(warehouse, rows):
     DAILY.replace_days(warehouse, rows(("a", 1), ("b", 2), ("c", 2), ("d", None)))
-    day_one = files_below(warehouse.path("daily/sim_day=1"))
+    day_one = files_below(f"{DAILY.path(warehouse)}/sim_day=1")
     DAILY.replace_days(warehouse, rows(("e", 2)))
     assert_rows(DAILY.read(warehouse), [("a", 1), ("e", 2), ("d", None)])
-    assert files_below(warehouse.path("daily/sim_day=1")) == day_one
+    assert files_below(f"{DAILY.path(warehouse)}/sim_day=1") == day_one
 
 
 def test_a_replayed_batch_is_stored_once(warehouse, rows):
@@ -51,7 +51,7 @@ def test_upserts_survive_replays_and_empty_batches_in_bounded_space(warehouse, r
             table.upsert(warehouse, rows(*changes.items()), batch_id)
         expected |= changes
         assert_rows(table.read(warehouse), list(expected.items()))
-    assert len({path.split("/")[0] for path in files_below(warehouse.path("current"))}) <= 4
+    assert len({path.split("/")[0] for path in files_below(table.path(warehouse))}) <= 4
 
 
 def test_a_replayed_batch_finds_what_its_predecessor_handed_over(warehouse, rows):
