@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailstat.functions.numbers import ColumnOrName, column, or_zero
-from hailstat.operators.skew import has_key_among, sample_hot_keys
-from hailstat.schemas import struct_of
+from hailstat.operators.skew import HotKeys, find_hot_keys
 
 
 @dataclass(frozen=True)
@@ -62,11 +61,11 @@ def in_order(
 
     `rows` is read up to three times. Pass a table scan, or checkpoint or cache anything dearer.
     """
-    cuts = _draw_cuts(rows, by, order)
+    hot = find_hot_keys(rows, by, sampled=[*by, *order])
     window = Window.partitionBy(*by, "_slice").orderBy(*order)
 
     def sliced(some_rows: DataFrame) -> DataFrame:
-        steps = _assign_slices(some_rows, cuts, overlap=bool(previous))
+        steps = _assign_slices(some_rows, hot, overlap=bool(previous))
         if previous:
             before = F.struct(*(F.lag(name).over(window).alias(name) for name in previous))
             steps = steps.withColumn("previous", before).where("_copy = 0")
@@ -76,8 +75,8 @@ def in_order(
     walked = sliced(rows).withColumns(
         {name: spec.aggregate(spec.value).over(so_far) for name, spec in running.items()}
     )
-    if running and cuts.count:
-        walked = _add_earlier_slices(walked, sliced(rows.where(cuts.is_hot)), by, running)
+    if running and hot.pieces:
+        walked = _add_earlier_slices(walked, sliced(rows.where(hot.is_hot())), by, running)
     return walked.select(*rows.columns, *(["previous"] if previous else []), *running)
 
 
@@ -110,45 +109,27 @@ def _one_per(
     return rows.groupBy(*by).agg(chosen, *aggregates).select("*", "_chosen.*").drop("_chosen")
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    """Where slices end: `points` is a sorted array literal of the `position` of `count` rows."""
-
-    is_hot: Column
-    position: Column
-    points: Column
-    count: int
-
-
-def _draw_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> _Cuts:
-    """Cut the hot keys at randomly drawn rows."""
-    # A cut must equal its row after a trip through JSON, so times travel as numbers, text as bytes.
-    types = {name: rows.schema[name].dataType.simpleString() for name in (*by, *order)}
-    fields = [F.unix_micros(name) if kind == "timestamp" else name for name, kind in types.items()]
-    compared = {name: "bigint" if kind == "timestamp" else kind for name, kind in types.items()}
-    sent = {name: "binary" if kind == "string" else kind for name, kind in compared.items()}
-    position = F.struct(*fields).cast(struct_of(compared))
-
-    drawn = sample_hot_keys(rows, by, F.to_json(position.cast(struct_of(sent))).alias("position"))
-    listed = f"[{','.join(row.position for row in drawn)}]"
-    points = F.from_json(F.lit(listed), f"array<{struct_of(sent)}>")
-    points = F.sort_array(points.cast(f"array<{struct_of(compared)}>"))
-    return _Cuts(has_key_among(by, drawn), position, points, len(drawn))
-
-
-def _assign_slices(rows: DataFrame, cuts: _Cuts, overlap: bool) -> DataFrame:
-    """Number each hot row's slice by a binary search of the cuts; all others are in slice 0.
+def _assign_slices(rows: DataFrame, hot: HotKeys, overlap: bool) -> DataFrame:
+    """Cut hot keys at their sampled rows, and number each row's `_slice` by a binary search.
 
-    With `overlap`, the row at a cut appears once more, as a `_copy` that leads the next slice.
+    Other keys stay whole in slice 0. With `overlap`, the row at a cut appears once more, as a
+    `_copy` that leads the next slice.
     """
-    here = F.when(cuts.is_hot, cuts.position)
-    rows = rows.withColumns({"_here": here, "_cuts": cuts.points, "_slice": F.lit(0)})
-    for step in (2**bit for bit in reversed(range(cuts.count.bit_length()))):
+    rows = rows.withColumns({"_slice": F.lit(0), "_copy": F.lit(0)})
+    if not hot.pieces:
+        return rows
+
+    # A subquery hands the cuts to every task once; as a literal they would swamp the planner.
+    position = F.struct(*hot.sample.column_names)
+    sample = rows.sparkSession.createDataFrame(hot.sample).coalesce(1)
+    cuts = sample.agg(F.sort_array(F.collect_list(position))).scalar()
+    rows = rows.withColumns({"_here": F.when(hot.is_hot(), position), "_cuts": cuts})
+    for step in (2**bit for bit in reversed(range(hot.sample.num_rows.bit_length()))):
         advance = f"_slice + if(_here > get(_cuts, _slice + {step - 1}), {step}, 0)"
         rows = rows.withColumn("_slice", F.expr(advance))
 
-    if not (overlap and cuts.count):
-        return rows.withColumn("_copy", F.lit(0))
+    if not overlap:
+        return rows
     copies = F.expr("explode(if(_here = get(_cuts, _slice), array(0, 1), array(0)))")
     return rows.withColumn("_copy", copies).withColumn("_slice", F.expr("_slice + _copy"))
 

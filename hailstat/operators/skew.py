@@ -1,9 +1,12 @@
 """Finding keys that hold much of a table, such as a shared factory id, and joining despite them."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailstat.session import checkpointed, number_setting, shuffle_partitions
@@ -18,34 +21,54 @@ SAMPLES_PER_PARTITION = 32
 MAX_SAMPLES = 2**16 - 1
 
 
-def sample_hot_keys(rows: DataFrame, by: Sequence[str], *details: Column) -> list[Row]:
-    """Fetch random rows of the hot keys, in proportion to their size.
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that are too large for one task.
 
-    Each has a hash as its `key`, and any further `details`. It takes one pass and no count: a
-    thin sample is dealt into at most `MAX_SAMPLES` bins, and each bin keeps one row.
+    `pieces` says, by the hash of each, into how many it is worth cutting. `sample` holds as many of
+    its rows, drawn at random.
+    """
+
+    hash_sql: str
+    pieces: Mapping[int, int]
+    sample: pa.Table
+
+    def is_hot(self) -> Column:
+        """True for the rows of these keys."""
+        listed = ", ".join(map(str, self.pieces))
+        return F.expr(f"{self.hash_sql} IN ({listed})") if listed else F.lit(False)
+
+    def piece_count(self) -> Column:
+        """The number of pieces for a row's key, which is 1 unless it is hot."""
+        pairs = ", ".join(f"{key}L, {count}" for key, count in self.pieces.items())
+        return F.expr(f"coalesce(map({pairs})[{self.hash_sql}], 1)") if pairs else F.lit(1)
+
+
+def find_hot_keys(rows: DataFrame, by: Sequence[str], sampled: Sequence[str] = ()) -> HotKeys:
+    """Find the hot values of the key `by`, with the `sampled` columns of some of their rows.
+
+    It takes one pass and no count. A thin sample is dealt into at most `MAX_SAMPLES` bins and each
+    bin keeps one row, which bounds what is fetched however large `rows` is.
     """
     spark, tasks = rows.sparkSession, shuffle_partitions(rows.sparkSession)
-    split_rows = number_setting(spark, SPLIT_ROWS_SETTING, DEFAULT_SPLIT_ROWS)
+    hash_sql = f"xxhash64({', '.join(f'`{name}`' for name in by) or 0})"
     bins = min(tasks * SAMPLES_PER_PARTITION, MAX_SAMPLES)
     sample = (
-        rows.sample(1 / split_rows, seed=0)
+        rows.sample(1 / number_setting(spark, SPLIT_ROWS_SETTING, DEFAULT_SPLIT_ROWS), seed=0)
         .select(
-            F.struct(_key_hash(by).alias("key"), *details).alias("row"),
+            F.struct(F.expr(hash_sql).alias("_key"), *sampled).alias("row"),
             (F.rand(seed=1) * bins).alias("lot"),
         )
         .groupBy(F.floor("lot"))
         .agg(F.min_by("row", "lot").alias("row"))
         .select("row.*")
-        .collect()
+        .toArrow()
     )
-    counts = Counter(row.key for row in sample)
     ordinary = max(2, len(sample) * number_setting(spark, HOT_SHARE_SETTING, 1 / tasks))
-    return [row for row in sample if counts[row.key] > ordinary]
-
-
-def has_key_among(by: Sequence[str], sample: Sequence[Row]) -> Column:
-    """True for the rows whose key occurs in a result of `sample_hot_keys`."""
-    return _key_hash(by).isin({row.key for row in sample})
+    counts = Counter(sample["_key"].to_pylist())
+    pieces = {key: count for key, count in counts.items() if count > ordinary}
+    of_hot_keys = pc.is_in(sample["_key"], pa.array(list(pieces), pa.int64()))
+    return HotKeys(hash_sql, pieces, sample.filter(of_hot_keys).drop_columns("_key"))
 
 
 def salted_join(
@@ -53,11 +76,11 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join on `on`, null matching null, that spreads the hot keys of `rows`.
 
-    Their rows are dealt to all tasks by the column `spread_by`, and each task gets a copy of their
+    Each is cut into pieces by the column `spread_by`, and each piece gets a copy of the key's
     partners in `others`. `rows` is read twice, so pass a table scan or a checkpoint.
     """
-    is_hot = has_key_among(on, sample_hot_keys(rows, on))
-    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    tasks = shuffle_partitions(rows.sparkSession)
+    salts = F.least(find_hot_keys(rows, on).piece_count(), F.lit(tasks))
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = others.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return _null_safe_join(dealt, copied, [*on, "_salt"], how).drop("_salt")
@@ -80,11 +103,6 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= limit
 
 
-def _key_hash(names: Sequence[str]) -> Column:
-    """A number that stands for a key of any width. Without names, all rows share one key."""
-    return F.xxhash64(*names) if names else F.lit(0)
-
-
 def _null_safe_join(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     theirs = {name: f"_other_{name}" for name in on}
     same_key = [F.expr(f"`{own}` <=> `{other}`") for own, other in theirs.items()]

@@ -1,12 +1,15 @@
 """How each vehicle's results develop from day to day.
 
-The windows here run over the profitability table, where even a flooding vehicle has one row a day.
+The windows here run over tables in which even a flooding vehicle has only one row a day.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailstat.functions.money import cents, exact_sum, from_cents
+from hailstat.functions.numbers import or_zero
+from hailstat.operators.costs import cost_cents
+from hailstat.operators.skew import fits_broadcast
 from hailstat.schemas import VEHICLE_DAY
 
 
@@ -49,3 +52,32 @@ def profit_trend(profitability: DataFrame, period_days: int = 3) -> DataFrame:
     )
     turning = (F.col("recent_net") < 0) & (F.col("earlier_net") >= 0)
     return periods.withColumn("turning", turning.eqNullSafe(True))
+
+
+def margins_over_last_costs(fares: DataFrame, costs: DataFrame) -> DataFrame:
+    """Set each vehicle-day's `live_fare` against the current `costs` of its latest earlier day.
+
+    This is an as-of join, done by one window over both sides. If the vehicles in `fares` are few,
+    the costs of all others are left behind before the shuffle.
+    """
+    vehicles = fares.select("vehicle_id")
+    if fits_broadcast(vehicles):
+        costs = costs.join(F.broadcast(vehicles), "vehicle_id", "left_semi")
+    bill = F.struct(F.col("sim_day").alias("day"), cost_cents().alias("cents")).alias("bill")
+    both = fares.unionByName(costs.select(*VEHICLE_DAY, bill), allowMissingColumns=True)
+    # A day's fares have no bill and so come before the bill of that same day.
+    so_far = (
+        Window.partitionBy("vehicle_id")
+        .orderBy("sim_day", "bill")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    billed = both.withColumn("bill", F.last("bill", ignorenulls=True).over(so_far))
+    margin = cents("live_fare") - or_zero("bill.cents")
+    return billed.where(F.isnotnull("live_fare")).select(
+        *VEHICLE_DAY,
+        "live_fare",
+        F.col("bill.day").alias("cost_day"),
+        from_cents(or_zero("bill.cents")).alias("expected_cost"),
+        from_cents(margin).alias("margin"),
+        (margin < 0).alias("below_cost"),
+    )

@@ -5,17 +5,17 @@ arrival doesn't matter. Spark aggregates within each task before it shuffles, wh
 flooding vehicle.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hailstat.functions.clock import MINUTE, floor_to, instant
 from hailstat.functions.events import current_trip, has_vehicle_day, is_idle
-from hailstat.functions.money import cents, from_cents
+from hailstat.functions.money import exact_sum
 from hailstat.functions.numbers import or_zero
 from hailstat.operators import decode
-from hailstat.operators.costs import cost_cents
 from hailstat.operators.ordered import last_per
+from hailstat.operators.trends import margins_over_last_costs
 from hailstat.operators.utilization import with_window
 from hailstat.operators.vehicles import STATE
 from hailstat.schemas import LIVE_EVENT_ORDER, VEHICLE_DAY
@@ -99,11 +99,13 @@ def start_live_margins(
         decode.events(messages, "sim_day", "fare")
         .where(has_vehicle_day())
         .groupBy(*VEHICLE_DAY)
-        .agg(F.sum(cents("fare")).alias("fare_cents"))
+        .agg(exact_sum("fare").alias("live_fare"))
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        LIVE_MARGINS.upsert(warehouse, _margins(batch, CURRENT_COSTS.read(warehouse)), batch_id)
+        with cached(batch):
+            costs = CURRENT_COSTS.read(warehouse)
+            LIVE_MARGINS.upsert(warehouse, margins_over_last_costs(batch, costs), batch_id)
 
     return start_stream("live_margins", fares, warehouse, handle, every)
 
@@ -148,28 +150,6 @@ def start_minute_metrics(
     return start_stream("minute_metrics", seen, warehouse, handle, every)
 
 
-def _margins(fares: DataFrame, costs: DataFrame) -> DataFrame:
-    """An as-of join by a window over both sides, which have one row per vehicle and day."""
-    bill = F.struct(F.col("sim_day").alias("day"), cost_cents().alias("cents"))
-    both = fares.unionByName(costs.select(*VEHICLE_DAY, bill.alias("bill")), True)
-    # A day's fares have no bill and so come before the bill of that same day.
-    so_far = (
-        Window.partitionBy("vehicle_id")
-        .orderBy("sim_day", "bill")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    billed = both.withColumn("bill", F.last("bill", ignorenulls=True).over(so_far))
-    margin = F.col("fare_cents") - or_zero("bill.cents")
-    return billed.where(F.isnotnull("fare_cents")).select(
-        *VEHICLE_DAY,
-        from_cents("fare_cents").alias("live_fare"),
-        F.col("bill.day").alias("cost_day"),
-        from_cents(or_zero("bill.cents")).alias("expected_cost"),
-        from_cents(margin).alias("margin"),
-        (margin < 0).alias("below_cost"),
-    )
-
-
 def _revised_minutes(seen: DataFrame, stored: DataFrame) -> DataFrame:
     kind, new = F.col("kind"), F.col("new")
     gains = seen.groupBy("start", "zone").agg(

@@ -88,6 +88,16 @@ def test_ordered_walk_spreads_a_hot_key(lopsided):
     assert walked.where("key = 0 AND number != id / 2 + 1").isEmpty()
 
 
+def test_the_plan_stays_small_with_the_cuts_of_a_large_cluster(lopsided, setting, capsys):
+    setting(SPLIT_ROWS_SETTING, 4)
+    setting("spark.sql.adaptive.enabled", True)
+    setting("spark.sql.shuffle.partitions", 1000)
+    walked = in_order(lopsided, ["key"], ["time", "id"], previous=["id"])
+    walked.explain()
+    assert len(capsys.readouterr().out) < 50_000
+    assert walked.where("key = 0 AND previous.id = id - 2").count() == 99_999
+
+
 def test_salted_join_spreads_a_hot_key(spark, lopsided):
     names = spark.range(1000).selectExpr("id AS key", "id * 3 AS triple")
     joined = salted_join(lopsided, names, ["key"], spread_by="id")
