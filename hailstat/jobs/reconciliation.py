@@ -75,18 +75,16 @@ def restate(warehouse: Warehouse, loaded: DataFrame) -> DataFrame:
     return corrected
 
 
-def check_output(warehouse: Warehouse, opened: DataFrame, all_days: bool = True) -> None:
-    """Hold the written table against opened deliveries, store the findings and warn of empty days.
-
-    Unless `all_days` is set, only the days of those deliveries are read and checked.
-    """
-    published = PROFITABILITY.read(warehouse)
-    if not all_days:
-        published = on_days_of(published, cost_files.file_days(opened))
-    findings = profitability.landing_check(published, cost_files.named_vehicles(opened))
-    empty_day, empty = F.when(~F.col("landed"), F.col("sim_day")), Observation()
-    summary = {"days": F.count, "first_day": F.min, "last_day": F.max}
-    figures = (aggregate(empty_day).alias(name) for name, aggregate in summary.items())
-    OUTPUT_CHECKS.replace_days(warehouse, findings.observe(empty, *figures), rebalance=False)
-    if empty.get["days"]:
-        runlog.record(STAGE, "no rows landed", logging.WARNING, **empty.get)
+def check_output(warehouse: Warehouse, written: DataFrame, opened: DataFrame) -> None:
+    """Hold `written` results against opened deliveries; store the findings, warn of empty days."""
+    findings = profitability.landing_check(written, cost_files.named_vehicles(opened))
+    empty_days, if_empty = Observation(), F.when(~F.col("landed"), F.col("sim_day"))
+    observed = findings.observe(
+        empty_days,
+        F.count(if_empty).alias("days"),
+        F.min(if_empty).alias("first_day"),
+        F.max(if_empty).alias("last_day"),
+    )
+    OUTPUT_CHECKS.replace_days(warehouse, observed, rebalance=False)
+    if empty_days.get["days"]:
+        runlog.record(STAGE, "no rows landed", logging.WARNING, **empty_days.get)

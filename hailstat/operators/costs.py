@@ -70,12 +70,13 @@ def current_records(loaded: DataFrame) -> DataFrame:
 
 def cost_versions(loaded: DataFrame) -> DataFrame:
     """Which figures held for each vehicle and day, and for how long. Resends open no version."""
-    revised = ~F.struct(*COST_FIGURES).eqNullSafe(F.col("previous"))
+    figures_before = F.col("previous").dropFields("record_id")
+    revised = F.isnull("previous.record_id") | (F.struct(*COST_FIGURES) != figures_before)
     numbered = in_order(
         loaded.where(has_vehicle_day()),
         VEHICLE_DAY,
         RECEIPT_ORDER,
-        previous=COST_FIGURES,
+        previous=[*COST_FIGURES, "record_id"],
         revisions=running_count(revised),
     )
     versions = checkpointed(

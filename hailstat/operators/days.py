@@ -1,5 +1,6 @@
 """Choosing business days in a way that lets Spark skip the files of all others."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,18 +17,22 @@ def on_day(rows: DataFrame, day: int | None) -> DataFrame:
 
 
 def on_days_of(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows whose `sim_day` occurs in `others`, a missing stamp included.
+    """The rows whose `sim_day` occurs in `others`, a missing stamp included."""
+    return days_of(others)(rows)
+
+
+def days_of(others: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Look up the days in `others` once, and give a function that narrows any table to them.
 
     The days become a literal filter, which prunes partitions. Only if corrupt stamps make the list
     too long does it take a join.
     """
-    days = others.select("sim_day").distinct()
-    listed = [day for (day,) in days.take(MAX_LISTED_DAYS + 1)]
+    day, days = F.col("sim_day"), others.select(F.col("sim_day").alias("wanted_day")).distinct()
+    listed = [wanted for (wanted,) in days.take(MAX_LISTED_DAYS + 1)]
     if len(listed) > MAX_LISTED_DAYS:
-        wanted = days.withColumnRenamed("sim_day", "wanted_day")
-        return rows.join(wanted, F.col("sim_day").eqNullSafe(F.col("wanted_day")), "left_semi")
-    stamped = F.col("sim_day").isin([day for day in listed if day is not None])
-    return rows.where(stamped | F.col("sim_day").isNull() if None in listed else stamped)
+        return lambda rows: rows.join(days, day.eqNullSafe(F.col("wanted_day")), "left_semi")
+    stamped = day.isin([wanted for wanted in listed if wanted is not None])
+    return lambda rows: rows.where(stamped | day.isNull() if None in listed else stamped)
 
 
 def newest_day(rows: DataFrame, day: ColumnOrName = "sim_day") -> int | None:

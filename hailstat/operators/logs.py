@@ -39,11 +39,13 @@ def cadence(decoded: DataFrame) -> DataFrame:
         decoded.where(F.isnotnull("logged_at"))
         .groupBy(*kind, F.unix_millis("logged_at").alias("millis"))
         .agg(F.count("*").alias("lines"))
+        # A message can be any length, so hot kinds are sampled by a digest of fixed size.
+        .withColumn("digest", F.sha2(F.to_json(F.struct(*kind)), 256))
     )
     first, last, gaps = F.min("millis"), F.max("millis"), F.sum("lines") - 1
     longest = F.coalesce(F.max(F.col("millis") - F.col("previous.millis")), F.lit(0))
     return (
-        in_order(instants, kind, ["millis"], previous=["millis"])
+        in_order(instants, ["digest"], ["millis"], previous=["millis"])
         .groupBy(*kind)
         .agg(
             F.sum("lines").alias("line_count"),

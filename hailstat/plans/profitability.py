@@ -79,7 +79,7 @@ def output_check(
     """Per day, whether the published report has a row for every vehicle in the cost files."""
     opened = cost_files.open_deliveries(read_for_parsing(spark, data_dir, "cost_drops"))
     warehouse = _published(spark, data_dir, warehouse)
-    reconciliation.check_output(warehouse, opened)
+    reconciliation.check_output(warehouse, PROFITABILITY.read(warehouse), opened)
     return OUTPUT_CHECKS.read(warehouse)
 
 

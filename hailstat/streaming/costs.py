@@ -9,9 +9,9 @@ from hailstat.jobs.costs import refresh_current_costs
 from hailstat.jobs.reconciliation import check_output, reconcile_day
 from hailstat.operators import cost_files, decode
 from hailstat.operators.costs import as_loaded
-from hailstat.operators.days import newest_day, on_days_of
+from hailstat.operators.days import days_of, newest_day, on_days_of
 from hailstat.operators.profitability import reconcile
-from hailstat.serving.store import publish_days_of
+from hailstat.serving.store import SERVED_REPORT
 from hailstat.session import cached
 from hailstat.sources.jdbc import Database
 from hailstat.streaming.ingest import start_archiver
@@ -64,14 +64,14 @@ def start_reconciliation_on_arrival(
         with cached(opened):
             UNUSABLE_DELIVERIES.write_batch(warehouse, cost_files.unusable(opened), batch_id)
             FILE_COST_RECORDS.write_batch(warehouse, cost_files.booked_records(opened), batch_id)
-            days = cost_files.file_days(opened)
-            records = on_days_of(FILE_COST_RECORDS.read(warehouse), days)
-            telemetry = on_days_of(read_archive(warehouse), days)
-            results = reconcile(telemetry, cost_files.current_file_costs(records))
-            PROFITABILITY.replace_days(warehouse, results)
-            check_output(warehouse, opened, all_days=False)
+            touched = days_of(cost_files.file_days(opened))
+            costs = cost_files.current_file_costs(touched(FILE_COST_RECORDS.read(warehouse)))
+            telemetry = touched(read_archive(warehouse))
+            PROFITABILITY.replace_days(warehouse, reconcile(telemetry, costs))
+            written = touched(PROFITABILITY.read(warehouse))
+            check_output(warehouse, written, opened)
             if database is not None:
-                publish_days_of(warehouse, database, days)
+                SERVED_REPORT.publish(database, written)
 
     opened_deliveries = cost_files.open_deliveries(deliveries)
     return start_stream("reconciliation", opened_deliveries, warehouse, handle, every)

@@ -42,13 +42,21 @@ def _start(
 ) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            count, faults = batch.agg(F.count("vehicle_id"), F.count("reason")).first()
+            figures = batch.agg(F.count("vehicle_id"), F.count("reason"), F.mode("sim_day"))
+            count, faults, main_day = figures.first()
             if faults:
                 TELEMETRY_QUARANTINE.write_batch(warehouse, decode.faulty(batch), batch_id)
             if count:
                 events = decode.accepted(batch)
-                ARCHIVE.write_batch(warehouse, with_archive_id(events), batch_id)
+                archived = _gather_other_days(with_archive_id(events), main_day)
+                ARCHIVE.write_batch(warehouse, archived, batch_id)
                 then(events, batch_id)
         runlog.record("ingest", "batch stored", batch_id=batch_id, events=count, faults=faults)
 
     return start_stream("ingest", decode.screen_telemetry(messages), warehouse, handle, every)
+
+
+def _gather_other_days(events: DataFrame, main_day: int | None) -> DataFrame:
+    """Shuffle just the late and misdated events, or each task would write a tiny file per day."""
+    in_main_day = F.col("sim_day").eqNullSafe(main_day)
+    return events.where(in_main_day).union(events.where(~in_main_day).hint("rebalance", "sim_day"))

@@ -42,7 +42,7 @@ _ALERT = {
 
 ARCHIVE = AppendTable("raw_telemetry", {**ARCHIVED_EVENT, **MESSAGE_KEY}, partition_by=("sim_day",))
 COMPACTED_ARCHIVE = DailyTable("compacted_archive", {**ARCHIVED_EVENT, "copies": "bigint"})
-TELEMETRY_QUARANTINE = AppendTable("telemetry_quarantine", _QUARANTINED)
+TELEMETRY_QUARANTINE = AppendTable("telemetry_quarantine", _QUARANTINED, sparse=True)
 DISTINCT_EVENTS = AppendTable("distinct_events", {**MESSAGE_KEY, **EVENT}, ("sim_day",))
 STRAGGLERS = AppendTable(
     "stragglers",
@@ -112,11 +112,14 @@ LIVE_TRIPS = UpsertTable(
 
 # Costs
 
-COST_RECORDS = AppendTable("daily_costs", {**LOADED_COST, **MESSAGE_KEY}, partition_by=("sim_day",))
+COST_RECORDS = AppendTable(
+    "daily_costs", {**LOADED_COST, **MESSAGE_KEY}, partition_by=("sim_day",), sparse=True
+)
 FILE_COST_RECORDS = AppendTable(
     "file_cost_records",
     {**COST, "arrived_at": "timestamp", "drop_id": "bigint", "record_no": "int"},
     partition_by=("sim_day",),
+    sparse=True,
 )
 CURRENT_COSTS = DailyTable(
     "current_costs",
@@ -130,7 +133,7 @@ CURRENT_COSTS = DailyTable(
         "origin": "string",
     },
 )
-COST_QUARANTINE = AppendTable("cost_quarantine", _QUARANTINED)
+COST_QUARANTINE = AppendTable("cost_quarantine", _QUARANTINED, sparse=True)
 UNBOOKED_COSTS = AppendTable("unbooked_costs", LOADED_COST)
 UNUSABLE_DELIVERIES = AppendTable(
     "unusable_deliveries", {**DELIVERY, "file_day": "int", "state": "string"}
@@ -196,6 +199,7 @@ EVENT_TIME_IDLE_ALERTS = AppendTable(
 TOO_LATE_FOR_ALERTS = AppendTable(
     "too_late_for_alerts",
     {**_ENVELOPE, "vehicle_id": "string", "timestamp": "double", "status": "string"},
+    sparse=True,
 )
 HEARTBEAT = UpsertTable(
     "heartbeat",

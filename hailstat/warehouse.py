@@ -96,9 +96,13 @@ class DailyTable(_ParquetTable):
 
 @dataclass(frozen=True)
 class AppendTable(_ParquetTable):
-    """A table that grows by numbered batches, each of which is stored exactly once."""
+    """A table that grows by numbered batches, each of which is stored exactly once.
+
+    The rows of a `sparse` table, a few from each task, are gathered first to avoid tiny files.
+    """
 
     partition_by: tuple[str, ...] = ()
+    sparse: bool = False
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The rows of all batches."""
@@ -124,7 +128,10 @@ class AppendTable(_ParquetTable):
         writer.parquet(self.path(warehouse), mode="append")
 
     def _numbered(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return self._conform(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        rows = self._conform(rows)
+        if self.sparse:
+            rows = rows.hint("rebalance", *self.partition_by)
+        return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
 @dataclass(frozen=True)

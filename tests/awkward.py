@@ -59,7 +59,9 @@ ODD_FIELDS = [
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """The rows of all input tables."""
     draw = random.Random(seed)
+    blank = dict.fromkeys(event(0)) | {"vehicle_id": "veh_blank"}
     archive = _with_repeats(draw, [_archived(draw) for _ in range(700)])
+    archive += [blank, blank | {"timestamp": float(T0)}, blank | {"sim_day": 3}]
     ids = draw.sample(range(10_000), len(archive))
     messages = _telemetry_messages(draw, archive)
     return {
@@ -152,6 +154,7 @@ def _cost(draw: random.Random, amounts: list, days: list) -> dict:
 
 def _loaded_costs(draw: random.Random) -> list[dict]:
     records = [_cost(draw, AMOUNTS + NOT_FINITE, [*DAYS, 13]) for _ in range(150)]
+    records.append(dict.fromkeys(cost()) | {"vehicle_id": "veh_blank", "sim_day": 3})
     return [loaded_cost(draw.randrange(4), **record) for record in _with_repeats(draw, records)]
 
 

@@ -13,6 +13,7 @@ from hailstat.sources.dataset import stream_table
 from hailstat.streaming import health, hygiene, live_views
 from hailstat.streaming.runner import stopping
 from hailstat.tables import (
+    ARCHIVE,
     COST_QUARANTINE,
     DISTINCT_EVENTS,
     MINUTE_METRICS,
@@ -121,6 +122,13 @@ def test_a_batch_without_events_writes_only_its_quarantine(spark, dataset, wareh
     assert [(it["events"], it["faults"]) for it in logged("batch stored")] == [(0, 2)]
 
 
+def test_late_events_of_all_tasks_share_one_file_per_day(spark, dataset, warehouse):
+    messages = [message(n, event(n, sim_day=9 if n % 4 else 8)) for n in range(200)]
+    QUERIES["raw_archive_stream"](spark, dataset(telemetry_messages=messages), warehouse)
+    late = ARCHIVE.read_day(warehouse, 8)
+    assert (late.count(), len(late.inputFiles())) == (50, 1)
+
+
 def test_faulty_cost_messages_are_quarantined(spark, dataset, warehouse):
     payloads = [None, cost(1.0, sim_day="3"), cost("1.5"), cost(2.0, vehicle_id="sound")]
     data_dir = dataset(cost_messages=[message(0, payload) for payload in payloads])
