@@ -5,10 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailstat import runlog
+from hailstat.functions.numbers import is_finite
 from hailstat.models.holdout import HELD_OUT_DAYS, latest_days
 from hailstat.operators.ordered import in_order, running_sum
 from hailstat.schemas import VEHICLE_DAY
@@ -67,19 +68,16 @@ class LossRiskModel:
 
 
 def history_features(profitability: DataFrame) -> DataFrame:
-    """Describe each vehicle-day by the vehicle's earlier days; a first day gives no row.
-
-    Amounts pass through asinh, so that one repair or a shared id doesn't outweigh everything else.
-    """
+    """Describe each vehicle-day by the vehicle's earlier days; a first day gives no row."""
     days = Window.partitionBy("vehicle_id").orderBy("sim_day")
     past = days.rowsBetween(Window.unboundedPreceding, -1)
     known, losses = F.count("*").over(past), F.count_if("unprofitable").over(past)
-    margin = F.asinh(F.col("total_fare") - F.col("fuel_cost"))
+    margin = _damped(F.col("total_fare") - F.col("fuel_cost"))
     described = profitability.select(
         *VEHICLE_DAY,
         "unprofitable",
         F.log((losses + 1) / (known - losses + 1)).alias("loss_odds"),
-        F.avg(F.asinh("net_profit")).over(past).alias("typical_net"),
+        F.avg(_damped(F.col("net_profit"))).over(past).alias("typical_net"),
         F.avg(margin).over(days.rowsBetween(-RECENT_DAYS, -1)).alias("recent_margin"),
     )
     return described.where(F.isnotnull("typical_net"))
@@ -128,3 +126,8 @@ def area_under_roc(scored: DataFrame) -> float | None:
     ranked = in_order(levels, [], ["loss_probability"], paying_so_far=running_sum(paying))
     wins = F.sum(losing * (F.col("paying_so_far") - paying / 2))
     return ranked.agg(F.try_divide(wins, F.sum(losing) * F.sum(paying).cast("double"))).first()[0]
+
+
+def _damped(amount: Column) -> Column:
+    """A signed logarithm, so that one repair or a shared id doesn't outweigh everything else."""
+    return F.when(is_finite(amount), F.signum(amount) * F.log1p(F.abs(amount))).otherwise(0.0)

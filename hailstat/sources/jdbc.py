@@ -100,7 +100,7 @@ class Database:
         the old rows or the new.
         """
         staging, names = f"staging_{uuid.uuid4().hex}", ", ".join(f'"{n}"' for n in rows.columns)
-        self._write(rows.limit(0), staging, "errorifexists")
+        self.execute(f"CREATE TABLE {staging} AS SELECT {names} FROM {table} WITH NO DATA")
         try:
             self._load_exactly(rows, staging)
             self.execute(
@@ -167,7 +167,7 @@ def in_process_database(spark: SparkSession) -> Iterator[Database]:
     system = spark.sparkContext._jvm.java.lang.System
     system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
-    database = Database(spark, url, connections=1)
+    database = Database(spark, url, connections=4)
     database._connect(f"{url};create=true").close()
     try:
         yield database

@@ -21,6 +21,7 @@ pytest.register_assert_rewrite("tests.compare")
 
 # Tiny inputs end before the JVM's optimizing compiler pays off.
 QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+CASES_AT_ONCE = 8
 
 
 @pytest.fixture(scope="session")
@@ -139,7 +140,7 @@ def side_by_side(
             return work(session, **case.callspec.params)
 
         if request.node.nodeid not in worked_out:
-            with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as pool:
+            with ThreadPoolExecutor(CASES_AT_ONCE) as pool:
                 for case in request.session.items:
                     if case.function is request.function:
                         worked_out[case.nodeid] = pool.submit(in_own_session, case)

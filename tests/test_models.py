@@ -45,6 +45,17 @@ def test_loss_risk_ignores_the_day_it_scores(spark, samples, dataset):
     assert_same(one.drop("unprofitable"), other.drop("unprofitable"))
 
 
+def test_absurd_bills_do_not_stop_the_training(spark, dataset):
+    amounts = {"a": 1e9, "b": 1.7e308, "c": -1e300, "d": 0.0}
+    bills = [
+        loaded_cost(0, fuel, vehicle_id=vehicle, sim_day=day)
+        for vehicle, fuel in amounts.items()
+        for day in range(6)
+    ]
+    scored = profitability.loss_risk_model(spark, dataset(daily_costs=bills))
+    assert scored.where("loss_probability BETWEEN 0 AND 1").count() == 3 * len(amounts)
+
+
 def test_the_next_day_is_scored_by_the_saved_model(spark, dataset, warehouse):
     LossRiskModel(intercept=0.0, weights=(1.0, 0.0, 0.0)).save(warehouse)
     data_dir = dataset(

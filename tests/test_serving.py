@@ -51,10 +51,12 @@ def test_the_telemetry_table_enforces_its_key_and_vehicle(database, table):
             database.execute(f'INSERT INTO raw_telemetry ("id", "vehicle_id") VALUES ({values})')
 
 
-def test_a_refused_publication_leaves_the_old_rows(spark, database):
+@pytest.mark.parametrize("refused", [(1, None), (-1, "fails only after the old rows are deleted")])
+def test_a_refused_publication_leaves_the_old_rows(spark, database, refused):
     NOTES.publish(database, literal_rows(spark, NOTES.columns, [(1, "old")]))
+    database.execute('ALTER TABLE notes ADD CHECK ("day" >= 0)')
     with pytest.raises(Py4JJavaError):
-        NOTES.publish(database, literal_rows(spark, NOTES.columns, [(1, "new"), (1, None)]))
+        NOTES.publish(database, literal_rows(spark, NOTES.columns, [(1, "new"), refused]))
     assert_rows(stored(database, NOTES, "text"), [("old",)])
 
 
@@ -95,7 +97,7 @@ def test_live_tables_catch_up_and_complete_a_split_refresh(spark, dataset, wareh
 
     metrics = stored(database, store.SERVED_METRICS, "window_end", "active_vehicles")
     assert_rows(metrics, [(at(10), 1), (at(20), 2), (at(30), 1)])
-    assert_same(stored(database, store.SERVED_ALERTS, "*"), ALERTS.read(warehouse))
+    assert_same(stored(database, store.SERVED_ALERTS, "*"), ALERTS.read(warehouse).drop("seconds"))
 
 
 def test_connection_settings_come_from_the_session_and_stay_out_of_logs(spark, setting):
