@@ -122,8 +122,17 @@ def _add_feed_options(parser: ArgumentParser) -> None:
     )
     parser.add_argument("--drop-folder", help="pick up cost files below this folder")
     parser.add_argument("--dataset", help="take the feeds not named otherwise from this dataset")
+    parser.add_argument(
+        "--files-per-batch", type=int, help="work off a dataset in batches of this many files"
+    )
 
 
 def _feeds(spark: SparkSession, arguments: Namespace) -> Feeds:
-    options = dict(arguments.kafka_option)
-    return Feeds(spark, arguments.dataset, arguments.kafka, arguments.drop_folder, options)
+    return Feeds(
+        spark,
+        data_dir=arguments.dataset,
+        kafka_servers=arguments.kafka,
+        drop_folder=arguments.drop_folder,
+        kafka_options=dict(arguments.kafka_option),
+        files_per_batch=arguments.files_per_batch,
+    )

@@ -7,7 +7,6 @@ from hailstat.functions.clock import hour_of_day
 from hailstat.functions.events import has_time, is_on_known_trip
 from hailstat.functions.numbers import or_zero
 from hailstat.models.holdout import HELD_OUT_DAYS, latest_days
-from hailstat.operators.zones import listed_zones
 from hailstat.session import checkpointed
 
 # A zone's own rhythm weighs as much as the fleet's once it has seen this many trips.
@@ -18,12 +17,11 @@ _SLOT = ["zone", "hour_of_day"]
 
 def hourly_demand(telemetry: DataFrame, zones: DataFrame) -> DataFrame:
     """Distinct trips per business day, listed zone and hour of the day."""
-    names = [zone.zone for zone in listed_zones(zones)]
-    usable = is_on_known_trip() & has_time() & F.isnotnull("sim_day") & F.col("zone").isin(names)
     return (
-        telemetry.where(usable)
+        telemetry.where(is_on_known_trip() & has_time() & F.isnotnull("sim_day"))
         .groupBy("sim_day", "zone", hour_of_day("timestamp").alias("hour_of_day"))
         .agg(F.count_distinct("trip_id").alias("trips"))
+        .join(zones, "zone", "left_semi")
     )
 
 

@@ -13,9 +13,13 @@ from hailstat.session import checkpointed, number_setting, shuffle_partitions
 
 # A key is hot if it holds more than this share of the rows; by default, more than one task's.
 HOT_SHARE_SETTING = "spark.hailstat.hotKeyShare"
-# No key is worth splitting into pieces of fewer rows than this.
-SPLIT_ROWS_SETTING, DEFAULT_SPLIT_ROWS = "spark.hailstat.minSplitRows", 1000
-BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES = "spark.hailstat.maxBroadcastBytes", 32 << 20
+# The least mean size of a hot key's pieces. By default it grows with the number of shuffle
+# partitions, so that sampling stays cheap on a large cluster.
+SPLIT_ROWS_SETTING = "spark.hailstat.minSplitRows"
+SPLIT_ROWS_PER_PARTITION = 125
+# The largest table that may be sent to every executor.
+BROADCAST_BYTES_SETTING = "spark.hailstat.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 << 20
 
 SAMPLES_PER_PARTITION = 32
 MAX_SAMPLES = 2**16 - 1
@@ -53,8 +57,9 @@ def find_hot_keys(rows: DataFrame, by: Sequence[str], sampled: Sequence[str] = (
     spark, tasks = rows.sparkSession, shuffle_partitions(rows.sparkSession)
     hash_sql = f"xxhash64({', '.join(f'`{name}`' for name in by) or 0})"
     bins = min(tasks * SAMPLES_PER_PARTITION, MAX_SAMPLES)
+    split_rows = number_setting(spark, SPLIT_ROWS_SETTING, tasks * SPLIT_ROWS_PER_PARTITION)
     sample = (
-        rows.sample(1 / number_setting(spark, SPLIT_ROWS_SETTING, DEFAULT_SPLIT_ROWS), seed=0)
+        rows.sample(1 / split_rows, seed=0)
         .select(
             F.struct(F.expr(hash_sql).alias("_key"), *sampled).alias("row"),
             (F.rand(seed=1) * bins).alias("lot"),

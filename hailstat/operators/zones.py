@@ -1,6 +1,6 @@
-"""The service zones, and where their centres should be."""
+"""Where the centres of the service zones should be."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailstat.functions.events import is_on_trip
@@ -11,21 +11,15 @@ from hailstat.session import cached, literal_rows
 MAX_ZONES = 10_000
 
 
-def listed_zones(zones: DataFrame) -> list[Row]:
-    """Fetch the zone list, a hand-kept setting of checked size, in the order of its names."""
-    listed = zones.select(*SERVICE_ZONE).take(MAX_ZONES + 1)
-    if len(listed) > MAX_ZONES:
-        raise ValueError(f"a zone list may hold at most {MAX_ZONES} zones; use grid cells instead")
-    return sorted(listed)
-
-
 def recentre_zones(telemetry: DataFrame, zones: DataFrame, iterations: int = 10) -> DataFrame:
     """Move each zone's centre to the middle of the paid driving nearest to it (k-means).
 
     The positions are never shuffled: each iteration scans them where they are cached and exchanges
     three figures per zone. A centre that attracts no points stays where it is.
     """
-    listed = listed_zones(zones)
+    listed = sorted(zones.select(*SERVICE_ZONE).take(MAX_ZONES + 1))
+    if len(listed) > MAX_ZONES:
+        raise ValueError(f"at most {MAX_ZONES} centres can be moved; use grid cells for more")
     centres = [(zone.centre_lat, zone.centre_lon) for zone in listed]
     sizes = {}
     with cached(telemetry.where(is_on_trip() & has_position()).select("lat", "lon")) as points:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hailstat import schemas
-from hailstat.schemas import Columns, ddl
+from hailstat.schemas import ddl
 
 INPUT_TABLES = {
     "raw_telemetry": schemas.ARCHIVED_EVENT,
@@ -23,8 +23,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table by its declared schema."""
-    return read_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name])
+    """Read an input table, flat or partitioned, by its declared schema."""
+    columns = INPUT_TABLES[name]
+    return spark.read.schema(ddl(columns)).parquet(table_path(data_dir, name)).selectExpr(*columns)
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,29 +34,19 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return _on_all_cores(table, like=table)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like `read_for_parsing`, as a stream that picks up files as they are added to the table."""
-    stream = stream_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name])
-    return _on_all_cores(stream, like=read_table(spark, data_dir, name))
-
-
-def read_parquet(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
-    """Read Parquet, flat or partitioned, without a pass to infer the schema."""
-    return spark.read.schema(ddl(columns)).parquet(path).selectExpr(*columns)
-
-
-def stream_parquet(
-    spark: SparkSession, path: str, columns: Columns, files_per_batch: int | None = None
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream a Parquet file or folder, oldest files first.
+    """Like `read_for_parsing`, as a stream that picks up files as they are added, oldest first.
 
     Without `files_per_batch`, a micro-batch takes all files that are new. With it, jobs that go by
     arrival order need files whose ages follow that order.
     """
-    reader = spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(ddl(INPUT_TABLES[name])).option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    stream = reader.parquet(table_path(data_dir, name))
+    return _on_all_cores(stream, like=read_table(spark, data_dir, name))
 
 
 def _on_all_cores(texts: DataFrame, like: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ class Feeds:
     kafka_servers: str | None = None
     drop_folder: str | None = None
     kafka_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    files_per_batch: int | None = None
 
     def telemetry(self) -> DataFrame:
         """The stream of tracker messages."""
@@ -46,4 +47,4 @@ class Feeds:
     def _recorded(self, table: str, instead_of: str) -> DataFrame:
         if self.data_dir is None:
             raise MissingFeedError(f"name {instead_of}, or a dataset that has {table}")
-        return stream_table(self.spark, self.data_dir, table)
+        return stream_table(self.spark, self.data_dir, table, self.files_per_batch)

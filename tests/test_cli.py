@@ -9,7 +9,7 @@ from hailstat.cli import main
 from hailstat.cli.live import STREAM_JOBS
 from hailstat.serving import store
 from tests.compare import assert_rows
-from tests.rows import cost, drop_file, event, loaded_cost, message, report
+from tests.rows import add_file, cost, drop_file, event, loaded_cost, message, report
 
 
 @pytest.fixture
@@ -66,6 +66,14 @@ def test_all_other_streams_run_side_by_side(run, fleet, warehouse):
     assert tables.STREAM_HEALTH.read(warehouse).where("input_rows > 0").count() == len(jobs)
 
 
+def test_a_backlog_is_worked_off_in_batches(run, dataset, warehouse):
+    data_dir = dataset(telemetry_messages=[message(0, event(0))])
+    add_file(data_dir, "telemetry_messages", [message(1, event(1)), message(2, event(2))])
+    run("stream", "archiver", "--dataset", data_dir, "--files-per-batch", 1)
+    batches = tables.STREAM_HEALTH.read(warehouse).select("batch_id", "input_rows")
+    assert_rows(batches, [(0, 1), (1, 2)])
+
+
 def test_a_day_from_import_to_restatement(run, fleet, warehouse, serving, tmp_path):
     run("import", "--dataset", fleet)
     run("show", "report", status=1)
