@@ -1,9 +1,9 @@
 """Choosing business days in a way that lets Spark skip the files of all others."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailstat.functions.numbers import ColumnOrName
@@ -16,6 +16,12 @@ def on_day(rows: DataFrame, day: int | None) -> DataFrame:
     return rows.where(F.col("sim_day") == F.lit(day))
 
 
+def is_on_any(days: Sequence[int | None]) -> Column:
+    """True for rows stamped with one of `days`, among which None stands for a missing stamp."""
+    stamped = F.col("sim_day").isin([day for day in days if day is not None])
+    return stamped | F.isnull("sim_day") if None in days else stamped
+
+
 def on_days_of(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The rows whose `sim_day` occurs in `others`, a missing stamp included."""
     return days_of(others)(rows)
@@ -31,8 +37,7 @@ def days_of(others: DataFrame) -> Callable[[DataFrame], DataFrame]:
     listed = [wanted for (wanted,) in days.take(MAX_LISTED_DAYS + 1)]
     if len(listed) > MAX_LISTED_DAYS:
         return lambda rows: rows.join(days, day.eqNullSafe(F.col("wanted_day")), "left_semi")
-    stamped = day.isin([wanted for wanted in listed if wanted is not None])
-    return lambda rows: rows.where(stamped | day.isNull() if None in listed else stamped)
+    return lambda rows: rows.where(is_on_any(listed))
 
 
 def newest_day(rows: DataFrame, day: ColumnOrName = "sim_day") -> int | None:

@@ -71,7 +71,7 @@ def cost_fields(document: str) -> str:
 def runs(source: str, status: str, order: str) -> str:
     """`runs`: the rows of `source` with `status`; those of one unbroken run share `run`."""
     return f"""runs AS (
-        SELECT *, count(*) FILTER (status IS DISTINCT FROM '{status}') OVER walk AS run,
+        SELECT *, sum((status IS DISTINCT FROM '{status}')::INTEGER) OVER walk AS run,
             lead(timestamp) OVER walk AS next_time, row_number() OVER walk AS place
         FROM {source}
         WINDOW walk AS (PARTITION BY vehicle_id ORDER BY {order})

@@ -119,9 +119,8 @@ paused AS (
     SELECT *, timestamp - lag(timestamp) OVER (PARTITION BY vehicle_id ORDER BY timestamp) AS pause
     FROM timed),
 numbered AS (
-    SELECT *, 1 + count(*) FILTER (pause > 1800) OVER (PARTITION BY vehicle_id ORDER BY timestamp)
-        AS shift_no
-    FROM paused)
+    SELECT *, (1 + sum(if(pause > 1800, 1, 0)) OVER walk)::BIGINT AS shift_no
+    FROM paused WINDOW walk AS (PARTITION BY vehicle_id ORDER BY timestamp))
 SELECT vehicle_id, shift_no, {instant("min(timestamp)")} AS started_at,
     {instant("max(timestamp)")} AS ended_at, count(*) AS events, {TRIP_COUNT} AS trips,
     sum(fare) AS total_fare,

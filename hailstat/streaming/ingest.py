@@ -7,12 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 from hailstat import runlog
 from hailstat.operators import decode, sketches
 from hailstat.operators.archive import with_archive_id
+from hailstat.operators.days import is_on_any
 from hailstat.operators.utilization import refresh_window
 from hailstat.session import cached
 from hailstat.streaming.runner import BatchHandler, start_stream
 from hailstat.tables import ARCHIVE, LIVE_METRICS, TELEMETRY_QUARANTINE
 from hailstat.warehouse import Warehouse
 
+# A day with this share of a batch is written by the tasks that decoded it, without a shuffle.
+BUSY_DAY_SHARE = 0.05
+
 
 def start_archiver(
     messages: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -42,13 +46,12 @@ def _start(
 ) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            figures = batch.agg(F.count("vehicle_id"), F.count("reason"), F.mode("sim_day"))
-            count, faults, main_day = figures.first()
+            count, faults, busy_days = _take_stock(batch)
             if faults:
                 TELEMETRY_QUARANTINE.write_batch(warehouse, decode.faulty(batch), batch_id)
             if count:
                 events = decode.accepted(batch)
-                archived = _gather_other_days(with_archive_id(events), main_day)
+                archived = _gather_rare_days(with_archive_id(events), busy_days)
                 ARCHIVE.write_batch(warehouse, archived, batch_id)
                 then(events, batch_id)
         runlog.record("ingest", "batch stored", batch_id=batch_id, events=count, faults=faults)
@@ -56,7 +59,14 @@ def _start(
     return start_stream("ingest", decode.screen_telemetry(messages), warehouse, handle, every)
 
 
-def _gather_other_days(events: DataFrame, main_day: int | None) -> DataFrame:
-    """Shuffle just the late and misdated events, or each task would write a tiny file per day."""
-    in_main_day = F.col("sim_day").eqNullSafe(main_day)
-    return events.where(in_main_day).union(events.where(~in_main_day).hint("rebalance", "sim_day"))
+def _take_stock(batch: DataFrame) -> tuple[int, int, list[int | None]]:
+    """Count a batch's events and faults and find its busy days, in one pass."""
+    busiest = F.call_function("approx_top_k", "sim_day", F.lit(round(1 / BUSY_DAY_SHARE)))
+    count, faults, days = batch.agg(F.count("vehicle_id"), F.count("reason"), busiest).first()
+    return count, faults, [day for day, rows in days if rows >= BUSY_DAY_SHARE * count]
+
+
+def _gather_rare_days(events: DataFrame, busy_days: list[int | None]) -> DataFrame:
+    """Shuffle the few late or misdated events, or each task would write a tiny file per day."""
+    busy = is_on_any(busy_days).eqNullSafe(True)
+    return events.where(busy).union(events.where(~busy).hint("rebalance", "sim_day"))

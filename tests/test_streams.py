@@ -6,6 +6,7 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hailstat.plans import catalog
@@ -13,7 +14,6 @@ from hailstat.sources.dataset import stream_table
 from hailstat.streaming import health, hygiene, live_views
 from hailstat.streaming.runner import stopping
 from hailstat.tables import (
-    ARCHIVE,
     COST_QUARANTINE,
     DISTINCT_EVENTS,
     MINUTE_METRICS,
@@ -122,11 +122,16 @@ def test_a_batch_without_events_writes_only_its_quarantine(spark, dataset, wareh
     assert [(it["events"], it["faults"]) for it in logged("batch stored")] == [(0, 2)]
 
 
-def test_late_events_of_all_tasks_share_one_file_per_day(spark, dataset, warehouse):
-    messages = [message(n, event(n, sim_day=9 if n % 4 else 8)) for n in range(200)]
-    QUERIES["raw_archive_stream"](spark, dataset(telemetry_messages=messages), warehouse)
-    late = ARCHIVE.read_day(warehouse, 8)
-    assert (late.count(), len(late.inputFiles())) == (50, 1)
+def test_busy_days_are_written_in_place_and_rare_ones_as_one_file(spark, dataset, warehouse):
+    data_dir, days = dataset(), [9] * 30 + [None] * 19 + [5]
+    for _ in range(4):
+        add_file(data_dir, "telemetry_messages", [message(0, event(0, sim_day=it)) for it in days])
+    archived = QUERIES["raw_archive_stream"](spark, data_dir, warehouse)
+    layout = archived.selectExpr("sim_day", "input_file_name() AS file").groupBy("sim_day")
+    assert_rows(
+        layout.agg(F.count("*"), F.count_distinct("file") == 1),
+        [(9, 120, False), (None, 76, False), (5, 4, True)],
+    )
 
 
 def test_faulty_cost_messages_are_quarantined(spark, dataset, warehouse):
