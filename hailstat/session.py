@@ -29,11 +29,15 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Get a session with the recommended settings; no result depends on any of them."""
+    """Get a session with `settings`. A new one also gets the recommended ones.
+
+    No result depends on those, so a session that is already running keeps its own.
+    """
+    defaults = RECOMMENDED_SETTINGS if SparkSession.getActiveSession() is None else {}
     builder = SparkSession.builder.appName(app_name)
     if master is not None:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
 def number_setting(spark: SparkSession, name: str, default: float) -> float:

@@ -97,7 +97,8 @@ def test_live_tables_catch_up_and_complete_a_split_refresh(spark, dataset, wareh
 
     metrics = stored(database, store.SERVED_METRICS, "window_end", "active_vehicles")
     assert_rows(metrics, [(at(10), 1), (at(20), 2), (at(30), 1)])
-    assert_same(stored(database, store.SERVED_ALERTS, "*"), ALERTS.read(warehouse).drop("seconds"))
+    raised = ALERTS.read(warehouse).select("rule", "vehicle_id", "detail", "created_at")
+    assert_same(stored(database, store.SERVED_ALERTS, "*"), raised)
 
 
 def test_connection_settings_come_from_the_session_and_stay_out_of_logs(spark, setting):

@@ -74,6 +74,11 @@ def test_scratch_warehouses_are_distinct_and_in_the_shared_folder(spark):
     assert one.root.startswith(session.shared_folder(spark))
 
 
+def test_a_running_session_keeps_its_settings(spark):
+    assert session.build_session() is spark
+    assert spark.conf.get("spark.sql.session.timeZone") == "Asia/Kathmandu"
+
+
 def cluster_session(settings: dict) -> SimpleNamespace:
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
