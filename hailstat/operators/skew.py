@@ -59,7 +59,7 @@ def find_hot_keys(rows: DataFrame, by: Sequence[str], sampled: Sequence[str] = (
     bins = min(tasks * SAMPLES_PER_PARTITION, MAX_SAMPLES)
     split_rows = number_setting(spark, SPLIT_ROWS_SETTING, tasks * SPLIT_ROWS_PER_PARTITION)
     sample = (
-        rows.sample(1 / split_rows, seed=0)
+        rows.sample(fraction=1 / split_rows, seed=0)
         .select(
             F.struct(F.expr(hash_sql).alias("_key"), *sampled).alias("row"),
             (F.rand(seed=1) * bins).alias("lot"),

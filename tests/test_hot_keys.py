@@ -18,6 +18,7 @@ from hailstat.operators.ordered import (
 from hailstat.operators.skew import (
     BROADCAST_BYTES_SETTING,
     SPLIT_ROWS_SETTING,
+    find_hot_keys,
     fits_broadcast,
     lookup_join,
     salted_join,
@@ -82,6 +83,12 @@ def test_ordered_walk_equals_a_plain_loop_however_it_is_sliced(spark, setting, s
     assert_rows(walked.select("id", "previous.value", "changes", "total", "record"), walk(steps))
 
 
+def test_the_same_rows_are_always_cut_at_the_same_places(lopsided):
+    one, other = (find_hot_keys(lopsided, ["key"], ["id"]).sample.sort_by("id") for _ in range(2))
+    assert one.num_rows > 0
+    assert one == other
+
+
 def test_ordered_walk_spreads_a_hot_key(lopsided):
     walked = in_order(lopsided, ["key"], ["time", "id"], number=running_count())
     assert largest_share(walked.where("number > 0")) < 0.3
