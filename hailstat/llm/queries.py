@@ -81,7 +81,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words that stay."""
-    kept_words = F.trim(F.regexp_replace("clean_text", r"\s{2,}|[\x09-\x0D]", " "))
+    kept = F.coalesce("clean_text", F.lit(""))
+    kept_words = F.trim(F.regexp_replace(kept, r"\s{2,}|[\x09-\x0D]", " "))
     return remove_repeated_passages(_texts(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
