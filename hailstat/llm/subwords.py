@@ -4,11 +4,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from hailstat.llm.arrays import bounds_of, distinct, from_binaries, owners, ranges, scrambled
+from hailstat.llm.arrays import bounds_of, from_binaries, owners, ranges, scrambled
 from hailstat.llm.words import AT_PUNCTUATION_IGNORING_CASE, ODD_MULTIPLIER, Words
 
 # N-grams have so many characters, counting a mark at each end of the word.
-NGRAM_LENGTHS = range(3, 7)
+NGRAM_LENGTHS = range(3, 9)
 _HASH_BITS = 40
 _SIEVE_MASK = (1 << 20) - 1
 
@@ -32,12 +32,12 @@ class Subwords:
                 hashes.append(scrambled(rolling[whole]) >> (64 - _HASH_BITS))
         self._in_word, self._hashes = np.concatenate(in_word), np.concatenate(hashes).view(np.int64)
 
-    def occurring(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of an n-gram and the number of a text that has it, in order."""
+    def counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each n-gram in order, with the number of each text that has it, and how often it does."""
         words, size = self._words, len(self._words.counts)
-        word, text = np.divmod(distinct(words.ids.astype(np.int64) * size + words.text_of), size)
-        each, hashes = _per_use(word, self._in_word, self._hashes)
-        return np.divmod(distinct(hashes * size + np.repeat(text, each)), size)
+        each, hashes = _per_use(words.ids, self._in_word, self._hashes)
+        pairs, times = np.unique(hashes * size + np.repeat(words.text_of, each), return_counts=True)
+        return *np.divmod(pairs, size), times
 
     def bags(self, ngrams: np.ndarray) -> np.ndarray:
         """How often each of the sorted `ngrams` occurs per word of each text."""

@@ -14,24 +14,35 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailstat.functions.numbers import or_zero
 from hailstat.llm.arrays import as_binaries, bounds_of, chunks, from_binaries, run_heads
 from hailstat.llm.corpus import KEY, keyed, restored
+from hailstat.llm.minhash import ngram_hashes
 from hailstat.llm.subwords import Subwords
+from hailstat.operators.ordered import first_per
 from hailstat.session import checkpointed
 
 # A text has about three n-grams for each byte, so these chunks are smaller than others.
 _CHUNK_BYTES = 1 << 20
+# So that no single text makes an n-gram look telling, it must be in several and counts only so
+# often in each.
+_MIN_TOXIC_TEXTS, _MAX_COUNT = 3, 4
 
 
 @dataclass(frozen=True)
 class Training:
-    """How to fit a model. `max_rows` bounds the labelled sample, half of it for each label."""
+    """How to fit a model. `max_rows` bounds the labelled sample, half of it for each label.
 
-    max_rows: int = 8000
+    An n-gram is telling if it is `min_ratio` times as frequent in toxic texts as in clean ones,
+    with a G statistic of `min_evidence`. The `max_ngrams` with the most evidence get a vector.
+    """
+
+    max_rows: int = 6000
     max_ngrams: int = 1024
+    min_ratio: float = 5.0
     min_evidence: float = 15.0
     dimensions: int = 8
     steps: int = 300
@@ -57,24 +68,23 @@ class ToxicityModel:
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit a model on a sample of the `docs` that `labels` marks by `doc_id` as `toxic` 0 or 1.
 
-    The sample is drawn by hash and weighted back to the labels' true shares. Null ids and labels
-    are left out, repeated rows count once, and a document with both labels is toxic. Without
-    examples of both kinds, the model scores every text by their smoothed share: near 0 for none.
+    The sample is drawn by hash, rid of most near copies, and weighted back to the labels' true
+    shares. Null ids and labels are left out, repeated rows count once, and a document with both
+    labels is toxic. Without examples of both kinds, the model scores every text by their smoothed
+    share, which is near 0 if there are none.
     """
     examples = keyed(docs.select("doc_id", "text"))
     marks = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
     marks = marks.agg(F.max(F.col("toxic").cast("int")).alias("label"))
     labelled = checkpointed(examples.join(marks, "doc_id").select(*KEY, "label").distinct())
     totals = np.array(labelled.agg(*(F.count_if(F.col("label") == it) for it in (0, 1))).first())
-    drawn = np.minimum(totals, training.max_rows // 2)
 
     clean, toxic = (
-        labelled.where(F.col("label") == label).orderBy(F.xxhash64(*KEY)).limit(int(drawn[label]))
+        labelled.where(f"label = {label}").orderBy(F.xxhash64(*KEY)).limit(training.max_rows // 2)
         for label in (0, 1)
     )
-    sample = examples.join(F.broadcast(clean.union(toxic)), KEY).dropDuplicates(KEY)
-    sample = checkpointed(sample)
-    ngrams = _telling_ngrams(sample, drawn, training)
+    sample = checkpointed(_varied(examples.join(F.broadcast(clean.union(toxic)), KEY)))
+    ngrams = _telling_ngrams(sample, training)
     bags, label = _sample_bags(sample, ngrams)
     return ToxicityModel(ngrams, *_fit(bags, label, totals, training))
 
@@ -98,37 +108,57 @@ def _bags(texts: pa.Array, ngrams: np.ndarray) -> Iterator[np.ndarray]:
     return (Subwords(texts[part]).bags(ngrams) for part in chunks(texts, _CHUNK_BYTES))
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each n-gram of a chunk, in how many of its texts it is, and in how many toxic ones."""
-    for batch in batches:
-        for part in chunks(batch["text"], _CHUNK_BYTES):
-            ngram, text = Subwords(batch["text"][part]).occurring()
-            bounds = np.append(np.flatnonzero(run_heads(ngram)), len(ngram))
-            toxic_before = bounds_of(batch["label"][part].to_numpy()[text])
-            columns = [ngram[bounds[:-1]], np.diff(bounds), np.diff(toxic_before[bounds])]
-            yield pa.record_batch(columns, ["ngram", "texts", "toxic"])
+def _varied(sample: DataFrame) -> DataFrame:
+    """Keep one of the examples that agree in their label and their least and greatest phrase hash.
 
+    Otherwise a toxic text with a thousand near copies would make each of its words look telling.
+    """
+
+    @F.arrow_udf("extremes bigint, size bigint")
+    def sketch(texts: pa.Array) -> pa.Array:
+        extremes, sizes = [], []
+        for bounds, hashes in (ngram_hashes(texts[part], 5) for part in chunks(texts)):
+            least, most = (it.reduceat(hashes, bounds[:-1]) for it in (np.minimum, np.maximum))
+            extremes.append((least ^ most).view(np.int64))
+            sizes.append(np.diff(bounds))
+        fields = [np.concatenate(extremes), np.concatenate(sizes)]
+        return pa.StructArray.from_arrays(fields, ["extremes", "size"])
 
-def _telling_ngrams(sample: DataFrame, drawn: np.ndarray, training: Training) -> np.ndarray:
-    """The n-grams that are more common in toxic texts, with the most evidence by a G-test."""
+    sketched = sample.select(*KEY, "text", "label", sketch("text").alias("sketch"))
+    return first_per(sketched.select(*KEY, "text", "label", "sketch.*"), ["extremes", "label"], KEY)
 
-    def log_likelihood(toxic: Column, texts: Column) -> Column:
-        kinds = (toxic, texts - toxic)
-        return sum(F.when(n > 0, n * F.log(F.try_divide(n, texts))).otherwise(0) for n in kinds)
 
-    counts = sample.select("text", "label").mapInArrow(
-        _count_ngrams, "ngram bigint, texts bigint, toxic bigint"
+def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each n-gram of a chunk, its uses in clean and in toxic texts, and how many the latter."""
+    for batch in batches:
+        for part in chunks(batch["text"], _CHUNK_BYTES // 2):
+            ngram, text, times = Subwords(batch["text"][part]).counts()
+            label, uses = batch["label"][part].to_numpy()[text], np.minimum(times, _MAX_COUNT)
+            bounds = np.append(np.flatnonzero(run_heads(ngram)), len(ngram))
+            summed = {"clean": uses * (1 - label), "toxic": uses * label, "toxic_texts": label}
+            sums = {name: np.diff(bounds_of(values)[bounds]) for name, values in summed.items()}
+            yield pa.record_batch({"ngram": ngram[bounds[:-1]], **sums})
+
+
+def _telling_ngrams(sample: DataFrame, training: Training) -> np.ndarray:
+    """The sorted hashes of the n-grams that get a vector."""
+    sizes = {0: 1, 1: 1} | dict(sample.groupBy("label").sum("size").collect())
+    shares = {"clean": sizes[0] / sum(sizes.values()), "toxic": sizes[1] / sum(sizes.values())}
+    counts = (
+        sample.select("text", "label")
+        .mapInArrow(_count_ngrams, "ngram bigint, clean bigint, toxic bigint, toxic_texts bigint")
+        .groupBy("ngram")
+        .agg(*(F.sum(name).alias(name) for name in (*shares, "toxic_texts")))
     )
-    counts = counts.groupBy("ngram").agg(*(F.sum(it).alias(it) for it in ("texts", "toxic")))
-    toxic, texts = F.col("toxic"), F.col("texts")
-    all_toxic, all_texts = F.lit(int(drawn[1])), F.lit(int(drawn.sum()))
-    evidence = 2 * (
-        log_likelihood(toxic, texts)
-        + log_likelihood(all_toxic - toxic, all_texts - texts)
-        - log_likelihood(all_toxic, all_texts)
+    rates = {name: F.col(name) / share for name, share in shares.items()}
+    uses = F.col("clean") + F.col("toxic")
+    evidence = 2 * sum(or_zero(F.col(name) * F.log(rates[name] / uses)) for name in shares)
+    telling = counts.where(
+        (F.col("toxic_texts") >= _MIN_TOXIC_TEXTS)
+        & (rates["toxic"] >= training.min_ratio * rates["clean"])
+        & (evidence >= training.min_evidence)
     )
-    telling = (toxic * all_texts > all_toxic * texts) & (evidence >= training.min_evidence)
-    best = counts.where(telling).orderBy(evidence.desc(), "ngram").limit(training.max_ngrams)
+    best = telling.orderBy(evidence.desc(), "ngram").limit(training.max_ngrams)
     return np.array(sorted(row.ngram for row in best.collect()), np.int64)
 
 
