@@ -37,8 +37,9 @@ def keyed(docs: DataFrame) -> DataFrame:
 def restored(rows: DataFrame, like: DataFrame, **results: Column) -> DataFrame:
     """Select the columns of `like` from `rows`, which stem from `keyed(like)`, and `results`."""
     pairs = zip(_working_names(like), like.columns)
-    columns = [results.pop(name.lower(), F.col(working)).alias(name) for working, name in pairs]
-    return rows.select(*columns, *(value.alias(name) for name, value in results.items()))
+    columns = [results.pop(name.lower(), F.col(working)) for working, name in pairs]
+    # Naming comes last, or a restored name could capture a working column that a result refers to.
+    return rows.select(*columns, *results.values()).toDF(*like.columns, *results)
 
 
 def _working_names(docs: DataFrame) -> list[str]:
