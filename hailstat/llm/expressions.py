@@ -20,7 +20,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def reach_back(so_far: Column, level: Column) -> Column:
         step = F.call_function("shiftleft", F.lit(1), level)
         return F.transform(
-            so_far, lambda own, at: F.when(at < step, own).otherwise(combine(so_far[at - step], own))
+            so_far,
+            lambda own, at: F.when(at < step, own).otherwise(combine(so_far[at - step], own)),
         )
 
     levels = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))

@@ -29,7 +29,7 @@ class Layout:
 
 
 def plan_layouts(histogram: np.ndarray) -> list[Layout]:
-    """Find a place for exactly `histogram[n]` pieces of each length n; the last n is the capacity."""
+    """Place exactly `histogram[n]` pieces of each length n; the last n is the capacity."""
     left = histogram.astype(np.int64)
     patterns = full_patterns(left)
     repeats = np.rint(fit_repeats(patterns, left)).astype(np.int64)
