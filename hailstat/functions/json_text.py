@@ -1,5 +1,7 @@
 """Strict JSON parsing that tells a broken document from a mistyped field."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ _STRICT = {
 }
 
 # from_json stops after the first value and ignores the rest. So each text is parsed as the first
-# item of an array that ends with this mark, which comes second only if the text was one value.
-_END_KEY = "_end_mark"
+# item of an array that ends with a mark, which comes second only if the text was one value. The
+# names of both are drawn at random, so that no payload can forge them.
+_ITEMS, _END_KEY = (f"_{secrets.token_hex(8)}" for _ in range(2))
 _END_MARK = f'{{"{_END_KEY}":true}}'
 
 
@@ -52,17 +55,17 @@ def _widened(fields: Columns) -> Columns:
 
 def _parse(rows: DataFrame, text: ColumnOrName, fields: Columns, is_array: bool) -> DataFrame:
     end = f"[{_END_MARK}]" if is_array else _END_MARK
-    framed = F.concat(F.lit('{"_items":['), text, F.lit(f",{end}]}}"))
+    framed = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f",{end}]}}"))
 
     def read(wanted: Columns) -> Column:
         item = f"array<{struct_of(wanted)}>" if is_array else struct_of(wanted)
-        return F.from_json(framed, f"_items array<{item}>, error string", _STRICT)
+        return F.from_json(framed, f"{_ITEMS} array<{item}>, error string", _STRICT)
 
-    second = "get(get(_items, 1), 0)" if is_array else "get(_items, 1)"
-    clean, alone = F.isnull("error"), F.expr(f"{second}.{_END_KEY}")
+    second = f"get(get({_ITEMS}, 1), 0)" if is_array else f"get({_ITEMS}, 1)"
+    clean, alone = F.isnull("error"), F.expr(f"size({_ITEMS}) = 2 AND {second}.{_END_KEY}")
     # Only texts with an error are read again, without fields, to see if their syntax is sound.
     sound = F.when(clean, True).otherwise(read({})["error"].isNull())
-    verdict = {"document": F.when(alone & sound, F.get("_items", 0)), "mistyped": ~clean}
+    verdict = {"document": F.when(alone & sound, F.get(_ITEMS, 0)), "mistyped": ~clean}
     # Filters aren't pushed through a generator, so the text is parsed once however it is used.
     parsed = rows.select("*", F.inline(F.array(read({**_widened(fields), _END_KEY: "boolean"}))))
-    return parsed.withColumns(verdict).drop("_items", "error")
+    return parsed.withColumns(verdict).drop(_ITEMS, "error")
