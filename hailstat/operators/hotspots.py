@@ -91,7 +91,8 @@ def _merge_per_tile(links: DataFrame, tile: Column) -> DataFrame:
 
 
 def _renamed(rows: DataFrame, name: str, renames: DataFrame) -> DataFrame:
-    joined = rows.join(renames.withColumnRenamed("old", name), name, "left")
+    """Apply `renames` to a column of areas; the cells of one giant area are spread over tasks."""
+    joined = lookup_join(rows, renames.withColumnRenamed("old", name), [name], "cell", "left")
     return joined.withColumn(name, F.coalesce("new", name)).drop("new")
 
 

@@ -1,61 +1,84 @@
 """For every pickup, the closest other vehicle that was waiting: a measure of dispatch quality.
 
-Pairing each pickup with every idle report in range grows with the square of the fleet. The search
-therefore starts with a radius that holds only a few reports, and widens it just for the pickups
-that found nobody. The result is exact: whatever is found within a radius beats all beyond it.
+Pairing each pickup with every idle report in range grows with the square of the fleet. The reports
+are therefore summarised in cells of space and time, and pickups descend from coarse cells to fine
+ones. A cell's bounding box says how close its reports can be at best, and a few of its reports show
+how close one really is. A pickup goes on only into the cells that can still beat the best so far,
+and meets single reports only in cells that hold few. The result is exact.
+
+The coarsest cells are cubes in space, so the poles and the date line are not special.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hailstat import runlog
 from hailstat.functions.events import has_time, is_idle, is_on_known_trip
 from hailstat.functions.geo import EARTH_RADIUS_KM, great_circle_km, has_position
 from hailstat.operators.ordered import first_per
-from hailstat.operators.skew import salted_join
+from hailstat.operators.skew import lookup_join
 from hailstat.schemas import EVENT_ORDER
 from hailstat.session import checkpointed
 
 MAX_DISTANCE_METRES = 2000
 MAX_AGE_SECONDS = 120
-REPORTS_PER_BOX = 128
+REPORTS_PER_CELL = 32
 
-_WIDENING = 8
+_RADIUS = EARTH_RADIUS_KM * 1000
 _PLACE = ("vehicle_id", "lat", "lon", "timestamp")
+_MATCH = "struct<metres: int, id: bigint, vehicle_id: string>"
+_NARROWING = 4
+# Below a metre, distances tie and ids decide, so from there on time is divided too.
+_LEVELS_BELOW_A_METRE = 8
 
 
 def nearest_waiting(
     telemetry: DataFrame,
     max_metres: int = MAX_DISTANCE_METRES,
     max_age_seconds: float = MAX_AGE_SECONDS,
-    reports_per_box: float = REPORTS_PER_BOX,
+    reports_per_cell: int = REPORTS_PER_CELL,
 ) -> DataFrame:
     """One row per trip, with the nearest other vehicle that reported idle just before its pickup.
 
     Distances are whole metres, and the report with the lowest id wins a tie. Both columns are null
-    if nobody was in range. `reports_per_box` tunes the first radius and doesn't affect the result.
+    if nobody was in range. A cell of over `reports_per_cell` is divided further, which doesn't
+    affect the result. The number of comparisons is logged.
     """
     fixes = telemetry.where(has_time() & has_position())
     on_trip = fixes.where(is_on_known_trip()).select("trip_id", *_PLACE, "id")
-    pickups = checkpointed(first_per(on_trip, ["trip_id"], EVENT_ORDER))
-    waiting = checkpointed(fixes.where(is_idle()).groupBy(*_PLACE).agg(F.min("id").alias("id")))
-
-    searches = [_Search(max_metres, max_age_seconds)]
-    while searches[0].metres > 0 and searches[0].crowding(waiting) > reports_per_box:
-        searches.insert(0, _Search(searches[0].metres // _WIDENING, max_age_seconds))
-    if len(searches) > 1:
-        waiting = checkpointed(_two_per_spot(waiting))
-
-    found = searches[0].nearest(pickups, waiting)
-    for search in searches[1:]:
-        found = checkpointed(found)
-        unmatched = checkpointed(pickups.join(found, "trip_id", "left_anti"))
-        if unmatched.isEmpty():
+    waiting = fixes.where(is_idle()).groupBy(*_PLACE).agg(F.min("id").alias("id"))
+    top, *finer = _grids(2 * (max_metres + 1), max_age_seconds + 1)
+
+    reports = _two_per_spot(waiting).withColumn("cell", _cube(*top))
+    reports = checkpointed(reports.withColumn("parent", F.col("cell")))
+    searches = first_per(on_trip, ["trip_id"], EVENT_ORDER).select(
+        F.struct("trip_id", *_PLACE).alias("pickup"),
+        F.lit(None).cast(_MATCH).alias("best"),
+        _cubes_in_reach(*top).alias("open"),
+    )
+    finished, comparisons = [], 0
+    for grid in [*finer, None, None]:
+        cells = _summaries(reports)
+        searches = checkpointed(_descend(searches, cells, max_metres, max_age_seconds))
+        finished.append(searches.where(F.size("open") == 0))
+        compared, still_open = searches.agg(F.sum("compared"), F.max(F.size("open"))).first()
+        comparisons += compared or 0
+        if not still_open:
             break
-        found = found.unionByName(search.nearest(unmatched, waiting))
-    return pickups.select("trip_id", "vehicle_id").join(found, "trip_id", "left")
+        searches = searches.where(F.size("open") > 0)
+        reports = checkpointed(_divided(reports, searches, grid, reports_per_cell))
+
+    runlog.record("nearest", "search finished", levels=len(finished), comparisons=comparisons)
+    return reduce(DataFrame.union, finished).select(
+        "pickup.trip_id",
+        "pickup.vehicle_id",
+        F.col("best.vehicle_id").alias("nearest_vehicle_id"),
+        F.col("best.metres").alias("distance_m"),
+    )
 
 
 def _two_per_spot(waiting: DataFrame) -> DataFrame:
@@ -64,65 +87,109 @@ def _two_per_spot(waiting: DataFrame) -> DataFrame:
     return waiting.withColumn("rank", rank).where("rank <= 2").drop("rank")
 
 
-@dataclass(frozen=True)
-class _Search:
-    """A search of `metres` around a pickup and `seconds` before it, as a join on boxes.
+def _grids(metres: float, seconds: float) -> Iterator[tuple[float, float]]:
+    """The edge and the duration of the cells of each level."""
+    above_a_metre = math.ceil(math.log(metres, _NARROWING))
+    for level in range(above_a_metre + _LEVELS_BELOW_A_METRE):
+        below = max(0, level - above_a_metre + 1)
+        yield metres / _NARROWING ** (level - below) / 2**below, seconds / _NARROWING**below
 
-    A box is a span of time, a band of latitude and a sector of that band, each at least as long as
-    the search is wide. A search thus overlaps at most two boxes along each of the three.
-    """
 
-    metres: int
-    seconds: float
-
-    def crowding(self, waiting: DataFrame) -> float:
-        """How many reports share a box with the average report."""
-        boxes = self._boxed(waiting).groupBy("box").count()
-        return boxes.agg(F.sum(F.pow("count", 2.0)) / F.sum("count")).first()[0] or 0.0
-
-    def nearest(self, pickups: DataFrame, waiting: DataFrame) -> DataFrame:
-        """The best report in range, for the pickups that have one."""
-        probes = self._boxed(pickups, around=True).select(
-            "box", "trip_id", F.struct(*_PLACE).alias("pickup")
-        )
-        km = great_circle_km("pickup.lat", "pickup.lon", "lat", "lon")
-        return (
-            salted_join(probes, self._boxed(waiting), ["box"], spread_by="trip_id")
-            .where((F.col("pickup.timestamp") - F.col("timestamp")).between(0, self.seconds))
-            .where(F.abs(F.col("pickup.lat") - F.col("lat")) <= self._degrees)
-            .where("vehicle_id != pickup.vehicle_id")
-            .withColumn("metres", F.floor(km * 1000 + 0.5).cast("int"))
-            .where(F.col("metres") <= self.metres)
-            .groupBy("trip_id")
-            .agg(F.min(F.struct("metres", "id", "vehicle_id")).alias("best"))
-            .selectExpr(
-                "trip_id", "best.vehicle_id AS nearest_vehicle_id", "best.metres AS distance_m"
-            )
-        )
-
-    @property
-    def _degrees(self) -> float:
-        """The radius as an arc, with a metre to spare for rounding."""
-        return math.degrees((self.metres + 1) / (EARTH_RADIUS_KM * 1000))
-
-    def _boxed(self, rows: DataFrame, around: bool = False) -> DataFrame:
-        """Add each row's `box` or, with `around`, repeat it for each box its search overlaps."""
-
-        def index(place: Column, behind: float) -> Column:
-            if not around:
-                return F.floor(place)
-            first = F.floor(place - behind)
-            return F.explode(F.array(first, F.try_add(first, F.lit(1))))
-
-        band_degrees = 2 * self._degrees
-        # Towards the poles, the same distance spans more longitude, so bands have fewer sectors.
-        outermost = F.least((F.abs(F.col("band") + 0.5) + 1) * band_degrees, F.lit(90.0))
-        half_chord = math.sin(math.radians(self._degrees) / 2) / F.cos(F.radians(outermost))
-        sectors = F.floor(math.pi / 2 / F.asin(F.least(half_chord, F.lit(1.0))))
-        return (
-            rows.withColumn("band", index(F.col("lat") / band_degrees, 0.5))
-            .withColumn("sectors", sectors)
-            .withColumn("sector", index(F.col("lon") / 360 * F.col("sectors"), 0.5))
-            .withColumn("span", index(F.col("timestamp") / (self.seconds + 1), 1.0))
-            .select(*rows.columns, F.expr("xxhash64(span, band, pmod(sector, sectors)) AS box"))
-        )
+def _in_space(metres: float) -> list[Column]:
+    """A row's place along three axes through the Earth's centre, in steps of `metres`."""
+    lat, lon = F.radians("lat"), F.radians("lon")
+    point = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+    return [axis * (_RADIUS / metres) for axis in point]
+
+
+def _cube(metres: float, seconds: float) -> Column:
+    return F.xxhash64(*map(F.floor, _in_space(metres)), F.floor(F.col("timestamp") / seconds))
+
+
+def _cubes_in_reach(metres: float, seconds: float) -> Column:
+    """A cube is as wide and lasts as long as a search, which so overlaps two along each axis."""
+    firsts = [F.floor(axis - 0.5) for axis in _in_space(metres)]
+    firsts.append(F.floor(F.col("timestamp") / seconds - 1))
+
+    def corner(number: Column) -> Column:
+        steps = (F.try_add(it, F.getbit(number, F.lit(bit))) for bit, it in enumerate(firsts))
+        return F.struct(F.xxhash64(*steps).alias("cell"))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(2 ** len(firsts) - 1)), corner)
+
+
+def _summaries(reports: DataFrame) -> DataFrame:
+    """Each cell's size and bounding box, its earliest and latest report and that of least id."""
+    by_time = F.struct("timestamp", "id", "vehicle_id", "lat", "lon")
+    return reports.groupBy("parent", "cell").agg(
+        F.count("*").alias("size"),
+        *(F.min(axis).alias(f"min_{axis}") for axis in ("lat", "lon")),
+        *(F.max(axis).alias(f"max_{axis}") for axis in ("lat", "lon")),
+        F.min(by_time).alias("earliest"),
+        F.max(by_time).alias("latest"),
+        F.min_by(by_time, "id").alias("lowest"),
+    )
+
+
+def _descend(searches: DataFrame, cells: DataFrame, metres: int, seconds: float) -> DataFrame:
+    """Compare each search with the `cells` within its open ones; those that can win stay open."""
+    pickup = F.col("pickup")
+
+    def age_of(report: str) -> Column:
+        return pickup.timestamp - F.col(report).timestamp
+
+    def match(name: str) -> Column:
+        report = F.col(name)
+        km = great_circle_km(pickup.lat, pickup.lon, report.lat, report.lon)
+        distance = F.floor(km * 1000 + 0.5).cast("int")
+        counts = age_of(name).between(0, seconds) & (report.vehicle_id != pickup.vehicle_id)
+        found = F.struct(distance, report.id, report.vehicle_id).cast(_MATCH)
+        return F.when(counts & (distance <= metres), found)
+
+    at_least = _least_distance(pickup)
+    in_reach = (at_least <= metres) & (age_of("earliest") >= 0) & (age_of("latest") <= seconds)
+    chance = F.struct(at_least.alias("metres"), F.col("lowest.id"), "cell", "size", "min_lat")
+
+    probes = searches.select("pickup", "best", F.explode("open.cell").alias("parent"))
+    compared = lookup_join(probes, cells, ["parent"], spread_by="pickup", how="left")
+    judged = compared.groupBy("pickup").agg(
+        F.min(F.least("best", *map(match, ("earliest", "latest", "lowest")))).alias("best"),
+        # A cell of one or two reports has been seen whole.
+        F.collect_list(F.when((F.col("size") > 2) & in_reach, chance)).alias("open"),
+        F.count("cell").alias("compared"),
+    )
+    best = F.col("best")
+
+    def can_win(cell: Column) -> Column:
+        return best.isNull() | (F.array(cell.metres, cell.id) < F.array(best.metres, best.id))
+
+    return judged.withColumn("open", F.filter("open", can_win))
+
+
+def _least_distance(pickup: Column) -> Column:
+    """Whole metres that no place in a cell's box undercuts: the haversine with every term least."""
+    lat, lon = pickup.lat, pickup.lon
+    north = F.greatest(F.col("min_lat") - lat, lat - F.col("max_lat"), F.lit(0))
+    around = (F.pmod(gap, F.lit(360)) for gap in (F.col("min_lon") - lon, lon - F.col("max_lon")))
+    east = F.when(lon.between(F.col("min_lon"), F.col("max_lon")), 0).otherwise(F.least(*around))
+    polemost = F.greatest(F.abs("min_lat"), F.abs("max_lat"))
+    narrowing = F.cos(F.radians(lat)) * F.cos(F.radians(polemost))
+    haversine = F.sin(F.radians(north) / 2) ** 2 + narrowing * F.sin(F.radians(east) / 2) ** 2
+    # A chord is never longer than its arc, and a millimetre allows for rounding errors.
+    return F.floor(2 * _RADIUS * F.sqrt(haversine) + 0.499).cast("int")
+
+
+def _divided(
+    reports: DataFrame, searches: DataFrame, grid: tuple[float, float] | None, few: int
+) -> DataFrame:
+    """Put the reports of open cells into finer ones: those of `grid`, or one for each report."""
+    parents = searches.select(F.inline("open")).select("cell", "size", "min_lat").distinct()
+    wanted = lookup_join(reports, parents, ["cell"], spread_by="id")
+    finer = F.col("id")
+    if grid is not None:
+        degrees, seconds = math.degrees(grid[0] / _RADIUS), grid[1]
+        east = F.col("lon") * F.cos(F.radians("min_lat"))
+        steps = (F.col("lat") / degrees, east / degrees, F.col("timestamp") / seconds)
+        finer = F.when(F.col("size") > few, F.xxhash64(*map(F.floor, steps))).otherwise(finer)
+    cells = {"parent": F.col("cell"), "cell": F.xxhash64("cell", finer)}
+    return wanted.withColumns(cells).select(*reports.columns)

@@ -1,41 +1,55 @@
 """Where the centres of the service zones should be."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailstat.functions.events import is_on_trip
 from hailstat.functions.geo import has_position
 from hailstat.schemas import SERVICE_ZONE
-from hailstat.session import cached, literal_rows
+from hailstat.session import cached, checkpointed
 
-MAX_ZONES = 10_000
+# About so many centres are sent to the tasks at once. More take further passes over the points.
+CENTRES_PER_PASS = 50_000
 
 
-def recentre_zones(telemetry: DataFrame, zones: DataFrame, iterations: int = 10) -> DataFrame:
+def recentre_zones(
+    telemetry: DataFrame,
+    zones: DataFrame,
+    iterations: int = 10,
+    centres_per_pass: int = CENTRES_PER_PASS,
+) -> DataFrame:
     """Move each zone's centre to the middle of the paid driving nearest to it (k-means).
 
     The positions are never shuffled: each iteration scans them where they are cached and exchanges
     three figures per zone. A centre that attracts no points stays where it is.
     """
-    listed = sorted(zones.select(*SERVICE_ZONE).take(MAX_ZONES + 1))
-    if len(listed) > MAX_ZONES:
-        raise ValueError(f"at most {MAX_ZONES} centres can be moved; use grid cells for more")
-    centres = [(zone.centre_lat, zone.centre_lon) for zone in listed]
-    sizes = {}
+    centres = zones.select(*SERVICE_ZONE, F.lit(0).cast("bigint").alias("points"))
+    n_passes = -(-zones.count() // centres_per_pass)
     with cached(telemetry.where(is_on_trip() & has_position()).select("lat", "lon")) as points:
-        for _ in range(iterations if listed else 0):
-            sizes = {}
-            for number, lat, lon, size in _mean_of_nearest(points, centres).collect():
-                centres[number], sizes[number] = (lat, lon), size
-    moved = [(zone.zone, *centres[n], sizes.get(n, 0)) for n, zone in enumerate(listed)]
-    return literal_rows(zones.sparkSession, SERVICE_ZONE | {"points": "bigint"}, moved)
-
-
-def _mean_of_nearest(points: DataFrame, centres: list[tuple[float, float]]) -> DataFrame:
-    """Per centre, by its place in the list, the mean and number of the points nearest to it."""
-    squared = ", ".join(f"pow(lat - {y!r}d, 2) + pow(lon - {x!r}d, 2)" for y, x in centres)
-    return (
-        points.selectExpr("*", f"array({squared}) AS squared")
-        .groupBy(F.expr("array_position(squared, array_min(squared)) - 1"))
-        .agg(F.avg("lat"), F.avg("lon"), F.count("*"))
-    )
+        for _ in range(iterations if n_passes else 0):
+            assigned = _with_nearest(points, centres, n_passes).select("nearest.zone", "lat", "lon")
+            by_zone = assigned.unionByName(centres, allowMissingColumns=True).groupBy("zone")
+            moved = (
+                F.coalesce(F.avg(axis), F.max(f"centre_{axis}")).alias(f"centre_{axis}")
+                for axis in ("lat", "lon")
+            )
+            centres = checkpointed(by_zone.agg(*moved, F.count("lat").alias("points")))
+    return centres
+
+
+def _with_nearest(points: DataFrame, centres: DataFrame, n_passes: int) -> DataFrame:
+    """Add the squared distance and the zone of the `nearest` centre; ties go to the least name."""
+
+    def candidate(centre: Column) -> Column:
+        far = (F.col("lat") - centre.centre_lat) ** 2 + (F.col("lon") - centre.centre_lon) ** 2
+        return F.struct(far.alias("far"), centre.zone.alias("zone"))
+
+    candidates = F.transform("centres", candidate)
+    points = points.withColumn("nearest", F.lit(None).cast("struct<far: double, zone: string>"))
+    for number in range(n_passes):
+        share = centres.where(F.pmod(F.hash("zone"), F.lit(n_passes)) == number)
+        listed = share.agg(F.collect_list(F.struct(*SERVICE_ZONE))).scalar()
+        points = (checkpointed(points) if number else points).withColumn("centres", listed)
+        points = points.withColumn("nearest", F.least("nearest", F.array_min(candidates)))
+        points = points.drop("centres")
+    return points

@@ -7,7 +7,7 @@ from statistics import fmean
 
 import pytest
 
-from hailstat.operators import hotspots, nearest
+from hailstat.operators import hotspots, nearest, zones
 from hailstat.plans import trips, trips_sql
 from hailstat.sources.dataset import read_table
 from tests.compare import assert_rows, assert_same, run_sql
@@ -110,11 +110,39 @@ def test_a_point_midway_goes_to_the_least_zone_name(spark, dataset):
     assert_rows(trips.zone_recentering(spark, data_dir), [("a", 2.0, 1.0, 1), ("b", 1.0, 1.0, 0)])
 
 
-def test_nearest_vehicle_is_the_same_when_the_search_starts_narrow(spark, data_dir):
-    found = nearest.nearest_waiting(read_table(spark, data_dir, "raw_telemetry"), reports_per_box=0)
+def test_any_number_of_centres_is_moved_in_several_passes(table):
+    listed = table("service_zones", [zone(f"z{n}", n / 1000, 1.0) for n in range(12_000)])
+    rides = [report(0, "on_trip", lat=lat, lon=1.0) for lat in (0.0051, 11.9)]
+    points = table("raw_telemetry", rides)
+    moved = zones.recentre_zones(points, listed, iterations=2, centres_per_pass=5000)
+    assert moved.count() == 12_000
+    assert_rows(moved.where("points > 0"), [("z5", 0.0051, 1.0, 1), ("z11900", 11.9, 1.0, 1)])
+
+
+def test_nearest_vehicle_is_the_same_when_every_cell_is_divided(spark, data_dir):
+    telemetry = read_table(spark, data_dir, "raw_telemetry")
+    found = nearest.nearest_waiting(telemetry, reports_per_cell=0)
     assert_same(found, run_sql(trips_sql.NEAREST_IDLE_VEHICLE, data_dir))
 
 
+@pytest.mark.parametrize("patch_degrees", [0.0009, 0], ids=["in a patch", "on one spot"])
+def test_work_on_a_queue_of_vehicles_grows_with_its_length(spark, dataset, logged, patch_degrees):
+    rng = random.Random(0)
+
+    def somewhere(status: str, lat: float, name: str) -> dict:
+        lat, lon = (it + patch_degrees * rng.random() for it in (lat, -41.62))
+        return report(120 * rng.random(), status, vehicle_id=name, trip_id=name, lat=lat, lon=lon)
+
+    for size in (1000, 4000):
+        queue = [somewhere("idle", 31.24, f"waiting {n}") for n in range(size)]
+        pickups = [somewhere("on_trip", 31.244, f"leaving {n}") for n in range(size)]
+        data_dir = dataset(raw_telemetry=queue + pickups)
+        found = trips.nearest_idle_vehicle(spark, data_dir)
+        assert_same(found, run_sql(trips_sql.NEAREST_IDLE_VEHICLE, data_dir))
+    short, long = (record["comparisons"] for record in logged("search finished"))
+    assert long < 6.5 * short and long < 200 * size
+
+
 def test_nearest_vehicle_in_a_crowd_at_one_spot(spark, dataset):
     crowd = [report(0, vehicle_id=f"veh_{number}", id=number) for number in range(500)]
     pickups = [
