@@ -94,8 +94,9 @@ def restate(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def close_day(spark: SparkSession, arguments: Namespace) -> None:
-    """Store a finished day's telemetry without repeats, and its summary per zone."""
+    """Merge the streams' small files; store a finished day without repeats, and its summary."""
     warehouse = Warehouse(spark, arguments.warehouse)
+    archive.merge_small_files(warehouse, arguments.day)
     telemetry = archive.read_day(warehouse, arguments.day)
     archive.compact(warehouse, telemetry)
     derived.summarize_days(warehouse, telemetry)

@@ -1,6 +1,7 @@
 """Commands that follow the live feeds."""
 
 from argparse import ArgumentParser, Namespace
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,7 @@ from hailstat.cli.options import (
     name_and_value,
     serving_database,
 )
+from hailstat.jobs.costs import collect_deliveries
 from hailstat.operators.alerts import AlertRules
 from hailstat.serving import store
 from hailstat.sources.feeds import Feeds
@@ -29,9 +31,9 @@ STREAM_JOBS = {
     "alert-watcher": (alerting.start_alert_watcher, Feeds.telemetry, ["every", "rules"]),
     "watchdog": (alerting.start_watchdog, Feeds.telemetry, ["rules"]),
     "idle-alerts": (alerting.start_event_time_idle_alerts, Feeds.telemetry, ["every", "threshold"]),
-    "deduplication": (hygiene.start_deduplication, Feeds.telemetry, ["every", "horizon"]),
+    "deduplication": (hygiene.start_deduplication, Feeds.telemetry, ["every"]),
     "stragglers": (hygiene.start_straggler_routing, Feeds.telemetry, ["every"]),
-    "minute-metrics": (live_views.start_minute_metrics, Feeds.telemetry, ["every", "horizon"]),
+    "minute-metrics": (live_views.start_minute_metrics, Feeds.telemetry, ["every"]),
     "vehicle-state": (live_views.start_vehicle_state, Feeds.telemetry, ["every"]),
     "trip-totals": (live_views.start_trip_totals, Feeds.telemetry, ["every"]),
     "margins": (live_views.start_live_margins, Feeds.telemetry, ["every"]),
@@ -63,11 +65,6 @@ def add_commands(commands: Commands) -> None:
         default=AlertRules.silence_seconds,
         help="alert when nothing arrives for longer (default: %(default)s)",
     )
-    parser.add_argument(
-        "--horizon-seconds",
-        type=int,
-        help="bound the state of deduplication and minute-metrics to events at most this late",
-    )
 
     parser = add_command(commands, "day-cycle", day_cycle)
     _add_feed_options(parser)
@@ -81,7 +78,7 @@ def stream(spark: SparkSession, arguments: Namespace) -> None:
     warehouse = Warehouse(spark, arguments.warehouse)
     database = serving_database(spark) if arguments.publish else None
     publish = partial(store.publish_live_tables, warehouse, database) if database else None
-    with stopping(_start(job, warehouse, database, arguments) for job in arguments.jobs) as streams:
+    with stopping(_started(warehouse, database, arguments)) as streams:
         health.supervise(streams, warehouse, after_progress=publish)
 
 
@@ -94,20 +91,25 @@ def day_cycle(spark: SparkSession, arguments: Namespace) -> None:
         store.publish_report(warehouse, database, day)
 
 
-def _start(
-    job: str, warehouse: Warehouse, database: Database | None, arguments: Namespace
-) -> StreamingQuery:
+def _started(
+    warehouse: Warehouse, database: Database | None, arguments: Namespace
+) -> Iterator[StreamingQuery]:
+    if "reconciler" in arguments.jobs and arguments.drop_folder is not None:
+        collect_deliveries(warehouse, arguments.drop_folder)
+        if arguments.every is not None:
+            yield costs.start_drop_collector(arguments.drop_folder, warehouse, arguments.every)
+
     settings = {
         "every": arguments.every,
         "rules": AlertRules(arguments.idle_seconds, arguments.silence_seconds),
         "threshold": arguments.idle_seconds,
         "limit": arguments.silence_seconds,
-        "horizon": arguments.horizon_seconds,
         "database": database,
     }
-    start, feed, wanted = STREAM_JOBS[job]
-    source = feed(_feeds(warehouse.spark, arguments))
-    return start(source, warehouse, **{name: settings[name] for name in wanted})
+    for job in arguments.jobs:
+        start, feed, wanted = STREAM_JOBS[job]
+        source = feed(_feeds(warehouse.spark, arguments))
+        yield start(source, warehouse, **{name: settings[name] for name in wanted})
 
 
 def _add_feed_options(parser: ArgumentParser) -> None:
@@ -132,7 +134,7 @@ def _feeds(spark: SparkSession, arguments: Namespace) -> Feeds:
         spark,
         data_dir=arguments.dataset,
         kafka_servers=arguments.kafka,
-        drop_folder=arguments.drop_folder,
+        collected_in=None if arguments.drop_folder is None else arguments.warehouse,
         kafka_options=dict(arguments.kafka_option),
         files_per_batch=arguments.files_per_batch,
     )

@@ -48,11 +48,12 @@ def add_commands(commands: Commands) -> None:
 def show(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Read live utilization, alerts, a day's report or the fleet overview from the warehouse."""
     warehouse = Warehouse(spark, arguments.warehouse)
+    page_rows = PAGE_ROWS if arguments.limit is None else arguments.limit
     match arguments.view:
         case "utilization":
-            rows = reads.utilization(warehouse, arguments.zone, arguments.limit).orderBy("row_no")
+            rows = reads.utilization(warehouse, arguments.zone, page_rows).orderBy("row_no")
         case "alerts":
-            rows = reads.alerts(warehouse, arguments.limit).orderBy("row_no")
+            rows = reads.alerts(warehouse, page_rows).orderBy("row_no")
         case "report":
             rows = reads.report(warehouse, arguments.day).orderBy("row_no")
         case _:
@@ -84,7 +85,9 @@ def query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _add_output_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
-        "--limit", type=int, default=PAGE_ROWS, help="rows to print (default: %(default)s)"
+        "--limit",
+        type=int,
+        help=f"rows to print; default: all, but the newest {PAGE_ROWS} of utilization and alerts",
     )
     parser.add_argument("--output", help="write the whole answer to this new Parquet folder")
 
@@ -94,7 +97,8 @@ def _deliver(rows: DataFrame, arguments: argparse.Namespace) -> None:
         rows.write.parquet(arguments.output)
         return
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    for (line,) in rows.select(as_json).take(arguments.limit):
+    lines, limit = rows.select(as_json), arguments.limit
+    for (line,) in lines.toLocalIterator() if limit is None else lines.take(limit):
         print(line)
 
 

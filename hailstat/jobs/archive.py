@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 
 from hailstat.operators import decode
 from hailstat.operators.archive import not_yet_archived, with_archive_id, without_repeats
-from hailstat.schemas import ARCHIVED_EVENT, EVENT
+from hailstat.schemas import ARCHIVED_EVENT, EVENT, MESSAGE_KEY
 from hailstat.session import cached
-from hailstat.tables import ARCHIVE, COMPACTED_ARCHIVE, TELEMETRY_QUARANTINE
-from hailstat.warehouse import BULK_LOAD, Warehouse
+from hailstat.tables import ARCHIVE, COMPACTED_ARCHIVE, HOURLY_TABLES, TELEMETRY_QUARANTINE
+from hailstat.warehouse import Warehouse
+
+# A partition is worth compacting, or compacting again, once so many batches have been added.
+MIN_LOOSE_BATCHES = 20
 
 
 def import_archive(warehouse: Warehouse, telemetry: DataFrame) -> None:
@@ -36,8 +39,16 @@ def compact(warehouse: Warehouse, telemetry: DataFrame) -> None:
     COMPACTED_ARCHIVE.replace_days(warehouse, without_repeats(telemetry), rebalance=False)
 
 
-def quarantine(warehouse: Warehouse, messages: DataFrame, batch_id: int = BULK_LOAD) -> DataFrame:
+def merge_small_files(warehouse: Warehouse, day: int, min_batches: int = MIN_LOOSE_BATCHES) -> None:
+    """Compact a day of the archive, and every hour of a live table that has many loose batches."""
+    ARCHIVE.compact(warehouse, day, min_batches)
+    for table in HOURLY_TABLES:
+        for hour in table.partitions(warehouse):
+            table.compact(warehouse, hour, min_batches)
+
+
+def quarantine(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     """Set faulty messages aside, and pass on all that aren't rejected, decoded."""
-    screened = decode.screen_telemetry(messages)
-    TELEMETRY_QUARANTINE.write_batch(warehouse, decode.faulty(screened), batch_id)
+    screened, examined = decode.screen_telemetry(messages), messages.select(*MESSAGE_KEY)
+    TELEMETRY_QUARANTINE.replace_findings(warehouse, decode.faulty(screened), examined)
     return decode.accepted(screened)

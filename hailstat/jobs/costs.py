@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame
 
 from hailstat.operators import cost_files
 from hailstat.operators.costs import current_records
+from hailstat.operators.days import listed_days
+from hailstat.operators.skew import lookup_join
+from hailstat.schemas import VEHICLE_DAY
+from hailstat.sources.dataset import read_table, table_path
+from hailstat.sources.files import path_exists, read_drop_folder
 from hailstat.tables import COST_RECORDS, COST_VIOLATIONS, CURRENT_COSTS, UNUSABLE_DELIVERIES
-from hailstat.warehouse import BULK_LOAD, Warehouse
+from hailstat.warehouse import Warehouse
 
 
 def import_costs(warehouse: Warehouse, loaded: DataFrame) -> None:
@@ -22,16 +27,35 @@ def refresh_current_costs(warehouse: Warehouse, loaded: DataFrame) -> None:
     CURRENT_COSTS.replace_days(warehouse, current_records(loaded))
 
 
-def take_in_files(
-    warehouse: Warehouse, deliveries: DataFrame, batch_id: int = BULK_LOAD
-) -> DataFrame:
+def update_current_costs(warehouse: Warehouse, records: DataFrame, batch_id: int) -> None:
+    """Upsert the vehicle-days of a batch of newly stored `records`; no other row is rewritten."""
+    stored = COST_RECORDS.batches(warehouse, listed_days(records)).select(*COST_RECORDS.columns)
+    changed = lookup_join(stored, records.select(*VEHICLE_DAY).distinct(), VEHICLE_DAY, "record_id")
+    CURRENT_COSTS.upsert(warehouse, current_records(changed), batch_id)
+
+
+def collect_deliveries(warehouse: Warehouse, drop_folder: str) -> None:
+    """Copy a drop folder's new and changed files into the warehouse's table `cost_drops`.
+
+    Spark's own file source reads a path only once. It would miss a correction under the same name,
+    and the rest of a file that it caught half written.
+    """
+    spark, table = warehouse.spark, table_path(warehouse.root, "cost_drops")
+    known = read_table(spark, warehouse.root, "cost_drops") if path_exists(spark, table) else None
+    new = read_drop_folder(spark, drop_folder, known)
+    if known is None or not new.isEmpty():
+        new.write.parquet(table, mode="append")
+
+
+def take_in_files(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     """Set misnamed and unreadable deliveries aside, and return the records of all others."""
-    opened = cost_files.open_deliveries(deliveries)
-    UNUSABLE_DELIVERIES.write_batch(warehouse, cost_files.unusable(opened), batch_id)
+    opened, examined = cost_files.open_deliveries(deliveries), deliveries.select("drop_id")
+    UNUSABLE_DELIVERIES.replace_findings(warehouse, cost_files.unusable(opened), examined)
     return cost_files.file_records(opened)
 
 
-def validate_files(warehouse: Warehouse, deliveries: DataFrame, batch_id: int = BULK_LOAD) -> None:
-    """Store every breach of the agreed record format, to be taken up with the providers."""
-    breaches = cost_files.violations(cost_files.open_deliveries(deliveries))
-    COST_VIOLATIONS.write_batch(warehouse, breaches, batch_id)
+def validate_files(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
+    """Store and return these deliveries' breaches of the agreed format; those of others stay."""
+    opened, examined = cost_files.open_deliveries(deliveries), deliveries.select("drop_id")
+    COST_VIOLATIONS.replace_findings(warehouse, cost_files.violations(opened), examined)
+    return COST_VIOLATIONS.read(warehouse).join(examined, "drop_id", "left_semi")

@@ -23,8 +23,11 @@ def reconcile_loaded(
     warehouse: Warehouse, telemetry: DataFrame, loaded: DataFrame, day: int | None = None
 ) -> None:
     """Reconcile one day, or all, with `loaded` cost records, setting aside those that fit none."""
-    UNBOOKED_COSTS.write_batch(warehouse, loaded.where(~has_vehicle_day()))
-    PROFITABILITY.replace_days(warehouse, profitability.reconcile_loaded(telemetry, loaded, day))
+    unbooked = loaded.where(~has_vehicle_day())
+    UNBOOKED_COSTS.replace_findings(warehouse, unbooked, loaded.select("record_id"))
+    results = profitability.reconcile_loaded(telemetry, loaded, day)
+    days = PROFITABILITY.days(warehouse) if day is None else [day]
+    PROFITABILITY.replace_days(warehouse, results, days)
 
 
 def reconcile_files(
@@ -52,7 +55,7 @@ def reconcile_day(
     If no rows landed, that is logged as a warning or, if they were `required`, raised.
     """
     results = profitability.reconcile(on_day(telemetry, day), on_day(costs, day))
-    PROFITABILITY.replace_days(warehouse, results)
+    PROFITABILITY.replace_days(warehouse, results, [day])
     totals = profitability.daily_totals(on_day(PROFITABILITY.read(warehouse), day)).first()
     if totals is not None:
         runlog.record(STAGE, "day reconciled", **totals.asDict())
@@ -75,9 +78,9 @@ def restate(warehouse: Warehouse, loaded: DataFrame) -> DataFrame:
     return corrected
 
 
-def check_output(warehouse: Warehouse, written: DataFrame, opened: DataFrame) -> None:
-    """Hold `written` results against opened deliveries; store the findings, warn of empty days."""
-    findings = profitability.landing_check(written, cost_files.named_vehicles(opened))
+def check_output(warehouse: Warehouse, written: DataFrame, expected: DataFrame) -> None:
+    """Hold `written` results against `expected` vehicle-days; store that, warn of empty days."""
+    findings = profitability.landing_check(written, expected)
     empty_days, if_empty = Observation(), F.when(~F.col("landed"), F.col("sim_day"))
     observed = findings.observe(
         empty_days,

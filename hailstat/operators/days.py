@@ -1,6 +1,6 @@
 """Choosing business days in a way that lets Spark skip the files of all others."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -22,22 +22,23 @@ def is_on_any(days: Sequence[int | None]) -> Column:
     return stamped | F.isnull("sim_day") if None in days else stamped
 
 
-def on_days_of(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows whose `sim_day` occurs in `others`, a missing stamp included."""
-    return days_of(others)(rows)
+def listed_days(rows: DataFrame) -> list[int | None] | None:
+    """The distinct `sim_day`s of `rows`, or None if corrupt stamps make them too many to list."""
+    listed = [day for (day,) in rows.select("sim_day").distinct().take(MAX_LISTED_DAYS + 1)]
+    return listed if len(listed) <= MAX_LISTED_DAYS else None
 
 
-def days_of(others: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Look up the days in `others` once, and give a function that narrows any table to them.
+def on_days_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose `sim_day` occurs in `others`, a missing stamp included.
 
-    The days become a literal filter, which prunes partitions. Only if corrupt stamps make the list
-    too long does it take a join.
+    The days become a literal filter, which prunes partitions. Only if they are too many does it
+    take a join.
     """
-    day, days = F.col("sim_day"), others.select(F.col("sim_day").alias("wanted_day")).distinct()
-    listed = [wanted for (wanted,) in days.take(MAX_LISTED_DAYS + 1)]
-    if len(listed) > MAX_LISTED_DAYS:
-        return lambda rows: rows.join(days, day.eqNullSafe(F.col("wanted_day")), "left_semi")
-    return lambda rows: rows.where(is_on_any(listed))
+    listed = listed_days(others)
+    if listed is not None:
+        return rows.where(is_on_any(listed))
+    days = others.select(F.col("sim_day").alias("wanted_day")).distinct()
+    return rows.join(days, F.col("sim_day").eqNullSafe(F.col("wanted_day")), "left_semi")
 
 
 def newest_day(rows: DataFrame, day: ColumnOrName = "sim_day") -> int | None:

@@ -3,7 +3,7 @@
 Any other status ends an episode, even a missing one. Pauses and changes of day don't.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +71,7 @@ def follow_episodes(
         .agg(
             F.min(F.when(_is_overdue(threshold), F.struct(*_placed(order)))).alias("overrun"),
             F.some(F.col("alerted").eqNullSafe(True)).alias("alerted_before"),
-            F.every("idle").alias("open"),
+            F.min(F.when(~F.col("idle"), F.struct(*_placed(order)))).alias("closer"),
         )
     )
 
@@ -81,12 +81,16 @@ def new_overruns(followed: DataFrame) -> DataFrame:
     return _describe(followed.where(F.isnotnull("overrun") & ~F.col("alerted_before")))
 
 
-def open_episodes(followed: DataFrame) -> DataFrame:
-    """What the next batch needs to know: at most one row per vehicle."""
-    return followed.where("open").select(
+def open_episodes(followed: DataFrame, is_past: Callable[[Column], Column]) -> DataFrame:
+    """The episodes as they stood after the reports for which `is_past` holds: one per vehicle.
+
+    Those reports must come first in the order, and `is_past` must be false for null.
+    """
+    resumed = F.isnull("opener.msg_offset")
+    return followed.where((resumed | is_past(F.col("opener"))) & ~is_past(F.col("closer"))).select(
         "vehicle_id",
         F.col("opener.timestamp").alias("idle_since"),
-        (F.col("alerted_before") | F.isnotnull("overrun")).alias("alerted"),
+        (F.col("alerted_before") | is_past(F.col("overrun"))).alias("alerted"),
     )
 
 

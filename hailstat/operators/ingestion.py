@@ -17,6 +17,7 @@ from hailstat.functions.money import cents, from_cents
 from hailstat.functions.numbers import sum_where
 from hailstat.operators.ordered import in_order, running_max
 from hailstat.schemas import ARRIVAL_ORDER, EVENT, MESSAGE_KEY
+from hailstat.session import checkpointed
 
 QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 # A quantile's rank is off by at most one part in this many.
@@ -52,6 +53,7 @@ def stragglers(
     walked = in_order(both, ["vehicle_id"], ARRIVAL_ORDER, newest=running_max("timestamp"))
     measured = walked.where(F.isnotnull("arrived_at")).select(
         *MESSAGE_KEY,
+        "arrived_at",
         "vehicle_id",
         whole_millis(arrival_delay()).alias("delay_ms"),
         whole_millis(F.col("newest") - F.col("timestamp")).alias("behind_ms"),
@@ -115,7 +117,8 @@ def commit_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
 
 def _end_offsets(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """Where each commit's partition ended at the time: an as-of join done as one ordered walk."""
-    arrivals = messages.select("partition_id", F.col("arrived_at").alias("time"), "msg_offset")
+    instants = messages.groupBy("partition_id", F.col("arrived_at").alias("time"))
+    arrivals = checkpointed(instants.agg(F.max("msg_offset").alias("msg_offset")))
     probes = commits.select("partition_id", F.col("committed_at").alias("time"), "commit_id")
     # Arrivals have no commit id, so they come before a commit made at the same instant.
     walked = in_order(

@@ -54,30 +54,34 @@ def profit_trend(profitability: DataFrame, period_days: int = 3) -> DataFrame:
     return periods.withColumn("turning", turning.eqNullSafe(True))
 
 
-def margins_over_last_costs(fares: DataFrame, costs: DataFrame) -> DataFrame:
-    """Set each vehicle-day's `live_fare` against the current `costs` of its latest earlier day.
+def last_earlier_costs(wanted: DataFrame, costs: DataFrame) -> DataFrame:
+    """For each `wanted` vehicle-day, its latest earlier day with current `costs`, and their sum.
 
-    This is an as-of join, done by one window over both sides. If the vehicles in `fares` are few,
-    the costs of all others are left behind before the shuffle.
+    This is an as-of join, done by one window over both sides. If the wanted vehicles are few, the
+    costs of all others are left behind before the shuffle.
     """
-    vehicles = fares.select("vehicle_id")
+    vehicles = wanted.select("vehicle_id")
     if fits_broadcast(vehicles):
         costs = costs.join(F.broadcast(vehicles), "vehicle_id", "left_semi")
     bill = F.struct(F.col("sim_day").alias("day"), cost_cents().alias("cents")).alias("bill")
-    both = fares.unionByName(costs.select(*VEHICLE_DAY, bill), allowMissingColumns=True)
-    # A day's fares have no bill and so come before the bill of that same day.
+    both = wanted.unionByName(costs.select(*VEHICLE_DAY, bill), allowMissingColumns=True)
+    # A wanted day has no bill and so comes before the bill of that same day.
     so_far = (
         Window.partitionBy("vehicle_id")
         .orderBy("sim_day", "bill")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    billed = both.withColumn("bill", F.last("bill", ignorenulls=True).over(so_far))
-    margin = cents("live_fare") - or_zero("bill.cents")
-    return billed.where(F.isnotnull("live_fare")).select(
+    billed = both.withColumn("last", F.last("bill", ignorenulls=True).over(so_far))
+    return billed.where(F.isnull("bill")).select(
         *VEHICLE_DAY,
-        "live_fare",
-        F.col("bill.day").alias("cost_day"),
-        from_cents(or_zero("bill.cents")).alias("expected_cost"),
-        from_cents(margin).alias("margin"),
-        (margin < 0).alias("below_cost"),
+        F.col("last.day").alias("cost_day"),
+        from_cents(or_zero("last.cents")).alias("expected_cost"),
+    )
+
+
+def with_margins(fares: DataFrame, expected: DataFrame) -> DataFrame:
+    """Set each vehicle-day's `live_fare` against its `last_earlier_costs`."""
+    margin = cents("live_fare") - cents("expected_cost")
+    return fares.join(expected, list(VEHICLE_DAY)).withColumns(
+        {"margin": from_cents(margin), "below_cost": margin < 0}
     )

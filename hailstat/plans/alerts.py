@@ -1,7 +1,5 @@
 """Queries on vehicles that stand idle and on a feed that falls silent."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hailstat.functions.events import has_time
@@ -28,30 +26,30 @@ def alert_watcher(
 
 
 def idle_alerts_stream(
-    spark: SparkSession, data_dir: str, ended: bool = True, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream the topic into idle alerts by event time; unless it has `ended`, more may follow."""
+    """Stream the topic into idle alerts by event time, one for each overlong episode."""
     warehouse = warehouse or Warehouse.scratch(spark)
     messages = stream_table(spark, data_dir, "telemetry_messages")
     alerting.start_event_time_idle_alerts(messages, warehouse).awaitTermination()
-    if ended:
-        alerting.close_event_time_idle_alerts(warehouse)
     return EVENT_TIME_IDLE_ALERTS.read(warehouse)
 
 
 def no_data_watchdog_live(
-    spark: SparkSession, data_dir: str, rules: AlertRules = AlertRules()
+    spark: SparkSession,
+    data_dir: str,
+    rules: AlertRules = AlertRules(),
+    watch_seconds: float | None = None,
 ) -> DataFrame:
     """Watch the topic by the wall clock until it has been silent too long, and return that alert.
 
-    It really waits, so it takes a little longer than the silence limit. If messages keep coming, it
-    gives up without an alert after three times that.
+    It really waits, for as long as messages keep coming and then a little longer than the silence
+    limit. Given `watch_seconds`, it gives up after that time, logs a warning and returns no rows.
     """
     warehouse = Warehouse.scratch(spark)
     messages = stream_table(spark, data_dir, "telemetry_messages")
-    checks = 3 * math.ceil(rules.silence_seconds / rules.check_every_seconds)
     watchdog = alerting.start_watchdog(messages, warehouse, rules)
-    alerting.watch_until_alert(watchdog, warehouse, checks)
+    alerting.watch_until_alert(watchdog, warehouse, watch_seconds)
     return WATCHDOG_ALERTS.read(warehouse)
 
 

@@ -13,7 +13,7 @@ from hailstat.schemas import COST_FIGURES, VEHICLE_DAY
 from hailstat.session import checkpointed
 from hailstat.sources.dataset import read_for_parsing, read_table, stream_table
 from hailstat.streaming.costs import start_cost_feed
-from hailstat.tables import COST_VIOLATIONS, CURRENT_COSTS
+from hailstat.tables import CURRENT_COSTS
 from hailstat.warehouse import Warehouse
 
 
@@ -41,8 +41,7 @@ def cost_feed_violations(
 ) -> DataFrame:
     """Validate all cost files, and return the stored list of breaches."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    cost_jobs.validate_files(warehouse, read_for_parsing(spark, data_dir, "cost_drops"))
-    return COST_VIOLATIONS.read(warehouse)
+    return cost_jobs.validate_files(warehouse, read_for_parsing(spark, data_dir, "cost_drops"))
 
 
 def cost_feed_latest(

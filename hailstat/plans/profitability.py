@@ -13,7 +13,7 @@ from hailstat.operators.days import newest_day, on_day
 from hailstat.sources.dataset import read_for_parsing, read_table, stream_table
 from hailstat.streaming import costs as cost_streams
 from hailstat.streaming import live_views
-from hailstat.tables import LIVE_MARGINS, OUTPUT_CHECKS, PROFITABILITY
+from hailstat.tables import ARCHIVE, LIVE_MARGINS, OUTPUT_CHECKS, PROFITABILITY
 from hailstat.warehouse import Warehouse
 
 
@@ -45,7 +45,7 @@ def reconcile_on_arrival(
     cost_streams.start_reconciliation_on_arrival(
         stream_table(spark, data_dir, "cost_drops"),
         warehouse,
-        read_archive=lambda _: read_table(spark, data_dir, "raw_telemetry"),
+        read_archive=lambda *_: ARCHIVE.batches(Warehouse(spark, data_dir)),
     ).awaitTermination()
     return PROFITABILITY.read(warehouse)
 
@@ -79,7 +79,8 @@ def output_check(
     """Per day, whether the published report has a row for every vehicle in the cost files."""
     opened = cost_files.open_deliveries(read_for_parsing(spark, data_dir, "cost_drops"))
     warehouse = _published(spark, data_dir, warehouse)
-    reconciliation.check_output(warehouse, PROFITABILITY.read(warehouse), opened)
+    expected = cost_files.named_vehicles(opened)
+    reconciliation.check_output(warehouse, PROFITABILITY.read(warehouse), expected)
     return OUTPUT_CHECKS.read(warehouse)
 
 

@@ -19,15 +19,17 @@ def speed_layer(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Run the live job over the topic, and return zone metrics per ten seconds of arrivals."""
-    return _live_metrics(spark, data_dir, warehouse).drop("events")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    messages = stream_table(spark, data_dir, "telemetry_messages")
+    ingest.start_speed_layer(messages, warehouse).awaitTermination()
+    return reads.live_metrics(warehouse)
 
 
-def batch_row_counts(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
-    """Run the live job, and return how many events and metric rows each refresh had."""
-    refreshes = _live_metrics(spark, data_dir, warehouse).groupBy("window_end")
-    return refreshes.agg(F.sum("events").alias("events"), F.count("*").alias("metric_rows"))
+def batch_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events and metric rows each ten-second refresh of the live job has."""
+    events = decode.events(read_for_parsing(spark, data_dir, "telemetry_messages"), "zone")
+    refreshes = events.groupBy(*utilization.refresh_window(), "zone").count().groupBy("window_end")
+    return refreshes.agg(F.sum("count").alias("events"), F.count("*").alias("metric_rows"))
 
 
 def zone_metrics_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,10 +146,3 @@ def latest_vehicle_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_telemetry")
-
-
-def _live_metrics(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> DataFrame:
-    warehouse = warehouse or Warehouse.scratch(spark)
-    messages = stream_table(spark, data_dir, "telemetry_messages")
-    ingest.start_speed_layer(messages, warehouse).awaitTermination()
-    return reads.live_metrics(warehouse)

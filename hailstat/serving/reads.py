@@ -1,40 +1,73 @@
 """The dashboard's questions, answered from the tables that the jobs have written."""
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailstat.functions.clock import HOUR, MICROS
+from hailstat.hourly import Hours
 from hailstat.operators import reports, sketches
 from hailstat.operators.days import newest_day
 from hailstat.operators.utilization import METRICS
-from hailstat.tables import ALERTS, LIVE_METRICS, PROFITABILITY, VEHICLE_STATE, WATCHDOG_ALERTS
+from hailstat.tables import (
+    ALERTS,
+    LIVE_METRICS,
+    PROFITABILITY,
+    VEHICLE_STATE,
+    WATCHDOG_ALERTS,
+    WATCHER_JOURNAL,
+)
 from hailstat.warehouse import Warehouse
 
 _REFRESH_AND_ZONE = ("window_start", "window_end", "zone")
 
 
-def live_metrics(warehouse: Warehouse) -> DataFrame:
-    """The live metrics with their event counts, merged where micro-batches split a refresh."""
-    merged = sketches.merge_summaries(LIVE_METRICS.read(warehouse), *_REFRESH_AND_ZONE)
-    return sketches.with_estimates(merged).select(*_REFRESH_AND_ZONE, *METRICS, "events")
+def live_metrics(warehouse: Warehouse, hours: Hours = None) -> DataFrame:
+    """The live metrics of some hours, or of all, merged where micro-batches split a refresh."""
+    merged = sketches.merge_summaries(LIVE_METRICS.read(warehouse, hours), *_REFRESH_AND_ZONE)
+    return sketches.with_estimates(merged).select(*_REFRESH_AND_ZONE, *METRICS)
 
 
 def utilization(
     warehouse: Warehouse, zone: str | None = None, limit: int = reports.PAGE_ROWS
 ) -> DataFrame:
     """The newest live metrics of one zone, or of all."""
-    return reports.newest_metrics(live_metrics(warehouse).drop("events"), zone, limit)
+    return _newest_page(
+        lambda hours: reports.newest_metrics(live_metrics(warehouse, hours), zone, limit),
+        LIVE_METRICS.partitions(warehouse),
+        limit,
+    )
 
 
 def alerts(warehouse: Warehouse, limit: int = reports.PAGE_ROWS) -> DataFrame:
-    """The newest alerts.
+    """The newest of `all_alerts`."""
+    until = judged_until(warehouse)
+    return _newest_page(
+        lambda hours: reports.newest_alerts(all_alerts(warehouse, until, hours), limit),
+        {*ALERTS.partitions(warehouse), *WATCHDOG_ALERTS.partitions(warehouse)},
+        limit,
+    )
+
+
+def all_alerts(warehouse: Warehouse, until: int, hours: Hours = None) -> DataFrame:
+    """The alerts of some hours, or of all, given what the alert job has `judged_until`.
 
-    The alert job reports an outage once it is over. Until then the watchdog's alerts stand in.
+    That job reports an outage once it is over. Until then the watchdog's alerts stand in.
     """
-    settled = ALERTS.read(warehouse)
-    settled_until = settled.agg(F.max("created_at")).scalar()
-    ongoing = settled_until.isNull() | (F.col("created_at") > settled_until)
-    both = settled.unionByName(WATCHDOG_ALERTS.read(warehouse).where(ongoing))
-    return reports.newest_alerts(both, limit)
+    ongoing = WATCHDOG_ALERTS.read(warehouse, hours).where(F.unix_micros("created_at") > until)
+    return ALERTS.read(warehouse, hours).unionByName(ongoing)
+
+
+def judged_until(warehouse: Warehouse) -> int:
+    """Up to when the alert job has seen the feed, in epoch microseconds; 0 if it never ran."""
+    return max(table.newest_micros(warehouse) or 0 for table in (WATCHER_JOURNAL, ALERTS))
+
+
+def watchdog_alerts_after(warehouse: Warehouse, micros: int) -> DataFrame:
+    """The watchdog's alerts after an instant, without listing the hours before it."""
+    hours = [it for it in WATCHDOG_ALERTS.partitions(warehouse) if it >= micros // (HOUR * MICROS)]
+    return WATCHDOG_ALERTS.read(warehouse, hours).where(F.unix_micros("created_at") > micros)
 
 
 def report(warehouse: Warehouse, day: int | None = None) -> DataFrame:
@@ -47,3 +80,13 @@ def report(warehouse: Warehouse, day: int | None = None) -> DataFrame:
 def overview(warehouse: Warehouse) -> DataFrame:
     """Each vehicle's current state beside its latest result."""
     return reports.overview(VEHICLE_STATE.read(warehouse), PROFITABILITY.read(warehouse))
+
+
+def _newest_page(
+    page: Callable[[Hours], DataFrame], hours: Collection[int], size: int
+) -> DataFrame:
+    """Make the `page` from the newest hour, and go further back only while it isn't full."""
+    newest_first, reach = sorted(hours, reverse=True), 1
+    while reach < len(hours) and page(newest_first[:reach]).count() < size:
+        reach *= 2
+    return page(newest_first[:reach])

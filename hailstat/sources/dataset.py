@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hailstat import schemas
 from hailstat.schemas import ddl
+from hailstat.session import number_setting
 
 INPUT_TABLES = {
     "raw_telemetry": schemas.ARCHIVED_EVENT,
@@ -16,6 +17,12 @@ INPUT_TABLES = {
     "service_zones": schemas.SERVICE_ZONE,
 }
 
+# The most stored bytes in a micro-batch. By default that is one read task for each core.
+BATCH_BYTES_SETTING = "spark.hailstat.maxBatchBytes"
+BATCH_BYTES_PER_CORE = 128 << 20
+# Spark ignores files that are over a week older than the newest, unless it is given another age.
+_ANY_AGE = "100000d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the input table `name` lies in a dataset."""
@@ -39,11 +46,16 @@ def stream_table(
 ) -> DataFrame:
     """Like `read_for_parsing`, as a stream that picks up files as they are added, oldest first.
 
-    Without `files_per_batch`, a micro-batch takes all files that are new. With it, jobs that go by
-    arrival order need files whose ages follow that order.
+    No file is too old to be read. A backlog is worked off in micro-batches of `files_per_batch`
+    files, or else of `spark.hailstat.maxBatchBytes`.
     """
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[name])).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
+    reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+    if files_per_batch is None:
+        for_all_cores = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        batch_bytes = number_setting(spark, BATCH_BYTES_SETTING, for_all_cores)
+        reader = reader.option("maxBytesPerTrigger", int(batch_bytes))
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(table_path(data_dir, name))
     return _on_all_cores(stream, like=read_table(spark, data_dir, name))

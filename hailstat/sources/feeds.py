@@ -6,7 +6,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from hailstat.sources.dataset import stream_table
-from hailstat.sources.files import stream_drop_folder
 from hailstat.sources.topics import COST_TOPIC, TELEMETRY_TOPIC, stream_topic
 
 
@@ -16,12 +15,15 @@ class MissingFeedError(ValueError):
 
 @dataclass(frozen=True)
 class Feeds:
-    """Kafka and a drop folder where they are named, and otherwise the tables of a dataset."""
+    """Kafka and a drop folder where they are named, and otherwise the tables of a dataset.
+
+    A drop folder's files are read from the warehouse that they are `collected_in`.
+    """
 
     spark: SparkSession
     data_dir: str | None = None
     kafka_servers: str | None = None
-    drop_folder: str | None = None
+    collected_in: str | None = None
     kafka_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     files_per_batch: int | None = None
 
@@ -35,9 +37,9 @@ class Feeds:
 
     def deliveries(self) -> DataFrame:
         """The stream of cost files."""
-        if self.drop_folder is None:
+        if self.collected_in is None:
             return self._recorded("cost_drops", instead_of="a drop folder")
-        return stream_drop_folder(self.spark, self.drop_folder)
+        return stream_table(self.spark, self.collected_in, "cost_drops", self.files_per_batch)
 
     def _messages(self, topic: str, table: str) -> DataFrame:
         if self.kafka_servers is None:

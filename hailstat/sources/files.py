@@ -1,24 +1,51 @@
 """Cost files and console logs where they are delivered, read by the executors."""
 
+import hashlib
+import re
+from collections.abc import Collection
+from urllib.parse import urlparse
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hailstat.session import literal_rows
 
-def read_drop_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read every file below `path` (a folder, a file or a glob) as one delivery.
-
-    Spark skips files of zero length, so they don't show up even as unreadable.
-    """
-    return _as_deliveries(spark.read.text(path, wholetext=True, recursiveFileLookup=True))
+_LISTED_FILE = {"uri": "string", "written_ms": "bigint", "size": "bigint"}
 
 
-def stream_drop_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Pick up files as they appear below `path`.
+def read_drop_folder(spark: SparkSession, path: str, known: DataFrame | None = None) -> DataFrame:
+    """Read every file below `path` (a folder, a file or a glob) as one delivery, even an empty one.
 
-    A stream reads each path once. Providers should move a finished file into place, and deliver a
-    correction under a new path such as `2/depot_a/costs_day_0003.json`.
+    A delivery's `drop_id` stands for its path, time and size, so a file that is rewritten or
+    completed is a new delivery. Those whose `drop_id` is in `known` are not opened.
     """
-    return _as_deliveries(spark.readStream.text(path, wholetext=True, recursiveFileLookup=True))
+    reader = spark.read.format("binaryFile")
+    scan = reader.load(path, recursiveFileLookup=True, ignoreMissingFiles=True)
+    files = scan.select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.unix_millis("_metadata.file_modification_time").alias("written_ms"),
+        F.col("_metadata.file_size").alias("size"),
+        F.col("content").cast("string"),
+    )
+    drop_id = F.xxhash64(*_LISTED_FILE).alias("drop_id")
+    known = spark.range(0).toDF("drop_id") if known is None else known
+    known = known.select("drop_id", F.lit(True).alias("is_known"))
+
+    # Only names are fetched, and Spark's own listing holds those already.
+    listed = files.select("uri", drop_id).join(known, "drop_id", "left").collect()
+    if any(file.is_known for file in listed):
+        files = files.where(F.col("uri").isin([file.uri for file in listed if not file.is_known]))
+    scanned = {urlparse(file.uri).path for file in listed}
+    skipped = [uri for uri in scan.inputFiles() if urlparse(uri).path not in scanned]
+    empty = _empty_files(spark, skipped).select("*", drop_id).join(known, "drop_id", "left_anti")
+    return files.unionByName(empty.drop("drop_id")).select(
+        drop_id,
+        _path_part(F.col("uri"), -2).alias("folder"),
+        _path_part(F.col("uri"), -1).alias("file_name"),
+        F.timestamp_millis("written_ms").alias("arrived_at"),
+        "content",
+    )
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
@@ -29,20 +56,45 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Ask whichever file system holds `path`; a failed read would fill the log with its trace."""
-    context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(context._jsc.hadoopConfiguration()).exists(location)
-
-
-def _as_deliveries(files: DataFrame) -> DataFrame:
-    path, written_at = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    return files.select(
-        F.xxhash64(path, written_at).alias("drop_id"),
-        _path_part(path, -2).alias("folder"),
-        _path_part(path, -1).alias("file_name"),
-        written_at.alias("arrived_at"),
-        F.col("value").alias("content"),
-    )
+    location = _hadoop(spark).Path(path)
+    return _file_system(spark, location).exists(location)
+
+
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values in the names of a folder's own `column=value` entries; nothing below is listed."""
+    location = _hadoop(spark).Path(folder)
+    file_system = _file_system(spark, location)
+    if not file_system.exists(location):
+        return []
+    # As one text, the names take one call to the JVM instead of three each.
+    entries = _hadoop(spark).FileUtil.stat2Paths(file_system.listStatus(location))
+    names = spark.sparkContext._jvm.org.apache.commons.lang3.ArrayUtils.toString(entries)
+    return re.findall(rf"/{column}=([^/,]+)(?:,|}}$)", names)
+
+
+def version_of(files: Collection[str]) -> str:
+    """A digest of the names of a table's files, which changes whenever Spark writes to it."""
+    return hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()
+
+
+def _empty_files(spark: SparkSession, uris: Collection[str]) -> DataFrame:
+    """Describe those of the files that are of zero length; Spark's readers pass them over."""
+    rows = []
+    for uri in uris:
+        location = _hadoop(spark).Path(spark.sparkContext._jvm.java.net.URI(uri))
+        file_system = _file_system(spark, location)
+        status = file_system.getFileStatus(location) if file_system.exists(location) else None
+        if status is not None and status.getLen() == 0:
+            rows.append((uri, status.getModificationTime(), 0, ""))
+    return literal_rows(spark, _LISTED_FILE | {"content": "string"}, rows)
+
+
+def _hadoop(spark: SparkSession) -> JavaObject:
+    return spark.sparkContext._jvm.org.apache.hadoop.fs
+
+
+def _file_system(spark: SparkSession, location: JavaObject) -> JavaObject:
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def _path_part(uri: Column, place: int) -> Column:

@@ -7,7 +7,7 @@ insert them twice. Both ways of writing here guard against that.
 import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager, suppress
+from contextlib import ExitStack, closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
@@ -93,22 +93,25 @@ class Database:
                     raise
                 runlog.record("jdbc", "append failed", logging.WARNING, table=table)
 
-    def replace(self, rows: DataFrame, table: str, by: str) -> None:
-        """Put `rows` in place of the stored rows that share a value of `by` with any of them.
+    def replace(self, rows: DataFrame, table: str, by: str, stale: DataFrame | None = None) -> None:
+        """Put `rows` in place of the stored rows whose `by` occurs among them or in `stale`.
 
         The executors fill a staging table, and one transaction swaps it in, so readers see either
         the old rows or the new.
         """
-        staging, names = f"staging_{uuid.uuid4().hex}", ", ".join(f'"{n}"' for n in rows.columns)
-        self.execute(f"CREATE TABLE {staging} AS SELECT {names} FROM {table} WITH NO DATA")
-        try:
-            self._load_exactly(rows, staging)
+        with ExitStack() as stack:
+            staged = [stack.enter_context(self._staged(rows, like=table))]
+            if stale is not None:
+                values = stale.select(by).distinct()
+                staged.append(stack.enter_context(self._staged(values, like=table)))
+            names = _quoted(rows.columns)
             self.execute(
-                f'DELETE FROM {table} WHERE "{by}" IN (SELECT DISTINCT "{by}" FROM {staging})',
-                f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}",
+                *(
+                    f'DELETE FROM {table} WHERE "{by}" IN (SELECT DISTINCT "{by}" FROM {staging})'
+                    for staging in staged
+                ),
+                f"INSERT INTO {table} ({names}) SELECT {names} FROM {staged[0]}",
             )
-        finally:
-            self.execute(f"DROP TABLE {staging}")
 
     def read(self, table: str, key: str) -> DataFrame:
         """Read `table` in parallel ranges of its integer `key`; filters run in the database."""
@@ -133,6 +136,17 @@ class Database:
                 connection.rollback()
                 raise
 
+    @contextmanager
+    def _staged(self, rows: DataFrame, like: str) -> Iterator[str]:
+        """Hold `rows` in a new table with the column types of `like` while a block runs."""
+        staging, names = f"staging_{uuid.uuid4().hex}", _quoted(rows.columns)
+        self.execute(f"CREATE TABLE {staging} AS SELECT {names} FROM {like} WITH NO DATA")
+        try:
+            self._load_exactly(rows, staging)
+            yield staging
+        finally:
+            self.execute(f"DROP TABLE {staging}")
+
     def _load_exactly(self, rows: DataFrame, staging: str) -> None:
         """Fill an empty table with `rows`, starting over if a task's rows went in twice."""
         with cached(rows.repartition(self.connections)) as dealt:
@@ -175,3 +189,7 @@ def in_process_database(spark: SparkSession) -> Iterator[Database]:
         # Derby reports a successful drop by raising.
         with suppress(Py4JJavaError):
             database._connect(f"{url};drop=true")
+
+
+def _quoted(names: Sequence[str]) -> str:
+    return ", ".join(f'"{name}"' for name in names)

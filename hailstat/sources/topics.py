@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 # The topics that trackers and cost providers publish to.
 TELEMETRY_TOPIC = "telemetry"
 COST_TOPIC = "daily-cost"
+# A backlog is worked off in micro-batches of this size, unless `maxOffsetsPerTrigger` is given.
+BATCH_MESSAGES_PER_CORE = 1_000_000
 
 
 def stream_topic(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
     """Follow a topic. A new checkpoint starts at its end unless `startingOffsets` is given."""
     reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+    batch_size = BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = reader.option("maxOffsetsPerTrigger", batch_size)
     return as_messages(reader.load(subscribe=topic, **options))
 
 

@@ -1,20 +1,29 @@
 """Streams that raise alerts about idle vehicles and a silent feed."""
 
 import logging
+import time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hailstat import runlog
-from hailstat.functions.clock import MICROS, STALENESS_BUDGET_SECONDS, arrival_delay
+from hailstat.functions.clock import MICROS, STALENESS_BUDGET_SECONDS, arrival_delay, instant
 from hailstat.functions.events import has_time
 from hailstat.operators import alerts, decode, idle
 from hailstat.operators.alerts import AlertRules
 from hailstat.schemas import ARRIVAL_ORDER, LIVE_EVENT_ORDER
 from hailstat.session import cached
-from hailstat.streaming.runner import start_stream
-from hailstat.tables import ALERTS, EVENT_TIME_IDLE_ALERTS, TOO_LATE_FOR_ALERTS, WATCHDOG_ALERTS
+from hailstat.streaming.ordering import unsettled_stretch
+from hailstat.streaming.runner import start_stream, ticks
+from hailstat.tables import (
+    ALERTS,
+    EVENT_TIME_IDLE_ALERTS,
+    IDLE_JOURNAL,
+    TOO_LATE_FOR_ALERTS,
+    WATCHDOG_ALERTS,
+    WATCHER_JOURNAL,
+)
 from hailstat.warehouse import CarryOver, Warehouse
 
 # The warehouse folder that receives one JSON warning line per alert.
@@ -22,9 +31,7 @@ ALERT_LOG = "alert_log"
 
 _OPEN_EPISODE = {"vehicle_id": "string", "idle_since": "double", "alerted": "boolean"}
 WATCHED_EPISODES = CarryOver("carry/watched_episodes", _OPEN_EPISODE)
-LAST_ARRIVAL = CarryOver("carry/last_arrival", {"arrived_at": "timestamp"})
 SETTLED_EPISODES = CarryOver("carry/settled_episodes", _OPEN_EPISODE)
-HELD_BACK = CarryOver("carry/held_back", TOO_LATE_FOR_ALERTS.columns)
 
 
 def start_alert_watcher(
@@ -36,26 +43,26 @@ def start_alert_watcher(
     """Apply both alert rules in arrival order, writing each alert to one table and to a log.
 
     Silence is judged by arrival times, so a replay gives the same alerts, but they are written only
-    once the next message has come. `start_watchdog` speaks up during the outage itself.
+    once the next message has come. `start_watchdog` speaks up during the outage itself. An alert
+    that a lagging partition proves wrong is taken back from the table; the log keeps it.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            arrivals = batch.select("arrived_at").union(LAST_ARRIVAL.load(warehouse, batch_id))
+        with unsettled_stretch(warehouse, WATCHER_JOURNAL, batch, batch_id) as stretch:
             followed = idle.follow_episodes(
-                WATCHED_EPISODES.load(warehouse, batch_id),
-                batch.where(F.isnotnull("vehicle_id") & has_time()),
+                stretch.resumed(WATCHED_EPISODES),
+                stretch.messages().where(F.isnotnull("vehicle_id") & has_time()),
                 ARRIVAL_ORDER,
                 rules.idle_seconds,
             )
-            silences = alerts.silence_alerts(alerts.arrival_spans(arrivals, rules), rules)
+            spans = alerts.arrival_spans(stretch.all_vehicles(), rules)
+            silences = alerts.silence_alerts(spans, rules)
             raised = alerts.idle_alerts(idle.new_overruns(followed)).unionByName(silences)
             with cached(followed), cached(raised):
-                ALERTS.write_batch(warehouse, raised, batch_id)
-                _write_warnings(warehouse, raised, batch_id)
-                WATCHED_EPISODES.save(warehouse, idle.open_episodes(followed), batch_id)
-            latest = arrivals.agg(F.max("arrived_at").alias("arrived_at")).dropna()
-            LAST_ARRIVAL.save(warehouse, latest, batch_id)
+                new = stretch.book(ALERTS, raised, of_feed=F.col("rule") == alerts.NO_DATA_RULE)
+                _write_warnings(warehouse, new, batch_id)
+                still_open = idle.open_episodes(followed, lambda it: stretch.settles(it.arrived_at))
+                WATCHED_EPISODES.save(warehouse, still_open, batch_id)
 
     decoded = decode.with_fields(messages, "timestamp", "status")
     return start_stream("alert_watcher", decoded, warehouse, handle, every)
@@ -70,34 +77,31 @@ def start_event_time_idle_alerts(
 ) -> StreamingQuery:
     """Raise idle alerts in the order things happened, not in the order they were heard of.
 
-    An event is held back until arrivals have moved `patience` seconds past it, since nothing that
-    is accepted can then come before it. Events that arrive later than that go to a side table.
+    Events that arrive over `patience` seconds after their own time go to a side table. After every
+    batch, the alert table is exactly that of all other events so far, so the stream can end at any
+    point. An alert is taken back if a straggler shows that its episode had ended before.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            now = batch.agg(F.max(F.unix_micros("arrived_at"))).first()[0]
-            too_late = arrival_delay() > patience
+        too_late = arrival_delay() > patience
+        with (
+            cached(batch),
+            unsettled_stretch(
+                warehouse, IDLE_JOURNAL, batch.where(~too_late), batch_id, patience
+            ) as stretch,
+        ):
             TOO_LATE_FOR_ALERTS.write_batch(warehouse, batch.where(too_late), batch_id)
+            resumed, reports = stretch.resumed(SETTLED_EPISODES), stretch.messages()
+            followed = idle.follow_episodes(resumed, reports, LIVE_EVENT_ORDER, threshold)
+            with cached(followed):
+                stretch.book(EVENT_TIME_IDLE_ALERTS, idle.new_overruns(followed))
+                still_open = idle.open_episodes(
+                    followed, lambda report: stretch.settles(instant(report.timestamp))
+                )
+                SETTLED_EPISODES.save(warehouse, still_open, batch_id)
 
-            waiting = batch.where(~too_late).unionByName(HELD_BACK.load(warehouse, batch_id))
-            ripe = F.lit(False) if now is None else F.col("timestamp") < now / MICROS - patience
-            HELD_BACK.save(warehouse, waiting.where(~ripe), batch_id)
-            with cached(_settle(warehouse, waiting.where(ripe), batch_id, threshold)) as followed:
-                EVENT_TIME_IDLE_ALERTS.write_batch(warehouse, idle.new_overruns(followed), batch_id)
-                SETTLED_EPISODES.save(warehouse, idle.open_episodes(followed), batch_id)
-
-    reports = decode.timed_events(messages, "status")
-    return start_stream("event_time_idle_alerts", reports, warehouse, handle, every)
-
-
-def close_event_time_idle_alerts(
-    warehouse: Warehouse, threshold: float = idle.IDLE_THRESHOLD_SECONDS
-) -> None:
-    """Judge the events still held back, once the feed has ended for good; not on a mere stop."""
-    batch_id = SETTLED_EPISODES.next_batch_id(warehouse)
-    followed = _settle(warehouse, HELD_BACK.load(warehouse, batch_id), batch_id, threshold)
-    EVENT_TIME_IDLE_ALERTS.write_batch(warehouse, idle.new_overruns(followed), batch_id)
+    timed = decode.timed_events(messages, "status").withColumn("happened_at", instant("timestamp"))
+    return start_stream("event_time_idle_alerts", timed, warehouse, handle, every)
 
 
 def start_watchdog(
@@ -108,11 +112,10 @@ def start_watchdog(
     A silent source starts no micro-batches, so a ticking source is mixed in. The only state is one
     row: when a batch last held a message or, failing that, when the watch began.
     """
-    ticks = messages.sparkSession.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
     now, heard = F.col("batch_time"), F.col("heard")
     clock = (
         messages.select(F.lit(True).alias("heard"))
-        .union(ticks.select(F.lit(False)))
+        .union(ticks(messages.sparkSession).select(F.lit(False)))
         .withColumn("batch_time", F.current_timestamp())
         .agg(
             F.coalesce(F.max(F.when(heard, now)), F.min(now)).alias("quiet_since"),
@@ -134,25 +137,21 @@ def start_watchdog(
     return start_stream("watchdog", clock, warehouse, handle, every)
 
 
-def watch_until_alert(watchdog: StreamingQuery, warehouse: Warehouse, checks: int) -> None:
-    """Let a watchdog run until its table holds an alert or it has made `checks` checks."""
+def watch_until_alert(
+    watchdog: StreamingQuery, warehouse: Warehouse, seconds: float | None = None
+) -> None:
+    """Let a watchdog run until it alerts or, with a warning in the log, until `seconds` are up."""
+    began = time.monotonic()
     try:
-        seen = -1
-        while seen < checks and not watchdog.awaitTermination(0.5):
-            progress = watchdog.lastProgress
-            if progress is not None and progress.batchId > seen:
-                seen = progress.batchId
-                if not WATCHDOG_ALERTS.read(warehouse).isEmpty():
-                    return
+        while not watchdog.awaitTermination(0.5) and WATCHDOG_ALERTS.read(warehouse).isEmpty():
+            if seconds is not None and time.monotonic() - began > seconds:
+                message = "watch ended without an alert"
+                runlog.record("watchdog", message, logging.WARNING, seconds=seconds)
+                return
     finally:
         watchdog.stop()
 
 
-def _settle(warehouse: Warehouse, reports: DataFrame, batch_id: int, threshold: float) -> DataFrame:
-    still_open = SETTLED_EPISODES.load(warehouse, batch_id)
-    return idle.follow_episodes(still_open, reports, LIVE_EVENT_ORDER, threshold)
-
-
 def _write_warnings(warehouse: Warehouse, raised: DataFrame, batch_id: int) -> None:
     """Write the log lines from the executors; a fleet-wide standstill can raise very many."""
     lines = alerts.warning_lines(raised, "alert_watcher").withColumn("batch_id", F.lit(batch_id))

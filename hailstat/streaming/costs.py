@@ -1,21 +1,23 @@
 """Streams that take in costs, by topic or by file, and carry them through to the report."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hailstat.jobs.costs import refresh_current_costs
+from hailstat.jobs.costs import collect_deliveries, update_current_costs
+from hailstat.jobs.fare_totals import current_fares
 from hailstat.jobs.reconciliation import check_output, reconcile_day
 from hailstat.operators import cost_files, decode
 from hailstat.operators.costs import as_loaded
-from hailstat.operators.days import days_of, newest_day, on_days_of
+from hailstat.operators.days import is_on_any
 from hailstat.operators.profitability import reconcile
-from hailstat.serving.store import SERVED_REPORT
+from hailstat.schemas import VEHICLE_DAY
+from hailstat.serving.store import publish_days_of
 from hailstat.session import cached
 from hailstat.sources.jdbc import Database
 from hailstat.streaming.ingest import start_archiver
-from hailstat.streaming.runner import start_stream, stopping
+from hailstat.streaming.runner import start_stream, stopping, ticks
 from hailstat.tables import (
     ARCHIVE,
     COST_QUARANTINE,
@@ -33,7 +35,7 @@ def start_cost_feed(
 ) -> StreamingQuery:
     """Store the cost topic's records, quarantine its faulty messages and upsert the current costs.
 
-    Only the days that a batch mentions are rewritten.
+    A batch reads only the days that it mentions, and writes only the vehicle-days that it changes.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -41,22 +43,31 @@ def start_cost_feed(
             records = as_loaded(decode.accepted(batch))
             COST_QUARANTINE.write_batch(warehouse, decode.faulty(batch), batch_id)
             COST_RECORDS.write_batch(warehouse, records, batch_id)
-            refresh_current_costs(warehouse, on_days_of(COST_RECORDS.read(warehouse), records))
+            update_current_costs(warehouse, records, batch_id)
 
     return start_stream("cost_feed", decode.screen_costs(messages), warehouse, handle, every)
 
 
+def start_drop_collector(drop_folder: str, warehouse: Warehouse, every: str) -> StreamingQuery:
+    """Run `collect_deliveries` at every trigger, to find new and changed files."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        collect_deliveries(warehouse, drop_folder)
+
+    return start_stream("drop_collector", ticks(warehouse.spark), warehouse, handle, every)
+
+
 def start_reconciliation_on_arrival(
     deliveries: DataFrame,
     warehouse: Warehouse,
     every: str | None = None,
-    read_archive: Callable[[Warehouse], DataFrame] = ARCHIVE.read,
+    read_archive: Callable[[Warehouse, Sequence[int]], DataFrame] = ARCHIVE.batches,
     database: Database | None = None,
 ) -> StreamingQuery:
     """Whenever cost files arrive, reconcile their days again with all files seen so far.
 
-    The checkpoint remembers which files are done, so no scheduler or sensor is needed. The archive
-    is read anew for every batch, to include the telemetry that has come in since. Given a
+    The checkpoint remembers which files are done, so no scheduler or sensor is needed. Fares come
+    from stored totals, to which each batch adds the telemetry that has been archived since. Given a
     `database`, the days are published there too.
     """
 
@@ -64,14 +75,17 @@ def start_reconciliation_on_arrival(
         with cached(opened):
             UNUSABLE_DELIVERIES.write_batch(warehouse, cost_files.unusable(opened), batch_id)
             FILE_COST_RECORDS.write_batch(warehouse, cost_files.booked_records(opened), batch_id)
-            touched = days_of(cost_files.file_days(opened))
-            costs = cost_files.current_file_costs(touched(FILE_COST_RECORDS.read(warehouse)))
-            telemetry = touched(read_archive(warehouse))
-            PROFITABILITY.replace_days(warehouse, reconcile(telemetry, costs))
-            written = touched(PROFITABILITY.read(warehouse))
-            check_output(warehouse, written, opened)
+            touched = cost_files.file_days(opened).distinct()
+            days = [day for (day,) in touched.collect()]
+            records = FILE_COST_RECORDS.batches(warehouse, days).drop("batch_id")
+            fares = current_fares(warehouse, read_archive(warehouse, days), days)
+            results = reconcile(fares, cost_files.current_file_costs(records))
+            PROFITABILITY.replace_days(warehouse, results, days)
+
+            expected = records.select(*VEHICLE_DAY).unionByName(touched, allowMissingColumns=True)
+            check_output(warehouse, PROFITABILITY.read(warehouse).where(is_on_any(days)), expected)
             if database is not None:
-                SERVED_REPORT.publish(database, written)
+                publish_days_of(warehouse, database, touched)
 
     opened_deliveries = cost_files.open_deliveries(deliveries)
     return start_stream("reconciliation", opened_deliveries, warehouse, handle, every)
@@ -89,8 +103,8 @@ def run_day_cycle(
         for stream in streams:
             stream.awaitTermination()
 
-    costs = CURRENT_COSTS.read(warehouse)
-    day = newest_day(costs)
+    day = max(COST_RECORDS.partitions(warehouse), default=None)
     if day is not None:
+        costs = CURRENT_COSTS.read(warehouse)
         reconcile_day(warehouse, ARCHIVE.read_day(warehouse, day), costs, day, required=True)
     return day

@@ -6,33 +6,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hailstat.functions.clock import STALENESS_BUDGET_SECONDS
 from hailstat.operators import decode
+from hailstat.operators.increments import first_arrivals
 from hailstat.operators.ingestion import stragglers
-from hailstat.schemas import ARRIVAL_ORDER, EVENT
+from hailstat.schemas import EVENT
 from hailstat.session import cached
-from hailstat.streaming.runner import sightings, start_stream, with_watermark
-from hailstat.tables import DISTINCT_EVENTS, STRAGGLERS
+from hailstat.streaming.ordering import unsettled_stretch
+from hailstat.streaming.runner import start_stream
+from hailstat.tables import DISTINCT_EVENTS, STRAGGLER_JOURNAL, STRAGGLERS
 from hailstat.warehouse import CarryOver, Warehouse
 
 NEWEST_EVENTS = CarryOver("carry/newest_events", {"vehicle_id": "string", "timestamp": "double"})
 
 
 def start_deduplication(
-    messages: DataFrame, warehouse: Warehouse, every: str | None = None, horizon: int | None = None
+    messages: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep each event's first arrival and drop its repeats, however much later they come.
 
-    That takes state for every event ever seen. A `horizon` in seconds bounds it: no event is lost,
-    but a repeat gets through if it has no time or arrives further than that from it.
+    The stream has no state. A repeat has the time of its original, so a batch is compared with
+    what the table holds in the hours of its own events.
     """
-    events, identity = decode.events(messages, *EVENT), list(EVENT)
-    if horizon is not None:
-        events, identity = with_watermark(events, horizon), [*EVENT, "event_time"]
-    seen = sightings(events, identity, F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        DISTINCT_EVENTS.write_batch(warehouse, batch.where("new").select("*", "first.*"), batch_id)
+        with cached(batch):
+            stored = DISTINCT_EVENTS.around(warehouse, batch, batch_id)
+            DISTINCT_EVENTS.write_batch(warehouse, first_arrivals(batch, stored), batch_id)
 
-    return start_stream("deduplication", seen, warehouse, handle, every)
+    return start_stream("deduplication", decode.events(messages, *EVENT), warehouse, handle, every)
 
 
 def start_straggler_routing(
@@ -44,10 +44,11 @@ def start_straggler_routing(
     """List the events that come late or behind a newer one of their vehicle in a side table."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        before = NEWEST_EVENTS.load(warehouse, batch_id)
-        with cached(batch):
-            STRAGGLERS.write_batch(warehouse, stragglers(batch, before, budget), batch_id)
-            seen = batch.select(*before.columns).unionByName(before).groupBy("vehicle_id")
+        with unsettled_stretch(warehouse, STRAGGLER_JOURNAL, batch, batch_id) as stretch:
+            before, events = stretch.resumed(NEWEST_EVENTS), stretch.messages()
+            stretch.book(STRAGGLERS, stragglers(events, before, budget))
+            settled = events.where(stretch.settles("arrived_at")).select(*before.columns)
+            seen = settled.unionByName(before).groupBy("vehicle_id")
             NEWEST_EVENTS.save(warehouse, seen.agg(F.max("timestamp").alias("timestamp")), batch_id)
 
     return start_stream("stragglers", decode.timed_events(messages), warehouse, handle, every)

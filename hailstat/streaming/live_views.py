@@ -1,41 +1,37 @@
 """Streams that keep a table current: vehicles, trips, margins and exact zone metrics.
 
-Each is a streaming aggregation in which an event counts however late it comes, so the order of
-arrival doesn't matter. Spark aggregates within each task before it shuffles, which takes care of a
-flooding vehicle.
+In each, an event counts however late it comes, so the order of arrival doesn't matter. Spark's
+state store holds only what there is one of per vehicle or vehicle-day. What grows with the traffic
+lies in tables, of which a batch reads and writes only the partitions that it touches. All aggregate
+within each task before they shuffle, which takes care of a flooding vehicle.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hailstat.functions.clock import MINUTE, floor_to, instant
-from hailstat.functions.events import current_trip, has_vehicle_day, is_idle
+from hailstat.functions.clock import instant
+from hailstat.functions.events import has_vehicle_day
 from hailstat.functions.money import exact_sum
-from hailstat.functions.numbers import or_zero
-from hailstat.operators import decode
+from hailstat.operators import decode, increments
+from hailstat.operators.days import listed_days
 from hailstat.operators.ordered import last_per
-from hailstat.operators.trends import margins_over_last_costs
-from hailstat.operators.utilization import with_window
+from hailstat.operators.trends import last_earlier_costs, with_margins
 from hailstat.operators.vehicles import STATE
 from hailstat.schemas import LIVE_EVENT_ORDER, VEHICLE_DAY
 from hailstat.session import cached
-from hailstat.streaming.runner import is_within, sightings, start_stream, with_watermark
-from hailstat.tables import CURRENT_COSTS, LIVE_MARGINS, LIVE_TRIPS, MINUTE_METRICS, VEHICLE_STATE
-from hailstat.warehouse import CarryOver, Warehouse
-
-# The legs that hold each vehicle's newest event: its open trips, or its time off a trip.
-NEWEST_LEGS = CarryOver(
-    "carry/newest_legs",
-    {
-        "vehicle_id": "string",
-        "trip_id": "string",
-        "start": "double",
-        "end": "double",
-        "events": "bigint",
-        "total_fare": "double",
-    },
+from hailstat.sources.files import version_of
+from hailstat.streaming.runner import start_stream
+from hailstat.tables import (
+    CURRENT_COSTS,
+    EXPECTED_COSTS,
+    LIVE_MARGINS,
+    LIVE_TRIPS,
+    MINUTE_MEMBERS,
+    MINUTE_METRICS,
+    VEHICLE_STATE,
 )
+from hailstat.warehouse import Warehouse
 
 
 def start_vehicle_state(
@@ -55,37 +51,16 @@ def start_vehicle_state(
 def start_trip_totals(
     messages: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep running totals per trip, and mark it completed once its vehicle reports after it."""
-    legs = (
-        decode.timed_events(messages, "trip_id", "status", "fare")
-        .groupBy("vehicle_id", current_trip().alias("trip_id"))
-        .agg(
-            F.min("timestamp").alias("start"),
-            F.max("timestamp").alias("end"),
-            F.count("*").alias("events"),
-            F.sum("fare").alias("total_fare"),
-        )
-    )
+    """Keep running totals per trip, and mark it completed once its vehicle reports after it.
+
+    A batch stores what it adds to each trip and looks nothing up; the table adds up the parts.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Only a leg that has changed, or that was its vehicle's newest, can change its mark.
-        both = batch.unionByName(NEWEST_LEGS.load(warehouse, batch_id))
-        with cached(last_per(both, LIVE_TRIPS.key, ["events"])) as touched:
-            heard = touched.groupBy("vehicle_id").agg(F.max("end").alias("end"))
-            marked = touched.join(
-                heard.withColumn("newest", F.lit(True)), ["vehicle_id", "end"], "left"
-            )
-            trips = marked.where(F.isnotnull("trip_id")).withColumns(
-                {
-                    "started_at": instant("start"),
-                    "ended_at": instant("end"),
-                    "completed": F.isnull("newest"),
-                }
-            )
-            LIVE_TRIPS.upsert(warehouse, trips, batch_id)
-            NEWEST_LEGS.save(warehouse, marked.where("newest"), batch_id)
-
-    return start_stream("trip_totals", legs, warehouse, handle, every)
+        LIVE_TRIPS.write_batch(warehouse, increments.trip_legs(batch), batch_id)
+
+    events = decode.timed_events(messages, "trip_id", "status", "fare")
+    return start_stream("trip_totals", events, warehouse, handle, every)
 
 
 def start_live_margins(
@@ -93,7 +68,8 @@ def start_live_margins(
 ) -> StreamingQuery:
     """Set each vehicle's fares so far against what it cost on its latest earlier day.
 
-    The current cost table is read for every batch, so new costs apply from a vehicle's next event.
+    A vehicle-day's cost is looked up once, and again after the cost table has changed. So new costs
+    apply from a vehicle's next event.
     """
     fares = (
         decode.events(messages, "sim_day", "fare")
@@ -104,64 +80,43 @@ def start_live_margins(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            costs = CURRENT_COSTS.read(warehouse)
-            LIVE_MARGINS.upsert(warehouse, margins_over_last_costs(batch, costs), batch_id)
+            margins = with_margins(batch, _expected_costs(warehouse, batch, batch_id))
+            LIVE_MARGINS.upsert(warehouse, margins, batch_id)
 
     return start_stream("live_margins", fares, warehouse, handle, every)
 
 
 def start_minute_metrics(
-    messages: DataFrame, warehouse: Warehouse, every: str | None = None, horizon: int | None = None
+    messages: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep exact zone metrics per minute of event time, revising a minute for late events.
 
-    Streams can't count distinct values, and a set per zone would be one huge row. The state instead
-    has a row per vehicle and per trip of a minute, plus one of totals; a batch adds those it sees
-    for the first time to the stored counts.
-
-    A `horizon` in seconds bounds that state: events that arrive further than this from their own
-    time are then left to the batch form, `utilization.by_zone`.
+    Streams can't count distinct values, and a set per zone would be one huge row. A table instead
+    has a row per vehicle and per trip of a minute, and a batch counts those that it adds to it.
     """
 
-    def member(kind: str, name: Column) -> Column:
-        return F.when(name.isNotNull(), F.struct(F.lit(kind).alias("kind"), name.alias("name")))
-
-    members = F.array(
-        member("total", F.lit("")),
-        member("vehicle", F.col("vehicle_id")),
-        member("trip", current_trip()),
-    )
-    reports = decode.timed_events(messages, "zone", "trip_id", "status", "fare")
-    keys = [floor_to("timestamp", MINUTE).alias("start"), "zone", "kind", "name"]
-    if horizon is not None:
-        reports = with_watermark(reports.where(is_within(horizon)), horizon)
-        keys.append(F.window("event_time", f"{MINUTE} seconds"))
-    seen = sightings(
-        reports.select("*", F.inline(F.array_compact(members))),
-        keys,
-        F.avg(is_idle().cast("int")).alias("idle_ratio"),
-        F.sum("fare").alias("total_fare"),
-    )
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        revised = _revised_minutes(batch, MINUTE_METRICS.as_of(warehouse, batch_id - 1))
-        MINUTE_METRICS.upsert(warehouse, revised, batch_id)
-
-    return start_stream("minute_metrics", seen, warehouse, handle, every)
-
-
-def _revised_minutes(seen: DataFrame, stored: DataFrame) -> DataFrame:
-    kind, new = F.col("kind"), F.col("new")
-    gains = seen.groupBy("start", "zone").agg(
-        F.count_if(new & (kind == "vehicle")).alias("active_vehicles"),
-        F.count_if(new & (kind == "trip")).alias("trips_in_window"),
-        *(F.max_by(name, kind == "total").alias(name) for name in ("idle_ratio", "total_fare")),
-    )
-    before = stored.select(F.struct("*").alias("before"))
-    same_minute = [F.col(name).eqNullSafe(before.before[name]) for name in MINUTE_METRICS.key]
-    counts = ("active_vehicles", "trips_in_window")
-    return (
-        with_window(gains, MINUTE)
-        .join(before, same_minute, "left")
-        .withColumns({name: F.col(name) + or_zero(f"before.{name}") for name in counts})
-    )
+        with cached(increments.minute_members(batch)) as members:
+            seen = MINUTE_MEMBERS.around(warehouse, members, batch_id)
+            with cached(increments.unseen_members(members, seen)) as unseen:
+                MINUTE_MEMBERS.write_batch(warehouse, unseen.where("kind != 'total'"), batch_id)
+                MINUTE_METRICS.write_batch(warehouse, increments.minute_gains(unseen), batch_id)
+
+    events = decode.timed_events(messages, "zone", "trip_id", "status", "fare")
+    return start_stream("minute_metrics", events, warehouse, handle, every)
+
+
+def _expected_costs(warehouse: Warehouse, fares: DataFrame, batch_id: int) -> DataFrame:
+    """The stored lookups for the days of `fares`, after adding the vehicles that lack one."""
+    costs, days = CURRENT_COSTS.read(warehouse), listed_days(fares)
+    version = F.lit(version_of(costs.inputFiles()))
+
+    def looked_up() -> DataFrame:
+        return EXPECTED_COSTS.batches(warehouse, days).where(F.col("costs_version") == version)
+
+    known = looked_up().where(F.col("batch_id") < batch_id)
+    with cached(fares.select(*VEHICLE_DAY).join(known, list(VEHICLE_DAY), "left_anti")) as missing:
+        if not missing.isEmpty():
+            found = last_earlier_costs(missing, costs).withColumn("costs_version", version)
+            EXPECTED_COSTS.write_batch(warehouse, found, batch_id)
+    return looked_up()

@@ -1,19 +1,17 @@
 """How every stream is started: its checkpoint, trigger and state store."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hailstat.functions.clock import arrival_delay, instant
 from hailstat.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 STREAM_DEFAULTS = {
-    # State grows with the fleet and with how late events may come, so it belongs on disk.
+    # State grows with the fleet, so it belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -62,32 +60,9 @@ def stream_name(query: StreamingQuery) -> str:
     return query.name.partition("@")[0]
 
 
-def sightings(rows: DataFrame, keys: Sequence[Column | str], *aggregates: Column) -> DataFrame:
-    """Aggregate a stream by `keys`, marking a group as `new` in the batch that first sees it.
-
-    In a stream, the current time is that of the micro-batch and stays the same on a replay. Unlike
-    `dropDuplicates`, an aggregation folds a flood of copies before the shuffle.
-    """
-    seen_in_one_batch = F.min("batch_time") == F.max("batch_time")
-    stamped = rows.withColumn("batch_time", F.current_timestamp())
-    return stamped.groupBy(*keys).agg(*aggregates, seen_in_one_batch.alias("new"))
-
-
-def is_within(horizon: int) -> Column:
-    """True if an event's own time is at most `horizon` seconds from its arrival."""
-    return F.abs(arrival_delay()) <= horizon
-
-
-def with_watermark(events: DataFrame, horizon: int) -> DataFrame:
-    """Add a watermarked `event_time`, by which state expires once it is beyond the `horizon`.
-
-    Events outside the horizon go by their arrival. So a tracker whose clock is a day fast can't
-    push the watermark past everyone else, and the watermark itself drops no event unless arrivals
-    are read more than the horizon out of order.
-    """
-    time = F.when(is_within(horizon), instant("timestamp")).otherwise(F.col("arrived_at"))
-    timed = events.withColumn("event_time", time)
-    return timed.withWatermark("event_time", f"{3 * horizon} seconds")
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one row in every micro-batch, for jobs that must run while nothing arrives."""
+    return spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
 
 
 @contextmanager

@@ -1,5 +1,7 @@
 """Every table of the warehouse, with its columns and the way it is written."""
 
+from hailstat.hourly import HourlyTable, Ledger
+from hailstat.operators import increments
 from hailstat.schemas import (
     ARCHIVED_EVENT,
     COST,
@@ -9,12 +11,13 @@ from hailstat.schemas import (
     MESSAGE_KEY,
     SERVICE_ZONE,
 )
-from hailstat.warehouse import AppendTable, DailyTable, UpsertTable
+from hailstat.warehouse import AppendTable, DailyTable, PatchedDailyTable, UpsertTable
 
 _ENVELOPE = {**MESSAGE_KEY, "arrived_at": "timestamp"}
 _VEHICLE_DAY = {"vehicle_id": "string", "sim_day": "int"}
 _QUARANTINED = {**_ENVELOPE, "reason": "string", "rejected": "boolean", "payload": "string"}
-_ZONE_METRICS = {
+_STATUS_REPORT = {**_ENVELOPE, "vehicle_id": "string", "timestamp": "double", "status": "string"}
+ZONE_METRICS = {
     "window_start": "timestamp",
     "window_end": "timestamp",
     "zone": "string",
@@ -43,24 +46,53 @@ _ALERT = {
 ARCHIVE = AppendTable("raw_telemetry", {**ARCHIVED_EVENT, **MESSAGE_KEY}, partition_by=("sim_day",))
 COMPACTED_ARCHIVE = DailyTable("compacted_archive", {**ARCHIVED_EVENT, "copies": "bigint"})
 TELEMETRY_QUARANTINE = AppendTable("telemetry_quarantine", _QUARANTINED, sparse=True)
-DISTINCT_EVENTS = AppendTable("distinct_events", {**MESSAGE_KEY, **EVENT}, ("sim_day",))
-STRAGGLERS = AppendTable(
+DISTINCT_EVENTS = HourlyTable(
+    "distinct_events",
+    {**_ENVELOPE, **EVENT, "replaces": "struct<partition_id: bigint, msg_offset: bigint>"},
+    time="timestamp",
+    merge=increments.standing_arrivals,
+    sparse=True,
+)
+STRAGGLERS = Ledger(
     "stragglers",
     {
-        **MESSAGE_KEY,
+        **_ENVELOPE,
         "vehicle_id": "string",
         "delay_ms": "bigint",
         "behind_ms": "bigint",
         "late": "boolean",
         "out_of_order": "boolean",
     },
+    time="arrived_at",
 )
 
 # Utilization
 
 SERVICE_ZONES = AppendTable("service_zones", SERVICE_ZONE)
-LIVE_METRICS = AppendTable("live_metrics", {**_ZONE_METRICS, **_SUMMARY})
-MINUTE_METRICS = UpsertTable("minute_metrics", _ZONE_METRICS, key=("window_start", "zone"))
+LIVE_METRICS = HourlyTable(
+    "live_metrics", {**ZONE_METRICS, **_SUMMARY}, time="window_start", tracked=True
+)
+MINUTE_MEMBERS = HourlyTable(
+    "minute_members",
+    {"start": "double", "zone": "string", "kind": "string", "name": "string"},
+    time="start",
+    sparse=True,
+)
+MINUTE_METRICS = HourlyTable(
+    "minute_metrics",
+    {
+        "start": "double",
+        "zone": "string",
+        "new_vehicles": "bigint",
+        "new_trips": "bigint",
+        "events": "bigint",
+        "idle_events": "bigint",
+        "total_fare": "double",
+    },
+    time="start",
+    merge=increments.minute_metrics,
+    sparse=True,
+)
 ZONE_DAY_SUMMARIES = DailyTable("zone_days", {"zone": "string", "sim_day": "int", **_SUMMARY})
 VEHICLE_STATE = UpsertTable(
     "vehicle_state",
@@ -96,18 +128,20 @@ TRIPS = DailyTable(
         "distance_km": "double",
     },
 )
-LIVE_TRIPS = UpsertTable(
+LIVE_TRIPS = HourlyTable(
     "live_trips",
     {
         "vehicle_id": "string",
         "trip_id": "string",
-        "started_at": "timestamp",
-        "ended_at": "timestamp",
+        "start": "double",
+        "end": "double",
         "events": "bigint",
         "total_fare": "double",
-        "completed": "boolean",
+        "heard_at": "timestamp",
     },
-    key=("vehicle_id", "trip_id"),
+    time="heard_at",
+    merge=increments.trip_totals,
+    sparse=True,
 )
 
 # Costs
@@ -121,7 +155,7 @@ FILE_COST_RECORDS = AppendTable(
     partition_by=("sim_day",),
     sparse=True,
 )
-CURRENT_COSTS = DailyTable(
+CURRENT_COSTS = PatchedDailyTable(
     "current_costs",
     {
         **_VEHICLE_DAY,
@@ -132,6 +166,8 @@ CURRENT_COSTS = DailyTable(
         "valid": "boolean",
         "origin": "string",
     },
+    key=tuple(_VEHICLE_DAY),
+    version="versions",
 )
 COST_QUARANTINE = AppendTable("cost_quarantine", _QUARANTINED, sparse=True)
 UNBOOKED_COSTS = AppendTable("unbooked_costs", LOADED_COST)
@@ -158,6 +194,11 @@ PROFITABILITY = DailyTable(
         "sim_day": "int",
     },
 )
+# Each day also has a row without a vehicle, which says what of the archive is `counted`.
+FARE_TOTALS = DailyTable(
+    "fare_totals",
+    {**_VEHICLE_DAY, "fare": "double", "counted": "struct<loads: string, through: bigint>"},
+)
 OUTPUT_CHECKS = DailyTable(
     "output_checks",
     {
@@ -169,6 +210,12 @@ OUTPUT_CHECKS = DailyTable(
         "complete": "boolean",
     },
 )
+EXPECTED_COSTS = AppendTable(
+    "expected_costs",
+    {**_VEHICLE_DAY, "cost_day": "int", "expected_cost": "double", "costs_version": "string"},
+    partition_by=("sim_day",),
+    sparse=True,
+)
 LIVE_MARGINS = UpsertTable(
     "live_margins",
     {
@@ -184,9 +231,9 @@ LIVE_MARGINS = UpsertTable(
 
 # Alerts and health
 
-ALERTS = AppendTable("alerts", _ALERT)
-WATCHDOG_ALERTS = AppendTable("watchdog_alerts", _ALERT)
-EVENT_TIME_IDLE_ALERTS = AppendTable(
+ALERTS = Ledger("alerts", _ALERT, time="created_at", tracked=True)
+WATCHDOG_ALERTS = HourlyTable("watchdog_alerts", _ALERT, time="created_at")
+EVENT_TIME_IDLE_ALERTS = Ledger(
     "event_time_idle_alerts",
     {
         **MESSAGE_KEY,
@@ -195,12 +242,9 @@ EVENT_TIME_IDLE_ALERTS = AppendTable(
         "alerted_at": "timestamp",
         "idle_seconds": "double",
     },
+    time="alerted_at",
 )
-TOO_LATE_FOR_ALERTS = AppendTable(
-    "too_late_for_alerts",
-    {**_ENVELOPE, "vehicle_id": "string", "timestamp": "double", "status": "string"},
-    sparse=True,
-)
+TOO_LATE_FOR_ALERTS = AppendTable("too_late_for_alerts", _STATUS_REPORT, sparse=True)
 HEARTBEAT = UpsertTable(
     "heartbeat",
     {
@@ -240,3 +284,20 @@ SERVICE_LOG = AppendTable(
         "alert_rule": "string",
     },
 )
+
+# What the jobs that depend on the order of messages have seen, in case they must go back
+
+WATCHER_JOURNAL = HourlyTable("journal/alert_watcher", _STATUS_REPORT, time="arrived_at")
+IDLE_JOURNAL = HourlyTable(
+    "journal/idle_alerts",
+    {**_STATUS_REPORT, "happened_at": "timestamp"},
+    time="happened_at",
+    sparse=True,
+)
+STRAGGLER_JOURNAL = HourlyTable(
+    "journal/stragglers",
+    {**_ENVELOPE, "vehicle_id": "string", "timestamp": "double"},
+    time="arrived_at",
+)
+
+HOURLY_TABLES = tuple(it for it in list(globals().values()) if isinstance(it, HourlyTable))

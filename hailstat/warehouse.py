@@ -6,7 +6,9 @@ the partitions it wrote before and touches no others. Each table has one writing
 Tables are laid out as in a dataset, so the ready-made queries can read a warehouse as one.
 """
 
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from hailstat.operators.ordered import last_per
 from hailstat.schemas import Columns, ddl
 from hailstat.session import one_row, scratch_folder
 from hailstat.sources.dataset import table_path
-from hailstat.sources.files import path_exists
+from hailstat.sources.files import partition_values, path_exists
 
 # Batch ids of rows that batch jobs loaded or added; streams count from 0.
 BULK_LOAD = -1
@@ -57,13 +59,17 @@ class _ParquetTable:
         nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
         return warehouse.spark.range(1).selectExpr(*nulls).limit(0)
 
-    def _scan(self, warehouse: Warehouse, partition: str = "", **bookkeeping: str) -> DataFrame:
-        """Read the stored rows; a table or partition that nothing has written yet is empty."""
-        folder = f"{self.path(warehouse)}/{partition}"
-        if not path_exists(warehouse.spark, folder):
-            return self._empty(warehouse, **bookkeeping)
+    def _scan(
+        self, warehouse: Warehouse, folders: Sequence[str] | None = None, **bookkeeping: str
+    ) -> DataFrame:
+        """Read the whole table, which is empty if nothing has written it yet, or some `folders`."""
+        root = self.path(warehouse)
         reader = warehouse.spark.read.schema(ddl({**self.columns, **bookkeeping}))
-        return reader.option("basePath", self.path(warehouse)).parquet(folder)
+        if folders is None and path_exists(warehouse.spark, root):
+            return reader.parquet(root)
+        if not folders:
+            return self._empty(warehouse, **bookkeeping)
+        return reader.option("basePath", root).parquet(*(f"{root}/{name}" for name in folders))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         casts = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items())
@@ -73,6 +79,22 @@ class _ParquetTable:
         writer = rows.write.partitionBy(*by).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(warehouse), mode="overwrite")
 
+    def _rewrite(
+        self, warehouse: Warehouse, column: str, due: Iterable[int], write: Callable[[], None]
+    ) -> None:
+        """Run `write`, then store no rows in those of the partitions `due` that it left untouched.
+
+        A dynamic overwrite alone would keep a partition's old rows when there are no new ones.
+        """
+        root = self.path(warehouse)
+        stored = set(partition_values(warehouse.spark, root, column)) & set(map(str, due))
+        folders = [f"{column}={value}" for value in stored]
+        old_files = set(self._scan(warehouse, folders).inputFiles())
+        write()
+        untouched = old_files.intersection(self._scan(warehouse, folders).inputFiles())
+        for folder in {file.split("/")[-2] for file in untouched}:
+            self._empty(warehouse).drop(column).write.parquet(f"{root}/{folder}", mode="overwrite")
+
 
 @dataclass(frozen=True)
 class DailyTable(_ParquetTable):
@@ -82,8 +104,18 @@ class DailyTable(_ParquetTable):
         """All rows; a filter on `sim_day` reads only that day's files."""
         return self._scan(warehouse).select(*self.columns)
 
-    def replace_days(self, warehouse: Warehouse, rows: DataFrame, rebalance: bool = True) -> None:
-        """Replace the days that occur in `rows`.
+    def days(self, warehouse: Warehouse) -> list[int]:
+        """The days that have ever been written."""
+        return _numbers(partition_values(warehouse.spark, self.path(warehouse), "sim_day"))
+
+    def replace_days(
+        self,
+        warehouse: Warehouse,
+        rows: DataFrame,
+        days: Iterable[int] = (),
+        rebalance: bool = True,
+    ) -> None:
+        """Replace the days that occur in `rows`, and leave those of `days` empty that don't.
 
         With `rebalance`, a shuffle first gathers each day into files of even size. Rows that fill
         their files anyway can do without.
@@ -91,7 +123,8 @@ class DailyTable(_ParquetTable):
         rows = self._conform(rows)
         if rebalance:
             rows = rows.hint("rebalance", "sim_day")
-        self._replace_partitions(warehouse, rows, "sim_day")
+        write = partial(self._replace_partitions, warehouse, rows, "sim_day")
+        self._rewrite(warehouse, "sim_day", days, write)
 
 
 @dataclass(frozen=True)
@@ -106,11 +139,54 @@ class AppendTable(_ParquetTable):
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The rows of all batches."""
-        return self._scan(warehouse, batch_id="bigint").select(*self.columns)
+        return self.batches(warehouse).select(*self.columns)
 
     def read_day(self, warehouse: Warehouse, day: int) -> DataFrame:
         """One day of a table stored by day, without even listing the batches of other days."""
-        return self._scan(warehouse, f"sim_day={day:d}", batch_id="bigint").select(*self.columns)
+        return self.batches(warehouse, [day]).select(*self.columns)
+
+    def partitions(self, warehouse: Warehouse) -> list[int]:
+        """The numbers, such as days, under which a partitioned table has rows, in order."""
+        root = self.path(warehouse)
+        return _numbers(partition_values(warehouse.spark, root, *self.partition_by))
+
+    def batches(self, warehouse: Warehouse, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The stored rows with their `batch_id`: all, or only those of some partitions."""
+        spark, root, copies = warehouse.spark, self.path(warehouse), self._copies(warehouse)
+        if partitions is None and not path_exists(spark, copies):
+            return self._scan(warehouse, **self._bookkeeping)
+
+        (column,) = self.partition_by
+        stored = set(partition_values(spark, root, column))
+        compacted = set(partition_values(spark, copies, column))
+        loose, merged = [], []
+        for value in stored if partitions is None else stored & set(map(str, partitions)):
+            folder = f"{column}={value}"
+            through = self._compacted_through(warehouse, folder) if value in compacted else -1
+            if through < 0:
+                loose.append(folder)
+            else:
+                merged.append(f"{copies}/{folder}/through={through}")
+                ids = self._batch_ids(warehouse, folder)
+                loose += [f"{folder}/batch_id={it}" for it in ids if not 0 <= it <= through]
+        rows = self._scan(warehouse, loose, **self._bookkeeping)
+        reader = spark.read.schema(rows.schema).option("recursiveFileLookup", True)
+        return rows.unionByName(reader.parquet(*merged)) if merged else rows
+
+    def compact(self, warehouse: Warehouse, partition: int, min_batches: int = 2) -> None:
+        """Merge a partition's micro-batches into large files, if `min_batches` of them are loose.
+
+        From then on, readers take that copy in their place. The batches themselves stay as they
+        are, so a stream may go on writing meanwhile and a stop loses nothing.
+        """
+        folder = f"{self.partition_by[0]}={partition}"
+        through = self._compacted_through(warehouse, folder)
+        loose = [number for number in self._batch_ids(warehouse, folder) if number > through]
+        if len(loose) >= min_batches:
+            streamed = F.col("batch_id").between(0, loose[-1])
+            rows = self.batches(warehouse, [partition]).where(streamed).hint("rebalance")
+            copy = f"{self._copies(warehouse)}/{folder}/through={loose[-1]}"
+            rows.write.parquet(copy, mode="overwrite")
 
     def write_batch(self, warehouse: Warehouse, rows: DataFrame, batch_id: int = BULK_LOAD) -> None:
         """Add a batch, in place of whatever an earlier attempt at it left."""
@@ -122,11 +198,39 @@ class AppendTable(_ParquetTable):
         padded = self._empty(warehouse).unionByName(rows, allowMissingColumns=True)
         self.write_batch(warehouse, padded, BULK_LOAD)
 
+    def replace_findings(self, warehouse: Warehouse, found: DataFrame, examined: DataFrame) -> None:
+        """Store what a batch job `found` in place of its earlier findings on the same inputs.
+
+        `examined` has the key columns of those inputs. Findings on other inputs stay.
+        """
+        earlier = self.batches(warehouse).where(F.col("batch_id") == BULK_LOAD)
+        others = earlier.join(examined, examined.columns, "left_anti").select(*self.columns)
+        write = partial(self.write_batch, warehouse, self._conform(found).union(others))
+        self._rewrite(warehouse, "batch_id", [BULK_LOAD], write)
+
     def append(self, warehouse: Warehouse, rows: DataFrame) -> None:
         """Add rows that the caller knows to be new, leaving every stored file in place."""
         writer = self._numbered(rows, APPENDED).write.partitionBy(*self.partition_by, "batch_id")
         writer.parquet(self.path(warehouse), mode="append")
 
+    @property
+    def _bookkeeping(self) -> Columns:
+        return {"batch_id": "bigint"}
+
+    def _copies(self, warehouse: Warehouse) -> str:
+        return warehouse.path(f"compacted/{self.name}")
+
+    def _batch_ids(self, warehouse: Warehouse, folder: str) -> list[int]:
+        partition = f"{self.path(warehouse)}/{folder}"
+        return _numbers(partition_values(warehouse.spark, partition, "batch_id"))
+
+    def _compacted_through(self, warehouse: Warehouse, folder: str) -> int:
+        """The last batch in a partition's newest finished copy, or -1."""
+        spark, copies = warehouse.spark, f"{self._copies(warehouse)}/{folder}"
+        begun = reversed(_numbers(partition_values(spark, copies, "through")))
+        finished = (it for it in begun if path_exists(spark, f"{copies}/through={it}/_SUCCESS"))
+        return next(finished, -1)
+
     def _numbered(self, rows: DataFrame, batch_id: int) -> DataFrame:
         rows = self._conform(rows)
         if self.sparse:
@@ -134,6 +238,34 @@ class AppendTable(_ParquetTable):
         return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
+@dataclass(frozen=True)
+class PatchedDailyTable(DailyTable):
+    """A `DailyTable` in which a stream can replace single rows without rewriting their day.
+
+    Of the rows with one `key`, readers take the one with the greatest `version`.
+    """
+
+    key: tuple[str, ...]
+    version: str
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The current rows; a filter on `sim_day` reads only that day's files."""
+        days = super().read(warehouse)
+        if not path_exists(warehouse.spark, self._patches.path(warehouse)):
+            return days
+        patches = self._patches.read(warehouse).withColumn("whole_day", F.lit(False))
+        both = days.withColumn("whole_day", F.lit(True)).union(patches)
+        return last_per(both, self.key, [self.version, "whole_day"]).select(*self.columns)
+
+    def upsert(self, warehouse: Warehouse, changes: DataFrame, batch_id: int) -> None:
+        """Insert or replace rows, at most one per key."""
+        self._patches.write_batch(warehouse, changes, batch_id)
+
+    @property
+    def _patches(self) -> AppendTable:
+        return AppendTable(f"{self.name}_patches", self.columns, ("sim_day",), sparse=True)
+
+
 @dataclass(frozen=True)
 class UpsertTable(_ParquetTable):
     """A table with one current row per key, which a stream keeps up to date.
@@ -190,11 +322,13 @@ class CarryOver(_ParquetTable):
 
     def load(self, warehouse: Warehouse, batch_id: int) -> DataFrame:
         """The rows that the batch before `batch_id` saved; none for the first batch."""
+        if batch_id == 0:
+            return self._empty(warehouse)
         before = batch_id - 1
         saved = self._saved(warehouse).where(
             (F.col("slot") == before % 2) & (F.col("batch_id") == before)
         )
-        if batch_id > 0 and saved.isEmpty():
+        if saved.isEmpty():
             raise RuntimeError(f"{self.name} lacks batch {before}, which its checkpoint has seen")
         return saved.where(F.col("receipt").isNull()).select(*self.columns)
 
@@ -205,10 +339,10 @@ class CarryOver(_ParquetTable):
         stamps = {"batch_id": F.lit(batch_id).cast("bigint"), "slot": F.lit(batch_id % 2)}
         self._replace_partitions(warehouse, saved.withColumns(stamps), "slot")
 
-    def next_batch_id(self, warehouse: Warehouse) -> int:
-        """The batch that would follow the last one saved."""
-        newest = self._saved(warehouse).agg(F.max("batch_id")).first()[0]
-        return 0 if newest is None else newest + 1
-
     def _saved(self, warehouse: Warehouse) -> DataFrame:
         return self._scan(warehouse, receipt="boolean", batch_id="bigint", slot="int")
+
+
+def _numbers(partition_names: Iterable[str]) -> list[int]:
+    """Partition values as sorted integers, less the one that stands for null."""
+    return sorted(int(name) for name in partition_names if name.lstrip("-").isdecimal())

@@ -3,7 +3,8 @@
 import itertools
 import json
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -102,15 +103,15 @@ def write_dataset(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
-def add_file(data_dir: str, table: str, rows: Iterable[dict]) -> None:
-    """Add one file to a table, younger than all before it so that streams take it last."""
+def add_file(data_dir: str, table: str, rows: Iterable[dict], age: int = 0) -> None:
+    """Add one file to a table. Unless it has an `age` in seconds, streams take it last."""
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in INPUT_TABLES[table].items()})
     number = next(_serial)
     path = Path(table_path(data_dir, table)) / f"part-{number:08d}.parquet"
     path.parent.mkdir(parents=True, exist_ok=True)
     unfinished = path.with_name(f".{path.name}")
     pq.write_table(pa.Table.from_pylist(list(rows), schema), unfinished)
-    os.utime(unfinished, (T0 + number, T0 + number))
+    os.utime(unfinished, (T0 + number - age, T0 + number - age))
     unfinished.rename(path)
 
 
@@ -131,3 +132,15 @@ def files_below(folder: str) -> dict[str, int]:
     """The Parquet files below a folder, with the times at which they were written."""
     files = Path(folder).rglob("part-*.parquet")
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
+
+
+@contextmanager
+def unreadable(folder: str, files: Iterable[str]) -> Iterator[None]:
+    """Fill files with made-up garbage for the length of a block, so that opening one fails."""
+    contents = {Path(folder, name): Path(folder, name).read_bytes() for name in files}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)

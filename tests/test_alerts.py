@@ -6,8 +6,9 @@ from hailstat.operators.alerts import AlertRules
 from hailstat.operators.logs import decode_lines
 from hailstat.plans import alerts as plans
 from hailstat.sources.files import read_log_files
-from hailstat.streaming.alerting import ALERT_LOG
-from hailstat.tables import TOO_LATE_FOR_ALERTS
+from hailstat.streaming.alerting import ALERT_LOG, start_watchdog, watch_until_alert
+from hailstat.streaming.runner import ticks
+from hailstat.tables import TOO_LATE_FOR_ALERTS, WATCHDOG_ALERTS
 from tests.compare import assert_rows
 from tests.rows import add_file, at, event, message, report
 
@@ -72,19 +73,57 @@ def test_an_episode_lasts_over_restarts_and_is_logged_once(spark, dataset, wareh
     assert_rows(warnings.select("level", "alert_rule", "logged_at"), expected)
 
 
-def test_event_time_alerts_wait_for_a_straggler_that_ends_the_episode(spark, dataset, warehouse):
+def test_a_straggler_that_ends_the_episode_takes_its_alert_back(spark, dataset, warehouse):
     data_dir = dataset(telemetry_messages=punctual((0, "idle"), (610, "idle")))
-    assert plans.idle_alerts_stream(spark, data_dir, False, warehouse).isEmpty()
+    raised = plans.idle_alerts_stream(spark, data_dir, warehouse)
+    assert_rows(raised.select("idle_since", "alerted_at"), [(at(0), at(610))])
 
     straggler, too_late = message(640, event(590, "enroute")), message(900, event(700, "on_trip"))
     later = punctual((1211, "idle"), (1300, "idle"))
     add_file(data_dir, "telemetry_messages", [straggler, too_late, *later])
-    raised = plans.idle_alerts_stream(spark, data_dir, False, warehouse)
+    raised = plans.idle_alerts_stream(spark, data_dir, warehouse)
 
     assert_rows(raised.select("idle_since", "alerted_at"), [(at(610), at(1211))])
     assert_rows(TOO_LATE_FOR_ALERTS.read(warehouse).select("status"), [("on_trip",)])
 
 
+def test_event_time_alerts_are_not_repeated_by_restarts(spark, dataset, warehouse, logged):
+    data_dir = dataset(telemetry_messages=punctual((0, "idle")))
+    for seconds in (610, 620, 900):
+        add_file(data_dir, "telemetry_messages", punctual((seconds, "idle")))
+        raised = plans.idle_alerts_stream(spark, data_dir, warehouse)
+        assert_rows(raised.select("alerted_at", "idle_seconds"), [(at(610), 610.0)])
+    assert not logged("vehicles rewound")
+
+
+@pytest.mark.parametrize(("lag", "rewound"), [(100, 0), (1000, 1)])
+def test_only_a_partition_far_behind_rewinds_its_vehicles(
+    spark, dataset, warehouse, logged, lag, rewound
+):
+    rules = AlertRules(idle_seconds=10, silence_seconds=5000)
+    other = [message(it, event(it, vehicle_id="other")) for it in (1, 20)]
+    first = [message(0, event(0), partition_id=1), *other, message(lag, event(lag))]
+    data_dir = dataset(telemetry_messages=first)
+    assert plans.alert_watcher(spark, data_dir, rules, warehouse).count() == 2
+
+    add_file(data_dir, "telemetry_messages", [message(5, event(5, "enroute"), partition_id=1)])
+    raised = plans.alert_watcher(spark, data_dir, rules, warehouse)
+    assert_rows(raised.select("vehicle_id", "created_at"), [("other", at(20))])
+    assert [record["count"] for record in logged("vehicles rewound")] == [1] * rewound
+
+
+def test_the_watchdog_is_quiet_while_messages_come_and_says_when_it_gives_up(
+    spark, warehouse, logged
+):
+    rules = AlertRules(silence_seconds=1, check_every_seconds=1)
+    watchdog = start_watchdog(ticks(spark), warehouse, rules)
+    while len(watchdog.recentProgress) < 4:
+        assert not watchdog.awaitTermination(0.5)
+    watch_until_alert(watchdog, warehouse, seconds=0)
+    assert WATCHDOG_ALERTS.read(warehouse).isEmpty() and not watchdog.isActive
+    assert len(logged("watch ended without an alert")) == 1
+
+
 def test_the_watchdog_alerts_while_the_feed_is_still_silent(spark, dataset):
     rules = AlertRules(silence_seconds=2, check_every_seconds=1)
     data_dir = dataset(telemetry_messages=punctual((0, "idle")))

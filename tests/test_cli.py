@@ -62,7 +62,7 @@ def test_live_jobs_feed_the_dashboard_and_the_database(run, fleet, serving):
 def test_all_other_streams_run_side_by_side(run, fleet, warehouse):
     tested_alone = {"speed-layer", "alert-watcher", "vehicle-state", "reconciler", "watchdog"}
     jobs = sorted(STREAM_JOBS.keys() - tested_alone)
-    run("stream", *jobs, "--dataset", fleet, "--horizon-seconds", 600)
+    run("stream", *jobs, "--dataset", fleet)
     assert tables.STREAM_HEALTH.read(warehouse).where("input_rows > 0").count() == len(jobs)
 
 
@@ -100,6 +100,37 @@ def test_the_reconciler_follows_a_drop_folder(run, serving, tmp_path):
         assert_rows(serving.query('SELECT "net_profit" FROM vehicle_profitability'), [(-fuel,)])
 
 
+def test_the_reconciler_sees_files_change_in_place(run, warehouse, tmp_path):
+    def losses_after_a_run() -> list[tuple]:
+        run("stream", "reconciler", "--drop-folder", tmp_path / "drops")
+        results = tables.PROFITABILITY.read(warehouse)
+        return sorted(results.select("sim_day", "total_cost").collect())
+
+    depot = tmp_path / "drops" / "a depot"
+    bill, half_written, backfill = (depot / f"costs_day_{day}.json" for day in (1, 2, 3))
+    drop_file(bill, [cost(6.0)])
+    half_written.write_text('[{"vehicle_id": "made up and cut o')
+    backfill.touch()
+    assert losses_after_a_run() == [(1, 6.0)]
+
+    drop_file(bill, [cost(9.0)], arrival=1)
+    drop_file(half_written, [cost(2.0)], arrival=1)
+    assert losses_after_a_run() == [(1, 9.0), (2, 2.0)]
+    drop_file(backfill, [cost(3.0)], arrival=-30 * 86_400)
+    assert losses_after_a_run() == [(1, 9.0), (2, 2.0), (3, 3.0)]
+
+    set_aside = tables.UNUSABLE_DELIVERIES.read(warehouse).select("folder", "file_day", "state")
+    assert_rows(set_aside, [("a depot", 2, "unreadable"), ("a depot", 3, "unreadable")])
+    assert tables.FILE_COST_RECORDS.read(warehouse).count() == 4
+
+
+def test_answers_are_printed_whole_unless_a_limit_is_given(run, dataset):
+    data_dir = dataset(raw_telemetry=[report(0, vehicle_id=f"veh_{n}") for n in range(200)])
+    assert len(run("query", "daily_profitability", "--dataset", data_dir)) == 200
+    assert [row["row_no"] for row in run("show", "report")] == list(range(1, 201))
+    assert len(run("sql", "SELECT * FROM vehicle_profitability", "--limit", 7)) == 7
+
+
 def test_day_cycle_goes_from_messages_to_the_report(run, fleet, serving):
     run("day-cycle", "--dataset", fleet)
     run("publish")

@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from hailstat.jobs.archive import import_archive
+from hailstat.operators.skew import SPLIT_ROWS_SETTING
 from hailstat.plans import catalog
+from hailstat.sources.dataset import read_table
+from tests.compare import assert_same
 
 QUERIES = catalog()
 
@@ -54,9 +58,31 @@ def test_only_needed_columns_are_read(plan_of):
     assert "payload" not in columns_read(plan_of("consumer_lag"))
 
 
-def test_one_day_of_the_archive_lists_no_other_days_files(spark, samples):
-    listed = QUERIES["archive_scan_day"](spark, str(samples / "sf0.001"), day=3).inputFiles()
-    assert listed and all("/sim_day=3/" in path for path in listed)
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [("gps_jumps", 1), ("vehicle_day_distance", 2), ("idle_episodes", 4), ("trip_segments", 5)],
+)
+def test_a_hot_vehicle_is_windowed_in_slices(plan_of, setting, name, shuffles):
+    setting("spark.sql.shuffle.partitions", 32)
+    setting(SPLIT_ROWS_SETTING, 10)
+    plan = plan_of(name)
+    assert "Subquery" in plan and re.search(r"hashpartitioning\(vehicle_id[^)]*_slice", plan)
+    assert plan.count("Exchange hashpartitioning") <= shuffles
+    assert plan.count("FileScan") <= 2
+    assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", plan)
+
+
+def test_one_day_of_the_archive_lists_no_other_days_files(spark, samples, warehouse):
+    flat = str(samples / "sf0.001")
+    import_archive(warehouse, read_table(spark, flat, "raw_telemetry"))
+    day = QUERIES["archive_scan_day"](spark, warehouse.root, day=3)
+    assert day.inputFiles() and all("/sim_day=3/" in path for path in day.inputFiles())
+    assert_same(day, QUERIES["archive_scan_day"](spark, flat, day=3))
+
+
+def test_reading_a_day_or_counting_refreshes_takes_no_copy(plan_of):
+    assert re.search(r"sf0.001.*PushedFilters: .*EqualTo\(sim_day,3\)", plan_of("archive_scan_day"))
+    assert "sf0.001/telemetry_messages" in plan_of("batch_row_counts")
 
 
 def test_the_zone_filter_reaches_the_files(plan_of):

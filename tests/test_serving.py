@@ -1,16 +1,18 @@
 """Dashboard reads, and the copies in a database. An in-process one stands in for the server."""
 
+from datetime import UTC
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from hailstat.operators.reports import NoReportError
-from hailstat.plans import profitability, utilization
+from hailstat.plans import alerts, profitability, utilization
 from hailstat.serving import reads, store
 from hailstat.session import literal_rows
 from hailstat.sources.jdbc import Database
 from hailstat.tables import ALERTS, WATCHDOG_ALERTS
 from tests.compare import assert_rows, assert_same
-from tests.rows import add_file, at, event, loaded_cost, message, report
+from tests.rows import T0, add_file, at, event, loaded_cost, message, report
 
 NOTES = store.ServedTable("notes", {"day": "int", "text": "string"}, "day", required=("text",))
 
@@ -20,7 +22,7 @@ def stored(database: Database, table: store.ServedTable, *columns: str):
 
 
 def silence_alerts(spark, *times: float):
-    rows = [("no_data", "system", at(time), 35.0, "{}") for time in times]
+    rows = [("no_data", "system", at(time).replace(tzinfo=UTC), 35.0, "{}") for time in times]
     return literal_rows(spark, ALERTS.columns, rows)
 
 
@@ -101,6 +103,52 @@ def test_live_tables_catch_up_and_complete_a_split_refresh(spark, dataset, wareh
     assert_same(stored(database, store.SERVED_ALERTS, "*"), raised)
 
 
+def test_a_later_batch_for_an_earlier_instant_is_published(spark, dataset, warehouse, database):
+    data_dir = dataset()
+    for arrivals in [(1, 7201), (3601,), ()]:
+        add_file(data_dir, "telemetry_messages", [message(it, event(it)) for it in arrivals])
+        utilization.speed_layer(spark, data_dir, warehouse)
+        store.publish_live_tables(warehouse, database)
+    published = stored(database, store.SERVED_METRICS, "window_end")
+    assert_rows(published, [(at(10),), (at(3610),), (at(7210),)])
+
+
+def test_an_emptied_day_is_empty_in_the_database_too(spark, dataset, warehouse, database):
+    for costs in ([loaded_cost(0, 9.0, sim_day=day) for day in days] for days in ((1, 2), (2,))):
+        profitability.daily_profitability(spark, dataset(daily_costs=costs), warehouse=warehouse)
+        store.publish_report(warehouse, database)
+    assert_rows(stored(database, store.SERVED_REPORT, "sim_day"), [(2,)])
+
+
+def test_a_running_outage_is_among_the_alerts_and_never_twice(spark, dataset, warehouse, database):
+    def assert_alerts_at(*seconds: float) -> None:
+        store.create_views(warehouse)
+        store.publish_live_tables(warehouse, database)
+        for table in (spark.table("pipeline_alerts"), stored(database, store.SERVED_ALERTS, "*")):
+            assert_rows(table.select("created_at"), [(at(it),) for it in seconds])
+
+    data_dir = dataset(telemetry_messages=[message(0, event(0))])
+    alerts.alert_watcher(spark, data_dir, warehouse=warehouse)
+    WATCHDOG_ALERTS.write_batch(warehouse, silence_alerts(spark, 33, 39, 45), 7)
+    assert_alerts_at(33, 39, 45)
+
+    add_file(data_dir, "telemetry_messages", [message(46, event(46))])
+    alerts.alert_watcher(spark, data_dir, warehouse=warehouse)
+    assert_alerts_at(35, 41)
+
+
+def test_the_newest_rows_come_from_the_newest_hours_alone(spark, dataset, warehouse):
+    arrivals = [3600 * hour + second for hour in range(6) for second in (100, 200)]
+    data_dir = dataset(telemetry_messages=[message(it, event(it)) for it in arrivals])
+    utilization.speed_layer(spark, data_dir, warehouse)
+    ALERTS.write_batch(warehouse, silence_alerts(spark, *arrivals), 0)
+
+    for page in (reads.utilization(warehouse, limit=3), reads.alerts(warehouse, limit=3)):
+        hours = {file.split("/")[-3] for file in page.inputFiles()}
+        assert page.count() == 3 and hours == {f"hour={T0 // 3600 + it}" for it in (4, 5)}
+    assert reads.utilization(warehouse, limit=50).count() == 12
+
+
 def test_connection_settings_come_from_the_session_and_stay_out_of_logs(spark, setting):
     assert Database.from_settings(spark) is None
     # The address and the password are made up; nothing connects to them.

@@ -4,25 +4,43 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from hailstat.functions.clock import DAY, HOUR
+from hailstat.jobs.costs import refresh_current_costs
 from hailstat.plans import catalog
-from hailstat.sources.dataset import stream_table
+from hailstat.sources.dataset import BATCH_BYTES_SETTING, stream_table
 from hailstat.streaming import health, hygiene, live_views
+from hailstat.streaming.costs import start_cost_feed
 from hailstat.streaming.runner import stopping
 from hailstat.tables import (
+    ARCHIVE,
     COST_QUARANTINE,
+    CURRENT_COSTS,
     DISTINCT_EVENTS,
+    LIVE_MARGINS,
+    LIVE_TRIPS,
     MINUTE_METRICS,
     TELEMETRY_QUARANTINE,
 )
 from hailstat.warehouse import Warehouse
 from tests.awkward import AS_IF_HUGE, awkward_tables
 from tests.compare import assert_rows, assert_same, run_sql, sql_of
-from tests.rows import add_file, at, cost, event, files_below, message, write_dataset
+from tests.rows import (
+    T0,
+    add_file,
+    cost,
+    event,
+    files_below,
+    loaded_cost,
+    message,
+    unreadable,
+    write_dataset,
+)
 
 QUERIES = catalog()
 STREAMED_TABLES = {
@@ -65,26 +83,36 @@ def failing_before_commit():
         POWER_CUT.reset(token)
 
 
-def deliver_third(data_dir: str, tables: dict, third: int) -> None:
-    for name, order in STREAMED_TABLES.items():
-        rows = sorted(tables[name], key=lambda row: [row[column] for column in order])
-        add_file(data_dir, name, rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3])
+def third_by_arrival(rows: list[dict], third: int) -> list[dict]:
+    return rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3]
+
+
+def third_by_partition(rows: list[dict], third: int) -> list[dict]:
+    """Whole partitions, or every third file: as if the others lagged without limit."""
+    return [row for row in rows if row.get("partition_id", row.get("drop_id")) % 3 == 2 - third]
+
+
+CUTS = {"by arrival": third_by_arrival, "by partition": third_by_partition}
 
 
-def run_with_mishaps(folder, spark, name: str):
+def run_with_mishaps(folder, spark, name: str, cut: str):
     """Feed a stream the awkward rows in three runs, of which the second crashes."""
     tables = awkward_tables()
     at_rest = {table: rows for table, rows in tables.items() if table not in STREAMED_TABLES}
-    data_dir = write_dataset(folder / name, **at_rest)
+    data_dir = write_dataset(folder / name / cut, **at_rest)
     run = partial(QUERIES[name], spark, data_dir, warehouse=Warehouse(spark, f"{data_dir}/out"))
-    run_so_far = partial(run, ended=False) if name == "idle_alerts_stream" else run
 
-    deliver_third(data_dir, tables, 0)
-    run_so_far()
-    deliver_third(data_dir, tables, 1)
+    def deliver(third: int) -> None:
+        for table, order in STREAMED_TABLES.items():
+            rows = sorted(tables[table], key=lambda row: [row[column] for column in order])
+            add_file(data_dir, table, CUTS[cut](rows, third))
+
+    deliver(0)
+    run()
+    deliver(1)
     with failing_before_commit():
-        run_so_far()
-    deliver_third(data_dir, tables, 2)
+        run()
+    deliver(2)
     return run().toArrow()
 
 
@@ -97,13 +125,14 @@ def feed(spark, dataset, warehouse):
         add_file(data_dir, "telemetry_messages", messages)
         stream = start(stream_table(spark, data_dir, "telemetry_messages"), warehouse)
         stream.awaitTermination()
-        return stream.lastProgress.stateOperators[0].numRowsTotal
+        return sum(operator.numRowsTotal for operator in stream.lastProgress.stateOperators)
 
     return run
 
 
+@pytest.mark.parametrize("cut", CUTS)
 @pytest.mark.parametrize("name", STREAMS)
-def test_cuts_restarts_and_a_crash_change_nothing(side_by_side, tmp_path, awkward_dir, name):
+def test_cuts_restarts_and_a_crash_change_nothing(side_by_side, tmp_path, awkward_dir, name, cut):
     # Sketches of a handful of vehicles are exact.
     exact = "zone_metrics_snapshot" if name == "speed_layer" else name
     expected = run_sql(sql_of(exact), awkward_dir)
@@ -145,23 +174,73 @@ def test_faulty_cost_messages_are_quarantined(spark, dataset, warehouse):
     )
 
 
-def test_a_horizon_bounds_deduplication_and_loses_no_event(feed, warehouse):
-    start = partial(hygiene.start_deduplication, horizon=60)
-    first, fast_clock, untimed = event(0, fare=1.0), event(86_400, fare=2.0), event(None, fare=3.0)
-    feed(start, message(0, first), message(1, fast_clock))
-    feed(start, message(30, first), message(31, untimed), message(32, event(-9000, fare=4.0)))
-    assert feed(start, message(1000, event(1000, fare=5.0))) == 1
-    assert_rows(DISTINCT_EVENTS.read(warehouse).select("fare"), [(n,) for n in range(1, 6)])
+def test_a_month_old_file_is_read_after_a_restart(spark, dataset, warehouse):
+    data_dir = dataset(telemetry_messages=[message(0, event(0))])
+    QUERIES["raw_archive_stream"](spark, data_dir, warehouse)
+    add_file(data_dir, "telemetry_messages", [message(1, event(1))], age=30 * DAY)
+    assert QUERIES["raw_archive_stream"](spark, data_dir, warehouse).count() == 2
 
 
-def test_a_horizon_bounds_minute_metrics_and_a_fast_clock_cannot_move_it(feed, warehouse):
-    start = partial(live_views.start_minute_metrics, horizon=60)
-    feed(start, message(0, event(0)), message(1, event(86_400)))
-    feed(start, message(70, event(20)), message(71, event(30, vehicle_id="second")))
-    beyond_horizon = message(1000, event(40, vehicle_id="third"))
-    assert feed(start, beyond_horizon, message(1020, event(1020))) == 2
-    metrics = MINUTE_METRICS.read(warehouse).select("window_start", "active_vehicles")
-    assert_rows(metrics, [(at(0), 2), (at(1020), 1)])
+def test_a_backlog_is_worked_off_whole_in_bounded_batches(spark, dataset, warehouse, setting):
+    data_dir = dataset(telemetry_messages=[message(0, event(0))])
+    for second in range(1, 4):
+        add_file(data_dir, "telemetry_messages", [message(second, event(second))])
+    setting(BATCH_BYTES_SETTING, 1)
+    QUERIES["raw_archive_stream"](spark, data_dir, warehouse)
+    assert_rows(ARCHIVE.batches(warehouse).select("batch_id"), [(0,), (1,), (2,), (3,)])
+
+
+@pytest.mark.parametrize(
+    ("start", "table", "column", "total"),
+    [
+        (hygiene.start_deduplication, DISTINCT_EVENTS, "fare", 5),
+        (live_views.start_minute_metrics, MINUTE_METRICS, "active_vehicles", 5),
+        (live_views.start_minute_metrics, MINUTE_METRICS, "total_fare", 6),
+        (live_views.start_trip_totals, LIVE_TRIPS, "total_fare", 6),
+    ],
+)
+def test_a_repeat_four_days_late_needs_no_state_and_no_other_hour(
+    feed, warehouse, start, table, column, total
+):
+    rides = [event(day * DAY, "on_trip", trip_id=f"ride {day}", fare=1.0) for day in range(5)]
+    assert feed(start, *(message(day * DAY, ride) for day, ride in enumerate(rides))) == 0
+    before = files_below(warehouse.root)
+    with unreadable(warehouse.root, (it for it in before if f"/hour={T0 // HOUR}/" not in it)):
+        assert feed(start, message(4 * DAY + 1, rides[0])) == 0
+    after = files_below(warehouse.root)
+    assert before.items() <= after.items()
+    assert len({path.split("/")[1] for path in after.keys() - before}) <= 1
+    assert table.read(warehouse).agg(F.sum(column)).first()[0] == total
+
+
+def test_costs_are_looked_up_once_and_again_when_they_change(feed, warehouse, table):
+    def ride(second: int) -> dict:
+        return message(second, event(second, "on_trip", fare=5.0, sim_day=1))
+
+    refresh_current_costs(warehouse, table("daily_costs", [loaded_cost(0, 7.0)]))
+    feed(live_views.start_live_margins, ride(0))
+    costs = [path for path in files_below(warehouse.root) if path.startswith("current_costs")]
+    with unreadable(warehouse.root, costs):
+        feed(live_views.start_live_margins, ride(1))
+    assert_rows(LIVE_MARGINS.read(warehouse).select("margin"), [(3.0,)])
+
+    refresh_current_costs(warehouse, table("daily_costs", [loaded_cost(1, 20.0)]))
+    feed(live_views.start_live_margins, ride(2))
+    assert_rows(LIVE_MARGINS.read(warehouse).select("margin"), [(-5.0,)])
+
+
+def test_a_cost_message_writes_only_its_own_vehicle_day(spark, dataset, warehouse):
+    data_dir = dataset(daily_costs=[loaded_cost(0, 1.0, vehicle_id=name) for name in "abc"])
+    QUERIES["cost_feed_stream"](spark, data_dir, warehouse)
+    before = files_below(warehouse.root)
+    add_file(data_dir, "cost_messages", [message(0, cost(9.0, vehicle_id="b"))])
+    start_cost_feed(stream_table(spark, data_dir, "cost_messages"), warehouse).awaitTermination()
+
+    after = files_below(warehouse.root)
+    assert before.items() <= after.items()
+    assert {pq.read_metadata(warehouse.path(it)).num_rows for it in after.keys() - before} == {1}
+    current = CURRENT_COSTS.read(warehouse).select("vehicle_id", "fuel_cost", "origin")
+    assert_rows(current, [("a", 1.0, "kept"), ("b", 9.0, "updated"), ("c", 1.0, "kept")])
 
 
 def test_health_table_has_a_row_per_stream_and_batch(spark, dataset, warehouse):

@@ -1,11 +1,13 @@
 """Tables can be written again and again, and shared folders are taken from the session."""
 
 from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from hailstat import session
+from hailstat.hourly import Ledger
 from hailstat.session import literal_rows
 from hailstat.warehouse import AppendTable, CarryOver, DailyTable, UpsertTable, Warehouse
 from tests.compare import assert_rows
@@ -43,6 +45,41 @@ def test_a_replayed_batch_is_stored_once(warehouse, rows):
     assert_rows(BATCHES.read(warehouse), [("a", 1), ("b", 1), ("b", 1)])
 
 
+def test_a_day_that_is_due_but_gets_no_rows_is_emptied(warehouse, rows):
+    DAILY.replace_days(warehouse, rows(("a", 1), ("b", 2), ("c", 3)))
+    DAILY.replace_days(warehouse, rows(("d", 2)), days=[1, 2, 9])
+    assert_rows(DAILY.read(warehouse), [("d", 2), ("c", 3)])
+
+
+def test_readers_take_a_compacted_copy_and_the_batches_after_it(warehouse, rows):
+    BATCHES.import_rows(warehouse, rows(("imported", 1)))
+    for batch_id in range(3):
+        BATCHES.write_batch(warehouse, rows(("a", 1), ("undated", None)), batch_id)
+    BATCHES.compact(warehouse, 1)
+    for batch_id, name in [(2, "a"), (3, "late")]:
+        BATCHES.write_batch(warehouse, rows((name, 1)), batch_id)
+    # A made-up copy whose writing broke off.
+    Path(warehouse.path("compacted/batches/sim_day=1/through=3")).mkdir()
+
+    expected = [("imported", 1), ("late", 1)] + [("a", 1)] * 3
+    for n_files in (3, 2):
+        assert len(BATCHES.read_day(warehouse, 1).inputFiles()) == n_files
+        assert_rows(BATCHES.read_day(warehouse, 1), expected)
+        assert_rows(BATCHES.read(warehouse), expected + [("undated", None)] * 3)
+        BATCHES.compact(warehouse, 1, min_batches=1)
+
+
+def test_a_ledger_takes_rows_back_and_keeps_equal_ones_apart(spark, warehouse):
+    ledger = Ledger("ledger", {"name": "string", "time": "double"}, time="time")
+    versions = [[("a", 1.0), ("a", 1.0), ("b", None)], [("a", 1.0), ("c", 4000.0)], []]
+    for batch_id, version in enumerate(versions):
+        for _ in range(2):
+            so_far = ledger.read(warehouse, before=batch_id)
+            ledger.revise(warehouse, literal_rows(spark, ledger.columns, version), so_far, batch_id)
+        ledger.compact(warehouse, 0)
+        assert_rows(ledger.read(warehouse), version)
+
+
 def test_upserts_survive_replays_and_empty_batches_in_bounded_space(warehouse, rows):
     table, expected = replace(CURRENT, full_copy_every=2), {}
     for batch_id, names in enumerate([["a", None], ["b"], [], ["a"], [None], [], ["c"]]):
