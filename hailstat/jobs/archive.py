@@ -6,7 +6,7 @@ from hailstat.operators import decode
 from hailstat.operators.archive import not_yet_archived, with_archive_id, without_repeats
 from hailstat.schemas import ARCHIVED_EVENT, EVENT, MESSAGE_KEY
 from hailstat.session import cached
-from hailstat.tables import ARCHIVE, COMPACTED_ARCHIVE, HOURLY_TABLES, TELEMETRY_QUARANTINE
+from hailstat.tables import ARCHIVE, COMPACTED_ARCHIVE, LIVE_TABLES, TELEMETRY_QUARANTINE
 from hailstat.warehouse import Warehouse
 
 # A partition is worth compacting, or compacting again, once so many batches have been added.
@@ -40,11 +40,11 @@ def compact(warehouse: Warehouse, telemetry: DataFrame) -> None:
 
 
 def merge_small_files(warehouse: Warehouse, day: int, min_batches: int = MIN_LOOSE_BATCHES) -> None:
-    """Compact a day of the archive, and every hour of a live table that has many loose batches."""
+    """Compact a day of the archive, and each partition of a live table with many loose batches."""
     ARCHIVE.compact(warehouse, day, min_batches)
-    for table in HOURLY_TABLES:
-        for hour in table.partitions(warehouse):
-            table.compact(warehouse, hour, min_batches)
+    for table in LIVE_TABLES:
+        for partition in table.partitions(warehouse):
+            table.compact(warehouse, partition, min_batches)
 
 
 def quarantine(warehouse: Warehouse, messages: DataFrame) -> DataFrame:

@@ -60,6 +60,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _file_system(spark, location).exists(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    location = _hadoop(spark).Path(path)
+    return _file_system(spark, location).getContentSummary(location).getLength()
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The values in the names of a folder's own `column=value` entries; nothing below is listed."""
     location = _hadoop(spark).Path(folder)

@@ -300,4 +300,22 @@ STRAGGLER_JOURNAL = HourlyTable(
     time="arrived_at",
 )
 
-HOURLY_TABLES = tuple(it for it in list(globals().values()) if isinstance(it, HourlyTable))
+# Besides the archive, these gain small files with every micro-batch.
+LIVE_TABLES = (
+    LIVE_METRICS,
+    MINUTE_MEMBERS,
+    MINUTE_METRICS,
+    LIVE_TRIPS,
+    DISTINCT_EVENTS,
+    STRAGGLERS,
+    COST_RECORDS,
+    FILE_COST_RECORDS,
+    CURRENT_COSTS.patches,
+    EXPECTED_COSTS,
+    ALERTS,
+    WATCHDOG_ALERTS,
+    EVENT_TIME_IDLE_ALERTS,
+    WATCHER_JOURNAL,
+    IDLE_JOURNAL,
+    STRAGGLER_JOURNAL,
+)

@@ -251,18 +251,19 @@ class PatchedDailyTable(DailyTable):
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The current rows; a filter on `sim_day` reads only that day's files."""
         days = super().read(warehouse)
-        if not path_exists(warehouse.spark, self._patches.path(warehouse)):
+        if not path_exists(warehouse.spark, self.patches.path(warehouse)):
             return days
-        patches = self._patches.read(warehouse).withColumn("whole_day", F.lit(False))
+        patches = self.patches.read(warehouse).withColumn("whole_day", F.lit(False))
         both = days.withColumn("whole_day", F.lit(True)).union(patches)
         return last_per(both, self.key, [self.version, "whole_day"]).select(*self.columns)
 
     def upsert(self, warehouse: Warehouse, changes: DataFrame, batch_id: int) -> None:
         """Insert or replace rows, at most one per key."""
-        self._patches.write_batch(warehouse, changes, batch_id)
+        self.patches.write_batch(warehouse, changes, batch_id)
 
     @property
-    def _patches(self) -> AppendTable:
+    def patches(self) -> AppendTable:
+        """The table that holds the upserted rows."""
         return AppendTable(f"{self.name}_patches", self.columns, ("sim_day",), sparse=True)
 
 
