@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstat.sources.dataset import table_path
+from hailstat.sources.files import stored_bytes
 
 TABLES = {
     "documents": ("doc_id", "text", "lang", "source", "n_chars"),
@@ -17,11 +18,18 @@ TABLES = {
 KEY = ["doc", "tag"]
 KEY_DDL = "doc bigint, tag int"
 LAST_ID = 2**63 - 1
+_SMALL_BYTES = 128 << 20
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read one of the `TABLES` from a dataset folder."""
-    return spark.read.parquet(table_path(data_dir, name)).select(*TABLES[name])
+    """Read one of the `TABLES` from a dataset folder.
+
+    A few small files are dealt out over all cores, because a megabyte of text is seconds of work.
+    """
+    path, cores = table_path(data_dir, name), spark.sparkContext.defaultParallelism
+    table = spark.read.parquet(path).select(*TABLES[name])
+    is_small = len(table.inputFiles()) <= cores // 2 and stored_bytes(spark, path) <= _SMALL_BYTES
+    return table.repartition(cores) if is_small else table
 
 
 def keyed(docs: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from hailstat.llm import queries, queries_sql
 from hailstat.llm.corpus import TABLES, read_corpus
+from hailstat.llm.decontamination import find_contamination
+from hailstat.llm.secret_scan import scan_secrets
 from hailstat.llm.winnowing import fingerprint_documents
 from hailstat.session import one_row
 from hailstat.sources.dataset import table_path
@@ -41,9 +43,10 @@ def test_toxicity_is_recognised_in_held_out_documents(spark, sample_dir):
 
 
 def test_scans_shuffle_nothing_and_two_of_them_need_no_python(spark, sample_dir):
-    assert "Exchange" not in plan_of(queries.benchmark_contamination(spark, sample_dir))
-    prints = fingerprint_documents(read_corpus(spark, sample_dir))
-    for plan in map(plan_of, (prints, queries.secret_findings(spark, sample_dir))):
+    docs = spark.read.parquet(table_path(sample_dir, "documents"))
+    benchmark = read_corpus(spark, sample_dir, "benchmark")
+    assert "Exchange" not in plan_of(find_contamination(docs, benchmark))
+    for plan in map(plan_of, (fingerprint_documents(docs), scan_secrets(docs))):
         assert not any(node in plan for node in ("Exchange", "Python", "Arrow"))
 
 
