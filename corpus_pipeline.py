@@ -35,8 +35,8 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """
     cleaned = drop_repeated_lines(keyed(docs), keep_first=True)
     text = F.when(F.col("n_dropped") > 0, F.col("clean_text")).otherwise(F.col("text"))
-    n_chars = F.coalesce(F.length(text), F.lit(0)).cast("bigint")
-    return restored(cleaned, docs, text=text, n_chars=n_chars)
+    n_chars = F.coalesce(F.length("text"), "n_chars")
+    return restored(cleaned, docs, text=text).withColumn("n_chars", n_chars)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
