@@ -24,7 +24,7 @@ from hailstat.operators.skew import lookup_join
 from hailstat.session import cached, checkpointed, literal_rows
 from hailstat.warehouse import CarryOver, Warehouse
 
-# A partition that trails by more than this many seconds no longer holds the mark back.
+# A silent partition that trails by more than this many seconds no longer holds the mark back.
 MAX_PARTITION_LAG = 5 * MINUTE
 _BEGINNING = -(2**63)
 _CLOCKS = {"partition_id": "bigint", "heard_micros": "bigint", "mark_micros": "bigint"}
@@ -103,7 +103,8 @@ def unsettled_stretch(
         for partition, micros, _ in saved + fresh:
             heard[partition] = max(heard.get(partition, _BEGINNING), micros or _BEGINNING)
         since = max((row.mark_micros for row in saved), default=_BEGINNING)
-        until = max(since, _slowest(list(heard.values())) - round(patience * MICROS))
+        slowest = _slowest(heard, delivering={row.partition_id for row in fresh})
+        until = max(since, slowest - round(patience * MICROS))
 
         rewound = None
         if any(first is not None and first < since for *_, first in fresh):
@@ -117,6 +118,8 @@ def unsettled_stretch(
     clocks.save(warehouse, literal_rows(batch.sparkSession, _CLOCKS, rows).coalesce(1), batch_id)
 
 
-def _slowest(heard: list[int]) -> int:
-    leader = max(heard, default=_BEGINNING)
-    return min((it for it in heard if leader - it <= MAX_PARTITION_LAG * MICROS), default=leader)
+def _slowest(heard: dict[int, int], delivering: set[int]) -> int:
+    """The earliest of the partitions' latest arrivals, leaving out those that have gone silent."""
+    recent = max(heard.values(), default=_BEGINNING) - MAX_PARTITION_LAG * MICROS
+    awaited = (at for partition, at in heard.items() if partition in delivering or at >= recent)
+    return min(awaited, default=_BEGINNING)

@@ -137,10 +137,12 @@ def files_below(folder: str) -> dict[str, int]:
 @contextmanager
 def unreadable(folder: str, files: Iterable[str]) -> Iterator[None]:
     """Fill files with made-up garbage for the length of a block, so that opening one fails."""
-    contents = {Path(folder, name): Path(folder, name).read_bytes() for name in files}
-    assert contents
-    for path, content in contents.items():
+    paths = [Path(folder, name) for name in files]
+    originals = [(path, path.read_bytes(), path.stat().st_mtime_ns) for path in paths]
+    assert originals
+    for path, content, _ in originals:
         path.write_bytes(bytes(len(content)))
     yield
-    for path, content in contents.items():
+    for path, content, written in originals:
         path.write_bytes(content)
+        os.utime(path, ns=(written, written))

@@ -96,14 +96,18 @@ def test_event_time_alerts_are_not_repeated_by_restarts(spark, dataset, warehous
     assert not logged("vehicles rewound")
 
 
-@pytest.mark.parametrize(("lag", "rewound"), [(100, 0), (1000, 1)])
-def test_only_a_partition_far_behind_rewinds_its_vehicles(
-    spark, dataset, warehouse, logged, lag, rewound
+@pytest.mark.parametrize(
+    ("lag", "delivering", "rewound"), [(100, False, 0), (1000, True, 0), (1000, False, 1)]
+)
+def test_only_a_long_silent_partition_rewinds_its_vehicles(
+    spark, dataset, warehouse, logged, lag, delivering, rewound
 ):
     rules = AlertRules(idle_seconds=10, silence_seconds=5000)
     other = [message(it, event(it, vehicle_id="other")) for it in (1, 20)]
-    first = [message(0, event(0), partition_id=1), *other, message(lag, event(lag))]
-    data_dir = dataset(telemetry_messages=first)
+    data_dir = dataset(telemetry_messages=[message(0, event(0), partition_id=1), *other])
+    plans.alert_watcher(spark, data_dir, rules, warehouse)
+    trickle = [message(2, None, partition_id=1)] * delivering
+    add_file(data_dir, "telemetry_messages", [message(lag, event(lag)), *trickle])
     assert plans.alert_watcher(spark, data_dir, rules, warehouse).count() == 2
 
     add_file(data_dir, "telemetry_messages", [message(5, event(5, "enroute"), partition_id=1)])
