@@ -154,7 +154,7 @@ def _nodes(signatures: DataFrame) -> DataFrame:
 
 def _members(nodes: DataFrame) -> DataFrame:
     """Each group's nodes, with the bands in which they are in one of its buckets."""
-    weight = F.greatest("size", F.lit(_LEAST_WEIGHT)).alias("weight")
+    weight = F.least(F.greatest("size", F.lit(_LEAST_WEIGHT)), F.lit(BLOCK_NGRAMS)).alias("weight")
     entries = nodes.select("node", weight, F.posexplode("bands").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
     shared = buckets.where("n > 1").select("bucket", "leader")
