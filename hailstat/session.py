@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,6 +92,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def alongside(spark: SparkSession, step: Callable, *arguments: object) -> Iterator[None]:
+    """Run a step, such as a small write, at the same time as a block that doesn't depend on it.
+
+    The block ends only when the step has, and fails if it does. The step's Spark jobs belong to the
+    caller's job group, so stopping a stream cancels them too.
+    """
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(step), *arguments)
+        yield
+        running.result()
+
+
 def literal_rows(spark: SparkSession, columns: Columns, rows: Sequence[tuple]) -> DataFrame:
     """Make a table of a few `rows`. Going through Arrow spares Spark a Python worker."""
     values = {name: [row[place] for row in rows] for place, name in enumerate(columns)}

@@ -13,7 +13,7 @@ from hailstat.functions.events import has_time
 from hailstat.operators import alerts, decode, idle
 from hailstat.operators.alerts import AlertRules
 from hailstat.schemas import ARRIVAL_ORDER, LIVE_EVENT_ORDER
-from hailstat.session import cached
+from hailstat.session import alongside, cached
 from hailstat.streaming.ordering import unsettled_stretch
 from hailstat.streaming.runner import start_stream, ticks
 from hailstat.tables import (
@@ -58,11 +58,14 @@ def start_alert_watcher(
             spans = alerts.arrival_spans(stretch.all_vehicles(), rules)
             silences = alerts.silence_alerts(spans, rules)
             raised = alerts.idle_alerts(idle.new_overruns(followed)).unionByName(silences)
-            with cached(followed), cached(raised):
+            still_open = idle.open_episodes(followed, lambda it: stretch.settles(it.arrived_at))
+            with (
+                cached(followed),
+                cached(raised),
+                alongside(warehouse.spark, WATCHED_EPISODES.save, warehouse, still_open, batch_id),
+            ):
                 new = stretch.book(ALERTS, raised, of_feed=F.col("rule") == alerts.NO_DATA_RULE)
                 _write_warnings(warehouse, new, batch_id)
-                still_open = idle.open_episodes(followed, lambda it: stretch.settles(it.arrived_at))
-                WATCHED_EPISODES.save(warehouse, still_open, batch_id)
 
     decoded = decode.with_fields(messages, "timestamp", "status")
     return start_stream("alert_watcher", decoded, warehouse, handle, every)
@@ -84,13 +87,12 @@ def start_event_time_idle_alerts(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         too_late = arrival_delay() > patience
+        timely = batch.where(~too_late)
         with (
             cached(batch),
-            unsettled_stretch(
-                warehouse, IDLE_JOURNAL, batch.where(~too_late), batch_id, patience
-            ) as stretch,
+            TOO_LATE_FOR_ALERTS.writing(warehouse, batch.where(too_late), batch_id),
+            unsettled_stretch(warehouse, IDLE_JOURNAL, timely, batch_id, patience) as stretch,
         ):
-            TOO_LATE_FOR_ALERTS.write_batch(warehouse, batch.where(too_late), batch_id)
             resumed, reports = stretch.resumed(SETTLED_EPISODES), stretch.messages()
             followed = idle.follow_episodes(resumed, reports, LIVE_EVENT_ORDER, threshold)
             with cached(followed):

@@ -39,9 +39,8 @@ def start_cost_feed(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch), COST_QUARANTINE.writing(warehouse, decode.faulty(batch), batch_id):
             records = as_loaded(decode.accepted(batch))
-            COST_QUARANTINE.write_batch(warehouse, decode.faulty(batch), batch_id)
             COST_RECORDS.write_batch(warehouse, records, batch_id)
             update_current_costs(warehouse, records, batch_id)
 
@@ -72,13 +71,13 @@ def start_reconciliation_on_arrival(
     """
 
     def handle(opened: DataFrame, batch_id: int) -> None:
-        with cached(opened):
-            UNUSABLE_DELIVERIES.write_batch(warehouse, cost_files.unusable(opened), batch_id)
-            FILE_COST_RECORDS.write_batch(warehouse, cost_files.booked_records(opened), batch_id)
+        unusable, booked = cost_files.unusable(opened), cost_files.booked_records(opened)
+        with cached(opened), UNUSABLE_DELIVERIES.writing(warehouse, unusable, batch_id):
             touched = cost_files.file_days(opened).distinct()
-            days = [day for (day,) in touched.collect()]
+            with FILE_COST_RECORDS.writing(warehouse, booked, batch_id):
+                days = [day for (day,) in touched.collect()]
+                fares = current_fares(warehouse, read_archive(warehouse, days), days)
             records = FILE_COST_RECORDS.batches(warehouse, days).drop("batch_id")
-            fares = current_fares(warehouse, read_archive(warehouse, days), days)
             results = reconcile(fares, cost_files.current_file_costs(records))
             PROFITABILITY.replace_days(warehouse, results, days)
 

@@ -1,5 +1,7 @@
 """Streams that bring telemetry into the warehouse: the archive and the live metrics beside it."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,14 +47,15 @@ def _start(
     messages: DataFrame, warehouse: Warehouse, every: str | None, then: BatchHandler
 ) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch), ExitStack() as writes:
             count, faults, busy_days = _take_stock(batch)
             if faults:
-                TELEMETRY_QUARANTINE.write_batch(warehouse, decode.faulty(batch), batch_id)
+                faulty = decode.faulty(batch)
+                writes.enter_context(TELEMETRY_QUARANTINE.writing(warehouse, faulty, batch_id))
             if count:
                 events = decode.accepted(batch)
                 archived = _gather_rare_days(with_archive_id(events), busy_days)
-                ARCHIVE.write_batch(warehouse, archived, batch_id)
+                writes.enter_context(ARCHIVE.writing(warehouse, archived, batch_id))
                 then(events, batch_id)
         runlog.record("ingest", "batch stored", batch_id=batch_id, events=count, faults=faults)
 

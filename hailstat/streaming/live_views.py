@@ -98,8 +98,9 @@ def start_minute_metrics(
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(increments.minute_members(batch)) as members:
             seen = MINUTE_MEMBERS.around(warehouse, members, batch_id)
-            with cached(increments.unseen_members(members, seen)) as unseen:
-                MINUTE_MEMBERS.write_batch(warehouse, unseen.where("kind != 'total'"), batch_id)
+            unseen = increments.unseen_members(members, seen)
+            named = unseen.where("kind != 'total'")
+            with cached(unseen), MINUTE_MEMBERS.writing(warehouse, named, batch_id):
                 MINUTE_METRICS.write_batch(warehouse, increments.minute_gains(unseen), batch_id)
 
     events = decode.timed_events(messages, "zone", "trip_id", "status", "fare")

@@ -21,7 +21,7 @@ from hailstat.functions.clock import HOUR, MICROS, MINUTE
 from hailstat.functions.numbers import ColumnOrName
 from hailstat.hourly import HourlyTable, Ledger
 from hailstat.operators.skew import lookup_join
-from hailstat.session import cached, checkpointed, literal_rows
+from hailstat.session import alongside, cached, checkpointed, literal_rows
 from hailstat.warehouse import CarryOver, Warehouse
 
 # A silent partition that trails by more than this many seconds no longer holds the mark back.
@@ -88,7 +88,7 @@ class Stretch:
 def unsettled_stretch(
     warehouse: Warehouse, journal: HourlyTable, batch: DataFrame, batch_id: int, patience: float = 0
 ) -> Iterator[Stretch]:
-    """Open the work on a `batch` of rows for `journal`, and note them there when it is done.
+    """Open the work on a `batch` of rows for `journal`, which stores them meanwhile.
 
     The order is that of the journal's time, which may be up to `patience` seconds before arrival.
     """
@@ -112,10 +112,13 @@ def unsettled_stretch(
             rewound = checkpointed(behind.distinct().withColumn("rewound", F.lit(True)))
             runlog.record(journal.name, "vehicles rewound", logging.WARNING, count=rewound.count())
 
-        yield Stretch(warehouse, journal, batch, batch_id, since, until, rewound)
-        journal.write_batch(warehouse, batch, batch_id)
-    rows = [(partition, micros, until) for partition, micros in heard.items()]
-    clocks.save(warehouse, literal_rows(batch.sparkSession, _CLOCKS, rows).coalesce(1), batch_id)
+        spark = warehouse.spark
+        readings = literal_rows(spark, _CLOCKS, [(*reading, until) for reading in heard.items()])
+        with (
+            journal.writing(warehouse, batch, batch_id),
+            alongside(spark, clocks.save, warehouse, readings.coalesce(1), batch_id),
+        ):
+            yield Stretch(warehouse, journal, batch, batch_id, since, until, rewound)
 
 
 def _slowest(heard: dict[int, int], delivering: set[int]) -> int:

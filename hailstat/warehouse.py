@@ -7,6 +7,7 @@ Tables are laid out as in a dataset, so the ready-made queries can read a wareho
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hailstat.operators.ordered import last_per
 from hailstat.schemas import Columns, ddl
-from hailstat.session import one_row, scratch_folder
+from hailstat.session import alongside, one_row, scratch_folder
 from hailstat.sources.dataset import table_path
 from hailstat.sources.files import partition_values, path_exists
 
@@ -193,6 +194,12 @@ class AppendTable(_ParquetTable):
         numbered = self._numbered(rows, batch_id)
         self._replace_partitions(warehouse, numbered, *self.partition_by, "batch_id")
 
+    def writing(
+        self, warehouse: Warehouse, rows: DataFrame, batch_id: int
+    ) -> AbstractContextManager[None]:
+        """Run `write_batch` while a block does other work."""
+        return alongside(warehouse.spark, self.write_batch, warehouse, rows, batch_id)
+
     def import_rows(self, warehouse: Warehouse, rows: DataFrame) -> None:
         """Load rows from elsewhere in place of an earlier import; columns they lack are null."""
         padded = self._empty(warehouse).unionByName(rows, allowMissingColumns=True)
