@@ -5,6 +5,7 @@ from datetime import UTC
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from hailstat.jobs.archive import merge_small_files, read_day
 from hailstat.operators.reports import NoReportError
 from hailstat.plans import alerts, profitability, utilization
 from hailstat.serving import reads, store
@@ -149,6 +150,18 @@ def test_the_newest_rows_come_from_the_newest_hours_alone(spark, dataset, wareho
     assert reads.utilization(warehouse, limit=50).count() == 12
 
 
+def test_merging_small_files_changes_no_answer(spark, dataset, warehouse):
+    data_dir = dataset()
+    for second in (101, 102, 103):
+        add_file(data_dir, "telemetry_messages", [message(second, event(second, fare=1.0))])
+        utilization.speed_layer(spark, data_dir, warehouse)
+    merge_small_files(warehouse, day=0, min_batches=2)
+    page, archived = reads.utilization(warehouse), read_day(warehouse, 0)
+    assert len(page.inputFiles()) == len(archived.inputFiles()) == 1
+    assert_rows(page.select("window_end", "total_fare"), [(at(110), 3.0)])
+    assert archived.count() == 3
+
+
 def test_connection_settings_come_from_the_session_and_stay_out_of_logs(spark, setting):
     assert Database.from_settings(spark) is None
     # The address and the password are made up; nothing connects to them.

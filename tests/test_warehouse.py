@@ -1,5 +1,6 @@
 """Tables can be written again and again, and shared folders are taken from the session."""
 
+import time
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -116,6 +117,15 @@ def test_a_running_session_keeps_its_settings(spark):
     assert spark.conf.get("spark.sql.session.timeZone") == "Asia/Kathmandu"
 
 
+def test_a_step_that_runs_alongside_is_awaited_and_can_fail_the_block(spark):
+    def slow_failure() -> None:
+        time.sleep(0.2)
+        raise OSError("made-up full disk")
+
+    with pytest.raises(OSError, match="full disk"), session.alongside(spark, slow_failure):
+        pass
+
+
 def cluster_session(settings: dict) -> SimpleNamespace:
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
