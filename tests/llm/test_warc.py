@@ -92,7 +92,8 @@ def test_bodies_are_unpacked_and_decoded(block):
 
 
 def test_odd_records_have_defined_results(spark):
-    long = response("long", http(prose("long", 900_000).encode()))
+    text = " ".join([prose("long", 1000)] * 900).encode()
+    long = response("long", http(text))
     rows = derived(
         spark,
         *(None, b"", b"noise\r\n\r\n", long[:-100], long, long),
@@ -118,7 +119,7 @@ def test_odd_records_have_defined_results(spark):
         ("altered", False, False): 2,
         (None, None, False): 2,
     }
-    assert sum(prose("long", 900_000).encode() in (it["record"] or b"") for it in rows[4:8]) == 2
+    assert sum(text in (it["record"] or b"") for it in rows[4:8]) == 2
 
 
 @pytest.mark.parametrize("compression", ["gzip", "none"])
