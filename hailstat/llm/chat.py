@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from hailstat.llm.arrays import run_heads
+from hailstat.llm.corpus import limit_arrow_batches
 from hailstat.llm.tokens import vocabulary_path
 from hailstat.operators.ordered import in_order, running_sum
 from hailstat.operators.skew import lookup_join, salted_join
@@ -71,6 +72,7 @@ def rotate_perspectives(
     a `conv_id` form one conversation. Ties go by speaker and text, and repeated rows count once.
     Marks inside a text lose their bars, so that nobody can speak in another's name.
     """
+    limit_arrow_batches(turns.sparkSession)
     path = ranks_path or vocabulary_path(RANKS_FILE)
     rows = turns.select(
         "conv_id",

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hailstat.llm.arrays import CHUNK_BYTES
 from hailstat.sources.dataset import table_path
 from hailstat.sources.files import stored_bytes
 
@@ -19,6 +20,7 @@ KEY = ["doc", "tag"]
 KEY_DDL = "doc bigint, tag int"
 LAST_ID = 2**63 - 1
 _SMALL_BYTES = 128 << 20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -32,6 +34,16 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return table.repartition(cores) if is_small else table
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python one chunk of text at a time, unless the session says otherwise.
+
+    Its default of 64 MB is held several times over for each task, outside the executor's heap. The
+    setting must outlast the call, because it is read only when a result is computed.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, CHUNK_BYTES * 7 // 8)
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """Add the `KEY` columns, in which a null id counts as the greatest.
 

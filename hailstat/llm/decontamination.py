@@ -23,7 +23,7 @@ from hailstat.llm.arrays import (
     owners,
     ranges,
 )
-from hailstat.llm.corpus import keyed, restored
+from hailstat.llm.corpus import keyed, limit_arrow_batches, restored
 from hailstat.llm.fm_index import FMIndex
 from hailstat.llm.words import AT_PUNCTUATION_IGNORING_CASE, SPANS_DDL, Words
 from hailstat.session import checkpointed
@@ -52,6 +52,7 @@ def find_contamination(
 
     The benchmark is broadcast in blocks of `block_bytes` of text, each of which costs one pass.
     """
+    limit_arrow_batches(docs.sparkSession)
     rows = keyed(docs).withColumn("found", F.lit(None).cast(_FOUND_DDL))
     for number, items in enumerate(_blocks(benchmark, block_bytes)):
         rows = _searched(checkpointed(rows) if number else rows, _Phrases.of(items, window))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from hailstat.llm.arrays import as_lists, list_lengths, owners, text_chunks
 from hailstat.llm.components import least_reachable
-from hailstat.llm.corpus import KEY, KEY_DDL, keyed, restored
+from hailstat.llm.corpus import KEY, KEY_DDL, keyed, limit_arrow_batches, restored
 from hailstat.llm.minhash import Banding, jaccard_matrix, ngram_hashes
 from hailstat.operators.skew import lookup_join
 from hailstat.session import checkpointed
@@ -89,6 +89,7 @@ class _Graph:
     """The distinct texts of a corpus as nodes, and the groups in which their candidates lie."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity):
+        limit_arrow_batches(docs.sparkSession)
         self.similarity = similarity
         self.rows = keyed(docs)
         self.signatures = checkpointed(_signatures(self.rows, similarity))

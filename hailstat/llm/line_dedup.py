@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hailstat.llm.arrays import list_lengths, owners, ranges, text_chunks
 from hailstat.llm.bloom import seen_twice
-from hailstat.llm.corpus import KEY, KEY_DDL, keyed, restored
+from hailstat.llm.corpus import KEY, KEY_DDL, keyed, limit_arrow_batches, restored
 from hailstat.operators.skew import lookup_join
 from hailstat.session import checkpointed
 
@@ -43,6 +43,7 @@ def drop_repeated_lines(
     """
     if min_docs < 2:
         raise ValueError("a repeated line occurs in at least two documents")
+    limit_arrow_batches(docs.sparkSession)
     rows = keyed(docs)
     lines = checkpointed(_line_digests(rows, min_chars))
     suspects = checkpointed(_suspects(lines, max_filter_bytes))

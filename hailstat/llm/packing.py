@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailstat.llm.arrays import as_binaries, bounds_of, owners, ranges, text_chunks
+from hailstat.llm.corpus import limit_arrow_batches
 from hailstat.llm.packing_plan import Layout, plan_layouts
 from hailstat.llm.tokens import encoder, vocabulary_path
 from hailstat.session import checkpointed, shuffle_partitions
@@ -33,6 +34,7 @@ def cut_pieces(
     text gives one piece that holds only `end_id`. Null ids and repeated rows are kept as they are.
     Every executor must find the tokenizer file under the same path.
     """
+    limit_arrow_batches(docs.sparkSession)
     path = tokenizer_path or vocabulary_path(TOKENIZER_FILE)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailstat.llm.arrays import chunks, covered, list_lengths, owners, scrambled
-from hailstat.llm.corpus import KEY, keyed, restored
+from hailstat.llm.corpus import KEY, keyed, limit_arrow_batches, restored
 from hailstat.llm.occurrences import OCCURRENCE, settle
 from hailstat.llm.words import SPANS_DDL, Words, phrase_hashes
 from hailstat.session import shuffle_partitions
@@ -48,6 +48,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, period: int = 7)
     """
     if not 1 <= period <= window:
         raise ValueError("the period must lie between 1 and the window")
+    limit_arrow_batches(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(shuffle_partitions(docs.sparkSession), size // TEXT_BYTES_PER_BUCKET)
     anchors = partial(_anchors, length=window - period + 1, period=period, n_buckets=n_buckets)

@@ -13,7 +13,7 @@ from hailstat.llm.arrays import as_binaries, bounds_of, chunks, from_binaries
 from hailstat.llm.words import Words
 
 TOKEN_ID = np.dtype("<u4")
-WORD_MEMORY_BYTES = 64 << 20
+WORD_MEMORY_BYTES = 24 << 20
 _BYTES_PER_CALL = 64 << 10
 _PROBE = "The 1st  line,\nand\tone more. "
 
@@ -33,7 +33,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
         whole, by_word = (
             from_binaries(self._tokenized(pa.array(parts)))[1]
             for parts in ([_PROBE], _PROBE.split())
@@ -50,7 +50,10 @@ class Encoder:
 
     def _recalled(self, vocabulary: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > WORD_MEMORY_BYTES:
-            self._forget()
+            # Frequent words were among the first to be seen, so the last ones make room.
+            kept = len(self._words) * 7 // 8
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
+        vocabulary = vocabulary.cast(pa.string())
         # The memory is looked up in the vocabulary, because that is the smaller one to hash.
         places = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
         rows = np.full(len(vocabulary), -1)
@@ -71,10 +74,7 @@ class Encoder:
             ids = [encoding.ids for encoding in encodings]
             flat = np.fromiter(chain.from_iterable(ids), TOKEN_ID)
             parts.append(as_binaries(bounds_of(np.fromiter(map(len, ids), np.int64)), flat))
-        return pa.concat_arrays(parts)
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        return pa.concat_arrays(parts).cast(pa.binary())
 
 
 @cache

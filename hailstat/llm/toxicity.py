@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hailstat.functions.numbers import or_zero
 from hailstat.llm.arrays import as_binaries, bounds_of, chunks, from_binaries, run_heads
-from hailstat.llm.corpus import KEY, keyed, restored
+from hailstat.llm.corpus import KEY, keyed, limit_arrow_batches, restored
 from hailstat.llm.minhash import ngram_hashes
 from hailstat.llm.subwords import Subwords
 from hailstat.operators.ordered import first_per
@@ -73,6 +73,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     labels is toxic. Without examples of both kinds, the model scores every text by their smoothed
     share, which is near 0 if there are none.
     """
+    limit_arrow_batches(docs.sparkSession)
     examples = keyed(docs.select("doc_id", "text"))
     marks = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
     marks = marks.agg(F.max(F.col("toxic").cast("int")).alias("label"))
@@ -100,6 +101,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.scores(texts))
 
+    limit_arrow_batches(docs.sparkSession)
     scored = keyed(docs).withColumn("score", score("text"))
     return restored(scored, docs, score=F.col("score"), toxic=F.col("score") >= threshold)
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from hailstat.llm.corpus import limit_arrow_batches
 from hailstat.llm.warc import (
     Message,
     build_record,
@@ -57,6 +58,7 @@ def build_derivatives(records: DataFrame) -> DataFrame:
         sources = (record.as_py() for batch in batches for record in batch["record"])
         return record_batches((row for it in sources for row in _derived(it or b"")), _DERIVED)
 
+    limit_arrow_batches(records.sparkSession)
     return records.select("record").mapInArrow(convert, from_arrow_schema(_DERIVED))
 
 
