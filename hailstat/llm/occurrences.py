@@ -6,7 +6,7 @@ occurrences at hand and leaves one of each key open. A phrase that is in a third
 therefore reaches its bucket once per chunk, while the settled occurrences spread by document.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -88,19 +88,29 @@ def _parcels(records: np.ndarray, stride: int) -> pa.RecordBatch:
     addresses = records["bucket"] // stride
     order = np.argsort((addresses.astype(np.int64) << 32) | (records["doc"] & 0xFFFFFFFF))
     starts = np.flatnonzero(run_heads(addresses[order]))
-    parts = np.split(records.take(order).view(np.uint8), starts * OCCURRENCE.itemsize)[1:]
+    parts = np.split(records.take(order), starts)[1:]
     return pa.record_batch(
         {
             "address": pa.array(addresses[order][starts], pa.int32()),
             "size": pa.array(map(len, parts), pa.int64()),
-            "records": pa.array([pa.compress(it, "zstd", asbytes=True) for it in parts], "binary"),
+            "records": pa.array(map(_packed, parts), pa.binary()),
         }
     )
 
 
+def _packed(records: np.ndarray) -> bytes:
+    """Compress the first bytes of all records, then the second and so on; many are all alike."""
+    planes = records.view(np.uint8).reshape(-1, OCCURRENCE.itemsize).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, size * OCCURRENCE.itemsize, "zstd"), np.uint8)
+    return planes.reshape(-1, size).T.flatten().view(OCCURRENCE)
+
+
 def _opened(parcels: pa.Table | pa.RecordBatch) -> np.ndarray:
-    pairs = zip(parcels["records"].to_pylist(), parcels["size"].to_pylist())
-    return _joined([pa.decompress(packed, size, "zstd") for packed, size in pairs])
+    return _joined(map(_unpacked, parcels["records"].to_pylist(), parcels["size"].to_pylist()))
 
 
 def _reopened(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -108,6 +118,6 @@ def _reopened(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield from (_opened(batch[part]) for part in chunks(batch["records"]))
 
 
-def _joined(parts: list) -> np.ndarray:
+def _joined(parts: Iterable[np.ndarray]) -> np.ndarray:
     """Concatenate records as plain bytes; NumPy would copy them field by field."""
-    return np.concatenate([np.frombuffer(part, np.uint8) for part in parts]).view(OCCURRENCE)
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(OCCURRENCE)
