@@ -1,3 +1,3 @@
 """Live utilization, alerts and daily profitability for ride-hailing fleets, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
