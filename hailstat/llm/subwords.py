@@ -9,6 +9,7 @@ from hailstat.llm.words import AT_PUNCTUATION_IGNORING_CASE, ODD_MULTIPLIER, Wor
 
 # N-grams have so many characters, counting a mark at each end of the word.
 NGRAM_LENGTHS = range(3, 9)
+# An n-gram is known by a hash of so many bits, with its length in the bits above.
 _HASH_BITS = 40
 _SIEVE_MASK = (1 << 20) - 1
 
@@ -29,7 +30,8 @@ class Subwords:
             if length in NGRAM_LENGTHS:
                 whole = word[: len(rolling)] == word[length - 1 :]
                 in_word.append(word[: len(rolling)][whole])
-                hashes.append(scrambled(rolling[whole]) >> (64 - _HASH_BITS))
+                hashed = scrambled(rolling[whole]) >> (64 - _HASH_BITS)
+                hashes.append(hashed | (length << _HASH_BITS))
         self._in_word, self._hashes = np.concatenate(in_word), np.concatenate(hashes).view(np.int64)
 
     def counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,6 +57,11 @@ class Subwords:
         return bags / np.maximum(words.counts, 1).astype(np.float32)[:, None]
 
 
+def lengths_of(ngrams: np.ndarray) -> np.ndarray:
+    """The number of characters in each of some hashed n-grams."""
+    return ngrams >> _HASH_BITS
+
+
 def _per_use(
     word_ids: np.ndarray, in_word: np.ndarray, values: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

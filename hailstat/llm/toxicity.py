@@ -2,7 +2,8 @@
 
 A word's vector is the sum of the vectors of its character n-grams, a text's vector is the mean of
 its words', and a linear softmax turns that into a score. Vectors and softmax are trained jointly.
-A misspelling that training never saw still has most n-grams of the word that it stands for.
+A misspelling that training never saw still has many n-grams of the word that it stands for, above
+all the short ones, so training leans on those wherever they tell as much as the long ones.
 
 Only the n-grams that best tell the labels apart get a vector of their own; all others share the
 zero vector. That keeps the model to a fixed, small size and stops it from learning its examples by
@@ -21,7 +22,7 @@ from hailstat.functions.numbers import or_zero
 from hailstat.llm.arrays import as_binaries, bounds_of, chunks, from_binaries, run_heads
 from hailstat.llm.corpus import KEY, keyed, limit_arrow_batches, restored
 from hailstat.llm.minhash import ngram_hashes
-from hailstat.llm.subwords import Subwords
+from hailstat.llm.subwords import NGRAM_LENGTHS, Subwords, lengths_of
 from hailstat.operators.ordered import first_per
 from hailstat.session import checkpointed
 
@@ -87,7 +88,10 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     sample = checkpointed(_varied(examples.join(F.broadcast(clean.union(toxic)), KEY)))
     ngrams = _telling_ngrams(sample, training)
     bags, label = _sample_bags(sample, ngrams)
-    return ToxicityModel(ngrams, *_fit(bags, label, totals, training))
+    # A slip hits an n-gram in proportion to its length. Scaled down so, its vector costs more.
+    scale = (NGRAM_LENGTHS.start / lengths_of(ngrams)).astype(np.float32)
+    vectors, weights, bias = _fit(bags * scale, label, totals, training)
+    return ToxicityModel(ngrams, vectors * scale[:, None], weights, bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:

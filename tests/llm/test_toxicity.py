@@ -35,11 +35,10 @@ def model(spark):
     return train(docs, labels(spark, marks), Training(max_rows=500))
 
 
-# A slip in the middle of a word costs it over half of its n-grams, so some of those get through.
-@pytest.mark.parametrize(("insults", "accuracy"), [(None, 0.98), (INSULTS, 0.98), (MISSPELT, 0.9)])
-def test_unseen_texts_and_unseen_spellings_are_judged_right(model, insults, accuracy):
+@pytest.mark.parametrize("insults", [None, INSULTS, MISSPELT])
+def test_unseen_texts_and_unseen_spellings_are_judged_right(model, insults):
     scores = model.scores(pa.array([text(n, insults) for n in range(2000, 2200)]))
-    assert np.mean((scores >= 0.3) == bool(insults)) >= accuracy
+    assert np.mean((scores >= 0.3) == bool(insults)) >= 0.98
 
 
 def test_many_near_copies_do_not_taint_their_harmless_words(model):
