@@ -19,6 +19,11 @@ def least_reachable(links: DataFrame) -> DataFrame:
     return links
 
 
+def with_roots(leaves: DataFrame) -> DataFrame:
+    """Add to the result of `least_reachable` a link from each root to itself."""
+    return leaves.union(leaves.select("root", "root").distinct())
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Tell whether every node has at most one root, and no root has one itself."""
     ends = links.select(F.posexplode(F.array("root", "node")).alias("is_leaf", "end"))

@@ -1,14 +1,16 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams, by MinHash banding.
 
 1. Copies collapse into one *node* before anything is compared.
-2. Band hashes are shuffled. A bucket's *leader* is its least node, and all buckets of one leader
-   form a *group*, so that a text travels once per group and not once per band.
+2. Band hashes are shuffled, and crowded buckets are split into the families of `crowds`. A
+   bucket's *leader* is its least node, and all buckets of one leader form a *group*, so that a text
+   travels once per group and not once per band.
 3. Large groups are cut into blocks. A task takes a *tile*, one block or two, and checks its
    candidates on their full n-gram sets. A pair counts in the first band in which it meets.
 4. Tiles return link counts and a spanning forest, never pairs. Its components are the classes.
 
-Counting the links of m near copies takes m * m comparisons, spread over tiles. Classes need only
-about m: members that are known to be in their leader's class are not compared with each other.
+Links within a crowd's clique are counted without comparisons; only its looser near copies are
+compared with all the rest. Classes need less still: members that are known to be in their leader's
+class are not compared with each other.
 """
 
 from collections.abc import Iterator
@@ -20,9 +22,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hailstat.functions.numbers import ColumnOrName, column
 from hailstat.llm.arrays import as_lists, list_lengths, owners, text_chunks
-from hailstat.llm.components import least_reachable
+from hailstat.llm.components import least_reachable, with_roots
 from hailstat.llm.corpus import KEY, KEY_DDL, keyed, limit_arrow_batches, restored
+from hailstat.llm.crowds import cliques, families
 from hailstat.llm.minhash import Banding, jaccard_matrix, ngram_hashes
 from hailstat.operators.skew import lookup_join
 from hailstat.session import checkpointed
@@ -30,6 +34,8 @@ from hailstat.session import checkpointed
 # A block holds about so many n-grams at most. Short texts weigh more, which bounds its members too.
 BLOCK_NGRAMS = 400_000
 _LEAST_WEIGHT = 500
+# A bucket of more blocks is crowded. Up to here, comparing all its pairs is the cheaper way.
+CROWD_BLOCKS = 2
 
 
 @dataclass(frozen=True)
@@ -56,7 +62,11 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     no rows give no rows.
     """
     graph = _Graph(docs, similarity)
-    verified = checkpointed(graph.verified(_tiles(graph.members, settled=F.lit(False))))
+    proven = graph.proven()
+    flagged = checkpointed(graph.members.join(proven.drop("links"), "node", "left"))
+    tiles = _tiles(flagged, settled=F.col("in_family") & F.col("root").isNotNull())
+    compared = graph.verified(tiles, clique=F.coalesce("root", "node"))
+    verified = checkpointed(compared.select(*proven.columns).union(proven))
     partners = verified.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = graph.classes(verified).join(partners, "node", "left")
     results = nodes.select("digest", F.col("first.doc").alias("class_id"), "copies", "links")
@@ -94,18 +104,40 @@ class _Graph:
         self.rows = keyed(docs)
         self.signatures = checkpointed(_signatures(self.rows, similarity))
         self.nodes = checkpointed(_nodes(self.signatures))
-        self.members = checkpointed(_members(self.nodes))
 
-        wanted = self.nodes.join(self.members, "node", "left_semi").select(*KEY, "node")
-        texts = lookup_join(self.rows.select(*KEY, "text"), wanted, KEY, spread_by="text")
-        self._texts = texts.select("node", "text").dropDuplicates(["node"])
+        entries = checkpointed(_in_shared_buckets(_entries(self.nodes)))
+        is_crowded = F.col("load") > CROWD_BLOCKS * BLOCK_NGRAMS
+        crowd, self._related = entries.where(is_crowded), None
+        if not crowd.isEmpty():
+            sets = checkpointed(_ngram_sets(self._texts_of(crowd), similarity.n))
+            kin = families(sets, similarity.threshold)
+            self._related = sets.join(kin, "node")
+            entries = entries.where(~is_crowded).unionByName(_by_family(crowd, kin))
+        self.members = checkpointed(_members(entries))
+        self._texts = self._texts_of(self.members)
+
+    def proven(self) -> DataFrame:
+        """For each node of each clique: the clique's least node and the node's `links` in it."""
+        if self._related is None:
+            return self.nodes.limit(0).selectExpr("node", "node AS root", "0L AS links")
+        close = cliques(self._related, self.similarity.threshold).select("node", "family")
+        close = checkpointed(close.join(self.nodes.select("node", "copies"), "node"))
+        totals = close.groupBy("family").agg(
+            F.min("node").alias("root"), F.sum("copies").alias("total")
+        )
+        summed = lookup_join(close, totals, ["family"], spread_by="node")
+        return summed.selectExpr("node", "root", "total - copies AS links")
+
+    def verified(self, tiles: DataFrame, clique: ColumnOrName = "node") -> DataFrame:
+        """For each linked node of each tile: its `links` there and the least node it reaches.
 
-    def verified(self, tiles: DataFrame) -> DataFrame:
-        """For each linked node of each tile: its `links` there and the least node it reaches."""
+        Links between nodes with the same `clique` are not counted.
+        """
         similarity = self.similarity
         return (
             self._texts.join(self.nodes.select("node", "copies", "bands"), "node")
             .join(tiles, "node")
+            .withColumn("clique", column(clique))
             .withColumn("partner", F.explode("partners"))
             .drop("partners")
             .groupBy("leader", F.least("block", "partner"), F.greatest("block", "partner"))
@@ -117,14 +149,18 @@ class _Graph:
 
     def classes(self, links: DataFrame) -> DataFrame:
         """The nodes, each with the `first` document of its class."""
-        leaves = least_reachable(links)
-        linked = leaves.union(leaves.select("root", "root").distinct())
+        linked = with_roots(least_reachable(links))
         placed = checkpointed(linked.join(self.nodes.select("node", *KEY), "node"))
         firsts = placed.groupBy("root").agg(F.min(F.struct(*KEY)).alias("first"))
         led = lookup_join(placed, firsts, ["root"], spread_by="node").select("node", "first")
         nodes = self.nodes.join(led, "node", "left")
         return nodes.withColumn("first", F.coalesce("first", F.struct(*KEY)))
 
+    def _texts_of(self, members: DataFrame) -> DataFrame:
+        wanted = self.nodes.join(members, "node", "left_semi").select(*KEY, "node")
+        texts = lookup_join(self.rows.select(*KEY, "text"), wanted, KEY, spread_by="text")
+        return texts.select("node", "text").dropDuplicates(["node"])
+
 
 def _signatures(rows: DataFrame, similarity: Similarity) -> DataFrame:
     banding = Banding.for_recall(similarity.threshold, similarity.recall, similarity.max_hashes)
@@ -146,6 +182,17 @@ def _signatures(rows: DataFrame, similarity: Similarity) -> DataFrame:
     return rows.select(*KEY, "text").mapInArrow(sign, ddl)
 
 
+def _ngram_sets(texts: DataFrame, n: int) -> DataFrame:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            bounds, hashes = ngram_hashes(chunk["text"], n)
+            grams = as_lists(bounds, hashes.view(np.int64))
+            yield pa.record_batch({"node": chunk["node"], "grams": grams})
+
+    lists = texts.mapInArrow(hashed, "node bigint, grams array<bigint>")
+    return lists.withColumn("grams", F.array_distinct("grams"))
+
+
 def _nodes(signatures: DataFrame) -> DataFrame:
     first = F.min(F.struct(*KEY, "size", "bands")).alias("first")
     texts = signatures.groupBy("digest").agg(first, F.count("*").alias("copies"))
@@ -153,16 +200,35 @@ def _nodes(signatures: DataFrame) -> DataFrame:
     return texts.select(number.alias("node"), "digest", "copies", "first.*")
 
 
-def _members(nodes: DataFrame) -> DataFrame:
-    """Each group's nodes, with the bands in which they are in one of its buckets."""
+def _entries(nodes: DataFrame) -> DataFrame:
+    """One row for each node and band, with the `bucket` that it falls into."""
     weight = F.least(F.greatest("size", F.lit(_LEAST_WEIGHT)), F.lit(BLOCK_NGRAMS)).alias("weight")
     entries = nodes.select("node", weight, F.posexplode("bands").alias("band", "bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    shared = buckets.where("n > 1").select("bucket", "leader")
-    return (
-        lookup_join(entries, shared, ["bucket"], spread_by="node")
-        .groupBy("leader", "node", "weight")
-        .agg(F.collect_list("band").alias("own_bands"))
+    return entries.withColumn("in_family", F.lit(False))
+
+
+def _in_shared_buckets(entries: DataFrame) -> DataFrame:
+    """The entries that are not alone in their bucket, with its `leader` and its `load`."""
+    buckets = entries.groupBy("bucket").agg(
+        F.min("node").alias("leader"), F.sum("weight").alias("load"), F.count("*").alias("n")
+    )
+    return lookup_join(entries, buckets.where("n > 1").drop("n"), ["bucket"], spread_by="node")
+
+
+def _by_family(crowd: DataFrame, kin: DataFrame) -> DataFrame:
+    """Split the buckets of `crowd` into one for each family."""
+    moved = {"bucket": F.xxhash64("bucket", "family"), "in_family": F.lit(True)}
+    split = crowd.join(kin, "node").withColumns(moved).drop("leader", "load", "family")
+    return _in_shared_buckets(checkpointed(split))
+
+
+def _members(entries: DataFrame) -> DataFrame:
+    """Each group's nodes, with the bands in which they are in one of its buckets.
+
+    `in_family` marks those that are known to be of the leader's family.
+    """
+    return entries.groupBy("leader", "node", "weight").agg(
+        F.collect_list("band").alias("own_bands"), F.max("in_family").alias("in_family")
     )
 
 
@@ -177,6 +243,7 @@ def _tiles(members: DataFrame, settled: Column) -> DataFrame:
         "leader",
         "node",
         "own_bands",
+        "root",
         "if(settled, n_open + pmod(hash(node), n_settled), pmod(hash(node), n_open)) AS block",
         "sequence(0L, if(settled, n_open, n_open + n_settled) - 1) AS partners",
     )
@@ -206,8 +273,8 @@ def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
         first_band[bands[one, band] == bands[other, band]] = band
     owned, own_bands = np.zeros(bands.shape, bool), members["own_bands"]
     owned[owners(list_lengths(own_bands)), own_bands.flatten().to_numpy()] = True
-    met = first_band >= 0
-    counted = met & owned[one, first_band]
+    met, clique = first_band >= 0, members["clique"].to_numpy()
+    counted = met & owned[one, first_band] & (clique[one] != clique[other])
 
     links = np.zeros(len(node), np.int64)
     np.add.at(links, one[counted], copies[other[counted]])

@@ -41,6 +41,16 @@ def corpus() -> list:
     return [*enumerate(texts), *odd_documents()]
 
 
+def crowds() -> list:
+    """Texts that only quote one passage, some with a near copy; and a text in many variants."""
+    passage, base = prose("quoted", 75), prose("variant", 150).split()
+    texts = [f"{prose(f'own{number}', 25)} {passage}" for number in range(300)]
+    texts += [f"{text} more" for text in texts[:40]]
+    texts += [" ".join([*base, f"close{number}"]) for number in range(150)]
+    texts += [texts[-1]] * 3 + [" ".join(base[cut:]) for cut in (16, 24, 29, 30, 45)]
+    return list(enumerate(texts))
+
+
 def brute_force(rows: list) -> list[tuple]:
     words = [(text or "").lower().encode().split() for _, text in rows]
     grams = [{tuple(it[at : at + 5]) for at in range(max(len(it) - 4, 1))} for it in words]
@@ -55,10 +65,15 @@ def brute_force(rows: list) -> list[tuple]:
 
 
 @pytest.fixture(params=["whole groups", "tiles and salted joins"])
-def any_size(request, monkeypatch):
+def any_size(request):
     if request.param != "whole groups":
         request.getfixturevalue("as_if_huge")
-        monkeypatch.setattr(joining, "BLOCK_NGRAMS", 5000)
+        request.getfixturevalue("small_blocks")
+
+
+@pytest.fixture
+def small_blocks(monkeypatch):
+    monkeypatch.setattr(joining, "BLOCK_NGRAMS", 5000)
 
 
 def test_classes_and_link_counts_are_exact(spark, any_size):
@@ -72,6 +87,22 @@ def test_one_document_of_each_class_stays(spark, any_size):
     assert Counter(tuple(row.values()) for row in kept) == Counter(firsts)
 
 
+def test_crowded_buckets_stay_exact_while_each_text_meets_few_blocks(
+    spark, small_blocks, monkeypatch
+):
+    make_tiles, meetings = joining._tiles, []
+
+    def counted_tiles(members, settled):
+        tiles = make_tiles(members, settled)
+        meetings.append(tiles.selectExpr("sum(size(partners))").first()[0])
+        return tiles
+
+    monkeypatch.setattr(joining, "_tiles", counted_tiles)
+    found = jaccard_join(documents(spark, crowds())).collect()
+    assert Counter(map(tuple, found)) == Counter(brute_force(crowds()))
+    assert sum(meetings) < 3 * len(crowds())
+
+
 @pytest.mark.parametrize("operator", [jaccard_join, drop_near_duplicates])
 def test_no_rows_give_no_rows(spark, operator):
     assert operator(documents(spark, [])).collect() == []
