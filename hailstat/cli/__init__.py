@@ -10,6 +10,7 @@ from hailstat.cli.options import UsageError, name_and_value
 from hailstat.operators.reports import NoReportError
 from hailstat.session import build_session
 from hailstat.sources.feeds import MissingFeedError
+from hailstat.streaming.runner import RivalStreamError
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -20,7 +21,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(f"hailstat-{arguments.command}", settings=dict(arguments.conf))
     try:
         arguments.run(spark, arguments)
-    except (UsageError, MissingFeedError) as error:
+    except (UsageError, MissingFeedError, RivalStreamError) as error:
         parser.error(str(error))
     except NoReportError as error:
         print(f"hailstat: {error}", file=sys.stderr)

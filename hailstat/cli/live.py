@@ -21,14 +21,16 @@ from hailstat.serving import store
 from hailstat.sources.feeds import Feeds
 from hailstat.sources.jdbc import Database
 from hailstat.streaming import alerting, costs, health, hygiene, ingest, live_views
+from hailstat.streaming.catch_up import start_catch_up
+from hailstat.streaming.clocks import wall_clock
 from hailstat.streaming.runner import stopping
 from hailstat.warehouse import Warehouse
 
-# Each job's name, how it is started, the feed it reads, and the settings it takes.
+# Each job's name, how it is started, the feeds it reads, and the settings it takes.
 STREAM_JOBS = {
     "speed-layer": (ingest.start_speed_layer, Feeds.telemetry, ["every"]),
     "archiver": (ingest.start_archiver, Feeds.telemetry, ["every"]),
-    "alert-watcher": (alerting.start_alert_watcher, Feeds.telemetry, ["every", "rules"]),
+    "alert-watcher": (alerting.start_alert_watcher, Feeds.telemetry, ["every", "rules", "clock"]),
     "watchdog": (alerting.start_watchdog, Feeds.telemetry, ["rules"]),
     "idle-alerts": (alerting.start_event_time_idle_alerts, Feeds.telemetry, ["every", "threshold"]),
     "deduplication": (hygiene.start_deduplication, Feeds.telemetry, ["every"]),
@@ -39,7 +41,12 @@ STREAM_JOBS = {
     "margins": (live_views.start_live_margins, Feeds.telemetry, ["every"]),
     "heartbeat": (health.start_heartbeat, Feeds.telemetry, ["every", "limit"]),
     "cost-feed": (costs.start_cost_feed, Feeds.costs, ["every"]),
-    "reconciler": (costs.start_reconciliation_on_arrival, Feeds.deliveries, ["every", "database"]),
+    "reconciler": (
+        costs.start_reconciliation_on_arrival,
+        Feeds.deliveries,
+        ["every", "database", "files_overwrite"],
+    ),
+    "catch-up": (start_catch_up, Feeds.telemetry, Feeds.costs, ["every", "database"]),
 }
 
 
@@ -65,6 +72,16 @@ def add_commands(commands: Commands) -> None:
         default=AlertRules.silence_seconds,
         help="alert when nothing arrives for longer (default: %(default)s)",
     )
+    parser.add_argument(
+        "--wall-clock",
+        action="store_true",
+        help="let alert-watcher store no-data alerts while an outage lasts; needs --every",
+    )
+    parser.add_argument(
+        "--files-overwrite",
+        action="store_true",
+        help="let reconciler withdraw a cost file's records when it is written anew",
+    )
 
     parser = add_command(commands, "day-cycle", day_cycle)
     _add_feed_options(parser)
@@ -75,6 +92,8 @@ def stream(spark: SparkSession, arguments: Namespace) -> None:
     """Run streaming jobs side by side and record their health. If one fails, all stop."""
     if {"speed-layer", "archiver"} <= set(arguments.jobs):
         raise UsageError("speed-layer does the archiver's work too; name only one of them")
+    if arguments.wall_clock and arguments.every is None:
+        raise UsageError("--wall-clock is for streams that keep running; add --every")
     warehouse = Warehouse(spark, arguments.warehouse)
     database = serving_database(spark) if arguments.publish else None
     publish = partial(store.publish_live_tables, warehouse, database) if database else None
@@ -105,11 +124,13 @@ def _started(
         "threshold": arguments.idle_seconds,
         "limit": arguments.silence_seconds,
         "database": database,
+        "clock": wall_clock(warehouse.spark) if arguments.wall_clock else None,
+        "files_overwrite": arguments.files_overwrite,
     }
     for job in arguments.jobs:
-        start, feed, wanted = STREAM_JOBS[job]
-        source = feed(_feeds(warehouse.spark, arguments))
-        yield start(source, warehouse, **{name: settings[name] for name in wanted})
+        start, *feeds, wanted = STREAM_JOBS[job]
+        sources = [feed(_feeds(warehouse.spark, arguments)) for feed in feeds]
+        yield start(*sources, warehouse, **{name: settings[name] for name in wanted})
 
 
 def _add_feed_options(parser: ArgumentParser) -> None:

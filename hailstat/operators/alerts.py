@@ -56,11 +56,18 @@ def arrival_spans(messages: DataFrame, rules: AlertRules) -> DataFrame:
     return silence.busy_spans(messages, F.unix_micros("arrived_at"), rules.first_alarm_micros)
 
 
-def silence_alerts(spans: DataFrame, rules: AlertRules) -> DataFrame:
-    """One alert for each check past the limit that falls before the next message."""
-    since = F.col("since")
+def silence_alerts(
+    spans: DataFrame, rules: AlertRules, quiet_through: int | None = None
+) -> DataFrame:
+    """One alert for each check past the limit that falls before the next message.
+
+    After the last message, checks go on through the epoch microsecond `quiet_through`, if given.
+    """
+    since, gaps = F.col("since"), silence.gaps_between(spans, rules.first_alarm_micros)
+    if quiet_through is not None:
+        gaps = gaps.union(spans.agg(F.max("last"), F.lit(quiet_through + 1)))
     checks = silence.each_step(
-        silence.gaps_between(spans, rules.first_alarm_micros),
+        gaps,
         first=since + rules.first_alarm_micros,
         last=F.col("until") - 1,
         size=rules.check_every_seconds * MICROS,

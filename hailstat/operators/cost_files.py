@@ -90,6 +90,19 @@ def named_vehicles(opened: DataFrame) -> DataFrame:
     )
 
 
+def file_versions(opened: DataFrame) -> DataFrame:
+    """One row per cost file, even an empty one: its place, its delivery and its `sim_day`."""
+    return opened.where(is_cost_file()).select(
+        "folder", "file_name", "arrived_at", "drop_id", F.col("file_day").alias("sim_day")
+    )
+
+
+def not_overwritten(booked: DataFrame, versions: DataFrame) -> DataFrame:
+    """The records that stem from the last of the `file_versions` with their folder and name."""
+    standing = last_per(versions, ["folder", "file_name"], ["arrived_at", "drop_id"])
+    return booked.join(standing.select("drop_id"), "drop_id", "left_semi")
+
+
 def current_file_costs(booked: DataFrame) -> DataFrame:
     """The record delivered last for each vehicle and day."""
     return last_per(booked, VEHICLE_DAY, DELIVERY_ORDER)

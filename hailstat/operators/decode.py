@@ -41,20 +41,22 @@ def timed_events(messages: DataFrame, *fields: str) -> DataFrame:
     return events(messages, "timestamp", *fields).where(has_time())
 
 
-def screen_telemetry(messages: DataFrame) -> DataFrame:
+def screen_telemetry(messages: DataFrame, needs_day: bool = False) -> DataFrame:
     """Decode messages and give each faulty one its gravest `reason`.
 
-    A message is `rejected` if it names no vehicle; lesser faults only leave fields null. Sound
-    messages lose their payload, which keeps a cached batch small.
+    A message is `rejected` if it names no vehicle or, for a job that `needs_day`, no day; lesser
+    faults only leave fields null. Sound messages lose their payload, which keeps a cached batch
+    small.
     """
-    no_vehicle = F.col("vehicle_id").isNull()
+    no_vehicle, no_day = F.col("vehicle_id").isNull(), F.col("sim_day").isNull() & needs_day
     reason = (
         _unreadable()
         .when(no_vehicle, "no_vehicle")
+        .when(no_day, "no_day")
         .when(F.col("mistyped"), "wrong_type")
         .when(F.col("timestamp").isNull(), "no_timestamp")
     )
-    return _screen(messages, EVENT_PAYLOAD, reason, rejected=no_vehicle)
+    return _screen(messages, EVENT_PAYLOAD, reason, rejected=no_vehicle | no_day)
 
 
 def screen_costs(messages: DataFrame) -> DataFrame:

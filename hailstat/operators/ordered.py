@@ -45,6 +45,11 @@ def running_max(value: ColumnOrName) -> Running:
     return Running(column(value), F.max, F.greatest)
 
 
+def running_min(value: ColumnOrName) -> Running:
+    """The least non-null `value` so far."""
+    return Running(column(value), F.min, F.least)
+
+
 def in_order(
     rows: DataFrame,
     by: Sequence[str],

@@ -17,10 +17,14 @@ from hailstat.schemas import VEHICLE_DAY
 BILLED = ("fuel_cost", "maintenance_cost")
 
 
-def reconcile(telemetry: DataFrame, costs: DataFrame) -> DataFrame:
-    """Profit or loss of every vehicle-day with reports or current `costs`; a missing side is 0."""
-    fares = telemetry.where(has_vehicle_day()).groupBy(*VEHICLE_DAY)
-    return _settle(_with_costs(fares.agg(exact_sum("fare").alias("total_fare")), costs))
+def reconcile(telemetry: DataFrame, costs: DataFrame, *keep: str) -> DataFrame:
+    """Profit or loss of every vehicle-day with reports or current `costs`; a missing side is 0.
+
+    `keep` names further columns of `costs` to pass on.
+    """
+    reports = telemetry.where(has_vehicle_day()).groupBy(*VEHICLE_DAY)
+    fares = reports.agg(exact_sum("fare").alias("total_fare"))
+    return _settle(_with_costs(fares, costs, *keep), *keep)
 
 
 def reconcile_loaded(telemetry: DataFrame, loaded: DataFrame, day: int | None = None) -> DataFrame:
@@ -157,8 +161,8 @@ def landing_check(profitability: DataFrame, expected: DataFrame) -> DataFrame:
     )
 
 
-def _with_costs(fares: DataFrame, costs: DataFrame) -> DataFrame:
-    return fares.join(costs.select(*VEHICLE_DAY, *BILLED), list(VEHICLE_DAY), "full")
+def _with_costs(fares: DataFrame, costs: DataFrame, *keep: str) -> DataFrame:
+    return fares.join(costs.select(*VEHICLE_DAY, *BILLED, *keep), list(VEHICLE_DAY), "full")
 
 
 def _settle(rows: DataFrame, *keep: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Queries on vehicles that stand idle and on a feed that falls silent."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hailstat.functions.events import has_time
 from hailstat.operators import alerts, idle, reports, silence
@@ -8,7 +9,7 @@ from hailstat.operators.alerts import AlertRules
 from hailstat.schemas import EVENT_ORDER
 from hailstat.sources.dataset import read_for_parsing, read_table, stream_table
 from hailstat.streaming import alerting
-from hailstat.tables import ALERTS, EVENT_TIME_IDLE_ALERTS, WATCHDOG_ALERTS
+from hailstat.tables import ALERTS, EVENT_TIME_IDLE_ALERTS, WATCHDOG_ALERTS, WATCHER_JOURNAL
 from hailstat.warehouse import Warehouse
 
 
@@ -25,6 +26,26 @@ def alert_watcher(
     return ALERTS.read(warehouse)
 
 
+def ongoing_outage_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    rules: AlertRules = AlertRules(),
+    watch_seconds: float = 120,
+    wall_clock: bool = False,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Run the alert job with a clock, so that its table shows an outage that is still `ongoing`.
+
+    On a recorded feed, the clock follows the arrivals and then runs on for `watch_seconds`, without
+    any waiting. With `wall_clock`, the feed is taken to be live and is really watched that long.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    watch = alerting.watch_live_feed if wall_clock else alerting.watch_recorded_feed
+    watch(stream_table(spark, data_dir, "telemetry_messages"), warehouse, rules, watch_seconds)
+    ongoing = F.unix_micros("created_at") > F.lit(WATCHER_JOURNAL.newest_micros(warehouse))
+    return ALERTS.read(warehouse).drop("detail").withColumn("ongoing", ongoing)
+
+
 def idle_alerts_stream(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -23,6 +23,15 @@ FROM checks WHERE silent > 30000000
 
 ALERT_FEED = ALERT_WATCHER
 
+ONGOING_OUTAGE_ALERTS = f"""
+SELECT rule, vehicle_id, created_at, seconds, false AS ongoing FROM ({ALERT_WATCHER})
+UNION ALL
+SELECT 'no_data', 'system', make_timestamp(heard + silent * 1000000), silent::DOUBLE, true
+FROM (SELECT max(epoch_us(arrived_at)) AS heard FROM telemetry_messages),
+    generate_series(35, 120, 6) AS checks(silent)
+WHERE heard IS NOT NULL
+"""
+
 NO_DATA_ALERTS = f"""
 SELECT make_timestamp(heard) AS silent_since, make_timestamp(heard + pause) AS resumed_at,
     pause / 1e6 AS silent_seconds, len(range(35000000, pause, 6000000)) AS alerts

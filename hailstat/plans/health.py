@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hailstat.functions.clock import STALENESS_BUDGET_SECONDS
 from hailstat.functions.events import has_vehicle_day
 from hailstat.jobs.derived import load_logs
-from hailstat.operators import cost_files, days, decode, ingestion, logs, sketches
+from hailstat.operators import cost_files, days, decode, ingestion, logs, readers, sketches
 from hailstat.schemas import EVENT
 from hailstat.sources.dataset import read_for_parsing, read_table, stream_table
 from hailstat.streaming import health, ingest, live_views
@@ -52,6 +53,15 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.commit_lag(commits, read_table(spark, data_dir, "telemetry_messages"))
 
 
+def consumer_lag_incidents(
+    spark: SparkSession, data_dir: str, allowed_wait: float = STALENESS_BUDGET_SECONDS
+) -> DataFrame:
+    """Each period in which a reader left messages unread too long, even if it stopped for good."""
+    commits = read_table(spark, data_dir, "consumer_commits")
+    messages = read_table(spark, data_dir, "telemetry_messages")
+    return readers.lag_incidents(commits, messages, allowed_wait)
+
+
 def ingest_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old events are when they arrive, per hour and zone, against the one-minute budget."""
     return ingestion.delay_quantiles(decode.timed_events(_messages(spark, data_dir), "zone"))

@@ -60,6 +60,32 @@ SELECT commit_id, consumer_group, partition_id, {utc("committed_at")} AS committ
 FROM known
 """
 
+CONSUMER_LAG_INCIDENTS = """
+WITH watch AS (
+    SELECT greatest((SELECT max(epoch_us(committed_at)) FROM consumer_commits),
+                    (SELECT max(epoch_us(arrived_at)) FROM telemetry_messages)) AS watch_end),
+positions AS (
+    SELECT consumer_group, partition_id, epoch_us(committed_at) AS since,
+        lead(epoch_us(committed_at)) OVER (
+            PARTITION BY consumer_group, partition_id ORDER BY committed_at, commit_id) AS until,
+        (SELECT min(epoch_us(arrived_at)) FROM telemetry_messages AS m
+         WHERE m.partition_id = c.partition_id AND msg_offset >= next_offset) AS oldest
+    FROM consumer_commits AS c),
+behind AS (
+    SELECT *, greatest(since, oldest + 60000000) AS began,
+        lag(until) OVER (PARTITION BY consumer_group, partition_id ORDER BY since) AS last_until
+    FROM positions, watch
+    WHERE oldest IS NOT NULL AND began < coalesce(until, watch_end + 1)),
+numbered AS (
+    SELECT *, sum((began IS DISTINCT FROM last_until)::INTEGER) OVER (
+        PARTITION BY consumer_group, partition_id ORDER BY since) AS incident
+    FROM behind)
+SELECT consumer_group, partition_id, make_timestamp(min(began)) AS started_at,
+    make_timestamp(last(until ORDER BY since)) AS ended_at,
+    max(coalesce(until, watch_end) - oldest) // 1000 AS worst_wait_ms
+FROM numbered GROUP BY consumer_group, partition_id, incident
+"""
+
 SPEED_BATCH_DRIFT = f"""
 WITH {MESSAGES},
 views AS (

@@ -3,17 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hailstat.functions.clock import CLOCK_ORIGIN, DAY
 from hailstat.functions.events import has_vehicle_day
 from hailstat.jobs import reconciliation
-from hailstat.jobs.costs import refresh_current_costs
+from hailstat.jobs.archive import import_archive
+from hailstat.jobs.costs import import_costs, refresh_current_costs
 from hailstat.models import loss_risk
-from hailstat.operators import cost_files, decode, profitability, reports, trends
+from hailstat.operators import audit, cost_files, decode, profitability, reports, trends
 from hailstat.operators.costs import as_loaded, current_costs
 from hailstat.operators.days import newest_day, on_day
 from hailstat.sources.dataset import read_for_parsing, read_table, stream_table
+from hailstat.streaming import catch_up, live_views
 from hailstat.streaming import costs as cost_streams
-from hailstat.streaming import live_views
-from hailstat.tables import ARCHIVE, LIVE_MARGINS, OUTPUT_CHECKS, PROFITABILITY
+from hailstat.tables import (
+    ARCHIVE,
+    CURRENT_COSTS,
+    LIVE_MARGINS,
+    OUTPUT_CHECKS,
+    PROFITABILITY,
+    TRACED_PROFITABILITY,
+)
 from hailstat.warehouse import Warehouse
 
 
@@ -42,10 +51,39 @@ def reconcile_on_arrival(
 ) -> DataFrame:
     """Stream the cost deliveries, reconciling each day they touch, and return the table."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    cost_streams.start_reconciliation_on_arrival(
-        stream_table(spark, data_dir, "cost_drops"),
+    _reconcile_deliveries(warehouse, data_dir, files_overwrite=False)
+    return PROFITABILITY.read(warehouse)
+
+
+def reconcile_rewritten_files(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Stream cost files that are overwritten in place, counting only each one's last good version.
+
+    Every result names the delivery that its costs come from.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    _reconcile_deliveries(warehouse, data_dir, files_overwrite=True)
+    return TRACED_PROFITABILITY.read(warehouse)
+
+
+def profitability_catch_up(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Stream late fares and cost corrections into the report, and return the whole table.
+
+    A warehouse that lacks an archive or costs first takes over those of the dataset.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    telemetry, loaded = _inputs(spark, data_dir)
+    if ARCHIVE.read(warehouse).isEmpty():
+        import_archive(warehouse, telemetry)
+    if CURRENT_COSTS.read(warehouse).isEmpty():
+        import_costs(warehouse, loaded)
+    catch_up.start_catch_up(
+        stream_table(spark, data_dir, "telemetry_messages"),
+        stream_table(spark, data_dir, "cost_messages"),
         warehouse,
-        read_archive=lambda *_: ARCHIVE.batches(Warehouse(spark, data_dir)),
     ).awaitTermination()
     return PROFITABILITY.read(warehouse)
 
@@ -73,6 +111,15 @@ def profitability_restatement(
     return profitability.changed_results(corrected)
 
 
+def profitability_audit(
+    spark: SparkSession, data_dir: str, origin: float = CLOCK_ORIGIN, day_seconds: float = DAY
+) -> DataFrame:
+    """What repeated and misdated events add to each result, and whose verdict they turn."""
+    telemetry, loaded = _inputs(spark, data_dir)
+    costs = current_costs(loaded, *profitability.BILLED)
+    return audit.audit_results(telemetry, costs, origin, day_seconds)
+
+
 def output_check(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -182,6 +229,16 @@ def _results(spark: SparkSession, data_dir: str, day: int | None = None) -> Data
     return profitability.reconcile_loaded(*_inputs(spark, data_dir), day)
 
 
+def _reconcile_deliveries(warehouse: Warehouse, data_dir: str, files_overwrite: bool) -> None:
+    """Work off the dataset's cost files against its archive, which is read where it lies."""
+    cost_streams.start_reconciliation_on_arrival(
+        stream_table(warehouse.spark, data_dir, "cost_drops"),
+        warehouse,
+        read_archive=lambda *_: ARCHIVE.batches(Warehouse(warehouse.spark, data_dir)),
+        files_overwrite=files_overwrite,
+    ).awaitTermination()
+
+
 def _booked_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day of every input row that reaches the report, found without reconciling."""
     telemetry, loaded = (rows.where(has_vehicle_day()) for rows in _inputs(spark, data_dir))

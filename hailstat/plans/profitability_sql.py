@@ -3,6 +3,7 @@
 from hailstat.plans.shared_sql import (
     BOOKABLE,
     COST_FILES,
+    EVENT_FIELDS,
     LAST_ARRIVAL_FIRST,
     LOADED_COSTS,
     MESSAGES,
@@ -33,6 +34,38 @@ WITH {_FILE_RESULTS}
 SELECT {_REPORT}, sim_day FROM results WHERE sim_day IN (SELECT file_day FROM cost_files)
 """
 
+RECONCILE_REWRITTEN_FILES = f"""
+WITH {COST_FILES},
+standing AS (
+    SELECT drop_id FROM cost_files
+    QUALIFY row_number() OVER (
+        PARTITION BY folder, file_name ORDER BY arrived_at DESC, drop_id DESC) = 1),
+standing_costs AS (
+    SELECT vehicle_id, file_day AS sim_day, fuel_cost, maintenance_cost, drop_id
+    FROM file_records WHERE vehicle_id IS NOT NULL AND drop_id IN (FROM standing)
+    QUALIFY row_number() OVER (PARTITION BY vehicle_id, file_day
+                               ORDER BY arrived_at DESC, drop_id DESC, record_no DESC) = 1),
+{results("raw_telemetry", "standing_costs")}
+SELECT {_REPORT}, sim_day, drop_id
+FROM results LEFT JOIN standing_costs USING (vehicle_id, sim_day)
+WHERE sim_day IN (SELECT file_day FROM cost_files)
+"""
+
+PROFITABILITY_CATCH_UP = f"""
+WITH {MESSAGES}, {LOADED_COSTS}, {TOPIC_COSTS},
+merged AS (
+    SELECT {EVENT_FIELDS} FROM raw_telemetry
+    UNION ALL
+    (SELECT {EVENT_FIELDS} FROM live EXCEPT SELECT {EVENT_FIELDS} FROM raw_telemetry)),
+corrected AS (
+    SELECT vehicle_id, sim_day, fuel_cost, maintenance_cost FROM topic_costs
+    UNION ALL
+    SELECT vehicle_id, sim_day, fuel_cost, maintenance_cost
+    FROM loaded_costs ANTI JOIN topic_costs USING (vehicle_id, sim_day)),
+{results("merged", "corrected")}
+SELECT {_REPORT}, sim_day FROM results
+"""
+
 FULL_DAY_CYCLE = f"""
 WITH {MESSAGES}, {TOPIC_COSTS}, {results("live", "topic_costs")}
 SELECT {_REPORT}, sim_day FROM results WHERE sim_day = (SELECT max(sim_day) FROM topic_costs)
@@ -49,6 +82,33 @@ SELECT vehicle_id, sim_day, net::DOUBLE AS old_net, corrected::DOUBLE AS new_net
 FROM restated WHERE corrected IS DISTINCT FROM net
 """
 
+PROFITABILITY_AUDIT = f"""
+WITH {_RESULTS},
+judged AS (
+    SELECT vehicle_id, sim_day, {money("fare")} AS amount,
+        id > min(id) OVER (PARTITION BY {EVENT_FIELDS}) AS is_repeat,
+        TRY_CAST(floor((timestamp - 1740960000) / 86400) AS INTEGER) AS clock_day
+    FROM raw_telemetry),
+moving AS (
+    SELECT * FROM judged
+    WHERE NOT is_repeat AND clock_day IS NOT NULL AND (sim_day IS NULL OR sim_day < clock_day)),
+repeats AS (
+    SELECT vehicle_id, sim_day, sum(amount) AS twice FROM judged WHERE is_repeat GROUP BY ALL),
+gains AS (SELECT vehicle_id, clock_day AS sim_day, sum(amount) AS gained FROM moving GROUP BY 1, 2),
+losses AS (SELECT vehicle_id, sim_day, sum(amount) AS lost FROM moving GROUP BY ALL),
+audited AS (
+    SELECT vehicle_id, sim_day, coalesce(net, 0) AS published, coalesce(twice, 0) AS repeated,
+        coalesce(gained, 0) - coalesce(lost, 0) AS moved, published - repeated + moved AS sound
+    FROM results
+    FULL JOIN gains USING (vehicle_id, sim_day)
+    LEFT JOIN losses USING (vehicle_id, sim_day)
+    LEFT JOIN repeats USING (vehicle_id, sim_day))
+SELECT vehicle_id, sim_day, published::DOUBLE AS published_net, repeated::DOUBLE AS repeated_fare,
+    moved::DOUBLE AS moved_fare, sound::DOUBLE AS audited_net,
+    (published < 0) <> (sound < 0) AS flag_changed
+FROM audited WHERE {BOOKABLE}
+"""
+
 OUTPUT_CHECK = f"""
 WITH {_RESULTS}, {COST_FILES},
 missing AS (SELECT * FROM file_costs ANTI JOIN results USING (vehicle_id, sim_day)),

@@ -2,6 +2,7 @@
 
 import logging
 import time
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ from hailstat.functions.events import has_time
 from hailstat.operators import alerts, decode, idle
 from hailstat.operators.alerts import AlertRules
 from hailstat.schemas import ARRIVAL_ORDER, LIVE_EVENT_ORDER
-from hailstat.session import alongside, cached
-from hailstat.streaming.ordering import unsettled_stretch
-from hailstat.streaming.runner import start_stream, ticks
+from hailstat.session import alongside, cached, one_row
+from hailstat.streaming import clocks
+from hailstat.streaming.ordering import Stretch, unsettled_stretch
+from hailstat.streaming.runner import start_stream, stopping, ticks
 from hailstat.tables import (
     ALERTS,
     EVENT_TIME_IDLE_ALERTS,
@@ -32,6 +34,7 @@ ALERT_LOG = "alert_log"
 _OPEN_EPISODE = {"vehicle_id": "string", "idle_since": "double", "alerted": "boolean"}
 WATCHED_EPISODES = CarryOver("carry/watched_episodes", _OPEN_EPISODE)
 SETTLED_EPISODES = CarryOver("carry/settled_episodes", _OPEN_EPISODE)
+QUIET_THROUGH = CarryOver("carry/quiet_through", {"micros": "bigint"})
 
 
 def start_alert_watcher(
@@ -39,16 +42,19 @@ def start_alert_watcher(
     warehouse: Warehouse,
     every: str | None = None,
     rules: AlertRules = AlertRules(),
+    clock: DataFrame | None = None,
 ) -> StreamingQuery:
     """Apply both alert rules in arrival order, writing each alert to one table and to a log.
 
-    Silence is judged by arrival times, so a replay gives the same alerts, but they are written only
-    once the next message has come. `start_watchdog` speaks up during the outage itself. An alert
-    that a lagging partition proves wrong is taken back from the table; the log keeps it.
+    Silence is judged by arrival times, so a replay gives the same alerts. They are written once the
+    next message has come or, given one of the `clocks`, as soon as that has passed their time. An
+    alert that a lagging partition proves wrong is taken back from the table; the log keeps it.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with unsettled_stretch(warehouse, WATCHER_JOURNAL, batch, batch_id) as stretch:
+        heard = batch if clock is None else batch.where(F.isnull("clock_time")).drop("clock_time")
+        with unsettled_stretch(warehouse, WATCHER_JOURNAL, heard, batch_id) as stretch:
+            quiet_through = None if clock is None else _quiet_through(stretch, batch)
             followed = idle.follow_episodes(
                 stretch.resumed(WATCHED_EPISODES),
                 stretch.messages().where(F.isnotnull("vehicle_id") & has_time()),
@@ -56,7 +62,7 @@ def start_alert_watcher(
                 rules.idle_seconds,
             )
             spans = alerts.arrival_spans(stretch.all_vehicles(), rules)
-            silences = alerts.silence_alerts(spans, rules)
+            silences = alerts.silence_alerts(spans, rules, quiet_through)
             raised = alerts.idle_alerts(idle.new_overruns(followed)).unionByName(silences)
             still_open = idle.open_episodes(followed, lambda it: stretch.settles(it.arrived_at))
             with (
@@ -68,7 +74,32 @@ def start_alert_watcher(
                 _write_warnings(warehouse, new, batch_id)
 
     decoded = decode.with_fields(messages, "timestamp", "status")
-    return start_stream("alert_watcher", decoded, warehouse, handle, every)
+    if clock is None:
+        return start_stream("alert_watcher", decoded, warehouse, handle, every)
+    with_readings = decoded.unionByName(clock, allowMissingColumns=True)
+    return start_stream("clocked_watcher", with_readings, warehouse, handle, every)
+
+
+def watch_recorded_feed(
+    messages: DataFrame, warehouse: Warehouse, rules: AlertRules, seconds: float
+) -> None:
+    """Work off `messages`, then let the clock run on for `seconds` after the last, at once."""
+    clock = clocks.ReplayClock(warehouse)
+    start = partial(start_alert_watcher, messages, warehouse, rules=rules, clock=clock.readings())
+    start().awaitTermination()
+    last_arrival = WATCHER_JOURNAL.newest_micros(warehouse)
+    if last_arrival is not None:
+        clock.set(last_arrival + round(seconds * MICROS))
+        start().awaitTermination()
+
+
+def watch_live_feed(
+    messages: DataFrame, warehouse: Warehouse, rules: AlertRules, seconds: float
+) -> None:
+    """Follow `messages` by the wall clock for `seconds`, with a micro-batch for every check."""
+    every, clock = f"{rules.check_every_seconds} seconds", clocks.wall_clock(warehouse.spark)
+    with stopping([start_alert_watcher(messages, warehouse, every, rules, clock)]) as (watcher,):
+        watcher.awaitTermination(seconds)
 
 
 def start_event_time_idle_alerts(
@@ -154,6 +185,21 @@ def watch_until_alert(
         watchdog.stop()
 
 
+def _quiet_through(stretch: Stretch, readings: DataFrame) -> int | None:
+    """The latest time at which a batch found no message waiting, in epoch microseconds.
+
+    Other readings don't count: while a backlog is worked off, the clock is far ahead of the last
+    message read, and yet the feed isn't silent.
+    """
+    latest = QUIET_THROUGH.load(stretch.warehouse, stretch.batch_id)
+    if stretch.batch.isEmpty():
+        latest = latest.union(readings.select(F.unix_micros("clock_time")))
+    micros = latest.agg(F.max("micros")).first()[0]
+    reading = one_row(stretch.warehouse.spark, micros=micros)
+    QUIET_THROUGH.save(stretch.warehouse, reading, stretch.batch_id)
+    return micros
+
+
 def _write_warnings(warehouse: Warehouse, raised: DataFrame, batch_id: int) -> None:
     """Write the log lines from the executors; a fleet-wide standstill can raise very many."""
     lines = alerts.warning_lines(raised, "alert_watcher").withColumn("batch_id", F.lit(batch_id))

@@ -24,7 +24,9 @@ from hailstat.tables import (
     COST_RECORDS,
     CURRENT_COSTS,
     FILE_COST_RECORDS,
+    FILE_VERSIONS,
     PROFITABILITY,
+    TRACED_PROFITABILITY,
     UNUSABLE_DELIVERIES,
 )
 from hailstat.warehouse import Warehouse
@@ -39,14 +41,20 @@ def start_cost_feed(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), COST_QUARANTINE.writing(warehouse, decode.faulty(batch), batch_id):
-            records = as_loaded(decode.accepted(batch))
-            COST_RECORDS.write_batch(warehouse, records, batch_id)
-            update_current_costs(warehouse, records, batch_id)
+        with cached(batch):
+            store_cost_messages(warehouse, batch, batch_id)
 
     return start_stream("cost_feed", decode.screen_costs(messages), warehouse, handle, every)
 
 
+def store_cost_messages(warehouse: Warehouse, screened: DataFrame, batch_id: int) -> None:
+    """Do the cost feed's work on one batch of `screened` messages, which should be cached."""
+    with COST_QUARANTINE.writing(warehouse, decode.faulty(screened), batch_id):
+        records = as_loaded(decode.accepted(screened))
+        COST_RECORDS.write_batch(warehouse, records, batch_id)
+        update_current_costs(warehouse, records, batch_id)
+
+
 def start_drop_collector(drop_folder: str, warehouse: Warehouse, every: str) -> StreamingQuery:
     """Run `collect_deliveries` at every trigger, to find new and changed files."""
 
@@ -62,24 +70,35 @@ def start_reconciliation_on_arrival(
     every: str | None = None,
     read_archive: Callable[[Warehouse, Sequence[int]], DataFrame] = ARCHIVE.batches,
     database: Database | None = None,
+    files_overwrite: bool = False,
 ) -> StreamingQuery:
     """Whenever cost files arrive, reconcile their days again with all files seen so far.
 
     The checkpoint remembers which files are done, so no scheduler or sensor is needed. Fares come
     from stored totals, to which each batch adds the telemetry that has been archived since. Given a
     `database`, the days are published there too.
+
+    A file that comes again under its name corrects just the vehicles that it lists. With
+    `files_overwrite`, it withdraws all records of its earlier versions. An unusable version, such
+    as one caught half written, is set aside and withdraws nothing.
     """
 
     def handle(opened: DataFrame, batch_id: int) -> None:
         unusable, booked = cost_files.unusable(opened), cost_files.booked_records(opened)
         with cached(opened), UNUSABLE_DELIVERIES.writing(warehouse, unusable, batch_id):
             touched = cost_files.file_days(opened).distinct()
-            with FILE_COST_RECORDS.writing(warehouse, booked, batch_id):
+            with (
+                FILE_COST_RECORDS.writing(warehouse, booked, batch_id),
+                FILE_VERSIONS.writing(warehouse, cost_files.file_versions(opened), batch_id),
+            ):
                 days = [day for (day,) in touched.collect()]
                 fares = current_fares(warehouse, read_archive(warehouse, days), days)
             records = FILE_COST_RECORDS.batches(warehouse, days).drop("batch_id")
-            results = reconcile(fares, cost_files.current_file_costs(records))
-            PROFITABILITY.replace_days(warehouse, results, days)
+            if files_overwrite:
+                versions = FILE_VERSIONS.batches(warehouse, days)
+                records = cost_files.not_overwritten(records, versions)
+            results = reconcile(fares, cost_files.current_file_costs(records), "drop_id")
+            TRACED_PROFITABILITY.replace_days(warehouse, results, days)
 
             expected = records.select(*VEHICLE_DAY).unionByName(touched, allowMissingColumns=True)
             check_output(warehouse, PROFITABILITY.read(warehouse).where(is_on_any(days)), expected)

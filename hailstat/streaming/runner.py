@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from hailstat.sources.files import path_exists
 from hailstat.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -20,6 +21,20 @@ STREAM_DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# Pairs of streams that store numbered batches in the same tables.
+_RIVALS = ({"catch_up", "ingest"}, {"catch_up", "cost_feed"}, {"alert_watcher", "clocked_watcher"})
+
+
+class RivalStreamError(ValueError):
+    """A stream would overwrite the batches that another has stored in the warehouse."""
+
+
+def refuse_rivals(name: str, warehouse: Warehouse) -> None:
+    """Raise if a stream has run in the warehouse whose batches the stream `name` would replace."""
+    for (rival,) in (pair - {name} for pair in _RIVALS if name in pair):
+        if path_exists(warehouse.spark, warehouse.checkpoint(rival)):
+            raise RivalStreamError(f"{name} can't share the warehouse in which {rival} has run")
+
 
 def start_stream(
     name: str, rows: DataFrame, warehouse: Warehouse, handle: BatchHandler, every: str | None
@@ -30,6 +45,7 @@ def start_stream(
     works off what the source holds and ends. Either way it resumes from the warehouse's checkpoint,
     and after a failure `handle` gets the same batch again, so it must be safe to repeat.
     """
+    refuse_rivals(name, warehouse)
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = (
         rows.writeStream.queryName(f"{name}@{warehouse.root}")

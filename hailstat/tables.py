@@ -155,6 +155,18 @@ FILE_COST_RECORDS = AppendTable(
     partition_by=("sim_day",),
     sparse=True,
 )
+FILE_VERSIONS = AppendTable(
+    "file_versions",
+    {
+        "folder": "string",
+        "file_name": "string",
+        "arrived_at": "timestamp",
+        "drop_id": "bigint",
+        "sim_day": "int",
+    },
+    partition_by=("sim_day",),
+    sparse=True,
+)
 CURRENT_COSTS = PatchedDailyTable(
     "current_costs",
     {
@@ -194,6 +206,10 @@ PROFITABILITY = DailyTable(
         "sim_day": "int",
     },
 )
+# The same table with the delivery that each row's costs come from, if they came by file.
+TRACED_PROFITABILITY = DailyTable(
+    PROFITABILITY.name, {**PROFITABILITY.columns, "drop_id": "bigint"}
+)
 # Each day also has a row without a vehicle, which says what of the archive is `counted`.
 FARE_TOTALS = DailyTable(
     "fare_totals",
@@ -310,6 +326,7 @@ LIVE_TABLES = (
     STRAGGLERS,
     COST_RECORDS,
     FILE_COST_RECORDS,
+    FILE_VERSIONS,
     CURRENT_COSTS.patches,
     EXPECTED_COSTS,
     ALERTS,

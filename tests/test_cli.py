@@ -61,7 +61,7 @@ def test_live_jobs_feed_the_dashboard_and_the_database(run, fleet, serving):
 
 def test_all_other_streams_run_side_by_side(run, fleet, warehouse):
     tested_alone = {"speed-layer", "alert-watcher", "vehicle-state", "reconciler", "watchdog"}
-    jobs = sorted(STREAM_JOBS.keys() - tested_alone)
+    jobs = sorted(STREAM_JOBS.keys() - tested_alone - {"catch-up"})
     run("stream", *jobs, "--dataset", fleet)
     assert tables.STREAM_HEALTH.read(warehouse).where("input_rows > 0").count() == len(jobs)
 

@@ -52,7 +52,10 @@ STREAMS = [
     *(name for name in QUERIES if name.endswith("_stream")),
     "speed_layer",
     "alert_watcher",
+    "ongoing_outage_alerts",
     "reconcile_on_arrival",
+    "reconcile_rewritten_files",
+    "profitability_catch_up",
     "full_day_cycle",
 ]
 POWER_CUT = ContextVar("power_cut", default=False)
