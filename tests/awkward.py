@@ -178,7 +178,10 @@ def _deliveries(draw: random.Random) -> list[dict]:
         (10, " [ ] "),
         (11, "[{}]"),
     ]
-    return [delivery(draw.randrange(9), *file, draw.choice(["a", "A", "b"])) for file in files]
+    return [
+        delivery(draw.randrange(9), *file, draw.choice(["a", "A", "b"])) | {"drop_id": number}
+        for number, file in enumerate(files)
+    ]
 
 
 def _commits(draw: random.Random, messages: list[dict]) -> list[dict]:

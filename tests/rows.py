@@ -90,6 +90,17 @@ def delivery(arrival: float, name: int | str, content: list | str, folder: str =
     }
 
 
+def commit(seconds: float, next_offset: int, group: str) -> dict:
+    """A reader's saved position; ids rise in the order in which commits are made."""
+    return {
+        "commit_id": next(_serial),
+        "consumer_group": group,
+        "partition_id": 0,
+        "next_offset": next_offset,
+        "committed_at": at(seconds),
+    }
+
+
 def zone(name: str, lat: float = 31.24, lon: float = -41.62) -> dict:
     """A service zone."""
     return {"zone": name, "centre_lat": lat, "centre_lon": lon}

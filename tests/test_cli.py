@@ -66,6 +66,24 @@ def test_all_other_streams_run_side_by_side(run, fleet, warehouse):
     assert tables.STREAM_HEALTH.read(warehouse).where("input_rows > 0").count() == len(jobs)
 
 
+def test_catching_up_publishes_the_report_and_keeps_the_archiver_out(run, fleet, serving):
+    run("import", "--dataset", fleet)
+    run("stream", "catch-up", "--dataset", fleet, "--publish")
+    published = serving.query("SELECT * FROM vehicle_profitability")
+    assert_rows(published.select("sim_day", "net_profit"), [(0, -4.0), (1, 17.5)])
+    with pytest.raises(SystemExit, match="2"):
+        run("stream", "archiver", "--dataset", fleet)
+
+
+def test_a_file_overwritten_in_the_drop_folder_withdraws_its_records(run, tmp_path):
+    drops = tmp_path / "drops"
+    for arrival, vehicles in enumerate(["ab", "b"]):
+        records = [cost(1.0, vehicle_id=name) for name in vehicles]
+        drop_file(drops / "north" / "costs_day_0.json", records, arrival)
+        run("stream", "reconciler", "--drop-folder", drops, "--files-overwrite")
+        assert [row["vehicle_id"] for row in run("show", "report")] == list(vehicles)
+
+
 def test_a_backlog_is_worked_off_in_batches(run, dataset, warehouse):
     data_dir = dataset(telemetry_messages=[message(0, event(0))])
     add_file(data_dir, "telemetry_messages", [message(1, event(1)), message(2, event(2))])
