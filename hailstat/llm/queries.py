@@ -71,7 +71,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(of_kind).cast("bigint").alias(f"n_{kind}")
 
     known_shapes = F.filter("secrets", lambda it: it.kind != "random")
-    return scan_secrets(_texts(spark, data_dir)).select(
+    return scan_secrets(_texts(spark, data_dir), whole_assignments=True).select(
         "doc_id",
         *map(count_of, ("assign", "access", "hex")),
         F.sha2(listed(known_shapes), 256).alias("base_sha256"),

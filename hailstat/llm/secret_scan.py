@@ -31,12 +31,15 @@ _LEVELS_PER_DECADE = 20
 _DEEPEST_LEVEL = 200
 
 
-def scan_secrets(docs: DataFrame, miss_rate: float = 0.01, min_bits: int = 80) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, miss_rate: float = 0.01, min_bits: int = 80, whole_assignments: bool = False
+) -> DataFrame:
     """Add `secrets`, each whole text's findings by start: their `kind`, `start` and `end`.
 
-    Places are in code points from 0, with the end excluded; an assignment's span is its value.
-    Findings of different kinds may overlap. Tokens that could hold `min_bits` are tested, and at
-    most the share `miss_rate` of those that pass as ordinary text is expected to be random.
+    Places are in code points from 0, with the end excluded; an assignment's span is its value, or
+    with `whole_assignments` its name, sign and value. Findings of different kinds may overlap.
+    Tokens that could hold `min_bits` are tested, and at most the share `miss_rate` of those that
+    pass as ordinary text is expected to be random.
 
     Null and empty texts have no findings. Only `text` is read. A token counts once however often
     it or its row is repeated, and no rows give no rows.
@@ -50,12 +53,16 @@ def scan_secrets(docs: DataFrame, miss_rate: float = 0.01, min_bits: int = 80) -
             lambda it: it.level < F.coalesce(dismissed_from[it.stratum], F.lit(_DEEPEST_LEVEL)),
         )
 
-    values = F.transform(
-        _matches(text, ASSIGNMENT),
-        lambda it: it.withField("value", F.regexp_extract(it.value, ASSIGNMENT, 2)),
+    def assigned(match: Column) -> Column:
+        return F.regexp_extract(match.value, ASSIGNMENT, 2)
+
+    assignments = F.filter(
+        _matches(text, ASSIGNMENT), lambda it: F.length(assigned(it)) >= MIN_ASSIGNED_CHARS
     )
+    if not whole_assignments:
+        assignments = F.transform(assignments, lambda it: it.withField("value", assigned(it)))
     matches = {
-        "assign": F.filter(values, lambda it: F.length(it.value) >= MIN_ASSIGNED_CHARS),
+        "assign": assignments,
         "access": _matches(text, ACCESS_KEY),
         "hex": _matches(text, HEX_STRING),
         "random": F.filter(_matches(text, CANDIDATE), looks_random),

@@ -1,5 +1,6 @@
 """The secret scan. Every key and password here is made up for the tests."""
 
+import hashlib
 import math
 import random
 import re
@@ -8,8 +9,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from hailstat.llm.queries import secret_findings
 from hailstat.llm.randomness import ENCODINGS, alphabet_of, battery, randomness
 from hailstat.llm.secret_scan import KINDS, redacted, scan_secrets
+from hailstat.sources.dataset import table_path
 from tests.llm.samples import documents, odd_documents, passed_through, with_clashing_columns
 
 # Each kind's pattern, the group that is the secret, and its least length.
@@ -78,6 +81,23 @@ def test_known_shapes_are_found_where_the_patterns_match(spark):
         assert known == by_pattern(row["text"] or "")
 
 
+def test_the_report_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = [
+        ("😀 Token = 'abcdefghijkl'", (1, 0, 0), "assign:2:23"),
+        ("password = abcdefghijk", (0, 0, 0), ""),
+        ("api_key:0123456789abcdef", (1, 0, 1), "assign:0:24,hex:8:24"),
+        (f"my secret: AKIA{'Z' * 14}", (1, 1, 0), "assign:3:29,access:11:29"),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = documents(spark, [(n, text) for n, (text, _, _) in enumerate(cases)])
+    others = {"lang": F.lit("en"), "source": F.lit("web"), "n_chars": F.length("text")}
+    docs.withColumns(others).write.parquet(table_path(str(tmp_path), "documents"))
+    assert sorted(secret_findings(spark, str(tmp_path)).collect()) == [
+        (n, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for n, (_, counts, spans) in enumerate(cases)
+    ]
+
+
 def test_random_keys_of_every_encoding_are_found_and_ordinary_tokens_are_not(spark):
     planted = {key for name in ENCODINGS for size in (26, 40, 100) for key in keys(name, size, 20)}
     found = reported(spark, [*planted, *ORDINARY])
