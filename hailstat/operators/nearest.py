@@ -1,39 +1,38 @@
 """For every pickup, the closest other vehicle that was waiting: a measure of dispatch quality.
 
-Pairing each pickup with every idle report in range grows with the square of the fleet. The reports
-are therefore summarised in cells of space and time, and pickups descend from coarse cells to fine
-ones. A cell's bounding box says how close its reports can be at best, and a few of its reports show
-how close one really is. A pickup goes on only into the cells that can still beat the best so far,
-and meets single reports only in cells that hold few. The result is exact.
+Pairing each pickup with every idle report in range grows with the square of the fleet, so no pair
+is ever shuffled. Space and time are cut into tiles. A report goes to its own tile and a pickup to
+the few that its search overlaps. Each tile names its best report, and the best of those wins. The
+result is exact.
 
-The coarsest cells are cubes in space, so the poles and the date line are not special.
+Tiles are cubes in space, so the poles and the date line are not special. Small ones are searched
+many at a time, and one that is too crowded for a task is cut into blocks.
 """
 
 import math
-from collections.abc import Iterator
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailstat import runlog
 from hailstat.functions.events import has_time, is_idle, is_on_known_trip
-from hailstat.functions.geo import EARTH_RADIUS_KM, great_circle_km, has_position
+from hailstat.functions.geo import has_position
+from hailstat.operators.cell_search import RADIUS, closest_reports
 from hailstat.operators.ordered import first_per
-from hailstat.operators.skew import lookup_join
 from hailstat.schemas import EVENT_ORDER
 from hailstat.session import checkpointed
 
 MAX_DISTANCE_METRES = 2000
 MAX_AGE_SECONDS = 120
 REPORTS_PER_CELL = 32
+ROWS_PER_BLOCK = 250_000
 
-_RADIUS = EARTH_RADIUS_KM * 1000
 _PLACE = ("vehicle_id", "lat", "lon", "timestamp")
-_MATCH = "struct<metres: int, id: bigint, vehicle_id: string>"
-_NARROWING = 4
-# Below a metre, distances tie and ids decide, so from there on time is divided too.
-_LEVELS_BELOW_A_METRE = 8
+_FOUND = "trip_id string, vehicle_id string, metres int, id bigint, other string, compared bigint"
+# A tile's edge in search radii. The wider it is, the fewer searches cross into the next.
+_RADII_PER_TILE = 8
+_BUNDLES_PER_TASK = 16
 
 
 def nearest_waiting(
@@ -41,155 +40,97 @@ def nearest_waiting(
     max_metres: int = MAX_DISTANCE_METRES,
     max_age_seconds: float = MAX_AGE_SECONDS,
     reports_per_cell: int = REPORTS_PER_CELL,
+    rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """One row per trip, with the nearest other vehicle that reported idle just before its pickup.
 
     Distances are whole metres, and the report with the lowest id wins a tie. Both columns are null
-    if nobody was in range. A cell of over `reports_per_cell` is divided further, which doesn't
-    affect the result. The number of comparisons is logged.
+    if nobody was in range. A tile of over `rows_per_block` reports or pickups is shared by several
+    tasks, and within a task a cell of over `reports_per_cell` is divided further; neither affects
+    the result. The number of comparisons is logged.
     """
     fixes = telemetry.where(has_time() & has_position())
     on_trip = fixes.where(is_on_known_trip()).select("trip_id", *_PLACE, "id")
-    waiting = fixes.where(is_idle()).groupBy(*_PLACE).agg(F.min("id").alias("id"))
-    top, *finer = _grids(2 * (max_metres + 1), max_age_seconds + 1)
-
-    reports = _two_per_spot(waiting).withColumn("cell", _cube(*top))
-    reports = checkpointed(reports.withColumn("parent", F.col("cell")))
-    searches = first_per(on_trip, ["trip_id"], EVENT_ORDER).select(
-        F.struct("trip_id", *_PLACE).alias("pickup"),
-        F.lit(None).cast(_MATCH).alias("best"),
-        _cubes_in_reach(*top).alias("open"),
+    waiting = fixes.where(is_idle() & F.isnotnull("vehicle_id"))
+    reach, seconds = max_metres + 1, max(max_age_seconds, 1)
+
+    own_tile = _tile([F.floor(axis) for axis in (*_in_space(reach), F.col("timestamp") / seconds)])
+    reports = waiting.select(*_PLACE, F.col("id").cast("bigint"), own_tile)
+    pickups = checkpointed(first_per(on_trip, ["trip_id"], EVENT_ORDER).drop("id"))
+    searches = _in_tiles_within_reach(pickups, reach, seconds)
+    rows = searches.unionByName(reports, allowMissingColumns=True)
+
+    def best_in_tiles(bundle: pa.Table) -> pa.Table:
+        trip = bundle["trip_id"]
+        sides = bundle.filter(trip.is_valid()), bundle.filter(trip.is_null())
+        return closest_reports(*sides, max_metres, max_age_seconds, reports_per_cell)
+
+    found = _bundled(rows, rows_per_block).groupBy("bundle").applyInArrow(best_in_tiles, _FOUND)
+    match = F.when(F.isnotnull("metres"), F.struct("metres", "id", "other"))
+    nearest = checkpointed(
+        found.groupBy("trip_id", "vehicle_id").agg(
+            F.min(match).alias("best"), F.sum("compared").alias("compared")
+        )
     )
-    finished, comparisons = [], 0
-    for grid in [*finer, None, None]:
-        cells = _summaries(reports)
-        searches = checkpointed(_descend(searches, cells, max_metres, max_age_seconds))
-        finished.append(searches.where(F.size("open") == 0))
-        compared, still_open = searches.agg(F.sum("compared"), F.max(F.size("open"))).first()
-        comparisons += compared or 0
-        if not still_open:
-            break
-        searches = searches.where(F.size("open") > 0)
-        reports = checkpointed(_divided(reports, searches, grid, reports_per_cell))
-
-    runlog.record("nearest", "search finished", levels=len(finished), comparisons=comparisons)
-    return reduce(DataFrame.union, finished).select(
-        "pickup.trip_id",
-        "pickup.vehicle_id",
-        F.col("best.vehicle_id").alias("nearest_vehicle_id"),
+    comparisons = nearest.agg(F.sum("compared")).first()[0] or 0
+    runlog.record("nearest", "search finished", comparisons=comparisons)
+    return nearest.select(
+        "trip_id",
+        "vehicle_id",
+        F.col("best.other").alias("nearest_vehicle_id"),
         F.col("best.metres").alias("distance_m"),
     )
 
 
-def _two_per_spot(waiting: DataFrame) -> DataFrame:
-    """At one place and time only the lowest id can win, or the next if that is the own vehicle."""
-    rank = F.row_number().over(Window.partitionBy("lat", "lon", "timestamp").orderBy("id"))
-    return waiting.withColumn("rank", rank).where("rank <= 2").drop("rank")
-
-
-def _grids(metres: float, seconds: float) -> Iterator[tuple[float, float]]:
-    """The edge and the duration of the cells of each level."""
-    above_a_metre = math.ceil(math.log(metres, _NARROWING))
-    for level in range(above_a_metre + _LEVELS_BELOW_A_METRE):
-        below = max(0, level - above_a_metre + 1)
-        yield metres / _NARROWING ** (level - below) / 2**below, seconds / _NARROWING**below
-
-
-def _in_space(metres: float) -> list[Column]:
-    """A row's place along three axes through the Earth's centre, in steps of `metres`."""
+def _in_space(reach: float) -> list[Column]:
+    """A row's place along three axes through the Earth's centre, in edges of a tile."""
     lat, lon = F.radians("lat"), F.radians("lon")
     point = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    return [axis * (_RADIUS / metres) for axis in point]
+    return [axis * (RADIUS / reach / _RADII_PER_TILE) for axis in point]
 
 
-def _cube(metres: float, seconds: float) -> Column:
-    return F.xxhash64(*map(F.floor, _in_space(metres)), F.floor(F.col("timestamp") / seconds))
+def _tile(steps: list[Column]) -> Column:
+    """Tiles with equal hashes are merely searched together."""
+    return F.xxhash64(*steps).alias("tile")
 
 
-def _cubes_in_reach(metres: float, seconds: float) -> Column:
-    """A cube is as wide and lasts as long as a search, which so overlaps two along each axis."""
-    firsts = [F.floor(axis - 0.5) for axis in _in_space(metres)]
-    firsts.append(F.floor(F.col("timestamp") / seconds - 1))
+def _in_tiles_within_reach(pickups: DataFrame, reach: float, seconds: float) -> DataFrame:
+    """A copy of each pickup for every tile that its search overlaps, about four on average."""
+    margin, time = 1 / _RADII_PER_TILE, F.col("timestamp")
+    spans = [(axis - margin, axis + margin) for axis in _in_space(reach)]
+    # A millisecond allows for rounding errors.
+    spans.append(((time - (seconds + 0.001)) / seconds, time / seconds))
+    for name, span in zip("xyzt", spans):
+        pickups = pickups.withColumn(name, F.explode(F.sequence(*map(F.floor, span))))
+    return pickups.select("trip_id", *_PLACE, _tile([F.col(name) for name in "xyzt"]))
 
-    def corner(number: Column) -> Column:
-        steps = (F.try_add(it, F.getbit(number, F.lit(bit))) for bit, it in enumerate(firsts))
-        return F.struct(F.xxhash64(*steps).alias("cell"))
 
-    return F.transform(F.sequence(F.lit(0), F.lit(2 ** len(firsts) - 1)), corner)
+def _bundled(rows: DataFrame, per_block: int) -> DataFrame:
+    """Deal tiles out in bundles whose size doesn't grow with the table.
 
-
-def _summaries(reports: DataFrame) -> DataFrame:
-    """Each cell's size and bounding box, its earliest and latest report and that of least id."""
-    by_time = F.struct("timestamp", "id", "vehicle_id", "lat", "lon")
-    return reports.groupBy("parent", "cell").agg(
-        F.count("*").alias("size"),
-        *(F.min(axis).alias(f"min_{axis}") for axis in ("lat", "lon")),
-        *(F.max(axis).alias(f"max_{axis}") for axis in ("lat", "lon")),
-        F.min(by_time).alias("earliest"),
-        F.max(by_time).alias("latest"),
-        F.min_by(by_time, "id").alias("lowest"),
+    A crowded tile's reports and pickups are both cut into blocks, and every two blocks of different
+    kinds become a tile of their own. A crowded tile stands for over `per_block` rows, so the list
+    of them is short enough to broadcast.
+    """
+    spark, is_pickup = rows.sparkSession, F.isnotnull("trip_id")
+    counts = F.count_if(is_pickup).alias("pickups"), F.count_if(~is_pickup).alias("reports")
+    sizes = checkpointed(rows.groupBy("tile").agg(*counts))
+    crowded = sizes.where(F.greatest("pickups", "reports") > per_block)
+    pickup_blocks, report_blocks = (
+        F.greatest(F.ceil(F.col(kind) / per_block), F.lit(1)) for kind in ("pickups", "reports")
     )
-
-
-def _descend(searches: DataFrame, cells: DataFrame, metres: int, seconds: float) -> DataFrame:
-    """Compare each search with the `cells` within its open ones; those that can win stay open."""
-    pickup = F.col("pickup")
-
-    def age_of(report: str) -> Column:
-        return pickup.timestamp - F.col(report).timestamp
-
-    def match(name: str) -> Column:
-        report = F.col(name)
-        km = great_circle_km(pickup.lat, pickup.lon, report.lat, report.lon)
-        distance = F.floor(km * 1000 + 0.5).cast("int")
-        counts = age_of(name).between(0, seconds) & (report.vehicle_id != pickup.vehicle_id)
-        found = F.struct(distance, report.id, report.vehicle_id).cast(_MATCH)
-        return F.when(counts & (distance <= metres), found)
-
-    at_least = _least_distance(pickup)
-    in_reach = (at_least <= metres) & (age_of("earliest") >= 0) & (age_of("latest") <= seconds)
-    chance = F.struct(at_least.alias("metres"), F.col("lowest.id"), "cell", "size", "min_lat")
-
-    probes = searches.select("pickup", "best", F.explode("open.cell").alias("parent"))
-    compared = lookup_join(probes, cells, ["parent"], spread_by="pickup", how="left")
-    judged = compared.groupBy("pickup").agg(
-        F.min(F.least("best", *map(match, ("earliest", "latest", "lowest")))).alias("best"),
-        # A cell of one or two reports has been seen whole.
-        F.collect_list(F.when((F.col("size") > 2) & in_reach, chance)).alias("open"),
-        F.count("cell").alias("compared"),
+    copies = F.col("pickups") * report_blocks + F.col("reports") * pickup_blocks
+    total = sizes.agg(F.sum(copies)).first()[0] or 0
+    tasks = max(math.ceil(total / per_block), spark.sparkContext.defaultParallelism)
+
+    own_blocks = F.when(is_pickup, pickup_blocks).otherwise(report_blocks)
+    other_blocks = F.when(is_pickup, report_blocks).otherwise(pickup_blocks)
+    own = F.pmod(F.xxhash64("trip_id", "id", *_PLACE), own_blocks)
+    pair = F.when(is_pickup, F.array(own, "other")).otherwise(F.array("other", own))
+    return (
+        rows.join(F.broadcast(crowded), "tile", "left")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), other_blocks - 1)))
+        .select("trip_id", "id", *_PLACE, _tile([F.col("tile"), pair]))
+        .withColumn("bundle", F.pmod("tile", F.lit(tasks * _BUNDLES_PER_TASK)))
+        .repartition(tasks, "bundle")
     )
-    best = F.col("best")
-
-    def can_win(cell: Column) -> Column:
-        return best.isNull() | (F.array(cell.metres, cell.id) < F.array(best.metres, best.id))
-
-    return judged.withColumn("open", F.filter("open", can_win))
-
-
-def _least_distance(pickup: Column) -> Column:
-    """Whole metres that no place in a cell's box undercuts: the haversine with every term least."""
-    lat, lon = pickup.lat, pickup.lon
-    north = F.greatest(F.col("min_lat") - lat, lat - F.col("max_lat"), F.lit(0))
-    around = (F.pmod(gap, F.lit(360)) for gap in (F.col("min_lon") - lon, lon - F.col("max_lon")))
-    east = F.when(lon.between(F.col("min_lon"), F.col("max_lon")), 0).otherwise(F.least(*around))
-    polemost = F.greatest(F.abs("min_lat"), F.abs("max_lat"))
-    narrowing = F.cos(F.radians(lat)) * F.cos(F.radians(polemost))
-    haversine = F.sin(F.radians(north) / 2) ** 2 + narrowing * F.sin(F.radians(east) / 2) ** 2
-    # A chord is never longer than its arc, and a millimetre allows for rounding errors.
-    return F.floor(2 * _RADIUS * F.sqrt(haversine) + 0.499).cast("int")
-
-
-def _divided(
-    reports: DataFrame, searches: DataFrame, grid: tuple[float, float] | None, few: int
-) -> DataFrame:
-    """Put the reports of open cells into finer ones: those of `grid`, or one for each report."""
-    parents = searches.select(F.inline("open")).select("cell", "size", "min_lat").distinct()
-    wanted = lookup_join(reports, parents, ["cell"], spread_by="id")
-    finer = F.col("id")
-    if grid is not None:
-        degrees, seconds = math.degrees(grid[0] / _RADIUS), grid[1]
-        east = F.col("lon") * F.cos(F.radians("min_lat"))
-        steps = (F.col("lat") / degrees, east / degrees, F.col("timestamp") / seconds)
-        finer = F.when(F.col("size") > few, F.xxhash64(*map(F.floor, steps))).otherwise(finer)
-    cells = {"parent": F.col("cell"), "cell": F.xxhash64("cell", finer)}
-    return wanted.withColumns(cells).select(*reports.columns)

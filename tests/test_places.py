@@ -162,3 +162,42 @@ def test_nearest_vehicle_in_a_crowd_at_one_spot(spark, dataset):
             ("too long after", None, None),
         ],
     )
+
+
+def scattered_fleet(size: int, lat: float = 31.24, lon: float = -41.62) -> list[dict]:
+    """Ten minutes in a town, with one pickup to three idle reports and a much shared id."""
+    draw = random.Random(size)
+    return [
+        report(
+            draw.randrange(600),
+            "idle" if n % 4 else "on_trip",
+            trip_id=f"trip {n} at {lat}",
+            vehicle_id=draw.choice(["veh_0000", f"veh_{n}"]),
+            lat=min(round(lat + draw.uniform(-0.03, 0.03), 3), 90.0),
+            lon=round((lon + draw.uniform(-0.03, 0.03) + 180) % 360 - 180, 3),
+        )
+        for n in range(size)
+    ]
+
+
+def test_nearest_vehicle_is_the_same_when_tiles_are_cut_into_blocks(spark, dataset):
+    towns = [(31.24, -41.62), (0.0, 180.0), (89.99, 10.0)]
+    data_dir = dataset(raw_telemetry=[row for it in towns for row in scattered_fleet(1200, *it)])
+    telemetry = read_table(spark, data_dir, "raw_telemetry")
+    found = nearest.nearest_waiting(telemetry, reports_per_cell=4, rows_per_block=25)
+    assert_same(found, run_sql(trips_sql.NEAREST_IDLE_VEHICLE, data_dir))
+
+
+def test_a_denser_fleet_takes_no_more_passes_over_its_pickups(table, monkeypatch):
+    stored, checkpointed = [], nearest.checkpointed
+
+    def counted(rows):
+        kept = checkpointed(rows)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(nearest, "checkpointed", counted)
+    for size in (400, 8000):
+        stored.clear()
+        pickups = nearest.nearest_waiting(table("raw_telemetry", scattered_fleet(size))).count()
+        assert pickups == size // 4 and sum(stored) < 3 * pickups
