@@ -15,7 +15,7 @@ MIN_LOOSE_BATCHES = 20
 
 def import_archive(warehouse: Warehouse, telemetry: DataFrame) -> None:
     """Take over an existing archive, stored by day. Importing a day again replaces that import."""
-    ARCHIVE.import_rows(warehouse, telemetry)
+    ARCHIVE.import_rows(warehouse, telemetry, spread_by="id")
 
 
 def read_day(warehouse: Warehouse, day: int) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstat.operators.ordered import last_per
+from hailstat.operators.skew import tasks_for
 from hailstat.schemas import Columns, ddl
 from hailstat.session import alongside, one_row, scratch_folder
 from hailstat.sources.dataset import table_path
@@ -200,9 +201,17 @@ class AppendTable(_ParquetTable):
         """Run `write_batch` while a block does other work."""
         return alongside(warehouse.spark, self.write_batch, warehouse, rows, batch_id)
 
-    def import_rows(self, warehouse: Warehouse, rows: DataFrame) -> None:
-        """Load rows from elsewhere in place of an earlier import; columns they lack are null."""
+    def import_rows(
+        self, warehouse: Warehouse, rows: DataFrame, spread_by: str | None = None
+    ) -> None:
+        """Load rows from elsewhere in place of an earlier import; columns they lack are null.
+
+        A partitioned write sorts each task's rows, and a split of packed files can hold millions.
+        With `spread_by`, the partitions are first cut by that column into ranges of a fixed size.
+        """
         padded = self._empty(warehouse).unionByName(rows, allowMissingColumns=True)
+        if spread_by is not None and (tasks := tasks_for(rows)) > 1:
+            padded = padded.repartitionByRange(tasks, *self.partition_by, spread_by)
         self.write_batch(warehouse, padded, BULK_LOAD)
 
     def replace_findings(self, warehouse: Warehouse, found: DataFrame, examined: DataFrame) -> None:

@@ -1,7 +1,11 @@
 """Upkeep of the archive: merging, compacting and quarantining."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from hailstat.jobs import archive as jobs
 from hailstat.operators.archive import without_repeats
+from hailstat.operators.skew import SPLIT_ROWS_SETTING
 from hailstat.tables import ARCHIVE, COMPACTED_ARCHIVE, TELEMETRY_QUARANTINE
 from tests.compare import assert_rows
 from tests.rows import event, files_below, message, report
@@ -23,6 +27,25 @@ def test_merging_adds_each_new_event_once_and_rewrites_nothing(table, warehouse)
     assert files_below(ARCHIVE.path(warehouse)) == merged
 
 
+@pytest.mark.parametrize("copies", [1, 3000], ids=["single events", "floods of copies"])
+def test_a_large_merge_is_shared_by_tasks_of_a_fixed_size(table, warehouse, setting, copies):
+    setting("spark.hailstat.rowsPerTask", 200)
+    setting(SPLIT_ROWS_SETTING, 20)
+    archived = [report(n) for n in range(2000)] + [report(None) for _ in range(copies)]
+    payloads = [event(n, speed=-0.0) for n in range(1000, 4000)] + [event(None), event(-1)] * copies
+    messages = [message(0, payload, msg_offset=n) for n, payload in enumerate(payloads)]
+
+    jobs.import_archive(warehouse, table("raw_telemetry", archived))
+    jobs.merge_messages(warehouse, table("telemetry_messages", messages))
+
+    merged = ARCHIVE.read(warehouse)
+    assert merged.where("msg_offset IS NULL").count() == len(archived)
+    added = merged.where("msg_offset IS NOT NULL").select("msg_offset")
+    assert_rows(added, [(n,) for n in (*range(1000, 3000), 3001)])
+    files = merged.select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert files.agg(F.max("count")).first()[0] < 300
+
+
 def test_compacting_twice_removes_nothing_more(table, warehouse):
     rows = [report(0, None, id=7), report(0, None, id=3), report(0, "idle", id=5)]
     jobs.compact(warehouse, table("raw_telemetry", rows))
