@@ -1,21 +1,28 @@
 """Token ids for many texts at once, from a file of the `tokenizers` library."""
 
 import os
+import string
+from collections.abc import Callable
 from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+import xxhash
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
-from hailstat.llm.arrays import as_binaries, bounds_of, chunks, from_binaries
+from hailstat.llm.arrays import as_binaries, as_lists, bounds_of, chunks, from_binaries
 from hailstat.llm.words import Words
 
 TOKEN_ID = np.dtype("<u4")
 WORD_MEMORY_BYTES = 24 << 20
 _BYTES_PER_CALL = 64 << 10
+_STEMS_PER_TEXT = 64
 _PROBE = "The 1st  line,\nand\tone more. "
+_WORD_RULE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Latin, Greek and Cyrillic letters that NFC leaves alone and whose lower case is a single letter.
+_STEM = "^[A-Za-zÀ-ÖØ-öø-įı-žΆΈ-ΊΌΎ-ΡΣ-ώЀ-џ]+$"
 
 
 def vocabulary_path(file_name: str, folder: str | None = None) -> str:
@@ -26,14 +33,16 @@ def vocabulary_path(file_name: str, folder: str | None = None) -> str:
 class Encoder:
     """A tokenizer that remembers the ids of words, within `WORD_MEMORY_BYTES`.
 
-    That is right only for tokenizers which drop white space. Any other gets whole texts.
+    That is right only for tokenizers which drop white space. Any other gets whole texts. Where the
+    tokenizer's settings allow, a word is remembered once, whatever its case and closing marks.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._memory = _Memory()
+        self._stems = _StemTokenizer(self._tokenizer) if _goes_by_stem(self._tokenizer) else None
         whole, by_word = (
             from_binaries(self._tokenized(pa.array(parts)))[1]
             for parts in ([_PROBE], _PROBE.split())
@@ -48,33 +57,22 @@ class Encoder:
         bounds, ids = from_binaries(self._recalled(words.vocabulary).take(words.ids), TOKEN_ID)
         return bounds[words.bounds], ids
 
-    def _recalled(self, vocabulary: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > WORD_MEMORY_BYTES:
-            # Frequent words were among the first to be seen, so the last ones make room.
-            kept = len(self._words) * 7 // 8
-            self._words, self._ids = self._words[:kept], self._ids[:kept]
-        vocabulary = vocabulary.cast(pa.string())
-        # The memory is looked up in the vocabulary, because that is the smaller one to hash.
-        places = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
-        rows = np.full(len(vocabulary), -1)
-        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = vocabulary.filter(rows < 0)
-        rows[rows < 0] = len(self._words) + np.arange(len(new))
-        self._words, self._ids = (
-            pa.concat_arrays([self._words, new]),
-            pa.concat_arrays([self._ids, self._tokenized(new)]),
-        )
-        return self._ids.take(rows)
+    def _recalled(self, words: pa.Array) -> pa.Array:
+        if self._stems is None:
+            return self._memory.ids_of(words, self._tokenized)
+        parts = pa.concat_arrays(_stems_and_rests(words)).dictionary_encode()
+        ids = self._memory.ids_of(parts.dictionary, self._tokenized_parts).take(parts.indices)
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
 
     def _tokenized(self, texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.large_binary())]
-        for part in chunks(texts, _BYTES_PER_CALL):
-            spelled = texts[part].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            flat = np.fromiter(chain.from_iterable(ids), TOKEN_ID)
-            parts.append(as_binaries(bounds_of(np.fromiter(map(len, ids), np.int64)), flat))
-        return pa.concat_arrays(parts).cast(pa.binary())
+        return _token_ids(self._tokenizer, texts)
+
+    def _tokenized_parts(self, parts: pa.Array) -> pa.Array:
+        is_stem = pc.match_substring_regex(parts, _STEM).to_numpy(zero_copy_only=False)
+        rests = self._tokenized(parts.filter(~is_stem))
+        stems = self._stems.ids_of(parts.filter(is_stem))
+        places = np.where(is_stem, len(rests) + np.cumsum(is_stem), np.cumsum(~is_stem)) - 1
+        return pa.concat_arrays([rests, stems]).take(places)
 
 
 @cache
@@ -83,3 +81,116 @@ def encoder(path: str) -> Encoder:
     # Spark already runs one worker for each core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(path)
+
+
+class _Memory:
+    """Words with their ids, found by hash and confirmed by spelling."""
+
+    def __init__(self):
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        # Sorted. An entry has a word's hash in its upper half and its row in the lower.
+        self._index = np.empty(0, np.uint64)
+
+    def ids_of(self, words: pa.Array, tokenized: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct words; those that aren't known are `tokenized` and remembered."""
+        self._make_room()
+        words = words.cast(pa.string())
+        spelled = words.view(pa.binary()).to_numpy(zero_copy_only=False)
+        keys = np.fromiter(map(xxhash.xxh32_intdigest, spelled), np.uint64) << 32
+        rows = self._rows(words, keys)
+        unknown = np.flatnonzero(rows < 0)
+        new = words.take(unknown)
+        new_ids = tokenized(new)
+        rows[unknown] = len(self._words) + np.arange(len(new))
+        entries = np.sort(keys[unknown] | rows[unknown].astype(np.uint64))
+        self._words, self._ids, self._index = (
+            pa.concat_arrays([self._words, new]),
+            pa.concat_arrays([self._ids, new_ids]),
+            np.insert(self._index, np.searchsorted(self._index, entries), entries),
+        )
+        return self._ids.take(rows)
+
+    def _rows(self, words: pa.Array, keys: np.ndarray) -> np.ndarray:
+        """The row of each word, or -1."""
+        rows = np.full(len(words), -1)
+        if len(self._index):
+            # Searching in the order of the keys stays within the processor's cache.
+            order = np.argsort(keys)
+            entries = self._index.take(np.searchsorted(self._index, keys[order]), mode="clip")
+            rows[order] = entries.astype(np.uint32)
+            rows[pc.not_equal(self._words.take(rows), words).to_numpy(zero_copy_only=False)] = -1
+        return rows
+
+    def _make_room(self) -> None:
+        if self._words.nbytes + self._ids.nbytes + self._index.nbytes > WORD_MEMORY_BYTES:
+            # Frequent words were among the first to be seen, so the last ones make room.
+            kept = len(self._words) * 7 // 8
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
+            self._index = self._index[self._index.astype(np.uint32) < kept]
+
+
+class _StemTokenizer:
+    """A tokenizer's model for lower-case stems, which need neither its normalizer nor its rule."""
+
+    def __init__(self, full: Tokenizer):
+        self._tokenizer = Tokenizer(full.model)
+        self._tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), _byte_level()]
+        )
+        tokens = (full.id_to_token(number) or "" for number in range(full.get_vocab_size()))
+        suffix = full.model.end_of_word_suffix
+        self._ends_word = np.fromiter((token.endswith(suffix) for token in tokens), bool)
+
+    def ids_of(self, stems: pa.Array) -> pa.Array:
+        """The ids of each stem. Many share a text, as starting a text costs as much as a stem."""
+        cuts = np.append(np.arange(0, len(stems), _STEMS_PER_TEXT), len(stems))
+        texts = pc.binary_join(as_lists(cuts, stems), " ")
+        ids = from_binaries(_token_ids(self._tokenizer, texts), TOKEN_ID)[1]
+        bounds = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+        return as_binaries(bounds, ids).cast(pa.binary())
+
+
+def _goes_by_stem(tokenizer: Tokenizer) -> bool:
+    """Whether a tokenizer's settings ensure that "Word," has the ids of "word" and then of ","."""
+    normalizer = normalizers.Sequence(
+        [normalizers.NFC(), normalizers.Replace(Regex(r"\s+"), " "), normalizers.Lowercase()]
+    )
+    pre_tokenizer = pre_tokenizers.Sequence(
+        [pre_tokenizers.Split(Regex(_WORD_RULE), "removed", invert=True), _byte_level()]
+    )
+    steps = ((tokenizer.normalizer, normalizer), (tokenizer.pre_tokenizer, pre_tokenizer))
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    alphabet = pre_tokenizers.ByteLevel.alphabet()
+    added = tokenizer.get_added_tokens_decoder().values()
+    return (
+        all(own is not None and own.__getstate__() == known.__getstate__() for own, known in steps)
+        and suffix == "</w>"
+        and all(tokenizer.token_to_id(byte + suffix) is not None for byte in alphabet)
+        and all(token.content[0] in string.punctuation and not token.single_word for token in added)
+    )
+
+
+def _byte_level() -> pre_tokenizers.ByteLevel:
+    return pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+
+def _stems_and_rests(words: pa.Array) -> list[pa.Array]:
+    """Cut words such as "Word," into "word" and ",". Any other word is all rest."""
+    trimmed = pc.ascii_rtrim(words, string.punctuation)
+    stems = pc.if_else(pc.match_substring_regex(trimmed, _STEM), trimmed, "")
+    bounds, letters = from_binaries(words)
+    cuts = np.repeat(bounds, 2)[:-1]
+    cuts[1::2] += pc.binary_length(stems).to_numpy()
+    rests = as_binaries(cuts, letters).take(2 * np.arange(len(words)) + 1)
+    return [pc.utf8_lower(stems), rests.view(pa.large_string())]
+
+
+def _token_ids(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    parts = [pa.array([], pa.large_binary())]
+    for part in chunks(texts, _BYTES_PER_CALL):
+        spelled = texts[part].to_numpy(zero_copy_only=False).tolist()
+        encodings = tokenizer.encode_batch_fast(spelled, add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
+        flat = np.fromiter(chain.from_iterable(ids), TOKEN_ID)
+        parts.append(as_binaries(bounds_of(np.fromiter(map(len, ids), np.int64)), flat))
+    return pa.concat_arrays(parts).cast(pa.binary())

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from hailstat.llm import tokens
 from hailstat.llm.packing import TOKENIZER_FILE, cut_pieces, pack, sequences
@@ -30,6 +30,12 @@ def assert_gapless(rows: list[dict], capacity: int) -> int:
     return len(filled)
 
 
+def assert_same_ids(encoder: Encoder, plain: Tokenizer, texts: list[str]) -> None:
+    bounds, ids = encoder.encode(pa.array(texts, pa.string()))
+    for text, start, end in zip(texts, bounds[:-1], bounds[1:], strict=True):
+        assert ids[start:end].tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
 @pytest.mark.parametrize(
     ("file_name", "by_word"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)]
 )
@@ -43,6 +49,57 @@ def test_remembering_and_forgetting_words_changes_no_id(monkeypatch, file_name,
         assert ids[: bounds[1]].tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
+def test_a_word_is_tokenized_once_whatever_its_case_and_closing_marks(monkeypatch):
+    path = vocabulary_path(TOKENIZER_FILE)
+    encoder, encode_batch, asked = Encoder(path), Tokenizer.encode_batch_fast, []
+
+    def recording(tokenizer, texts, **options):
+        asked.extend(texts)
+        return encode_batch(tokenizer, texts, **options)
+
+    monkeypatch.setattr(Tokenizer, "encode_batch_fast", recording)
+    plain, words = Tokenizer.from_file(path), [f"a{it}" for it in prose("once", 2000).split()]
+    for spelling in (str.lower, str.capitalize):
+        texts = [f"{mark} ".join(map(spelling, words)) for mark in ("", ",", ".", '?"')]
+        assert_same_ids(encoder, plain, texts)
+    assert sorted(" ".join(asked).split()) == sorted({*words, ",", ".", '?"'})
+    assert len(asked) < len(words) / 20
+
+
+def test_no_character_at_a_words_edge_changes_an_id():
+    # Made-up words around marks that compose, letters with odd cases, and special tokens.
+    parts = [*"aJÉßİΣςЯ中7'.=<|\x00\x1c\x85\xa0\u0301\u030c\u0338\u1100\u1161😀", "", "'S", "'ll"]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>", "endoftext|>"]
+    texts = [a + b + c for a in parts for b in parts for c in parts]
+    texts += [f"{it} {it}, A{it} {it}z. {it}{it}" for it in map(chr, range(0x3100))]
+    path = vocabulary_path(TOKENIZER_FILE)
+    assert_same_ids(Encoder(path), Tokenizer.from_file(path), texts)
+
+
+def test_words_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr("xxhash.xxh32_intdigest", len)
+    path = vocabulary_path(TOKENIZER_FILE)
+    encoder, plain = Encoder(path), Tokenizer.from_file(path)
+    for seed in (1, 2, 1):
+        assert_same_ids(encoder, plain, [prose(seed, 300)])
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.NFC()),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.WhitespaceSplit()),
+        lambda tokenizer: tokenizer.add_tokens(["etc."]),
+    ],
+    ids=["keeps_case", "keeps_marks", "added_word"],
+)
+def test_a_tokenizer_with_other_rules_is_followed(tmp_path, change):
+    plain, path = Tokenizer.from_file(vocabulary_path(TOKENIZER_FILE)), str(tmp_path / "own.json")
+    change(plain)
+    plain.save(path)
+    assert_same_ids(Encoder(path), plain, ["Apples, PEARS etc. café!"])
+
+
 @settings(deadline=None, max_examples=60)
 @given(st.lists(st.sampled_from([0, 0, 1, 2, 7, 1000, 10**12]), min_size=1, max_size=30))
 def test_a_plan_has_one_place_for_every_piece(counts):
