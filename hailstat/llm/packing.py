@@ -2,15 +2,15 @@
 
     sequences(pack(cut_pieces(docs)))
 
-Only the histogram of piece lengths leaves the executors. `packing_plan` turns it into slots, and
-each piece takes the slot that matches its rank among the pieces of its length.
+Only counts of pieces leave the executors. `packing_plan` turns the histogram of lengths into slots,
+and each piece takes the slot that matches its rank by length.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailstat.llm.arrays import as_binaries, bounds_of, owners, ranges, text_chunks
@@ -22,6 +22,11 @@ from hailstat.session import checkpointed, shuffle_partitions
 CAPACITY = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 _PIECES_DDL = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
+_TALLY_DDL = "number bigint, count bigint"
+# Stretches are dealt out by their hash, so it takes several for each task to even out the loads.
+_STRETCHES_PER_TASK = 16
+# A task with any rows at all takes whole memory pages, and a file if the result is written.
+_LEAST_STRETCH_ROWS = 1024
 
 
 def cut_pieces(
@@ -67,15 +72,15 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     length = F.col("length").cast("bigint")
     rows = checkpointed(pieces.select(F.struct("*").alias("row"), length.alias("length")))
-    slots = _Slots(plan_layouts(_histogram(rows, capacity)))
+    histogram = _histogram(rows, capacity)
+    slots = _Slots(plan_layouts(histogram))
 
     @F.arrow_udf("sequence_id bigint, offset bigint")
-    def place_of(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
-        places = slots.find(lengths.to_numpy(), ranks.to_numpy())
-        return pa.StructArray.from_arrays(places, ["sequence_id", "offset"])
+    def place_of(ranks: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(slots.find(ranks.to_numpy()), ["sequence_id", "offset"])
 
     kept = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    placed = _ranked(rows).select("row", place_of("length", "rank").alias("place"))
+    placed = _ranked(rows, histogram).select("row", place_of("rank").alias("place"))
     return placed.select(*(F.col("row")[name].alias(name) for name in kept), "place.*")
 
 
@@ -93,28 +98,58 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 def _histogram(rows: DataFrame, capacity: int) -> np.ndarray:
     valid = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
-    histogram = np.zeros(capacity + 1, np.int64)
-    for length, count in rows.groupBy(valid).count().collect():
-        histogram[length] = count
+    histogram = _tally(rows, valid, capacity + 1)
     if histogram[0]:
         raise ValueError(f"{histogram[0]} pieces have no length between 1 and {capacity}")
     return histogram
 
 
-def _ranked(rows: DataFrame) -> DataFrame:
-    """Number the rows of each length from 0, spreading every length over all tasks.
+def _ranked(rows: DataFrame, histogram: np.ndarray) -> DataFrame:
+    """Number all rows from 0 by length, salt and digest, with one shuffle and one sort of them.
 
-    Salt and order both follow from a row's content, so a task that is run again numbers alike.
+    Salt and digest are uniform, so with the histogram they foretell a row's rank roughly. That cuts
+    the order into stretches of about equal size, also within a common length, and counting their
+    rows tells exactly where each begins. All of it follows from a row's content, so a task that is
+    run again numbers alike.
     """
-    salt = F.pmod(F.hash("row"), F.lit(shuffle_partitions(rows.sparkSession)))
-    salted = rows.withColumn("salt", salt)
-    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
-    sizes = salted.groupBy("length", "salt").count()
-    starts = sizes.select("length", "salt", (so_far - F.col("count")).alias("first_rank"))
-    number = F.row_number().over(Window.partitionBy("length", "salt").orderBy(F.xxhash64("row")))
-    return salted.join(starts, ["length", "salt"]).withColumn(
-        "rank", F.col("first_rank") + number - 1
-    )
+    tasks = shuffle_partitions(rows.sparkSession)
+    length, salt, digest = F.col("length"), F.pmod(F.hash("row"), F.lit(tasks)), F.xxhash64("row")
+    shorter, share_before = _bounds_column(histogram), (salt + (digest / 2.0**64 + 0.5)) / tasks
+    rough_rank = shorter[length] + (shorter[length + 1] - shorter[length]) * share_before
+    n_stretches = tasks * _STRETCHES_PER_TASK
+    width = max(int(histogram.sum()) // n_stretches + 1, _LEAST_STRETCH_ROWS)
+    rows, stretch = rows.withColumn("stretch", F.floor(rough_rank / width)), F.col("stretch")
+    first_rank = _bounds_column(_tally(rows, stretch, n_stretches))[stretch]
+    number = F.row_number().over(Window.partitionBy(stretch).orderBy(length, salt, digest))
+    return rows.withColumn("rank", first_rank + number - 1)
+
+
+def _tally(rows: DataFrame, number: Column, size: int) -> np.ndarray:
+    """How many rows have each `number` below `size`.
+
+    Each core fills one small array, and one task adds those up. `groupBy` would take a memory page
+    of many megabytes in every task on both sides of its shuffle, which inflates an executor's heap.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(size, np.int64)
+        for batch in batches:
+            np.add.at(sums, batch["number"].to_numpy(), batch["count"].to_numpy())
+        seen = np.flatnonzero(sums)
+        yield pa.record_batch({"number": seen, "count": sums[seen]})
+
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    ones = rows.select(number.alias("number"), F.lit(1).cast("bigint").alias("count"))
+    by_core = ones.coalesce(cores).mapInArrow(add_up, _TALLY_DDL)
+    counts = np.zeros(size, np.int64)
+    for place, count in by_core.repartition(1).mapInArrow(add_up, _TALLY_DDL).collect():
+        counts[place] = count
+    return counts
+
+
+def _bounds_column(counts: np.ndarray) -> Column:
+    """`bounds_of(counts)` as a constant array. As JSON, it reaches Spark in a single call."""
+    return F.from_json(F.lit(str(bounds_of(counts).tolist())), "array<bigint>")
 
 
 class _Slots:
@@ -132,9 +167,8 @@ class _Slots:
         self._length, self._sequence, self._offset, self._each, sizes = table.T
         self._first_slot = bounds_of(sizes)
 
-    def find(self, lengths: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sequence and the offset for the pieces of these lengths and ranks."""
-        slot = self._first_slot[np.searchsorted(self._length, lengths)] + ranks
-        run = np.searchsorted(self._first_slot, slot, "right") - 1
-        repeat, place = np.divmod(slot - self._first_slot[run], self._each[run])
-        return self._sequence[run] + repeat, self._offset[run] + place * lengths
+    def find(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sequence and the offset for the pieces of these ranks."""
+        run = np.searchsorted(self._first_slot, ranks, "right") - 1
+        repeat, place = np.divmod(ranks - self._first_slot[run], self._each[run])
+        return self._sequence[run] + repeat, self._offset[run] + place * self._length[run]

@@ -154,6 +154,39 @@ def test_equal_rows_and_a_hot_length_get_a_place_each(spark):
     assert assert_gapless(passed_through(packed), 10) == 1000
 
 
+def test_a_hot_length_is_spread_by_a_single_wide_stage_with_one_sort(spark, setting, capsys):
+    n_pieces, tasks = 200_000, 11
+    setting("spark.sql.shuffle.partitions", tasks)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    pieces = spark.range(0, n_pieces, 1, 3).selectExpr("id", "if(id % 5 > 0, 8, id % 7 + 1) length")
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "packing")
+    try:
+        packed = pack(pieces, capacity=8)
+        rows = packed.withColumn("task", F.spark_partition_id()).toArrow().to_pylist()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(row["id"] for row in rows) == list(range(n_pieces))
+    assert_gapless(rows, 8)
+    assert max(Counter(row["task"] for row in rows).values()) < 2 * n_pieces / tasks
+
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("packing"))
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    assert sum(it.numTasks == tasks for it in stages if it and it.numCompletedTasks) == 1
+    packed.explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
+
+
+def test_few_pieces_occupy_few_of_many_tasks(spark, setting):
+    setting("spark.sql.shuffle.partitions", 31)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    packed = pack(spark.range(3000).selectExpr("id", "id % 8 + 1 AS length"), capacity=8)
+    rows = packed.withColumn("task", F.spark_partition_id()).toArrow().to_pylist()
+    planned = n_sequences(plan_layouts(np.array([0] + [375] * 8)))
+    assert len(rows) == 3000 and assert_gapless(rows, 8) == planned
+    assert len({row["task"] for row in rows}) <= 3
+
+
 def test_no_documents_give_no_sequences(spark):
     assert sequences(pack(cut_pieces(documents(spark, [])))).collect() == []
 
